@@ -16,7 +16,11 @@ from farelake.sources.schemas import Schema
 
 IS_ACCEPTED = "reason IS NULL"
 
-_JSON_NUMBER = r"\A *-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)? *\z"
+_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# The text up to the next top-level field whose value is a number, and that number.
+_NEXT_NUMBER = rf'\G((?:\A\s*\{{|[^":{{]++|{_STRING}|:(?!\s*[-0-9]))*+:\s*)({_NUMBER})'
+_JSON_NUMBER = rf"\A *{_NUMBER} *\z"
 _ISO_DATE = r"\A *(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} *\z"
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _LOSSLESS_CASTS = {("int", "bigint"), ("boolean", "string")}
@@ -28,9 +32,11 @@ def convert_json(records: DataFrame, schema: Schema, match_case: bool) -> DataFr
     Each column takes the top-level field of its name, in any letter case unless ``match_case`` is set. Absent
     fields and JSON nulls give null, and other fields are ignored.
     """
+    # The parser would pass numbers through a double, so they are put in quotes to keep every digit as written.
+    quoted = f"""regexp_replace(payload, r'{_NEXT_NUMBER}', '$1"$2"')"""
     # The parser stops at the end of the first value. Parsing the payload as the first of two array elements makes it
     # notice trailing text, and the length in the second keeps a payload from closing the array by itself.
-    wrapped = """concat('[', payload, ',{"length":', length(payload), '}]')"""
+    wrapped = f"""concat('[', {quoted}, ',{{"length":', length(payload), '}}]')"""
     parsed = _once(records, _parsed=f"from_json({wrapped}, 'array<map<string,string>>', {_STRICT_JSON})")
     names = "map_keys(get(_parsed, 0))"
     fields = _once(
@@ -60,7 +66,10 @@ def _convert(
 ) -> DataFrame:
     """``sources`` gives the expression that feeds each column, and its type."""
     typed = _once(rows, **{f"_typed_{name}": _value(*sources[name], kind) for name, kind in schema.items()})
-    faults = (f"if({sources[name][0]} IS NOT NULL AND _typed_{name} IS NULL, '{name}', NULL)" for name in sorted(schema))
+    faults = (
+        f"if({source} IS NOT NULL AND _typed_{name} IS NULL, '{name}', NULL)"
+        for name, (source, _) in sorted(sources.items())
+    )
     checked = _once(typed, _faults=f"concat_ws(',', {', '.join(faults)})")
     return checked.select(
         *kept,

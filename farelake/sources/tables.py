@@ -99,7 +99,7 @@ class Table:
         """One row per data file: its partition columns, path, length and modification time. No file is opened."""
         partition_schema = {column: self.spec.schema[column] for column in self.spec.partition_by}
         schema = {**_BINARY_FILE, **partition_schema}
-        if not files.exists(self.spark, self.path):
+        if not files.glob(self.spark, f"{self.path}/[^_.]*"):
             return no_rows(self.spark, schema).drop("content")
         return self.spark.read.format("binaryFile").schema(ddl(schema)).load(self.path).drop("content")
 
