@@ -1,28 +1,39 @@
 """Exact arithmetic on money, miles and minutes, which all have two decimal places.
 
-Every function takes and returns SQL text. Rounding is half away from zero, and a value that does not fit
-becomes null instead of failing the job, whether or not ANSI mode is on.
+Every function takes and returns SQL text. Rounding is half away from zero, and a value that does not fit becomes null
+instead of failing the job, whether or not ANSI mode is on. The results are those of Spark's own decimal casts, sums
+and averages, but the work is done on whole numbers of hundredths, which takes a fraction of the time.
 """
 
 from __future__ import annotations
 
-
-def to_decimal(value: str) -> str:
-    """A double as decimal(10,2), rounded from its shortest decimal form: 1.005 gives 1.01, NaN gives null."""
-    return f"try_cast({value} AS decimal(10,2))"
+# An interval holds twelve digits of whole seconds, so it can stand in for a two-place decimal of up to 14 digits.
+_INTERVAL_PRECISION = 14
 
 
 def to_hundredths(value: str) -> str:
-    """A two-place decimal of up to 15 digits as a whole number of hundredths.
-
-    Spark sums such decimals in a buffer too wide for a long, at several allocations per row; bigints avoid that.
-    """
+    """A two-place decimal of up to 15 digits as a bigint number of hundredths."""
     return f"bigint(rint(double({value}) * 100))"
 
 
 def from_hundredths(value: str, precision: int = 22) -> str:
-    """A whole number of hundredths as a two-place decimal."""
-    return f"try_cast(({value}) * 0.01 AS decimal({precision},2))"
+    """A number of hundredths as a two-place decimal.
+
+    Where it fits, the number goes through an interval: seconds are the one type with a fraction that Spark casts to a
+    decimal without arbitrary-precision arithmetic.
+    """
+    hundredth = "INTERVAL '0.01' SECOND" if precision <= _INTERVAL_PRECISION else "0.01"
+    return f"try_cast(try_multiply({hundredth}, {value}) AS decimal({precision},2))"
+
+
+def to_decimal(value: str) -> str:
+    """A double as decimal(10,2), rounded from its shortest decimal form: 1.005 gives 1.01, NaN gives null.
+
+    A plain cast finds that form by printing and parsing the double. It is enough to know on which side of the nearest
+    half cent the value lies; one that is right on it keeps the half, which is then rounded away from zero.
+    """
+    half_cent = f"(rint(({value}) * 100 - 0.5D) + 0.5D)"
+    return from_hundredths(f"{half_cent} + 0.5D * signum(({value}) - {half_cent} / 100)", precision=10)
 
 
 def exact_sum(value: str) -> str:
@@ -35,14 +46,23 @@ def unrounded_mean(value: str) -> str:
     return f"try_divide(try_sum({to_hundredths(value)}), 100D * count({value}))"
 
 
-def rounded_ratio(numerator: str, denominator: str, precision: int = 18, scale: int = 2) -> str:
-    """The exact quotient rounded once; null for a zero denominator.
+def rounded_mean(hundredths: str, count: str) -> str:
+    """The decimal(10,2) mean of ``count`` values that add up to ``hundredths``; null if there are none.
+
+    Like a decimal average it is rounded to six places and then to two, so 0.49995 of a hundredth already rounds up.
+    """
+    rounds_up = f"20000 * abs({hundredths} % {count}) >= 9999 * {count}"
+    mean = f"{hundredths} div {count} + if({rounds_up}, signum({hundredths}), 0)"
+    return from_hundredths(f"CASE WHEN {count} > 0 THEN {mean} END", precision=10)
+
+
+def rounded_ratio(numerator: str, denominator: str, precision: int = 18) -> str:
+    """The exact quotient rounded once, to two places; null for a zero denominator.
 
-    Decimal ``/`` rounds by itself, so the quotient is cut off one place past the scale, which cannot move a tie.
+    Decimal ``/`` rounds by itself, so the quotient is cut off after the third place, which cannot move a tie.
     """
-    shift = 10 ** (scale + 1)
-    cut_off = f"(cast({numerator} AS decimal(26,2)) * {shift}) div nullif({denominator}, 0)"
-    return f"try_cast(({cut_off}) * {1 / shift:.{scale + 1}f} AS decimal({precision},{scale}))"
+    thousandths = f"(cast({numerator} AS decimal(26,2)) * 1000) div nullif({denominator}, 0)"
+    return f"try_cast(({thousandths}) * 0.001 AS decimal({precision},2))"
 
 
 def percent(part: str, whole: str, precision: int = 18) -> str:

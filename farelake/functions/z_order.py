@@ -30,18 +30,22 @@ def rank_bounds(number: str) -> str:
     return f"percentile_approx({number}, array({shares}), {8 * ranks})"
 
 
-def rank(number: str, bounds: str) -> str:
-    """How many of the bounds lie below the number, found by bisection. Null ranks lowest."""
-    steps = ", ".join(str(2**bit) for bit in reversed(range(RANK_BITS)))
-    return f"aggregate(array({steps}), 0, (low, step) -> if({number} > {bounds}[low + step - 1], low + step, low))"
+def refine_rank(rank: str, bit: int, number: str, bounds: str) -> str:
+    """One step of a bisection: the rank with one more bit decided.
+
+    Starting from 0 and taking the bits from the highest, the rank ends as the number of bounds below the number.
+    Null ranks lowest.
+    """
+    return f"if({number} > get({bounds}, {rank} | {2**bit - 1}), {rank} | {2**bit}, {rank})"
 
 
 def interleave(ranks: Sequence[str]) -> str:
     """The position on the curve: the bits of the ranks taken in turn, the first rank's being the highest."""
     if not 0 < len(ranks) * RANK_BITS < 64:
         raise ValueError(f"A Z-order takes 1 to {63 // RANK_BITS} columns.")
-    return " | ".join(
-        f"shiftleft(bigint(bit_get({column}, {bit})), {bit * len(ranks) + offset})"
-        for offset, column in enumerate(reversed(ranks))
-        for bit in range(RANK_BITS)
-    )
+    spread = ", ".join(f"{_spread_bits(rank, len(ranks))}L" for rank in range(2**RANK_BITS))
+    return " | ".join(f"shiftleft(get(array({spread}), {rank}), {place})" for place, rank in enumerate(reversed(ranks)))
+
+
+def _spread_bits(rank: int, stride: int) -> int:
+    return sum((rank >> bit & 1) << (bit * stride) for bit in range(RANK_BITS))

@@ -7,39 +7,52 @@ from pyspark.sql import DataFrame
 from farelake.functions.calendar import day_name, is_weekend
 from farelake.functions.columns import named
 from farelake.functions.decimals import to_decimal
-from farelake.sources.schemas import CODE_COLUMNS, FARE_COLUMNS, FLAG_COLUMNS, MONEY_COLUMNS, ROUTE, TIME_COLUMNS
+from farelake.sources.schemas import CODE_COLUMNS, FARE_COLUMNS, FLAG_COLUMNS, MONEY_COLUMNS, MONTH, ROUTE, TIME_COLUMNS
 
 
-def _or_zero(column: str) -> str:
-    return f"coalesce({column}, 0D)"
+def clean(raw: DataFrame) -> DataFrame:
+    """One typed row per raw trip, valid or not."""
+    return convert(with_pickup_date(raw))
 
 
-def clean(raw: DataFrame) -> DataFrame:
-    """One typed row per raw trip, valid or not.
+def with_pickup_date(raw: DataFrame) -> DataFrame:
+    """The raw trips with a ``trip_date``, and with the year and month of the pickup in place of those of the file."""
+    pickup = named(trip_date="date(pickup_datetime)", year="year(pickup_datetime)", month="month(pickup_datetime)")
+    return raw.drop(*MONTH).select("*", *pickup)
+
+
+def convert(dated: DataFrame) -> DataFrame:
+    """The silver columns of trips that have been through ``with_pickup_date``. The order of the rows is kept.
 
     Missing miles and money become 0, and only 'Y' sets a flag. Totals are added up from the unrounded charges and
     rounded once. NaN, infinite and oversized numbers become null, so no value can fail the job. Times stay
-    wall-clock times, and year and month are now the pickup's rather than the file's.
+    wall-clock times.
     """
     fare = " + ".join(map(_or_zero, FARE_COLUMNS))
-    return raw.select(
+    return dated.select(
+        *CODE_COLUMNS,
+        *TIME_COLUMNS,
+        *ROUTE,
         *named(
-            **{column: column for column in (*CODE_COLUMNS, *TIME_COLUMNS, *ROUTE)},
             trip_miles=to_decimal(_or_zero("trip_miles")),
             trip_time_seconds="trip_time",
             **{column: to_decimal(_or_zero(column)) for column in MONEY_COLUMNS},
             **{column: f"{column} <=> 'Y'" for column in FLAG_COLUMNS},
-            trip_date="date(pickup_datetime)",
+            trip_date="trip_date",
             pickup_hour="hour(pickup_datetime)",
-            day_of_week=day_name("pickup_datetime"),
-            is_weekend=is_weekend("pickup_datetime"),
+            day_of_week=day_name("trip_date"),
+            is_weekend=is_weekend("trip_date"),
             trip_duration_minutes=to_decimal("trip_time / 60D"),
             total_fare=to_decimal(fare),
             total_amount=to_decimal(f"{fare} + {_or_zero('tips')}"),
             avg_speed_mph=to_decimal("CASE WHEN trip_time > 0 THEN trip_miles / (trip_time / 3600D) END"),
             is_airport_trip=f"{_or_zero('airport_fee')} > 0",
-            year="year(pickup_datetime)",
-            month="month(pickup_datetime)",
-            day="day(pickup_datetime)",
-        )
+            year="year",
+            month="month",
+            day="day(trip_date)",
+        ),
     )
+
+
+def _or_zero(column: str) -> str:
+    return f"coalesce({column}, 0D)"

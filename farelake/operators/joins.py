@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from farelake.functions.columns import named
 from farelake.session import checkpoint
 
 MAX_ESTIMATED_BYTES = 10 * 1024**2
@@ -20,7 +21,19 @@ def broadcast_if_small(side: DataFrame) -> DataFrame:
     """
     if side._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= MAX_ESTIMATED_BYTES:
         return F.broadcast(side)
-    saved = checkpoint(side)
-    text_bytes = "".join(f" + coalesce(octet_length(`{name}`), 0)" for name, kind in side.dtypes if kind == "string")
-    measured = saved.selectExpr(f"sum({8 * (len(side.columns) + 1)}L{text_bytes})").first()[0] or 0
-    return F.broadcast(saved) if measured <= MAX_MEASURED_BYTES else saved
+    return saved_for_join(side)
+
+
+def saved_for_join(side: DataFrame) -> DataFrame:
+    """Save the rows in the shared folder, measuring them on the way, and mark them for broadcast if they are small."""
+    size = Observation()
+    row_bytes = " + ".join(_value_bytes(name, kind) for name, kind in side.dtypes)
+    saved = checkpoint(side.observe(size, *named(bytes=f"coalesce(sum(8L + {row_bytes}), 0)")))
+    return F.broadcast(saved) if size.get["bytes"] <= MAX_MEASURED_BYTES else saved
+
+
+def _value_bytes(column: str, kind: str) -> str:
+    """Roughly the bytes that a value takes in a row. A nested value is measured by its text."""
+    if kind.startswith(("string", "binary", "array", "map", "struct")):
+        return f"8 + coalesce(octet_length(string(`{column}`)), 0)"
+    return "8"

@@ -2,27 +2,28 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from farelake.functions import z_order
-from farelake.functions.columns import named
-from farelake.operators.joins import broadcast_if_small
-from farelake.session import checkpoint
+from farelake.functions.columns import named, sums
+from farelake.operators.joins import broadcast_if_small, saved_for_join
 from farelake.sources.literals import literal_rows
-from farelake.sources.tables import Partition
+from farelake.sources.partitions import Partition
 
 # About 100 MB of silver trips.
 ROWS_PER_FILE = 2_000_000
+# Keeping all cores busy is worth smaller files, but none smaller than this.
+MIN_ROWS_PER_TASK = 100_000
 
 
 def one_file_per_partition(rows: DataFrame, partition_by: Sequence[str], cluster_by: Sequence[str]) -> DataFrame:
     """For aggregates, whose grain limits the size of a partition however many trips lie behind it."""
-    tasks = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(tasks, *partition_by).sortWithinPartitions(*partition_by, *cluster_by)
+    return rows.repartition(_cores(rows), *partition_by).sortWithinPartitions(*partition_by, *cluster_by)
 
 
 def rebalanced(rows: DataFrame, partition_by: Sequence[str], cluster_by: Sequence[str]) -> DataFrame:
@@ -57,31 +58,50 @@ def z_ordered(
 ) -> DataFrame:
     """Cut each partition into files along a Z-order curve, so that they cover narrow ranges of every column.
 
-    Columns are ranked by their quantiles within the partition. Quantiles keep outliers and busy values from
-    distorting the curve; taking them per partition gives a month's thirty dates as much weight as all the zones.
+    Columns are ranked by their quantiles among the partition's distinct combinations of values. Quantiles keep
+    outliers and busy values from distorting the curve; taking them per partition gives a month's thirty dates as much
+    weight as all the zones.
     """
     numbers = {column: z_order.sort_number(column, rows.schema[column].dataType) for column in cluster_by}
-    keyed = _with_partition_key(rows, partition_by)
-    bounds = {f"_bounds_{column}": z_order.rank_bounds(number) for column, number in numbers.items()}
-    profile = checkpoint(keyed.groupBy("_partition").agg(*named(_files=f"ceil(count(*) / {rows_per_file})", **bounds)))
-    partition_count, file_count = profile.selectExpr("count(*)", "coalesce(sum(_files), 0)").first()
-
-    ranks = {f"_rank_{column}": z_order.rank(number, f"_bounds_{column}") for column, number in numbers.items()}
+    sizes = Observation()
+    profile = _profile(rows, partition_by, numbers).observe(sizes, *named(total="sum(_rows)", largest="max(_rows)"))
+    with_bounds = _with_partition_key(rows, partition_by).join(saved_for_join(profile), "_partition")
+    placed = _on_curve(with_bounds, numbers).drop(*profile.columns)
+
+    total, largest = sizes.get["total"] or 1, sizes.get["largest"] or 1
+    rows_per_task = min(rows_per_file, max(math.ceil(total / _cores(rows)), MIN_ROWS_PER_TASK))
+    if partition_by and largest <= rows_per_task:
+        return one_file_per_partition(placed, partition_by, ("_z", *cluster_by)).drop("_z")
     # The task that read a row breaks ties, so that even a mass of identical rows is spread over many files.
-    placed = (
-        keyed.join(broadcast_if_small(profile), "_partition")
-        .select("*", *named(**ranks, _reader="spark_partition_id()"))
-        .select("*", *named(_z=z_order.interleave(list(ranks))))
-        .drop("_partition", "_files", *bounds, *ranks)
+    order = (*partition_by, "_z", *cluster_by)
+    return (
+        placed.withColumn("_reader", F.spark_partition_id())
+        .repartitionByRange(math.ceil(total / rows_per_task), *order, "_reader")
+        .sortWithinPartitions(*order)
+        .drop("_z", "_reader")
     )
-    order = (*partition_by, "_z", *cluster_by, "_reader")
-    if partition_by and file_count == partition_count:
-        arranged = one_file_per_partition(placed, partition_by, order[len(partition_by) :])
-    else:
-        arranged = placed.repartitionByRange(max(file_count, 1), *order).sortWithinPartitions(*order)
-    return arranged.drop("_z", "_reader")
+
+
+def _profile(rows: DataFrame, partition_by: Sequence[str], numbers: Mapping[str, str]) -> DataFrame:
+    """One row per partition, with its number of rows and the bounds between the ranks of each clustering column."""
+    combinations = rows.groupBy(*dict.fromkeys((*partition_by, *numbers))).agg(*named(_rows="count(*)"))
+    bounds = named(**{f"_bounds_{column}": z_order.rank_bounds(number) for column, number in numbers.items()})
+    return _with_partition_key(combinations, partition_by).groupBy("_partition").agg(*sums("_rows"), *bounds)
+
+
+def _on_curve(rows: DataFrame, numbers: Mapping[str, str]) -> DataFrame:
+    """Add the position ``_z``. Each step of the bisection is a projection, as a loop in SQL would not be compiled."""
+    ranks = {f"_rank_{column}": (number, f"_bounds_{column}") for column, number in numbers.items()}
+    rows = rows.withColumns(dict.fromkeys(ranks, F.lit(0)))
+    for bit in reversed(range(z_order.RANK_BITS)):
+        rows = rows.withColumns({rank: F.expr(z_order.refine_rank(rank, bit, *ranks[rank])) for rank in ranks})
+    return rows.withColumn("_z", F.expr(z_order.interleave(list(ranks)))).drop(*ranks)
 
 
 def _with_partition_key(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """A struct joins on null partition values too, and the constant gives an unpartitioned table a key."""
-    return rows.select("*", *named(_partition=f"struct({', '.join((*partition_by, '0'))})"))
+    return rows.withColumn("_partition", F.struct(*partition_by, F.lit(0)))
+
+
+def _cores(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism

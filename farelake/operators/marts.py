@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from farelake.functions.calendar import day_name, is_weekend
 from farelake.functions.columns import named
-from farelake.functions.decimals import from_hundredths, rounded_ratio, to_hundredths
+from farelake.functions.decimals import from_hundredths, rounded_mean, to_hundredths
 from farelake.operators.zones import with_zone_names
 from farelake.sources import schemas
 
@@ -46,19 +46,12 @@ _MEASURES = {
 }
 TOTALS_SCHEMA = {**{key: schemas.SILVER_TRIPS[key] for key in TOTALS_KEY}, **dict.fromkeys(_MEASURES, "bigint")}
 
-
-def _average(column: str) -> str:
-    """A mart's average is a decimal average of six places, stored in two."""
-    six_places = rounded_ratio(f"{column}_hundredths", f"100 * {column}_count", precision=14, scale=6)
-    return f"try_cast({six_places} AS {schemas.AMOUNT})"
-
-
 _DERIVED = {
     "day_of_week": day_name("trip_date"),
     "is_weekend": is_weekend("trip_date"),
     **{part: f"{part}(trip_date)" for part in schemas.DAY},
     **{name: from_hundredths(f"{column}_hundredths", precision=12) for name, column in _SUMS.items()},
-    **{name: _average(column) for name, column in _AVERAGES.items()},
+    **{name: rounded_mean(f"{column}_hundredths", f"{column}_count") for name, column in _AVERAGES.items()},
 }
 
 

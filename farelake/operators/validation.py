@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.columns import named
-from farelake.functions.decimals import percent
 from farelake.operators.cleaning import clean
 
 # The licenses of the high-volume ride-hail companies, and the largest plausible distance and base fare.
@@ -37,9 +36,14 @@ _ALL_RULES = " AND ".join(f"({rule})" for rule in RULES.values())
 IS_VALID = f"coalesce({_ALL_RULES}, false)"
 
 
+def passing(raw: DataFrame) -> DataFrame:
+    """The raw trips that pass every rule, as received. Repeated rows all stay."""
+    return raw.where(_ALL_RULES)
+
+
 def valid_trips(raw: DataFrame) -> DataFrame:
-    """The cleaned trips that pass every rule. Repeated rows all stay."""
-    return clean(raw.where(_ALL_RULES))
+    """The cleaned trips that pass every rule."""
+    return clean(passing(raw))
 
 
 def rejected_trips(raw: DataFrame) -> DataFrame:
@@ -51,14 +55,3 @@ def rejected_trips(raw: DataFrame) -> DataFrame:
 def count_valid(raw: DataFrame, **keys: str) -> DataFrame:
     """``records`` and ``valid_records`` per group; the keywords name the grouping expressions."""
     return raw.groupBy(*named(**keys)).agg(*named(records="count(*)", valid_records=f"count_if({IS_VALID})"))
-
-
-def summarize(counts: DataFrame) -> DataFrame:
-    """Add up rows of ``count_valid`` into one row of initial, valid and rejected records and the rejection rate."""
-    totals = counts.agg(
-        *named(initial_records="coalesce(sum(records), 0)", valid_records="coalesce(sum(valid_records), 0)")
-    )
-    rejected = "initial_records - valid_records"
-    return totals.select(
-        "*", *named(rejected_records=rejected, rejection_rate_pct=percent(rejected, "initial_records", precision=5))
-    )

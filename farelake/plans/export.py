@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from farelake.functions.columns import named, union_all
 from farelake.functions.decimals import exact_sum
 from farelake.plans.lakehouse import EXPORTS, MARTS
 from farelake.session import run_together
+from farelake.sources.listing import file_statistics
 from farelake.sources.literals import literal_rows
 from farelake.sources.tables import Namespace, Table, TableSpec
 
@@ -20,45 +23,39 @@ STAGE_LISTING = TableSpec(
 def export_marts(gold: Namespace, export: Namespace) -> None:
     """Overwrite one unpartitioned folder per mart under the export root."""
 
-    def job(name: str):
-        return lambda: export.table(EXPORTS[name]).replace(gold.table(MARTS[name]).read())
+    def export_mart(name: str) -> None:
+        export.table(EXPORTS[name]).replace(gold.table(MARTS[name]).read())
 
-    run_together(export.spark, map(job, MARTS))
+    run_together(export.spark, [partial(export_mart, name) for name in MARTS])
 
 
 def describe_export(export: Namespace) -> DataFrame:
     """Per folder, what its files hold: rows, columns, revenue and the range of dates."""
-    return union_all(
-        table.read().select(
-            named(
-                table_name=f"'{table.spec.name}'",
-                records="count(*)",
-                column_count=str(len(table.stored_schema())),
-                total_revenue=exact_sum("total_revenue"),
-                first_date="min(trip_date)",
-                last_date="max(trip_date)",
-            )
+
+    def describe(table: Table) -> DataFrame:
+        figures = named(
+            table_name=f"'{table.spec.name}'",
+            records="count(*)",
+            column_count=str(len(table.stored_schema())),
+            total_revenue=exact_sum("total_revenue"),
+            first_date="min(trip_date)",
+            last_date="max(trip_date)",
         )
-        for table in map(export.table, EXPORTS.values())
-    )
+        return table.read().select(figures)
+
+    return union_all(run_together(export.spark, [partial(describe, export.table(spec)) for spec in EXPORTS.values()]))
 
 
 def list_stage(export: Namespace, destination: Namespace) -> Table:
     """Store a listing of the exported data files, each with its length, modification time and number of rows."""
-    listing = destination.table(STAGE_LISTING)
-    listing.replace(
-        union_all(
-            export.table(spec)
-            .file_statistics(rows="count(*)")
-            .select(
-                *named(folder=f"'{name}'"),
-                "path",
-                "length",
-                *named(modified_at="modificationTime", records="coalesce(rows, 0)"),
-            )
-            for name, spec in EXPORTS.items()
+
+    def list_folder(name: str) -> DataFrame:
+        return file_statistics(export.table(EXPORTS[name]), rows="count(*)").selectExpr(
+            f"'{name}' AS folder", "path", "length", "modificationTime AS modified_at", "coalesce(rows, 0) AS records"
         )
-    )
+
+    listing = destination.table(STAGE_LISTING)
+    listing.replace(union_all(map(list_folder, EXPORTS)))
     return listing
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from farelake.functions.columns import named
 from farelake.operators import layout
+from farelake.sources.listing import file_statistics
 from farelake.sources.schemas import MONTH
 from farelake.sources.tables import Namespace, Table, TableSpec
 
@@ -30,7 +31,7 @@ def lookup_costs(table: Table, columns: Sequence[str], lookups: DataFrame) -> Da
     A file must be read if the wanted value lies between its least and greatest one.
     """
     bounds = {f"{end}_{column}": f"{end}({column})" for column in columns for end in ("min", "max")}
-    per_file = table.file_statistics(**bounds).withColumn("lookups", lookups.scalar())
+    per_file = file_statistics(table, **bounds).withColumn("lookups", lookups.scalar())
 
     def share_of_lookups(chosen: Sequence[str]) -> str:
         covered = " AND ".join(f"wanted.{column} BETWEEN min_{column} AND max_{column}" for column in chosen)

@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.calendar import months_of_days
-from farelake.operators import marts, zones
-from farelake.plans.lakehouse import DAILY_ZONE, MARTS, SILVER_TRIPS, SILVER_ZONES
+from farelake.operators import marts
+from farelake.plans.lakehouse import DAILY_ZONE, MARTS, SILVER_TRIPS
+from farelake.plans.silver import read_zones
 from farelake.session import checkpoint, run_together
-from farelake.sources.tables import Namespace, Partition, Table
+from farelake.sources.partitions import Partition
+from farelake.sources.tables import Namespace, Table
 
 
 def build_marts(silver: Namespace, gold: Namespace, names: Collection[str] = tuple(MARTS)) -> None:
@@ -24,14 +26,14 @@ def build_marts(silver: Namespace, gold: Namespace, names: Collection[str] = tup
     totals = marts.as_totals(silver.table(SILVER_TRIPS).read())
     if len(names) > 1:
         totals = checkpoint(marts.add_up(totals))
-    rows = marts.all_marts(totals, _zones(silver))
+    rows = marts.all_marts(totals, read_zones(silver))
     run_together(gold.spark, [partial(gold.table(MARTS[name]).replace, rows[name]) for name in names])
 
 
 def refresh_marts(silver: Namespace, gold: Namespace, days: Collection[date]) -> None:
     """Recompute from silver the mart partitions that hold those days."""
     trips = silver.table(SILVER_TRIPS).read(months_of_days(days))
-    store_days(checkpoint(marts.add_up(marts.as_totals(trips))), _zones(silver), gold, days)
+    store_days(checkpoint(marts.add_up(marts.as_totals(trips))), read_zones(silver), gold, days)
 
 
 def store_days(totals: DataFrame, zone_dimension: DataFrame, gold: Namespace, days: Collection[date]) -> None:
@@ -48,16 +50,12 @@ def merge_daily_zone(silver: Namespace, gold: Namespace, days: Collection[date])
     """
     mart = gold.table(DAILY_ZONE)
     trips = silver.table(SILVER_TRIPS).read(months_of_days(days)).where(F.col("trip_date").isin(list(days)))
-    new = checkpoint(marts.daily_zone(marts.as_totals(trips), _zones(silver)))
+    new = checkpoint(marts.daily_zone(marts.as_totals(trips), read_zones(silver)))
     changes = checkpoint(marts.daily_zone_changes(mart.read(_partitions_of(mart, days)), new))
     _replace_days(mart, new, [row.trip_date for row in changes.select("trip_date").distinct().collect()])
     return changes
 
 
-def _zones(silver: Namespace) -> DataFrame:
-    return zones.dimension(silver.table(SILVER_ZONES).read())
-
-
 def _partitions_of(mart: Table, days: Collection[date]) -> set[Partition]:
     return {tuple(getattr(day, part) for part in mart.spec.partition_by) for day in days}
 

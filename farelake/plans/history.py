@@ -14,7 +14,8 @@ from farelake.functions.calendar import Month
 from farelake.functions.columns import named
 from farelake.plans.lakehouse import BRONZE_TRIPS
 from farelake.sources import schemas
-from farelake.sources.tables import Namespace, Partition, Table, TableSpec
+from farelake.sources.partitions import Partition
+from farelake.sources.tables import Namespace, Table, TableSpec
 
 # The edition is the time of delivery in microseconds, and null for the rows that bronze started with.
 _EDITION = (*schemas.MONTH, "edition")

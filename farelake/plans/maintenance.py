@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame
 from farelake.functions.columns import named, sums, union_all
 from farelake.operators import layout
 from farelake.session import checkpoint
-from farelake.sources.tables import Partition, Table
+from farelake.sources.listing import data_files
+from farelake.sources.partitions import Partition
+from farelake.sources.tables import Table
 
 TARGET_FILE_BYTES = 128 * 1024**2
 
@@ -26,7 +28,7 @@ def cluster_table(
     The rewrite needs room for a second copy of what it covers; a large table is best done some partitions at a time.
     """
     table = table.widened()
-    stored_bytes = table.data_files().selectExpr("sum(length)").first()[0]
+    stored_bytes = data_files(table).selectExpr("sum(length)").first()[0]
     if not stored_bytes:
         return
     rows_per_file = max(1, table.read().count() * target_file_bytes // stored_bytes)
@@ -45,7 +47,7 @@ def compact_table(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> D
         small_files=f"count_if(2 * length < {target_file_bytes})",
         files_needed=f"greatest(ceil(sum(length) / {target_file_bytes}), 1)",
     )
-    before = checkpoint(table.data_files().groupBy(*key).agg(*sizes))
+    before = checkpoint(data_files(table).groupBy(*key).agg(*sizes))
     fragmented = before.where("files_before > files_needed AND (small_files > 1 OR files_needed = 1)")
     if files_needed := {tuple(row[: len(key)]): row.files_needed for row in fragmented.collect()}:
         arrange = partial(layout.evenly_spread, file_counts=files_needed)
@@ -55,7 +57,7 @@ def compact_table(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> D
         [
             table.read().groupBy(*key).agg(*named(records="count(*)")),
             before.select(*key, "files_before"),
-            table.data_files().groupBy(*key).agg(*named(files_after="count(*)")),
+            data_files(table).groupBy(*key).agg(*named(files_after="count(*)")),
         ]
     )
     return figures.groupBy(*key).agg(*sums("records", "files_before", "files_after"))

@@ -6,7 +6,7 @@ stored result or a summary of it.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import datetime
 from functools import partial
 
@@ -135,10 +135,8 @@ def silver_month_read(spark: SparkSession, data_dir: str, month: Month = LAST_MO
 def silver_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh silver after the latest deliveries, and compare each pickup month before and after."""
     data = Dataset(spark, data_dir)
-    lake = data.new_lakehouse()
-    bronze_table, silver_table = run_together(
-        spark, [partial(_store_bronze, data, lake), partial(silver.build_trips, data.raw, lake.silver)]
-    )
+    lake = _with_silver(data, _store_bronze)
+    bronze_table, silver_table = lake.bronze.table(BRONZE_TRIPS), lake.silver.table(SILVER_TRIPS)
     before = checkpoint(silver_table.read().groupBy(*MONTH).agg(*named(before="count(*)")))
     days = silver.refresh_trips(bronze_table, lake.silver, bronze.replace_months(data.deliveries, bronze_table))
     after = silver_table.read().groupBy(*MONTH).agg(*named(after="count(*)", revenue_after=exact_sum("total_amount")))
@@ -207,17 +205,15 @@ def gold_marts_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_zone_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry the latest deliveries through to the route mart, and list the rows that this changes."""
     data = Dataset(spark, data_dir)
-    lake = _with_gold(data, ["daily_zone"])
-    bronze_table = _store_bronze(data, lake)
+    lake = _with_gold(data, _store_bronze, names=["daily_zone"])
+    bronze_table = lake.bronze.table(BRONZE_TRIPS)
     days = silver.refresh_trips(bronze_table, lake.silver, bronze.replace_months(data.deliveries, bronze_table))
     return gold.merge_daily_zone(lake.silver, lake.gold, days)
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store bronze, the quarantine, silver and the marts, and show per pickup month that they agree."""
-    data = Dataset(spark, data_dir)
-    lake = _with_gold(data)
-    run_together(spark, [partial(_store_bronze, data, lake), partial(silver.quarantine_trips, data.raw, lake.silver)])
+    lake = _with_gold(Dataset(spark, data_dir), _store_bronze, _store_rejects)
     return quality.reconcile_layers(
         raw=lake.bronze.table(BRONZE_TRIPS).read(),
         rejected=lake.silver.table(REJECTED_TRIPS).read(),
@@ -287,12 +283,16 @@ def _with_raw_area(data: Dataset) -> Lakehouse:
     return lake
 
 
-def _with_gold(data: Dataset, names: Collection[str] = tuple(MARTS)) -> Lakehouse:
+def _with_silver(data: Dataset, *other_jobs: Callable[[Dataset, Lakehouse], object]) -> Lakehouse:
     lake = data.new_lakehouse()
-    run_together(
-        data.spark,
-        [partial(silver.build_trips, data.raw, lake.silver), partial(silver.build_zones, data.zone_list, lake.silver)],
-    )
+    run_together(data.spark, [partial(job, data, lake) for job in (_store_silver, *other_jobs)])
+    return lake
+
+
+def _with_gold(
+    data: Dataset, *other_jobs: Callable[[Dataset, Lakehouse], object], names: Collection[str] = tuple(MARTS)
+) -> Lakehouse:
+    lake = _with_silver(data, _store_zones, *other_jobs)
     gold.build_marts(lake.silver, lake.gold, names)
     return lake
 
@@ -309,12 +309,25 @@ def _store_bronze(data: Dataset, lake: Lakehouse) -> Table:
     return table
 
 
+def _store_silver(data: Dataset, lake: Lakehouse) -> Table:
+    """The jobs that start from silver read it by whole months, so it need not be clustered."""
+    return silver.build_trips(data.raw, lake.silver, clustered=False)
+
+
+def _store_zones(data: Dataset, lake: Lakehouse) -> Table:
+    return silver.build_zones(data.zone_list, lake.silver)
+
+
+def _store_rejects(data: Dataset, lake: Lakehouse) -> Table:
+    return silver.quarantine_trips(data.raw, lake.silver)
+
+
 def _silver_table(data: Dataset) -> Table:
-    return silver.build_trips(data.raw, data.new_lakehouse().silver)
+    return _store_silver(data, data.new_lakehouse())
 
 
 def _stored_mart(data: Dataset, name: str) -> DataFrame:
-    return _with_gold(data, [name]).gold.table(MARTS[name]).read()
+    return _with_gold(data, names=[name]).gold.table(MARTS[name]).read()
 
 
 def _loaded_table(data: Dataset, name: str) -> DataFrame:

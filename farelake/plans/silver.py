@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from farelake.functions.calendar import Month, falls_in, in_months, months_of_days
-from farelake.operators import validation, zones
+from farelake.functions.columns import sums
+from farelake.operators import cleaning, layout, validation, zones
 from farelake.operators.editions import months_of
 from farelake.plans.lakehouse import REJECTED_TRIPS, SILVER_TRIPS, SILVER_ZONES, TRIP_LOADS, ZONE_DIMENSION
 from farelake.session import checkpoint, run_together
@@ -19,17 +20,18 @@ from farelake.sources.tables import Namespace, Table
 log = logging.getLogger(__name__)
 
 
-def build_trips(bronze_trips: DataFrame, silver: Namespace) -> Table:
+def build_trips(bronze_trips: DataFrame, silver: Namespace, clustered: bool = True) -> Table:
     """Replace the silver trips table, schema included, and report the validation counts.
 
-    The files are compact and clustered as they are written, so no second pass has to rewrite them.
+    The files are compact and clustered as they are written, so no second pass has to rewrite them. A table that will
+    only be read by whole months can do without that, which saves the job's one shuffle of the trips.
     """
     table = silver.table(SILVER_TRIPS)
     run_together(
         silver.spark,
         [
-            lambda: table.replace(_stamped(validation.valid_trips(bronze_trips))),
-            lambda: silver.table(TRIP_LOADS).replace(_audit(bronze_trips)),
+            lambda: table.replace(silver_rows(bronze_trips, clustered)),
+            lambda: _log_load(bronze_trips, silver.table(TRIP_LOADS).replace),
         ],
     )
     return table
@@ -45,7 +47,7 @@ def refresh_trips(bronze_trips: Table, silver: Namespace, file_months: Collectio
     if not file_months:
         return []
     loads = silver.table(TRIP_LOADS)
-    loads.append(_audit(bronze_trips.read(file_months)))
+    _log_load(bronze_trips.read(file_months), loads.append)
     reach = loads.read().where("trip_date IS NOT NULL")
     reached = reach.where(in_months(file_months)).select("trip_date").distinct()
     days = sorted(row.trip_date for row in reached.collect())
@@ -53,11 +55,19 @@ def refresh_trips(bronze_trips: Table, silver: Namespace, file_months: Collectio
     pickup_months = months_of_days(days)
     feeding_files = months_of(reach.where(falls_in("trip_date", pickup_months)))
     rows = bronze_trips.read(feeding_files).where(falls_in("pickup_datetime", pickup_months))
-    silver.table(SILVER_TRIPS).replace_partitions(_stamped(validation.valid_trips(rows)), pickup_months)
+    silver.table(SILVER_TRIPS).replace_partitions(silver_rows(rows), pickup_months)
     log.info("Rewrote %d silver months from %d bronze months.", len(pickup_months), len(feeding_files))
     return days
 
 
+def silver_rows(bronze_trips: DataFrame, clustered: bool = True) -> DataFrame:
+    """The valid trips as the silver table stores them. They are clustered first, while their rows are still narrow."""
+    dated = cleaning.with_pickup_date(validation.passing(bronze_trips))
+    if clustered:
+        dated = layout.z_ordered(dated, SILVER_TRIPS.partition_by, SILVER_TRIPS.cluster_by)
+    return _stamped(cleaning.convert(dated))
+
+
 def quarantine_trips(bronze_trips: DataFrame, silver: Namespace) -> Table:
     """Replace the table of rejected trips, which keeps them as received with the rules they break."""
     table = silver.table(REJECTED_TRIPS)
@@ -75,7 +85,7 @@ def build_zones(bronze_zones: DataFrame, silver: Namespace) -> Table:
 
 def build_zone_dimension(zone_list: DataFrame, silver: Namespace) -> Table:
     """Replace the table with one row per zone id, and report the ids whose rows disagree."""
-    for conflict in zones.conflicts(zone_list).collect():
+    for conflict in zones.conflicts(zone_list).toLocalIterator():
         log.warning("Zone %d is listed in %d different ways.", *conflict)
     table = silver.table(ZONE_DIMENSION)
     table.replace(zones.dimension(zone_list))
@@ -83,20 +93,28 @@ def build_zone_dimension(zone_list: DataFrame, silver: Namespace) -> Table:
 
 
 def upsert_zones(newer_zone_list: DataFrame, silver: Namespace) -> DataFrame:
-    """Merge a newer zone list into the stored dimension; return its rows with the ``action`` taken for each."""
-    table = silver.table(ZONE_DIMENSION)
-    merged = checkpoint(zones.upsert(table.read(), zones.dimension(newer_zone_list)))
-    table.rewrite_partitions(merged.drop("action"))
+    """Merge a newer zone list into the zone dimension and store it; return its rows with the ``action`` for each."""
+    merged = checkpoint(zones.upsert(read_zones(silver), zones.dimension(newer_zone_list)))
+    silver.table(ZONE_DIMENSION).rewrite_partitions(merged.drop("action"))
     return merged
 
 
-def _stamped(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("processing_timestamp", F.current_timestamp())
+def read_zones(silver: Namespace) -> DataFrame:
+    """One row per zone id: the stored dimension where one is kept, and otherwise that of the silver zone table."""
+    dimension = silver.table(ZONE_DIMENSION)
+    return dimension.read() if dimension.exists() else zones.dimension(silver.table(SILVER_ZONES).read())
 
 
-def _audit(bronze_trips: DataFrame) -> DataFrame:
-    """The load log's rows for these trips, from one narrow pass that also yields the validation report."""
+def _log_load(bronze_trips: DataFrame, store: Callable[[DataFrame], None]) -> None:
+    """Store the load log's rows for these trips. The same narrow pass yields the validation report."""
     valid_day = f"CASE WHEN {validation.IS_VALID} THEN date(pickup_datetime) END"
-    counts = checkpoint(validation.count_valid(bronze_trips, year="year", month="month", trip_date=valid_day))
-    log.info("Trips: %d initial, %d valid, %d rejected (%s%%).", *validation.summarize(counts).first())
-    return _stamped(counts)
+    counts = validation.count_valid(bronze_trips, year="year", month="month", trip_date=valid_day)
+    totals = Observation()
+    store(_stamped(counts.observe(totals, *sums("records", "valid_records"))))
+    initial, valid = totals.get["records"] or 0, totals.get["valid_records"] or 0
+    rejection_rate = 100 * (initial - valid) / initial if initial else 0
+    log.info("Trips: %d initial, %d valid, %d rejected (%.2f%%).", initial, valid, initial - valid, rejection_rate)
+
+
+def _stamped(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("processing_timestamp", F.current_timestamp())

@@ -19,7 +19,15 @@ SKETCH_BITS = 14
 
 def validation_summary(raw: DataFrame) -> DataFrame:
     """One row with the initial, valid and rejected records and the rejection rate."""
-    return validation.summarize(validation.count_valid(raw))
+    rejected = "records - valid_records"
+    return validation.count_valid(raw).select(
+        named(
+            initial_records="records",
+            valid_records="valid_records",
+            rejected_records=rejected,
+            rejection_rate_pct=percent(rejected, "records", precision=5),
+        )
+    )
 
 
 def rejection_reasons(raw: DataFrame) -> DataFrame:

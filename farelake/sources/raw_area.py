@@ -44,7 +44,7 @@ class RawArea:
 
         Monthly files are grouped by month already, so the rows go out without a shuffle, as many tasks as read them.
         """
-        self._tree.replace_partitions(rows.withColumn("month", F.expr("format_string('%02d', month)")))
+        self._tree.replace_partitions(rows.withColumn("month", F.expr("if(month BETWEEN 0 AND 9, '0', '') || month")))
 
     def mark_landed(self, months: Iterable[Month]) -> None:
         """Record that these months' folders are complete. Months without a folder are passed over."""
@@ -54,7 +54,7 @@ class RawArea:
 
     def landed_months(self) -> set[Month]:
         """The months whose landing ran to its end."""
-        markers = files.glob(self.spark, f"{self.path}/year=*/month=*/{_LANDED}")
+        markers = files.glob(self.spark, self.path, f"year=*/month=*/{_LANDED}")
         return {Month(*map(int, re.findall(r"=(\d+)/", marker)[-2:])) for marker in markers}
 
     @property

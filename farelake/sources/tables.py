@@ -8,32 +8,24 @@ from __future__ import annotations
 
 import dataclasses
 import posixpath
-import re
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from farelake.functions.columns import named
 from farelake.sources import files
 from farelake.sources.literals import no_rows
+from farelake.sources.partitions import Partition, condition_for, folder_of, partition_of
 from farelake.sources.schemas import Schema, ddl
 
-# The whole-number values of a table's partition columns, or of the leading ones.
-Partition = tuple[int | None, ...]
 # Distributes and sorts rows for writing, given the partition columns and the clustering columns.
 Layout = Callable[[DataFrame, Sequence[str], Sequence[str]], DataFrame]
 
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# With more partitions than this, listing their parent folders is quicker than looking each one up.
+_MAX_FOLDER_LOOKUPS = 32
 _STREAM_LOG = "_spark_metadata"
 _PENDING = "_PENDING"
 _APPLIED = "_APPLIED"
-_BINARY_FILE = {"path": "string", "modificationTime": "timestamp", "length": "bigint", "content": "binary"}
-
-
-def _one_slash(path: str) -> str:
-    """Spark spells a path without a host as either ``scheme:/x`` or ``scheme:///x``."""
-    return f"replace({path}, ':///', ':/')"
 
 
 class SchemaMismatch(ValueError):
@@ -68,48 +60,32 @@ class Table:
         added = {name: kind for name, kind in sorted(self.stored_schema().items()) if name not in self.spec.schema}
         return self.with_spec(schema={**self.spec.schema, **added})
 
+    def exists(self) -> bool:
+        """Whether the table has been written, if only without rows."""
+        return files.exists(self.spark, self.path)
+
     def stored_schema(self) -> Schema:
         """The columns found in the table's files; none if it has no files."""
-        if not self._scan(None).inputFiles():
+        if not self.exists() or not self._scan(None).inputFiles():
             return {}
         return dict(self.spark.read.option("mergeSchema", True).parquet(self.path).dtypes)
 
+    def partitions(self) -> list[Partition]:
+        """The partitions that the table has folders for."""
+        folders = files.glob(self.spark, self.path, "/".join(f"{column}=*" for column in self.spec.partition_by))
+        return [partition_of(self.spec.partition_by, folder) for folder in folders]
+
+    def in_partitions(self, partitions: Collection[Partition]) -> str:
+        """The condition that a row lies in one of the partitions."""
+        return condition_for(self.spec.partition_by, partitions)
+
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
-        """The rows of the table, or of some partitions; the others are not even listed. A missing table is empty."""
+        """The rows of the table, or of some partitions, in which case no other is read. A missing table is empty."""
         rows = self._scan(partitions)
         if copy := self._stopped_rewrite():
             rows = rows.where(f"NOT {self.in_partitions(copy.partitions())}").unionByName(copy._scan(partitions))
         return rows
 
-    def partitions(self) -> list[Partition]:
-        """The partitions that the table has folders for."""
-        pattern = "/".join(f"{column}=*" for column in self.spec.partition_by)
-        return [self._partition_of(folder) for folder in files.glob(self.spark, f"{self.path}/{pattern}")]
-
-    def in_partitions(self, partitions: Collection[Partition]) -> str:
-        """The condition that a row lies in one of the partitions, which must all be of one depth."""
-        if not partitions:
-            return "false"
-        columns = self.spec.partition_by[: len(next(iter(partitions)))]
-        levels = "".join(f", '{column}=' || coalesce(string({column}), '{NULL_PARTITION}')" for column in columns)
-        folders = ", ".join(f"'{self._folder(partition)}'" for partition in partitions)
-        return f"(concat_ws('/'{levels}) IN ({folders}))"
-
-    def data_files(self) -> DataFrame:
-        """One row per data file: its partition columns, path, length and modification time. No file is opened."""
-        partition_schema = {column: self.spec.schema[column] for column in self.spec.partition_by}
-        schema = {**_BINARY_FILE, **partition_schema}
-        if not files.glob(self.spark, f"{self.path}/[^_.]*"):
-            return no_rows(self.spark, schema).drop("content")
-        return self.spark.read.format("binaryFile").schema(ddl(schema)).load(self.path).drop("content")
-
-    def file_statistics(self, **aggregates: str) -> DataFrame:
-        """``data_files`` with further columns, each an aggregate over the file's rows; null for a file without rows."""
-        path = "url_decode(replace(input_file_name(), '+', '%2B'))"
-        per_file = self._scan(None).groupBy(*named(path=_one_slash(path))).agg(*named(**aggregates))
-        listing = self.data_files().withColumn("path", *named(path=_one_slash("path")))
-        return listing.join(per_file, "path", "left")
-
     def append(self, rows: DataFrame) -> None:
         """Add the rows to the table."""
         self._prepare_change()
@@ -136,11 +112,10 @@ class Table:
         is what ``rewrite_partitions`` is for.
         """
         self._prepare_change()
-        old_files = set(self._scan(partitions).inputFiles()) if partitions else set()
+        old_files = self._files_in(partitions)
         self._overwrite_partitions(rows)
         if old_files:
-            leftovers = old_files.intersection(self._scan(partitions).inputFiles())
-            for partition in {self._partition_of(path) for path in leftovers}:
+            for partition in {old_files[path] for path in old_files.keys() & self._files_in(partitions).keys()}:
                 self._overwrite_with_nothing(partition)
 
     def rewrite_partitions(self, rows: DataFrame) -> None:
@@ -153,7 +128,7 @@ class Table:
         self._prepare_change()
         folder = files.OwnFolder(self.spark, self._rewrites)
         copy = self._copy_at(folder.path)
-        copy.replace(rows)
+        copy._writer(rows).parquet(copy.path)
         files.touch(self.spark, f"{copy.path}/{_PENDING}")
         self._overwrite_partitions(copy._scan(None))
         folder.remove(_PENDING)
@@ -161,17 +136,17 @@ class Table:
     def register(self, name: str) -> None:
         """Make the table known to the catalog under a name, as an external table with its current partitions."""
         if not self.spark.catalog.tableExists(name):
-            self.spark.catalog.createTable(name, self.path, "parquet", self.read().schema)
+            partitioning = f"PARTITIONED BY ({', '.join(self.spec.partition_by)})" if self.spec.partition_by else ""
+            self.spark.sql(
+                f"CREATE TABLE IDENTIFIER(:name) ({ddl(self.spec.schema)}) USING parquet {partitioning} LOCATION :path",
+                {"name": name, "path": self.path},
+            )
         if self.spec.partition_by:
             self.spark.sql("REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS", {"name": name})
         self.spark.catalog.refreshTable(name)
 
     def _scan(self, partitions: Collection[Partition] | None) -> DataFrame:
-        if partitions is None or self._is_stream_sink():
-            folders = [self.path] if files.exists(self.spark, self.path) else []
-        else:
-            wanted = ",".join(sorted({self._folder(partition) for partition in partitions}))
-            folders = files.glob(self.spark, f"{self.path}/{{{wanted}}}") if wanted else []
+        folders = self._folders_holding(partitions)
         if not folders:
             return no_rows(self.spark, self.spec.schema)
         rows = self.spark.read.schema(ddl(self.spec.schema)).option("basePath", self.path).parquet(*folders)
@@ -179,6 +154,20 @@ class Table:
             rows = rows.where(self.in_partitions(partitions))
         return rows.selectExpr(*(f"`{column}`" for column in self.spec.schema))
 
+    def _folders_holding(self, partitions: Collection[Partition] | None) -> list[str]:
+        if partitions is None or () in partitions or self._is_stream_sink():
+            return [self.path] if self.exists() else []
+        if len(partitions) > _MAX_FOLDER_LOOKUPS:
+            return self._folders_holding({partition[:-1] for partition in partitions})
+        names = sorted({folder_of(self.spec.partition_by, partition) for partition in partitions})
+        return files.glob(self.spark, self.path, "{" + ",".join(names) + "}") if names else []
+
+    def _files_in(self, partitions: Collection[Partition]) -> dict[str, Partition]:
+        wanted = set(partitions)
+        listed = self._scan(wanted).inputFiles() if wanted else ()
+        found = {path: partition_of(self.spec.partition_by, path) for path in listed}
+        return {path: partition for path, partition in found.items() if partition in wanted}
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         if self.spec.layout:
             rows = self.spec.layout(rows, self.spec.partition_by, self.spec.cluster_by)
@@ -195,7 +184,7 @@ class Table:
         value = "NULL" if partition[-1] is None else partition[-1]
         self.spark.sql(
             f"INSERT OVERWRITE {{siblings}} PARTITION ({column} = {value}) SELECT * FROM {{nothing}}",
-            siblings=reader.parquet(f"{self.path}/{self._folder(partition[:-1])}"),
+            siblings=reader.parquet(f"{self.path}/{folder_of(self.spec.partition_by, partition[:-1])}"),
             nothing=no_rows(self.spark, data),
         )
 
@@ -215,7 +204,7 @@ class Table:
         return posixpath.join(parent, "_rewrites", name)
 
     def _stopped_rewrite(self) -> Table | None:
-        for marker in files.glob(self.spark, f"{self._rewrites}/*/{_PENDING}"):
+        for marker in files.glob(self.spark, self._rewrites, f"*/{_PENDING}"):
             folder = marker.removesuffix(f"/{_PENDING}")
             if not files.exists(self.spark, f"{folder}/{_APPLIED}"):
                 return self._copy_at(folder)
@@ -224,15 +213,6 @@ class Table:
     def _copy_at(self, folder: str) -> Table:
         return Table(self.spark, folder, dataclasses.replace(self.spec, layout=None))
 
-    def _folder(self, partition: Partition) -> str:
-        values = (NULL_PARTITION if value is None else value for value in partition)
-        return "/".join(f"{column}={value}" for column, value in zip(self.spec.partition_by, values))
-
-    def _partition_of(self, path: str) -> Partition:
-        values = dict(re.findall(r"/(\w+)=([^/]+)", path))
-        texts = (values[column] for column in self.spec.partition_by)
-        return tuple(None if text == NULL_PARTITION else int(text) for text in texts)
-
 
 @dataclass(frozen=True)
 class Namespace:
@@ -247,7 +227,9 @@ class Namespace:
 
     def register(self, database: str, specs: Collection[TableSpec]) -> None:
         """Expose those of the tables that exist to SQL and ``spark.table``, as ``database.name``."""
-        self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
+        # Dropping a database removes its folder, so that must not be the one with the tables.
+        location = {"name": database, "path": f"{self.path}/_database"}
+        self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :path", location)
         for table in map(self.table, specs):
-            if files.exists(self.spark, table.path):
+            if table.exists():
                 table.register(f"{database}.{table.spec.name}")

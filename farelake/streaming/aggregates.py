@@ -16,8 +16,9 @@ from farelake.functions.decimals import exact_sum
 from farelake.operators import marts, validation
 from farelake.operators.layout import one_file_per_partition
 from farelake.plans import gold as gold_layer
+from farelake.sources.partitions import Partition
 from farelake.sources.schemas import MONTH, RAW_TRIPS
-from farelake.sources.tables import Namespace, Partition, Table, TableSpec
+from farelake.sources.tables import Namespace, Table, TableSpec
 from farelake.streaming.inbox import Inbox, process_arrivals
 from farelake.streaming.ingest import by_batch
 
