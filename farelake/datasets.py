@@ -1,6 +1,7 @@
-"""A dataset: a folder with one Parquet table per input, on which any job or report can be run by name.
+"""The folders that a query can be run on by name.
 
-The ``queries`` module of each package holds those entry points. They all take ``(spark, data_dir)``.
+A *dataset* is a folder with one Parquet table per input. Every query takes one, as ``(spark, data_dir)``. The reports
+and models also take the folder of a lakehouse, and then read its stored layers instead of deriving them.
 """
 
 from __future__ import annotations
@@ -13,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from farelake.functions.calendar import Month
 from farelake.operators import marts, validation, zones
 from farelake.plans.lakehouse import Lakehouse
+from farelake.plans.silver import read_zones
 from farelake.session import new_work_folder
 from farelake.sources import schemas
 
-# The reporting period that the entry points assume unless they are told otherwise.
+# The reporting period that the queries assume unless they are told otherwise.
 FIRST_MONTH = Month(2024, 1)
 LAST_MONTH = Month(2026, 4)
 
@@ -71,20 +73,13 @@ class Dataset:
         """One row per zone id."""
         return zones.dimension(self.zone_list)
 
-    @cached_property
-    def daily_borough(self) -> DataFrame:
-        """The borough mart."""
-        return marts.daily_borough(marts.as_totals(self.trips), self.zones)
-
-    @cached_property
-    def daily_zone(self) -> DataFrame:
-        """The route mart."""
-        return marts.daily_zone(marts.as_totals(self.trips), self.zones)
+    def marts(self, *names: str) -> list[DataFrame]:
+        """The daily marts with those names, all from one state of the trips."""
+        return list(marts.from_trips(self.trips, self.zones, names).values())
 
-    @cached_property
-    def daily_service(self) -> DataFrame:
-        """The service mart."""
-        return marts.daily_service(marts.as_totals(self.trips))
+    def mart(self, name: str) -> DataFrame:
+        """The daily mart with that name."""
+        return self.marts(name)[0]
 
     def new_lakehouse(self) -> Lakehouse:
         """An empty lakehouse in a new folder under the cluster's shared one, with this dataset's zone list."""
@@ -95,3 +90,42 @@ class Dataset:
 
     def _read(self, table: str, schema: schemas.Schema) -> DataFrame:
         return self.spark.read.schema(schemas.ddl(schema)).parquet(self._path(table))
+
+
+class StoredLayers(Dataset):
+    """The folder of a lakehouse, whose layers are read as they are stored."""
+
+    @cached_property
+    def lake(self) -> Lakehouse:
+        """The lakehouse in the folder."""
+        return Lakehouse.at(self.spark, self.folder)
+
+    @cached_property
+    def raw(self) -> DataFrame:
+        """The bronze trips."""
+        return self.lake.table("bronze.trips").read()
+
+    @cached_property
+    def zone_list(self) -> DataFrame:
+        """The bronze zones."""
+        return self.lake.table("bronze.zones").read()
+
+    @cached_property
+    def trips(self) -> DataFrame:
+        """The silver trips."""
+        return self.lake.table("silver.trips").read()
+
+    @cached_property
+    def zones(self) -> DataFrame:
+        """The silver zones, one row per id."""
+        return read_zones(self.lake.silver)
+
+    def marts(self, *names: str) -> list[DataFrame]:
+        """The gold tables with those names."""
+        return [self.lake.table(f"gold.{name}").read() for name in names]
+
+
+def open_layers(spark: SparkSession, folder: str) -> Dataset:
+    """The stored layers if the folder holds a lakehouse, and otherwise the dataset in it."""
+    stored = StoredLayers(spark, folder)
+    return stored if stored.lake.table("bronze.trips").exists() else Dataset(spark, folder)

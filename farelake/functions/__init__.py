@@ -1 +1 @@
-"""Column-level building blocks, written as Spark SQL expressions."""
+"""Column-level building blocks, made of Spark's built-in functions."""

@@ -4,8 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from datetime import date, timedelta
+from itertools import groupby
 from typing import NamedTuple
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from farelake.functions.columns import any_of
+
 # The names of the days, in the order of Spark's weekday().
 DAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
@@ -46,47 +52,41 @@ class Month(NamedTuple):
         """The month's last day."""
         return self.plus(1).first_day - timedelta(days=1)
 
-    @property
-    def condition(self) -> str:
-        """True for the rows whose year and month columns name this month."""
-        return f"(year = {self.year} AND month = {self.month})"
-
 
 def months_of_days(days: Iterable[date]) -> list[Month]:
     """The months that the days lie in, in order."""
     return sorted({Month(day.year, day.month) for day in days})
 
 
-def in_months(months: Iterable[Month]) -> str:
-    """True for the rows whose year and month columns name one of the months."""
-    return f"({' OR '.join(month.condition for month in months) or 'false'})"
+def in_months(months: Iterable[Month], moment: str | None = None) -> Column:
+    """True for the rows in one of the months: by a date or time if one is named, and else by ``year`` and ``month``."""
+    row_year, row_month = (F.year(moment), F.month(moment)) if moment else (F.col("year"), F.col("month"))
+    return any_of(
+        (row_year == year) & row_month.isin([month.month for month in months_of_year])
+        for year, months_of_year in groupby(sorted(months), key=lambda month: month.year)
+    )
 
 
-def day_name(moment: str) -> str:
+def day_name(moment: str) -> Column:
     """'Monday' to 'Sunday', or 'Unknown' for null."""
-    names = ", ".join(f"'{name}'" for name in DAY_NAMES)
-    return f"coalesce(get(array({names}), weekday({moment})), 'Unknown')"
+    return F.coalesce(F.get(F.lit(list(DAY_NAMES)), F.weekday(moment)), F.lit("Unknown"))
 
 
-def is_weekend(moment: str) -> str:
+def is_weekend(moment: str) -> Column:
     """True on Saturday and Sunday, false otherwise and for null."""
-    return f"coalesce(weekday({moment}) >= 5, false)"
+    return F.coalesce(F.weekday(moment) >= DAY_NAMES.index("Saturday"), F.lit(False))
 
 
-def hour_start(moment: str) -> str:
+def hour_start(moment: str) -> Column:
     """The full hour at or before the moment. ``date_trunc`` would move times in a skipped daylight-saving hour."""
-    return f"(cast(date({moment}) AS timestamp_ntz) + hour({moment}) * INTERVAL 1 HOUR)"
+    return F.to_date(moment).cast("timestamp_ntz") + F.hour(moment) * F.expr("INTERVAL 1 HOUR")
 
 
-def whole_seconds(start: str, end: str) -> str:
+def whole_seconds(start: str, end: str) -> Column:
     """The wall-clock time from start to end in whole seconds; null if the end comes first."""
-    return f"CASE WHEN {end} >= {start} THEN bigint({end} - {start}) END"
+    return F.when(F.col(end) >= F.col(start), (F.col(end) - F.col(start)).cast("bigint"))
 
 
-def falls_in(moment: str, months: Iterable[Month]) -> str:
-    """True if the moment lies in one of the months, as ranges that Parquet statistics can prune by."""
-    ranges = [
-        f"({moment} >= TIMESTAMP_NTZ '{month}-01' AND {moment} < TIMESTAMP_NTZ '{month.plus(1)}-01')"
-        for month in months
-    ]
-    return f"({' OR '.join(ranges) or 'false'})"
+def each_day(first: date, last: date) -> Column:
+    """Generator: one row for every day from the first to the last."""
+    return F.explode(F.sequence(F.lit(first), F.lit(last)))

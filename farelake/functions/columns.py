@@ -1,22 +1,59 @@
-"""Helpers for writing projections and aggregations as named SQL expressions."""
+"""Shorthands for expressions that recur throughout the library."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import operator
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def named(**expressions: str) -> list[Column]:
-    """One column per keyword, as in ``rows.agg(*named(trips="count(*)"))``."""
-    return [F.expr(f"({expression}) AS `{name}`") for name, expression in expressions.items()]
+def as_column(value: Column | str) -> Column:
+    """The column itself, or the one with that name."""
+    return F.col(value) if isinstance(value, str) else value
+
+
+def quoted(name: str) -> str:
+    """A column name from a file, protected from being read as a path into a struct."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def aliased(expressions: Mapping[str, Column]) -> list[Column]:
+    """Each expression under its key as a name."""
+    return [expression.alias(name) for name, expression in expressions.items()]
+
+
+def or_zero(value: Column | str) -> Column:
+    """The value, or 0 in place of null."""
+    return F.coalesce(value, F.lit(0))
+
+
+def all_of(conditions: Iterable[Column]) -> Column:
+    """True if every condition is."""
+    return reduce(operator.and_, conditions, F.lit(True))
+
+
+def any_of(conditions: Iterable[Column]) -> Column:
+    """True if at least one condition is."""
+    return reduce(operator.or_, conditions, F.lit(False))
 
 
 def sums(*columns: str) -> list[Column]:
-    """The sum of each column, under the column's own name."""
-    return named(**{column: f"sum({column})" for column in columns})
+    """Aggregates: the sum of each column, under the column's own name."""
+    return [F.sum(column).alias(column) for column in columns]
+
+
+def sum_where(value: Column | str, condition: Column) -> Column:
+    """Aggregate: the sum over the rows that meet the condition; null if there are none."""
+    return F.sum(F.when(condition, as_column(value)))
+
+
+def one_row_each(*rows: Mapping[str, Column | str]) -> Column:
+    """Generator: turn every input row into several, each given as a mapping of column names to values."""
+    structs = (F.struct(*(as_column(value).alias(name) for name, value in row.items())) for row in rows)
+    return F.inline(F.array(*structs))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -1,75 +1,86 @@
 """Exact arithmetic on money, miles and minutes, which all have two decimal places.
 
-Every function takes and returns SQL text. Rounding is half away from zero, and a value that does not fit becomes null
-instead of failing the job, whether or not ANSI mode is on. The results are those of Spark's own decimal casts, sums
-and averages, but the work is done on whole numbers of hundredths, which takes a fraction of the time.
+Rounding is half away from zero, and a value that does not fit becomes null instead of failing the job, whether or not
+ANSI mode is on. The results are those of Spark's own decimal casts, sums and averages, but the work is done on whole
+numbers of hundredths, which takes a fraction of the time.
 """
 
 from __future__ import annotations
 
+from decimal import Decimal
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from farelake.functions.columns import as_column
+
 # An interval holds twelve digits of whole seconds, so it can stand in for a two-place decimal of up to 14 digits.
 _INTERVAL_PRECISION = 14
 
 
-def to_hundredths(value: str) -> str:
+def to_hundredths(value: Column | str) -> Column:
     """A two-place decimal of up to 15 digits as a bigint number of hundredths."""
-    return f"bigint(rint(double({value}) * 100))"
+    return F.rint(as_column(value) * 100.0).cast("bigint")
 
 
-def from_hundredths(value: str, precision: int = 22) -> str:
+def from_hundredths(value: Column | str, precision: int = 22) -> Column:
     """A number of hundredths as a two-place decimal.
 
     Where it fits, the number goes through an interval: seconds are the one type with a fraction that Spark casts to a
     decimal without arbitrary-precision arithmetic.
     """
-    hundredth = "INTERVAL '0.01' SECOND" if precision <= _INTERVAL_PRECISION else "0.01"
-    return f"try_cast(try_multiply({hundredth}, {value}) AS decimal({precision},2))"
+    hundredth = F.expr("INTERVAL '0.01' SECOND") if precision <= _INTERVAL_PRECISION else F.lit(Decimal("0.01"))
+    return F.try_multiply(hundredth, value).try_cast(f"decimal({precision},2)")
 
 
-def to_decimal(value: str) -> str:
+def to_decimal(value: Column) -> Column:
     """A double as decimal(10,2), rounded from its shortest decimal form: 1.005 gives 1.01, NaN gives null.
 
     A plain cast finds that form by printing and parsing the double. It is enough to know on which side of the nearest
     half cent the value lies; one that is right on it keeps the half, which is then rounded away from zero.
     """
-    half_cent = f"(rint(({value}) * 100 - 0.5D) + 0.5D)"
-    return from_hundredths(f"{half_cent} + 0.5D * signum(({value}) - {half_cent} / 100)", precision=10)
+    half_cent = F.rint(value * 100 - 0.5) + 0.5
+    return from_hundredths(half_cent + 0.5 * F.signum(value - half_cent / 100), precision=10)
 
 
-def exact_sum(value: str) -> str:
+def exact_sum(value: Column | str) -> Column:
     """Aggregate: the decimal(22,2) sum of the non-null values, null if there are none."""
-    return from_hundredths(f"try_sum({to_hundredths(value)})")
+    return from_hundredths(F.try_sum(to_hundredths(value)))
 
 
-def unrounded_mean(value: str) -> str:
+def unrounded_mean(value: Column | str) -> Column:
     """Aggregate: the mean of the non-null values as a double, independent of the order they are added in."""
-    return f"try_divide(try_sum({to_hundredths(value)}), 100D * count({value}))"
+    return F.try_divide(F.try_sum(to_hundredths(value)), 100.0 * F.count(value))
 
 
-def rounded_mean(hundredths: str, count: str) -> str:
+def rounded_mean(hundredths: Column, count: Column) -> Column:
     """The decimal(10,2) mean of ``count`` values that add up to ``hundredths``; null if there are none.
 
     Like a decimal average it is rounded to six places and then to two, so 0.49995 of a hundredth already rounds up.
     """
-    rounds_up = f"20000 * abs({hundredths} % {count}) >= 9999 * {count}"
-    mean = f"{hundredths} div {count} + if({rounds_up}, signum({hundredths}), 0)"
-    return from_hundredths(f"CASE WHEN {count} > 0 THEN {mean} END", precision=10)
+    rounds_up = 100_000 * F.abs(hundredths % count) >= 49_995 * count
+    mean = _whole_quotient(hundredths, count) + F.when(rounds_up, F.signum(hundredths)).otherwise(0)
+    return from_hundredths(F.when(count > 0, mean), precision=10)
 
 
-def rounded_ratio(numerator: str, denominator: str, precision: int = 18) -> str:
+def rounded_ratio(numerator: Column | str, denominator: Column | str, precision: int = 18) -> Column:
     """The exact quotient rounded once, to two places; null for a zero denominator.
 
     Decimal ``/`` rounds by itself, so the quotient is cut off after the third place, which cannot move a tie.
     """
-    thousandths = f"(cast({numerator} AS decimal(26,2)) * 1000) div nullif({denominator}, 0)"
-    return f"try_cast(({thousandths}) * 0.001 AS decimal({precision},2))"
+    thousandths = _whole_quotient(as_column(numerator).cast("decimal(26,2)") * 1000, F.nullifzero(denominator))
+    return (thousandths * Decimal("0.001")).try_cast(f"decimal({precision},2)")
 
 
-def percent(part: str, whole: str, precision: int = 18) -> str:
+def percent(part: Column | str, whole: Column | str, precision: int = 18) -> Column:
     """The part as a percentage of the whole, to two places; null if the whole is zero."""
-    return rounded_ratio(f"100 * ({part})", whole, precision)
+    return rounded_ratio(100 * as_column(part), whole, precision)
 
 
-def percent_change(current: str, previous: str) -> str:
+def percent_change(current: str, previous: str) -> Column:
     """The change as a percentage of the previous value, to two places; null if that is zero."""
-    return percent(f"({current}) - ({previous})", previous)
+    return percent(F.col(current) - F.col(previous), previous)
+
+
+def _whole_quotient(dividend: Column, divisor: Column) -> Column:
+    return F.call_function("div", dividend, divisor)

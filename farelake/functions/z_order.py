@@ -1,51 +1,48 @@
-"""Expressions that place a row on a Z-order curve through the quantile ranks of several columns."""
+"""Expressions that place a row on a Z-order curve through several columns."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-RANK_BITS = 6
+BUCKET_BITS = 8
+# The share of values at each end of a column's range that is left to the outermost bucket.
+_OUTLIER_SHARE = 0.01
 
 
-def sort_number(column: str, data_type: T.DataType) -> str:
-    """A double that never decreases as the column's value increases, so that any column has quantiles."""
+def sort_number(column: str, data_type: T.DataType) -> Column:
+    """A double that never decreases as the column's value increases, so that any column can be cut into buckets."""
     if isinstance(data_type, (T.NumericType, T.BooleanType, T.TimestampType)):
-        return f"double({column})"
+        return F.col(column).cast("double")
     if isinstance(data_type, T.DateType):
-        return f"double(unix_date({column}))"
+        return F.unix_date(column).cast("double")
     if isinstance(data_type, T.TimestampNTZType):
-        return f"double(bigint({column} - TIMESTAMP_NTZ '1970-01-01'))"
+        return (F.col(column) - F.expr("TIMESTAMP_NTZ '1970-01-01'")).cast("bigint").cast("double")
     if isinstance(data_type, T.StringType):
-        # A double holds thirteen hex digits. Texts that agree in these share a rank and then sort by whole value.
-        return f"double(conv(rpad(hex({column}), 13, '0'), 16, 10))"
+        # A double holds thirteen hex digits. Texts that agree in these share a bucket and then sort by whole value.
+        return F.conv(F.rpad(F.hex(column), 13, "0"), 16, 10).cast("double")
     raise ValueError(f"Cannot cluster by {column}, which is of type {data_type.simpleString()}.")
 
 
-def rank_bounds(number: str) -> str:
-    """Aggregate: the ascending values that cut a column into ``2 ** RANK_BITS`` equally full ranks."""
-    ranks = 2**RANK_BITS
-    shares = ", ".join(f"{rank / ranks}D" for rank in range(1, ranks))
-    return f"percentile_approx({number}, array({shares}), {8 * ranks})"
+def usual_range(number: Column) -> Column:
+    """Aggregate: the least and greatest value, as an array, leaving out stray ones that would stretch the buckets."""
+    return F.percentile_approx(number, [_OUTLIER_SHARE, 1 - _OUTLIER_SHARE], round(5 / _OUTLIER_SHARE))
 
 
-def refine_rank(rank: str, bit: int, number: str, bounds: str) -> str:
-    """One step of a bisection: the rank with one more bit decided.
+def bucket(number: Column, bounds: Column) -> Column:
+    """Which of ``2 ** BUCKET_BITS`` equally wide buckets of a ``usual_range`` the number is in; 0 for null."""
+    return F.coalesce(F.width_bucket(number, bounds[0], bounds[1], F.lit(2**BUCKET_BITS - 2)), F.lit(0))
 
-    Starting from 0 and taking the bits from the highest, the rank ends as the number of bounds below the number.
-    Null ranks lowest.
-    """
-    return f"if({number} > get({bounds}, {rank} | {2**bit - 1}), {rank} | {2**bit}, {rank})"
 
-
-def interleave(ranks: Sequence[str]) -> str:
-    """The position on the curve: the bits of the ranks taken in turn, the first rank's being the highest."""
-    if not 0 < len(ranks) * RANK_BITS < 64:
-        raise ValueError(f"A Z-order takes 1 to {63 // RANK_BITS} columns.")
-    spread = ", ".join(f"{_spread_bits(rank, len(ranks))}L" for rank in range(2**RANK_BITS))
-    return " | ".join(f"shiftleft(get(array({spread}), {rank}), {place})" for place, rank in enumerate(reversed(ranks)))
-
-
-def _spread_bits(rank: int, stride: int) -> int:
-    return sum((rank >> bit & 1) << (bit * stride) for bit in range(RANK_BITS))
+def interleave(buckets: Sequence[str]) -> Column:
+    """The position on the curve: the bits of the buckets taken in turn, the first column's being the highest."""
+    if not 0 < len(buckets) * BUCKET_BITS < 64:
+        raise ValueError(f"A Z-order takes 1 to {63 // BUCKET_BITS} columns.")
+    return sum(
+        F.shiftleft(column.bitwiseAND(2**bit), bit * (len(buckets) - 1) + place)
+        for place, column in enumerate(map(F.col, reversed(buckets)))
+        for bit in range(BUCKET_BITS)
+    )

@@ -7,13 +7,15 @@ for a value never seen, so every row gets a prediction.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from farelake.functions.columns import named
-from farelake.operators.joins import broadcast_if_small
+from farelake.functions.columns import or_zero
+from farelake.operators.joins import saved_for_join
 from farelake.session import checkpoint
 
 Factor = tuple[str, ...]
@@ -21,16 +23,18 @@ Factor = tuple[str, ...]
 
 @dataclass(frozen=True)
 class Link:
-    """How the summed effects relate to the target, as SQL templates with one placeholder."""
+    """How the summed effects, the score, relate to the target."""
 
-    to_score: str
-    to_prediction: str
-    curvature: str
+    to_score: Callable[[float], float]
+    to_prediction: Callable[[Column], Column]
+    slope_at_prediction: Callable[[Column], Column]
 
 
-LINEAR = Link(to_score="{0}", to_prediction="{0}", curvature="1")
+LINEAR = Link(to_score=lambda mean: mean, to_prediction=lambda score: score, slope_at_prediction=lambda _: F.lit(1))
 LOGISTIC = Link(
-    to_score="ln(({0} + 0.001) / (1.001 - {0}))", to_prediction="1 / (1 + exp(-({0})))", curvature="{0} * (1 - {0})"
+    to_score=lambda chance: math.log((chance + 0.001) / (1.001 - chance)),
+    to_prediction=lambda score: 1 / (1 + F.exp(-score)),
+    slope_at_prediction=lambda chance: chance * (1 - chance),
 )
 
 
@@ -44,24 +48,26 @@ class AdditiveModel:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """The rows, which must have the factor columns, with a ``prediction``."""
-        scored, terms = rows, [f"{self.baseline!r}D"]
+        scored, score = rows, F.lit(self.baseline)
         for index, (factor, effects) in enumerate(self.effects):
             scored = scored.join(effects.withColumnRenamed("effect", f"_effect_{index}"), list(factor), "left")
-            terms.append(f"coalesce(_effect_{index}, 0)")
-        return scored.selectExpr(*rows.columns, f"{self.link.to_prediction.format(' + '.join(terms))} AS prediction")
+            score += or_zero(f"_effect_{index}")
+        return scored.select(*rows.columns, self.link.to_prediction(score).alias("prediction"))
 
 
-def fit(rows: DataFrame, target: str, factors: Sequence[Factor], link: Link, shrinkage: float) -> AdditiveModel:
-    """Fit the target expression on the factors, which should come strongest first and never be null.
+def fit(rows: DataFrame, target: Column, factors: Sequence[Factor], link: Link, shrinkage: float) -> AdditiveModel:
+    """Fit the target on the factors, which should come strongest first and never be null.
 
     A cell weighs the square root of its rows, so that one trip sent a million times cannot take the model over.
     """
     columns = dict.fromkeys(column for factor in factors for column in factor)
-    cells = checkpoint(rows.groupBy(*columns).agg(*named(weight="sqrt(count(*))", observed=f"avg({target})")))
-    baseline = cells.selectExpr(link.to_score.format("(sum(weight * observed) / sum(weight))")).first()[0]
-    model = AdditiveModel(link, baseline or 0.0)
-    step = f"sum(weight * (observed - prediction)) / (sum(weight * {link.curvature.format('prediction')}) + {shrinkage})"
+    cells = checkpoint(rows.groupBy(*columns).agg(F.sqrt(F.count("*")).alias("weight"), F.avg(target).alias("mean")))
+    weight, mean, prediction = F.col("weight"), F.col("mean"), F.col("prediction")
+    overall_mean = cells.agg(F.sum(weight * mean) / F.sum(weight)).first()[0]
+    model = AdditiveModel(link, baseline=0.0 if overall_mean is None else link.to_score(overall_mean))
+
+    step = F.sum(weight * (mean - prediction)) / (F.sum(weight * link.slope_at_prediction(prediction)) + shrinkage)
     for factor in factors:
-        effects = checkpoint(model.predict(cells).groupBy(*factor).agg(*named(effect=step)))
-        model = AdditiveModel(link, model.baseline, (*model.effects, (factor, broadcast_if_small(effects))))
+        effects = saved_for_join(model.predict(cells).groupBy(*factor).agg(step.alias("effect")))
+        model = AdditiveModel(link, model.baseline, (*model.effects, (factor, effects)))
     return model

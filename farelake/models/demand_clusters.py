@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from farelake.functions.columns import named
+from farelake.functions.columns import or_zero
 from farelake.session import checkpoint
 
 HOURS = range(24)
@@ -16,39 +17,37 @@ _SEEDS = range(20)
 
 def hourly_profiles(trips: DataFrame) -> DataFrame:
     """Per pickup zone: its trips, its earliest busiest hour, and as ``profile`` the share of each hour of the day."""
-    by_hour = ", ".join(f"sum(if(pickup_hour = {hour}, trips, 0))" for hour in HOURS)
-    return (
+    per_zone = (
         trips.groupBy("PULocationID", "pickup_hour")
-        .agg(*named(trips="count(*)"))
+        .count()
         .groupBy("PULocationID")
-        .agg(*named(trips="sum(trips)", by_hour=f"array({by_hour})"))
-        .select(
-            *("PULocationID", "trips"),
-            *named(
-                peak_hour="int(array_position(by_hour, array_max(by_hour))) - 1",
-                profile="transform(by_hour, hour_trips -> hour_trips / trips)",
-            ),
+        .agg(
+            F.sum("count").alias("trips"),
+            F.min_by("pickup_hour", F.struct(-F.col("count"), "pickup_hour")).alias("peak_hour"),
+            F.map_from_entries(F.collect_list(F.struct("pickup_hour", "count"))).alias("by_hour"),
         )
     )
+    shares = F.transform(F.lit(list(HOURS)), lambda hour: or_zero(F.try_element_at("by_hour", hour)) / F.col("trips"))
+    return per_zone.withColumn("profile", shares).drop("by_hour")
 
 
 def cluster_zones(trips: DataFrame, clusters: int = 4) -> DataFrame:
     """K-means on the zones' profiles. A cluster is named by its smallest zone; ``distance`` is to its center."""
     profiles = checkpoint(hourly_profiles(trips).orderBy("PULocationID"))
     labelled = _k_means(profiles, min(clusters, profiles.select("profile").distinct().count()))
-    center = ", ".join(f"avg(profile[{hour}])" for hour in HOURS)
-    centers = labelled.groupBy("label").agg(*named(cluster_id="min(PULocationID)", center=f"array({center})"))
-    squares = "zip_with(profile, center, (share, mean) -> pow(share - mean, 2))"
+    center = F.array(*(F.avg(F.get("profile", hour)) for hour in HOURS))
+    centers = labelled.groupBy("label").agg(F.min("PULocationID").alias("cluster_id"), center.alias("center"))
+    squares = F.zip_with("profile", "center", lambda share, mean: F.pow(share - mean, 2))
+    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
     return labelled.join(centers, "label").select(
-        *("PULocationID", "trips", "peak_hour", "cluster_id"),
-        *named(distance=f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square))"),
+        "PULocationID", "trips", "peak_hour", "cluster_id", distance.alias("distance")
     )
 
 
 def _k_means(profiles: DataFrame, clusters: int) -> DataFrame:
     """Label the profiles by a run that has come to rest with no cluster empty. Nearly always that is the first."""
     if clusters < 2:
-        return profiles.select("*", *named(label="0"))
+        return profiles.withColumn("label", F.lit(0))
     points = profiles.withColumn("features", array_to_vector("profile"))
     for seed in _SEEDS:
         model = KMeans(k=clusters, seed=seed, tol=0.0, maxIter=_MAX_ITERATIONS, predictionCol="label").fit(points)

@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import functions as F
 
-from farelake.functions.calendar import Month
-from farelake.functions.columns import named
+from farelake.functions.calendar import Month, each_day
+from farelake.functions.columns import or_zero
 from farelake.session import checkpoint
 
 log = logging.getLogger(__name__)
@@ -30,34 +31,38 @@ _KEY = ["PULocationID", "trip_date"]
 
 def daily_pickups(trips: DataFrame) -> DataFrame:
     """The trips per pickup zone and day."""
-    return trips.groupBy(*_KEY).agg(*named(trips="count(*)"))
+    return trips.groupBy(*_KEY).agg(F.count("*").alias("trips"))
 
 
 def forecast(daily: DataFrame, month: Month) -> DataFrame:
     """``forecast_trips`` for each day of the month and each zone seen before it, from earlier days only."""
-    history = daily.where(f"trip_date < DATE '{month.first_day}'")
+    history = daily.where(F.col("trip_date") < month.first_day)
     days = checkpoint(_normal_days(history, month))
+    city_trips, zone_trips = F.col("weight") * F.col("city_trips"), F.col("weight") * F.col("trips")
     weekdays = days.groupBy("weekday").agg(
-        *named(city_weight="sum(weight * city_trips)", city_level="sum(weight * city_trips * trend) / sum(weight)")
+        F.sum(city_trips).alias("city_weight"),
+        (F.sum(city_trips * F.col("trend")) / F.sum("weight")).alias("city_level"),
     )
-    zone_weights = (
+    zones = (
         history.join(days, "trip_date")
         .groupBy("PULocationID", "weekday")
-        .agg(*named(weight="sum(weight * trips)", share="sum(weight * trips / all_weight)"))
+        .agg(F.sum(zone_trips).alias("weight"), F.sum(zone_trips / F.col("all_weight")).alias("share"))
         .groupBy("PULocationID")
-        .agg(*named(share="sum(share)", by_weekday="map_from_entries(collect_list(struct(weekday, weight)))"))
+        .agg(
+            F.sum("share").alias("share"),
+            F.map_from_entries(F.collect_list(F.struct("weekday", "weight"))).alias("by_weekday"),
+        )
     )
-    month_days = f"explode(sequence(DATE '{month.first_day}', DATE '{month.last_day}')) AS trip_date"
-    pattern = f"""(coalesce(by_weekday[weekday], 0) + {PATTERN_PRIOR_TRIPS})
-                  / (share * city_weight + {PATTERN_PRIOR_TRIPS})"""
+    seen, expected = or_zero(F.try_element_at("by_weekday", "weekday")), F.col("share") * F.col("city_weight")
+    pattern = (seen + PATTERN_PRIOR_TRIPS) / (expected + PATTERN_PRIOR_TRIPS)
     return (
         history.select("PULocationID")
         .distinct()
-        .join(zone_weights, "PULocationID", "left")
-        .selectExpr("*", month_days)
-        .select("*", *named(weekday="weekday(trip_date)"))
+        .join(zones, "PULocationID", "left")
+        .withColumn("trip_date", each_day(month.first_day, month.last_day))
+        .withColumn("weekday", F.weekday("trip_date"))
         .join(weekdays, "weekday", "left")
-        .select(*_KEY, *named(forecast_trips=f"coalesce(city_level * share * {pattern}, 0D)"))
+        .select(*_KEY, or_zero(F.col("city_level") * F.col("share") * pattern).alias("forecast_trips"))
     )
 
 
@@ -67,43 +72,46 @@ def backtest(trips: DataFrame, month: Month) -> tuple[DataFrame, Row]:
     Also returns the root mean squared errors of the two.
     """
     daily = checkpoint(daily_pickups(trips))
-    start = f"DATE '{month.first_day}'"
-    last_week = daily.selectExpr("PULocationID", "trip_date AS naive_date", "trips AS naive")
+    start = F.lit(month.first_day)
     compared = checkpoint(
         forecast(daily, month)
         .join(daily, _KEY, "left")
-        .select("*", *named(naive_date=f"{start} - 7 + datediff(trip_date, {start}) % 7"))
-        .join(last_week, ["PULocationID", "naive_date"], "left")
-        .select(*_KEY, *named(actual_trips="coalesce(trips, 0)", naive_trips="coalesce(naive, 0)"), "forecast_trips")
+        .withColumn("naive_date", F.date_add(start, F.datediff("trip_date", start) % 7 - 7))
+        .join(daily.toDF("PULocationID", "naive_date", "naive"), ["PULocationID", "naive_date"], "left")
+        .select(*_KEY, or_zero("trips").alias("actual_trips"), or_zero("naive").alias("naive_trips"), "forecast_trips")
     )
-    errors = compared.select(
-        named(**{f"{kind}_error": f"sqrt(avg(pow({kind}_trips - actual_trips, 2)))" for kind in ("forecast", "naive")})
-    ).first()
+    errors = compared.agg(_error("forecast"), _error("naive")).first()
     log.info("Root mean squared error in trips: %s for the forecast, %s for the naive one.", *errors)
     return compared, errors
 
 
+def _error(kind: str) -> Column:
+    return F.sqrt(F.avg(F.pow(F.col(f"{kind}_trips") - F.col("actual_trips"), 2))).alias(f"{kind}_error")
+
+
 def _normal_days(history: DataFrame, month: Month) -> DataFrame:
     """The city's trips on each normal recent day, with the day's weight. There are at most ``HISTORY_DAYS`` rows.
 
     ``trend`` is the ratio of the level of the last few weeks to that of the whole history.
     """
+    age, trips, all_days = F.datediff(F.lit(month.first_day), "trip_date"), F.col("city_trips"), Window.partitionBy()
+    weight, recent_weight = F.pow(0.5, age / PATTERN_HALF_LIFE_DAYS), F.pow(0.5, age / LEVEL_HALF_LIFE_DAYS)
 
-    def weighted_mean(weight: str) -> str:
-        return f"(sum({weight} * city_trips) OVER () / sum({weight}) OVER ())"
+    def level(weights: Column) -> Column:
+        return F.sum(weights * trips).over(all_days) / F.sum(weights).over(all_days)
 
     return (
-        history.groupBy("trip_date")
-        .agg(*named(city_trips="sum(trips)", age=f"datediff(DATE '{month.first_day}', trip_date)"))
-        .where(f"age <= {HISTORY_DAYS}")
-        .select("*", *named(usual="median(city_trips) OVER ()", weight=f"pow(0.5D, age / {PATTERN_HALF_LIFE_DAYS})"))
-        .where(f"city_trips BETWEEN usual / {ABNORMAL_FACTOR} AND usual * {ABNORMAL_FACTOR}")
+        history.where(age <= HISTORY_DAYS)
+        .groupBy("trip_date")
+        .agg(F.sum("trips").alias("city_trips"))
+        .withColumn("usual", F.median(trips).over(all_days))
+        .where(trips.between(F.col("usual") / ABNORMAL_FACTOR, F.col("usual") * ABNORMAL_FACTOR))
         .select(
-            *("trip_date", "city_trips", "weight"),
-            *named(
-                weekday="weekday(trip_date)",
-                all_weight="sum(weight * city_trips) OVER ()",
-                trend=f"{weighted_mean(f'pow(0.5D, age / {LEVEL_HALF_LIFE_DAYS})')} / {weighted_mean('weight')}",
-            ),
+            "trip_date",
+            "city_trips",
+            weight.alias("weight"),
+            F.weekday("trip_date").alias("weekday"),
+            F.sum(weight * trips).over(all_days).alias("all_weight"),
+            (level(recent_weight) / level(weight)).alias("trend"),
         )
     )

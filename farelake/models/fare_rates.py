@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from farelake.functions.columns import named
+from farelake.functions.columns import one_row_each
 
 TARGETS = ("base_passenger_fare", "driver_pay")
 # Below this share of unexplained variance, minutes are a linear function of miles but for floating-point error.
@@ -18,41 +19,29 @@ def fit_rates(trips: DataFrame, min_trips: int = 30) -> DataFrame:
     normal equations. The rates are null for a group with too few trips or without a unique solution.
     """
     key = ("hvfhs_license_num", "year", "target")
-    targets = ", ".join(f"'{target}', double({target})" for target in TARGETS)
+    targets = one_row_each(*({"target": F.lit(target), "paid": F.col(target).cast("double")} for target in TARGETS))
     observations = (
         trips.where("trip_time_seconds > 0")
-        .selectExpr(*key[:2], "trip_miles", "trip_duration_minutes", f"stack({len(TARGETS)}, {targets}) AS (target, paid)")
-        .select(
-            *(*key, "paid"),
-            *named(
-                miles="if(paid IS NULL, NULL, double(trip_miles))",
-                minutes="if(paid IS NULL, NULL, double(trip_duration_minutes))",
-            ),
-        )
+        .select("*", targets)
+        .withColumn("miles", F.when(F.isnotnull("paid"), F.col("trip_miles").cast("double")))
+        .withColumn("minutes", F.when(F.isnotnull("paid"), F.col("trip_duration_minutes").cast("double")))
     )
-    moments = observations.groupBy(*key).agg(
-        *named(**{f"{moment}_{x}": f"{moment}({x})" for moment in ("avg", "var_pop") for x in ("miles", "minutes", "paid")}),
-        *named(
-            trips="count(paid)",
-            both_vary="min(miles) < max(miles) AND min(minutes) < max(minutes)",
-            miles_minutes="covar_pop(miles, minutes)",
-            miles_paid="covar_pop(miles, paid)",
-            minutes_paid="covar_pop(minutes, paid)",
-        ),
-    )
-    determinant = "var_pop_miles * var_pop_minutes - miles_minutes * miles_minutes"
-    is_solvable = f"trips >= {min_trips} AND both_vary AND {determinant} > {_COLLINEAR} * var_pop_miles * var_pop_minutes"
-    slopes = named(
-        per_mile="(miles_paid * var_pop_minutes - minutes_paid * miles_minutes) / determinant",
-        per_minute="(minutes_paid * var_pop_miles - miles_paid * miles_minutes) / determinant",
+
+    miles, minutes, both = F.var_pop("miles"), F.var_pop("minutes"), F.covar_pop("miles", "minutes")
+    miles_paid, minutes_paid = F.covar_pop("miles", "paid"), F.covar_pop("minutes", "paid")
+    determinant = miles * minutes - both * both
+    is_solvable = (
+        (F.count("paid") >= min_trips)
+        & (F.min("miles") < F.max("miles"))
+        & (F.min("minutes") < F.max("minutes"))
+        & (determinant > _COLLINEAR * miles * minutes)
     )
-    return (
-        moments.select("*", *named(determinant=f"CASE WHEN {is_solvable} THEN {determinant} END"))
-        .select("*", *slopes)
-        .select(
-            *(*key, "trips"),
-            *named(base_rate="avg_paid - per_mile * avg_miles - per_minute * avg_minutes"),
-            *("per_mile", "per_minute"),
-            *named(rmse="sqrt(abs(var_pop_paid - per_mile * miles_paid - per_minute * minutes_paid))"),
-        )
+    per_mile = F.when(is_solvable, (miles_paid * minutes - minutes_paid * both) / determinant)
+    per_minute = F.when(is_solvable, (minutes_paid * miles - miles_paid * both) / determinant)
+    return observations.groupBy(*key).agg(
+        F.count("paid").alias("trips"),
+        (F.avg("paid") - per_mile * F.avg("miles") - per_minute * F.avg("minutes")).alias("base_rate"),
+        per_mile.alias("per_mile"),
+        per_minute.alias("per_minute"),
+        F.sqrt(F.abs(F.var_pop("paid") - per_mile * miles_paid - per_minute * minutes_paid)).alias("rmse"),
     )

@@ -1,4 +1,4 @@
-"""The models, learned from a dataset and tested on its later trips."""
+"""The models, learned from the trips of a lakehouse or a dataset and tested on the later ones."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelake.datasets import LAST_MONTH, Dataset
+from farelake.datasets import LAST_MONTH, open_layers
 from farelake.functions.calendar import Month
 from farelake.models import demand_clusters, demand_forecast, fare_rates, rebalancing, shared_match, trip_duration
 
@@ -15,30 +15,30 @@ TEST_FROM = date(2026, 1, 1)
 
 def zone_demand_forecast(spark: SparkSession, data_dir: str, month: Month = LAST_MONTH) -> DataFrame:
     """Forecast a month's daily pickups per zone, and set the forecast beside what happened."""
-    return demand_forecast.backtest(Dataset(spark, data_dir).trips, month)[0]
+    return demand_forecast.backtest(open_layers(spark, data_dir).trips, month)[0]
 
 
 def trip_duration_model(spark: SparkSession, data_dir: str, test_from: date = TEST_FROM) -> DataFrame:
     """Learn trip durations from the trips before a day, and predict those of the later ones."""
-    return trip_duration.backtest(Dataset(spark, data_dir).trips, test_from)[0]
+    return trip_duration.backtest(open_layers(spark, data_dir).trips, test_from)[0]
 
 
 def shared_match_model(spark: SparkSession, data_dir: str, test_from: date = TEST_FROM) -> DataFrame:
     """Learn from the shared-ride requests before a day how likely each later one is to be matched."""
-    return shared_match.backtest(Dataset(spark, data_dir).trips, test_from)[0]
+    return shared_match.backtest(open_layers(spark, data_dir).trips, test_from)[0]
 
 
 def fare_rate_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover each company's yearly base, per-mile and per-minute rates for fares and for pay."""
-    return fare_rates.fit_rates(Dataset(spark, data_dir).trips)
+    return fare_rates.fit_rates(open_layers(spark, data_dir).trips)
 
 
 def zone_demand_clusters(spark: SparkSession, data_dir: str, clusters: int = 4) -> DataFrame:
     """Group the pickup zones that have similar daily demand rhythms."""
-    return demand_clusters.cluster_zones(Dataset(spark, data_dir).trips, clusters)
+    return demand_clusters.cluster_zones(open_layers(spark, data_dir).trips, clusters)
 
 
 def fleet_rebalancing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan for every day and hour how empty vehicles should move from zones with a surplus to zones with demand."""
-    data = Dataset(spark, data_dir)
+    data = open_layers(spark, data_dir)
     return rebalancing.rebalancing_plan(data.trips, data.zones)

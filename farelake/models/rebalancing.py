@@ -2,37 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from farelake.functions.calendar import hour_start
-from farelake.functions.columns import named, sums, union_all
+from farelake.functions.columns import one_row_each, or_zero, sum_where, sums, union_all
 from farelake.operators import graphs
 from farelake.operators.joins import broadcast_if_small
 from farelake.session import checkpoint
+from farelake.sources.schemas import ROUTE
 
 # Ever wider areas within which vehicles are matched to demand; each takes what the one before left over.
 SCOPES = ("neighborhood", "borough", "city")
 
 
 def rebalancing_plan(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """One row per move: how many ``vehicles`` should go from one zone to another to serve the hour at ``hour_start``.
+    """One row per move: how many ``vehicles`` should go from one zone to another to serve an hour of a day.
 
     A zone has the vehicles that dropped riders there in the hour before, and needs one for each pickup. The plan
     moves as many as are both spare and needed. It matches them first within a neighborhood, which is a chain of zones
     that are each other's quickest destination, then within a borough, and only then across the city.
     ``drive_seconds`` is the usual time of trips on that route, null if there were none.
     """
-    drive_times = checkpoint(
-        trips.where("trip_time_seconds > 0 AND PULocationID <> DOLocationID")
-        .groupBy(named(from_zone="PULocationID", to_zone="DOLocationID"))
-        .agg(*named(drive_seconds="int(round(exp(avg(ln(trip_time_seconds)))))"))
-    )
-    boroughs = zones.selectExpr("LocationID AS zone", "borough")
+    drive_times = checkpoint(usual_drive_times(trips))
     balances = checkpoint(
         hourly_balances(trips)
         .join(broadcast_if_small(_neighborhoods(drive_times)), "zone", "left")
-        .join(broadcast_if_small(boroughs), "zone", "left")
-        .select("*", *named(city="true"))
+        .join(broadcast_if_small(zones.selectExpr("LocationID AS zone", "borough")), "zone", "left")
+        .withColumn("city", F.lit(True))
     ).repartition("hour_start")
 
     moves = []
@@ -42,26 +39,36 @@ def rebalancing_plan(trips: DataFrame, zones: DataFrame) -> DataFrame:
     return (
         union_all(moves)
         .join(broadcast_if_small(drive_times), ["from_zone", "to_zone"], "left")
-        .select(
-            *named(trip_date="date(hour_start)", hour_of_day="hour(hour_start)"),
-            *("from_zone", "to_zone", "vehicles", "scope", "drive_seconds"),
-        )
+        .withColumns({"trip_date": F.to_date("hour_start"), "hour_of_day": F.hour("hour_start")})
+        .select("trip_date", "hour_of_day", "from_zone", "to_zone", "vehicles", "scope", "drive_seconds")
+    )
+
+
+def usual_drive_times(trips: DataFrame) -> DataFrame:
+    """Per route between two zones: the geometric mean of its trips' times, which a ride of days hardly moves."""
+    return (
+        trips.where("trip_time_seconds > 0 AND PULocationID <> DOLocationID")
+        .groupBy(*ROUTE)
+        .agg(F.round(F.exp(F.avg(F.ln("trip_time_seconds")))).cast("int"))
+        .toDF("from_zone", "to_zone", "drive_seconds")
     )
 
 
 def hourly_balances(trips: DataFrame) -> DataFrame:
     """Per zone and hour: the dropoffs of the hour before, less the hour's pickups."""
-    ends = trips.selectExpr(
-        f"""stack(2, {hour_start("dropoff_datetime")} + INTERVAL 1 HOUR, DOLocationID, 1L,
-                     {hour_start("pickup_datetime")}, PULocationID, -1L) AS (hour_start, zone, balance)"""
+    next_hour = hour_start("dropoff_datetime") + F.expr("INTERVAL 1 HOUR")
+    ends = one_row_each(
+        {"hour_start": next_hour, "zone": "DOLocationID", "balance": F.lit(1)},
+        {"hour_start": hour_start("pickup_datetime"), "zone": "PULocationID", "balance": F.lit(-1)},
     )
-    return ends.groupBy("hour_start", "zone").agg(*sums("balance")).where("balance <> 0")
+    return trips.select(ends).groupBy("hour_start", "zone").agg(*sums("balance")).where("balance <> 0")
 
 
 def _neighborhoods(drive_times: DataFrame) -> DataFrame:
-    both_ways = drive_times.selectExpr("drive_seconds", "stack(2, from_zone, to_zone, to_zone, from_zone) AS (node, other)")
-    nearest = both_ways.groupBy("node").agg(*named(target="min_by(other, struct(drive_seconds, other))"))
-    return graphs.pointer_components(checkpoint(nearest)).selectExpr("node AS zone", "component AS neighborhood")
+    both_ways = one_row_each({"node": "from_zone", "other": "to_zone"}, {"node": "to_zone", "other": "from_zone"})
+    quickest = F.min_by("other", F.struct("drive_seconds", "other")).alias("target")
+    nearest = drive_times.select("drive_seconds", both_ways).groupBy("node").agg(quickest)
+    return graphs.pointer_components(checkpoint(nearest)).toDF("zone", "neighborhood")
 
 
 def _match_within(balances: DataFrame, scope: str) -> tuple[DataFrame, DataFrame]:
@@ -70,30 +77,25 @@ def _match_within(balances: DataFrame, scope: str) -> tuple[DataFrame, DataFrame
     An area's spare vehicles are numbered zone after zone, and so are its missing ones; equal numbers are matched.
     That gives fewer moves than zones without ever pairing all zones, and a window holds one row per zone.
     """
-    area = f"PARTITION BY hour_start, {scope}"
-    numbered = balances.select(
-        "*",
-        *named(
-            last_number=f"sum(abs(balance)) OVER ({area}, balance > 0 ORDER BY borough, neighborhood, zone)",
-            movable=f"""if({scope} IS NULL, 0, least(sum(greatest(balance, 0)) OVER ({area}),
-                                                     sum(greatest(-balance, 0)) OVER ({area})))""",
-        ),
+    has_spare, vehicles, last_number = F.col("balance") > 0, F.abs("balance"), F.col("last_number")
+    area = Window.partitionBy("hour_start", scope)
+    zone_after_zone = Window.partitionBy("hour_start", scope, has_spare).orderBy("borough", "neighborhood", "zone")
+    spare, missing = (or_zero(sum_where(vehicles, side).over(area)) for side in (has_spare, ~has_spare))
+    numbered = balances.withColumns(
+        {
+            "last_number": F.sum(vehicles).over(zone_after_zone),
+            "movable": F.when(F.isnull(scope), 0).otherwise(F.least(spare, missing)),
+        }
     )
-    downward = f"OVER ({area} ORDER BY last_number DESC, zone)"
-    moves = numbered.where(f"{scope} IS NOT NULL").select(
+
+    downward = area.orderBy(last_number.desc(), "zone")
+    moves = numbered.where(F.isnotnull(scope)).select(
         "hour_start",
-        *named(
-            from_zone=f"last(if(balance > 0, zone, NULL)) IGNORE NULLS {downward}",
-            to_zone=f"last(if(balance < 0, zone, NULL)) IGNORE NULLS {downward}",
-            vehicles=f"last_number - lead(last_number, 1, 0) {downward}",
-            scope=f"'{scope}'",
-        ),
-    )
-    unmatched = "least(abs(balance), last_number - movable)"
-    remaining = numbered.where("last_number > movable").withColumn(
-        "balance", *named(balance=f"if(balance > 0, {unmatched}, -{unmatched})")
-    )
-    return (
-        moves.where("vehicles > 0 AND from_zone IS NOT NULL AND to_zone IS NOT NULL"),
-        remaining.drop("last_number", "movable"),
+        F.last(F.when(has_spare, F.col("zone")), ignorenulls=True).over(downward).alias("from_zone"),
+        F.last(F.when(~has_spare, F.col("zone")), ignorenulls=True).over(downward).alias("to_zone"),
+        (last_number - F.lead(last_number, default=0).over(downward)).alias("vehicles"),
+        F.lit(scope).alias("scope"),
     )
+    unmatched = F.least(vehicles, last_number - F.col("movable"))
+    remaining = numbered.where(unmatched > 0).withColumn("balance", F.when(has_spare, unmatched).otherwise(-unmatched))
+    return moves.where("vehicles > 0").dropna(subset=["from_zone", "to_zone"]), remaining.select(balances.columns)

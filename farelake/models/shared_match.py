@@ -5,10 +5,10 @@ from __future__ import annotations
 import logging
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from farelake.functions.calendar import is_weekend
-from farelake.functions.columns import named
 from farelake.models import additive
 from farelake.sources.schemas import ROUTE
 
@@ -27,15 +27,14 @@ _FACTORS = (
 
 def fit(requests: DataFrame, as_of: date) -> additive.AdditiveModel:
     """Learn the odds of a match from requests made before a day."""
-    return additive.fit(
-        _with_features(requests, as_of), "int(shared_match_flag)", _FACTORS, additive.LOGISTIC, shrinkage=10
-    )
+    is_match = F.col("shared_match_flag").cast("int")
+    return additive.fit(_with_features(requests, as_of), is_match, _FACTORS, additive.LOGISTIC, shrinkage=10)
 
 
 def predict(model: additive.AdditiveModel, requests: DataFrame, as_of: date) -> DataFrame:
     """The requests with a ``match_probability`` that depends only on the ``INPUTS``; ``as_of`` is as in ``fit``."""
     scored = model.predict(_with_features(requests, as_of))
-    return scored.select(*requests.columns, *named(match_probability="prediction"))
+    return scored.select(*requests.columns, F.col("prediction").alias("match_probability"))
 
 
 def ranking_quality(predictions: DataFrame) -> float | None:
@@ -43,19 +42,19 @@ def ranking_quality(predictions: DataFrame) -> float | None:
 
     Probabilities are compared to four places, so at most 10,001 rows have to be put in order.
     """
-    levels = predictions.groupBy(named(level="int(10000 * match_probability)")).agg(
-        *named(matched="double(count_if(shared_match_flag))", unmatched="double(count_if(NOT shared_match_flag))")
+    is_match, matched, unmatched = F.col("shared_match_flag"), F.col("matched"), F.col("unmatched")
+    levels = predictions.groupBy(F.floor(10_000 * F.col("match_probability")).alias("level")).agg(
+        F.count_if(is_match).cast("double").alias("matched"), F.count_if(~is_match).cast("double").alias("unmatched")
     )
-    ranked = levels.select("*", *named(outscored="sum(unmatched) OVER (ORDER BY level) - unmatched / 2"))
-    return ranked.selectExpr("try_divide(sum(matched * outscored), sum(matched) * sum(unmatched))").first()[0]
+    ranked = levels.withColumn("outscored", F.sum(unmatched).over(Window.orderBy("level")) - unmatched / 2)
+    return ranked.agg(F.try_divide(F.sum(matched * F.col("outscored")), F.sum(matched) * F.sum(unmatched))).first()[0]
 
 
 def backtest(trips: DataFrame, test_from: date) -> tuple[DataFrame, float | None]:
     """Learn from the requests picked up before a day; return predictions for the others and their ranking quality."""
-    requests = trips.where("shared_request_flag")
-    is_earlier = f"pickup_datetime < TIMESTAMP_NTZ '{test_from}'"
+    requests, is_earlier = trips.where("shared_request_flag"), F.col("pickup_datetime") < test_from
     model = fit(requests.where(is_earlier), test_from)
-    predictions = predict(model, requests.where(f"NOT {is_earlier}").select(*INPUTS, "shared_match_flag"), test_from)
+    predictions = predict(model, requests.where(~is_earlier).select(*INPUTS, "shared_match_flag"), test_from)
     quality = ranking_quality(predictions)
     log.info("A matched request outscores an unmatched one with probability %s.", quality)
     return predictions, quality
@@ -63,12 +62,12 @@ def backtest(trips: DataFrame, test_from: date) -> tuple[DataFrame, float | None
 
 def _with_features(requests: DataFrame, as_of: date) -> DataFrame:
     """Match rates drift, so each past quarter has its own level, and later requests get that of the latest one."""
-    return requests.select(
-        "*",
-        *named(
-            distance_band="int(floor(3 * ln(1 + double(trip_miles))))",
-            quarters_ago=f"greatest(datediff(DATE '{as_of}', date(request_datetime)), 0) div 91",
-            on_weekend=is_weekend("request_datetime"),
-            hour="hour(request_datetime)",
-        ),
+    days_ago = F.greatest(F.datediff(F.lit(as_of), F.to_date("request_datetime")), F.lit(0))
+    return requests.withColumns(
+        {
+            "distance_band": F.floor(3 * F.log1p("trip_miles")).cast("int"),
+            "quarters_ago": F.floor(days_ago / 91).cast("int"),
+            "on_weekend": is_weekend("request_datetime"),
+            "hour": F.hour("request_datetime"),
+        }
     )

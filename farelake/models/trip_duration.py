@@ -6,25 +6,16 @@ import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from farelake.functions.calendar import is_weekend
-from farelake.functions.columns import named
 from farelake.models import additive
-from farelake.operators.quantiles import MEDIAN, cumulative_histogram, quantile
 from farelake.sources.schemas import ROUTE
 
 log = logging.getLogger(__name__)
 
 INPUTS = ("pickup_datetime", *ROUTE, "trip_miles")
 
-# A trip without a distance counts as one mile long and is compared only with its like, on the same route if possible.
-_MILES = "if(trip_miles > 0, double(trip_miles), 1D)"
-_FEATURES = {
-    "has_distance": "trip_miles > 0",
-    "distance_band": f"int(floor(4 * ln({_MILES})))",
-    "on_weekend": is_weekend("pickup_datetime"),
-    "hour": "hour(pickup_datetime)",
-}
 _FACTORS = (
     ("has_distance", "distance_band"),
     ("on_weekend", "hour"),
@@ -35,33 +26,46 @@ _FACTORS = (
 
 def fit(trips: DataFrame) -> additive.AdditiveModel:
     """Learn the logarithm of the seconds per mile. Effects thus multiply, and a ride that lasts days does no harm."""
-    log_pace = f"ln(trip_time_seconds / {_MILES})"
-    return additive.fit(trips.select("*", *named(**_FEATURES)), log_pace, _FACTORS, additive.LINEAR, shrinkage=5)
+    log_pace = F.ln(F.col("trip_time_seconds") / F.col("miles"))
+    return additive.fit(_with_features(trips), log_pace, _FACTORS, additive.LINEAR, shrinkage=5)
 
 
 def predict(model: additive.AdditiveModel, trips: DataFrame) -> DataFrame:
     """The trips with ``predicted_seconds``, which depends only on the ``INPUTS``."""
-    scored = model.predict(trips.select("*", *named(**_FEATURES)))
-    return scored.select(*trips.columns, *named(predicted_seconds=f"{_MILES} * exp(prediction)"))
+    seconds = F.col("miles") * F.exp("prediction")
+    return model.predict(_with_features(trips)).select(*trips.columns, seconds.alias("predicted_seconds"))
 
 
 def backtest(trips: DataFrame, test_from: date) -> tuple[DataFrame, Row]:
     """Learn from the timed trips before a day and predict the others.
 
-    Returns the predictions, and the mean absolute errors of the model and of always predicting the median.
+    Returns the predictions, and the mean absolute errors of the model and of always predicting the median, which is
+    taken to within a ten-thousandth of the learning trips.
     """
     timed = trips.where("trip_time_seconds > 0").select(*INPUTS, "trip_time_seconds")
-    is_earlier = f"pickup_datetime < TIMESTAMP_NTZ '{test_from}'"
+    is_earlier, actual = F.col("pickup_datetime") < test_from, F.col("trip_time_seconds")
     learning = timed.where(is_earlier)
-    predictions = predict(fit(learning), timed.where(f"NOT {is_earlier}"))
-
-    durations = cumulative_histogram(learning, (), "trip_time_seconds")
-    median = durations.selectExpr(quantile("trip_time_seconds", MEDIAN)).first()[0] or 0
-    errors = predictions.select(
-        named(
-            model_error="avg(abs(trip_time_seconds - predicted_seconds))",
-            median_error=f"avg(abs(trip_time_seconds - {median}))",
-        )
+    predictions = predict(fit(learning), timed.where(~is_earlier))
+
+    median = learning.agg(F.percentile_approx(actual, 0.5, accuracy=10_000)).first()[0] or 0
+    errors = predictions.agg(
+        F.avg(F.abs(actual - F.col("predicted_seconds"))).alias("model_error"),
+        F.avg(F.abs(actual - median)).alias("median_error"),
     ).first()
     log.info("Mean absolute error in seconds: %s for the model, %s for the median.", *errors)
     return predictions, errors
+
+
+def _with_features(trips: DataFrame) -> DataFrame:
+    """A trip without a distance counts as one mile long and is compared only with its like."""
+    has_distance = F.col("trip_miles") > 0
+    miles = F.when(has_distance, F.col("trip_miles").cast("double")).otherwise(1.0)
+    return trips.withColumns(
+        {
+            "has_distance": has_distance,
+            "miles": miles,
+            "distance_band": F.floor(4 * F.ln(miles)).cast("int"),
+            "on_weekend": is_weekend("pickup_datetime"),
+            "hour": F.hour("pickup_datetime"),
+        }
+    )

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import operator
+from functools import cache, reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from farelake.functions.calendar import day_name, is_weekend
-from farelake.functions.columns import named
+from farelake.functions.columns import or_zero
 from farelake.functions.decimals import to_decimal
 from farelake.sources.schemas import CODE_COLUMNS, FARE_COLUMNS, FLAG_COLUMNS, MONEY_COLUMNS, MONTH, ROUTE, TIME_COLUMNS
 
@@ -17,8 +21,8 @@ def clean(raw: DataFrame) -> DataFrame:
 
 def with_pickup_date(raw: DataFrame) -> DataFrame:
     """The raw trips with a ``trip_date``, and with the year and month of the pickup in place of those of the file."""
-    pickup = named(trip_date="date(pickup_datetime)", year="year(pickup_datetime)", month="month(pickup_datetime)")
-    return raw.drop(*MONTH).select("*", *pickup)
+    pickup = "pickup_datetime"
+    return raw.withColumns({"trip_date": F.to_date(pickup), "year": F.year(pickup), "month": F.month(pickup)})
 
 
 def convert(dated: DataFrame) -> DataFrame:
@@ -28,31 +32,31 @@ def convert(dated: DataFrame) -> DataFrame:
     rounded once. NaN, infinite and oversized numbers become null, so no value can fail the job. Times stay
     wall-clock times.
     """
-    fare = " + ".join(map(_or_zero, FARE_COLUMNS))
-    return dated.select(
+    return dated.select(*_silver_columns())
+
+
+@cache
+def _silver_columns() -> tuple[Column | str, ...]:
+    """Building these takes hundreds of calls into the JVM, so it is done once."""
+    fare = reduce(operator.add, map(or_zero, FARE_COLUMNS))
+    seconds = F.col("trip_time")
+    return (
         *CODE_COLUMNS,
         *TIME_COLUMNS,
         *ROUTE,
-        *named(
-            trip_miles=to_decimal(_or_zero("trip_miles")),
-            trip_time_seconds="trip_time",
-            **{column: to_decimal(_or_zero(column)) for column in MONEY_COLUMNS},
-            **{column: f"{column} <=> 'Y'" for column in FLAG_COLUMNS},
-            trip_date="trip_date",
-            pickup_hour="hour(pickup_datetime)",
-            day_of_week=day_name("trip_date"),
-            is_weekend=is_weekend("trip_date"),
-            trip_duration_minutes=to_decimal("trip_time / 60D"),
-            total_fare=to_decimal(fare),
-            total_amount=to_decimal(f"{fare} + {_or_zero('tips')}"),
-            avg_speed_mph=to_decimal("CASE WHEN trip_time > 0 THEN trip_miles / (trip_time / 3600D) END"),
-            is_airport_trip=f"{_or_zero('airport_fee')} > 0",
-            year="year",
-            month="month",
-            day="day(trip_date)",
-        ),
+        to_decimal(or_zero("trip_miles")).alias("trip_miles"),
+        seconds.alias("trip_time_seconds"),
+        *(to_decimal(or_zero(column)).alias(column) for column in MONEY_COLUMNS),
+        *(F.col(column).eqNullSafe("Y").alias(column) for column in FLAG_COLUMNS),
+        "trip_date",
+        F.hour("pickup_datetime").alias("pickup_hour"),
+        day_name("trip_date").alias("day_of_week"),
+        is_weekend("trip_date").alias("is_weekend"),
+        to_decimal(seconds / 60).alias("trip_duration_minutes"),
+        to_decimal(fare).alias("total_fare"),
+        to_decimal(fare + or_zero("tips")).alias("total_amount"),
+        to_decimal(F.when(seconds > 0, F.col("trip_miles") / (seconds / 3600))).alias("avg_speed_mph"),
+        (or_zero("airport_fee") > 0).alias("is_airport_trip"),
+        *MONTH,
+        F.day("trip_date").alias("day"),
     )
-
-
-def _or_zero(column: str) -> str:
-    return f"coalesce({column}, 0D)"

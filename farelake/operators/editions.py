@@ -6,27 +6,28 @@ A *delivery* is a whole edition of one month's file: the rows that agree in year
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from farelake.functions.calendar import Month
-from farelake.functions.columns import named
+from farelake.functions.calendar import in_months
+from farelake.functions.columns import or_zero, quoted
 from farelake.operators.joins import broadcast_if_small
+from farelake.sources.partitions import months_of
 from farelake.sources.schemas import MONTH, TRIP_FILE
 
 DELIVERY = (*MONTH, "delivered_at")
-# As a grouping or join key, a struct takes null as equal to null and NaN as equal to NaN.
-WHOLE_TRIP = f"struct({', '.join(TRIP_FILE)})"
-
-
-def months_of(rows: DataFrame) -> list[Month]:
-    """The months that occur in the rows: one value per partition that a write of them would touch."""
-    return sorted(Month(*row) for row in rows.select(*MONTH).distinct().collect())
 
 
 def latest_files(deliveries: DataFrame) -> DataFrame:
     """The rows of each month's latest delivery, without the time of delivery."""
-    latest = deliveries.groupBy(*MONTH).agg(*named(delivered_at="max(delivered_at)"))
+    latest = deliveries.groupBy(*MONTH).agg(F.max("delivered_at").alias("delivered_at"))
     rows = deliveries.join(broadcast_if_small(latest), list(DELIVERY), "left_semi")
-    return rows.selectExpr(*(f"`{column}`" for column in deliveries.columns if column != "delivered_at"))
+    return rows.select(*map(quoted, deliveries.columns)).drop("delivered_at")
+
+
+def split_first_editions(raw: DataFrame, deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of the months that have no delivery, and those of the months that have one."""
+    is_delivered = in_months(months_of(deliveries))
+    return raw.where(~is_delivered), raw.where(is_delivered)
 
 
 def compare_with_first(raw: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -35,15 +36,21 @@ def compare_with_first(raw: DataFrame, deliveries: DataFrame) -> DataFrame:
     Repeats count, and a corrected row is one removed and one added. Equal rows are counted before the join, so a
     mass of copies meets the other side as a single row.
     """
-    reissued = raw.join(broadcast_if_small(deliveries.select(*MONTH).distinct()), list(MONTH), "left_semi")
-    first_sizes = reissued.groupBy(*MONTH).agg(*named(first_size="count(*)"))
-    first = reissued.groupBy(*MONTH, *named(trip=WHOLE_TRIP)).agg(*named(first_copies="count(*)"))
-    later = deliveries.groupBy(*DELIVERY, *named(trip=WHOLE_TRIP)).agg(*named(copies="count(*)"))
-    overlap = (
+    # As a grouping or join key, a struct takes null as equal to null and NaN as equal to NaN.
+    trip = F.struct(*TRIP_FILE).alias("trip")
+    _, reissued = split_first_editions(raw, deliveries)
+    first_sizes = reissued.groupBy(*MONTH).agg(F.count("*").alias("first_size"))
+    first = reissued.groupBy(*MONTH, trip).agg(F.count("*").alias("first_copies"))
+    later = deliveries.groupBy(*DELIVERY, trip).agg(F.count("*").alias("copies"))
+    return (
         later.join(first, [*MONTH, "trip"], "left")
         .groupBy(*DELIVERY)
-        .agg(*named(size="sum(copies)", unchanged="sum(least(copies, coalesce(first_copies, 0)))"))
-    )
-    return overlap.join(first_sizes, list(MONTH), "left").select(
-        *DELIVERY, "unchanged", *named(added="size - unchanged", removed="coalesce(first_size, 0) - unchanged")
+        .agg(F.sum("copies").alias("size"), F.sum(F.least("copies", or_zero("first_copies"))).alias("unchanged"))
+        .join(first_sizes, list(MONTH), "left")
+        .select(
+            *DELIVERY,
+            "unchanged",
+            (F.col("size") - F.col("unchanged")).alias("added"),
+            (or_zero("first_size") - F.col("unchanged")).alias("removed"),
+        )
     )

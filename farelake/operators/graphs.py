@@ -7,13 +7,19 @@ executor costs only the steps since the last save. They run until they converge,
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from farelake.functions.columns import named, sums, union_all
-from farelake.operators.joins import broadcast_if_small
+from farelake.functions.columns import one_row_each, or_zero, sums, union_all
+from farelake.operators.joins import broadcast_if_small, saved_for_join
 from farelake.session import checkpoint
+from farelake.sources.literals import literal_rows
 
 # Node ids are 32-bit integers, so this one is free.
-_HUB = "-4294967296L"
+_HUB = -(2**32)
+# The hub keeps this share of its mass, so that a walk cannot swing between the hub and the nodes for ever.
+_HUB_STAYS = 0.25
+# A path's length holds its cost, and its hops in these low bits, so that the best path is a plain minimum.
+_HOP_BITS = 20
 
 
 def walk_shares(
@@ -22,66 +28,79 @@ def walk_shares(
     """PageRank: each ``node``'s long-run ``share`` of a random walk on edges (source, target, weight).
 
     With probability ``damping`` the walk follows an edge, chosen by weight; otherwise, and always from a node without
-    edges, it jumps to any node. Jumps are routed through an extra hub node, which leaves the proportions among the
-    real nodes as they are and makes a step a single join. ``tolerance`` limits the summed error of the shares.
+    edges, it jumps to any node. ``tolerance`` limits the summed error of the shares.
     """
-    ends = edges.selectExpr("stack(2, source, weight, target, 0L) AS (source, outgoing)")
-    nodes = checkpoint(ends.groupBy("source").agg(*sums("outgoing")))
+    ends = one_row_each({"node": "source", "outgoing": "weight"}, {"node": "target", "outgoing": F.lit(0)})
+    nodes = checkpoint(edges.select(ends).groupBy("node").agg(*sums("outgoing")))
     node_count = max(nodes.count(), 1)
-    follows = edges.join(broadcast_if_small(nodes), "source").selectExpr(
-        "source AS node", "target", f"{damping}D * weight / outgoing AS chance"
-    )
-    # The hub keeps a little of its mass, so that the walk cannot swing between the hub and the nodes for ever.
-    jumps = nodes.selectExpr(
-        f"""stack(2, bigint(source), {_HUB}, if(outgoing > 0, 1 - {damping}D, 1D),
-                     {_HUB}, bigint(source), 0.75D / {node_count}) AS (node, target, chance)"""
-    )
-    stays = edges.sparkSession.sql(f"SELECT {_HUB} AS node, {_HUB} AS target, 0.25D AS chance")
-    moves = broadcast_if_small(union_all([follows, jumps, stays]))
+    moves = saved_for_join(_transitions(edges, nodes, node_count, damping))
 
-    state = nodes.selectExpr("bigint(source) AS node", f"1D / {node_count} AS mass")
+    state = nodes.select(F.col("node").cast("bigint"), F.lit(1 / node_count).alias("mass"))
+    destination, arriving = F.col("target").alias("node"), F.sum(F.col("mass") * F.col("chance")).alias("mass")
+    is_real = F.col("node") != _HUB
     contraction = damping**steps_per_save
     while True:
-        previous = state
+        earlier = state.withColumnRenamed("mass", "earlier")
         for _ in range(steps_per_save):
-            state = state.join(moves, "node").groupBy(named(node="target")).agg(*named(mass="sum(mass * chance)"))
+            state = state.join(moves, "node").groupBy(destination).agg(arriving)
         state = checkpoint(state)
-        both = union_all([state, previous.withColumnRenamed("mass", "earlier")]).where(f"node <> {_HUB}")
-        compared = both.groupBy("node").agg(*sums("mass", "earlier"))
+        compared = union_all([state, earlier]).where(is_real).groupBy("node").agg(*sums("mass", "earlier"))
         change, total = compared.selectExpr("coalesce(sum(abs(mass - earlier)), 0)", "coalesce(sum(mass), 1)").first()
         if change * contraction / (1 - contraction) <= tolerance * total:
-            return state.where(f"node <> {_HUB}").selectExpr("int(node) AS node", f"mass / {total!r}D AS share")
+            return state.where(is_real).select(F.col("node").cast("int"), (F.col("mass") / total).alias("share"))
+
+
+def _transitions(edges: DataFrame, nodes: DataFrame, node_count: int, damping: float) -> DataFrame:
+    """The ``chance`` of going from each ``node`` to each ``target``.
+
+    Jumps are routed through an extra hub node. That leaves the proportions among the real nodes as they are, takes two
+    rows per node instead of one per pair of nodes, and makes a step of the walk a single join.
+    """
+    follows = (
+        edges.withColumnRenamed("source", "node")
+        .join(broadcast_if_small(nodes), "node")
+        .select("node", "target", (damping * F.col("weight") / F.col("outgoing")).alias("chance"))
+    )
+    node, hub = F.col("node").cast("bigint"), F.lit(_HUB)
+    to_hub = {"node": node, "target": hub, "chance": F.when(F.col("outgoing") > 0, 1 - damping).otherwise(1.0)}
+    from_hub = {"node": hub, "target": node, "chance": F.lit((1 - _HUB_STAYS) / node_count)}
+    jumps = nodes.select(one_row_each(to_hub, from_hub))
+    return union_all([follows, jumps, literal_rows(edges.sparkSession, [(_HUB, _HUB, _HUB_STAYS)], dict(jumps.dtypes))])
 
 
 def shortest_paths(edges: DataFrame, steps_per_save: int = 4) -> DataFrame:
-    """For every ``origin`` and other ``node`` that it can reach, the least ``cost`` and the fewest ``hops`` at that cost.
+    """For every ``origin`` and other ``node`` that it can reach: the least ``cost``, and the fewest ``hops`` at it.
 
     Edges are (source, target, weight) with positive whole weights. This is Bellman-Ford from all origins at once, in
     which only the paths that the last step found are extended. Paths stay partitioned by origin, so as long as the
     edges can be broadcast, no step shuffles.
     """
-    standing_still = edges.selectExpr("source AS via", "source AS target", "0L AS weight", "0 AS length").distinct()
-    moves = broadcast_if_small(
-        edges.selectExpr("source AS via", "target", "weight", "1 AS length").unionByName(standing_still)
-    )
-    tasks = edges.sparkSession.sparkContext.defaultParallelism
-    paths = edges.select(named(origin="source", node="target", cost="bigint(weight)", hops="1", is_new="true"))
+    legs = edges.select("source", "target", (F.shiftleft(F.col("weight").cast("bigint"), _HOP_BITS) + 1).alias("step"))
+    standing_still = edges.select("source", F.col("source").alias("target"), F.lit(0).alias("step")).distinct()
+    moves = broadcast_if_small(legs.unionByName(standing_still))
+
+    paths = legs.toDF("origin", "node", "length").withColumn("is_new", F.lit(True))
     while not paths.where("is_new").isEmpty():
-        paths = paths.repartition(tasks, "origin")
-        for _ in range(steps_per_save):
-            paths = _extend(paths, moves)
-        paths = checkpoint(paths)
-    return paths.where("origin <> node").drop("is_new")
+        paths = paths.repartition(edges.sparkSession.sparkContext.defaultParallelism, "origin")
+        paths = checkpoint(_extend(paths, moves, steps_per_save))
+    return paths.where("origin <> node").select(
+        "origin",
+        "node",
+        F.shiftright("length", _HOP_BITS).alias("cost"),
+        (F.col("length") % 2**_HOP_BITS).cast("int").alias("hops"),
+    )
 
 
-def _extend(paths: DataFrame, moves: DataFrame) -> DataFrame:
-    """One step. Cost, hops and novelty are packed into one number, so that the best path is a plain minimum."""
-    candidates = paths.selectExpr("*", "if(is_new, node, NULL) AS via").join(moves, "via", "left")
-    packed = """shiftleft(cost + coalesce(weight, 0), 20) + shiftleft(hops + coalesce(length, 0), 1)
-                + coalesce(length, 0)"""
-    best = candidates.groupBy("origin", *named(node="coalesce(target, node)")).agg(*named(best=f"min({packed})"))
-    unpacked = named(cost="shiftright(best, 20)", hops="int(shiftright(best % 1048576, 1))", is_new="best % 2 = 1")
-    return best.select("origin", "node", *unpacked)
+def _extend(paths: DataFrame, moves: DataFrame, steps: int) -> DataFrame:
+    """Let each new path make every move, standing still among them, and keep the best path to each node."""
+    can_move = F.when(F.col("is_new"), F.col("node")) == F.col("source")
+    reached = F.coalesce("target", "node").alias("node")
+    best = F.min(F.col("length") + or_zero("step"))
+    best_so_far = F.min(F.when(or_zero("step") == 0, F.col("length")))
+    outcome = (best.alias("length"), (~best.eqNullSafe(best_so_far)).alias("is_new"))
+    for _ in range(steps):
+        paths = paths.join(moves, can_move, "left").groupBy("origin", reached).agg(*outcome)
+    return paths
 
 
 def pointer_components(pointers: DataFrame, steps_per_save: int = 3) -> DataFrame:
@@ -94,10 +113,12 @@ def pointer_components(pointers: DataFrame, steps_per_save: int = 3) -> DataFram
     while True:
         for _ in range(steps_per_save):
             onward = state.selectExpr("node AS ahead", "ahead AS further", "smallest AS smallest_onward")
-            state = state.join(onward, "ahead").select(
+            state = state.join(onward, "ahead").selectExpr(
                 "node",
                 "target",
-                *named(ahead="further", smallest="least(smallest, smallest_onward)", component="smallest_onward"),
+                "further AS ahead",
+                "least(smallest, smallest_onward) AS smallest",
+                "smallest_onward AS component",
             )
         state = checkpoint(state)
         targets = state.selectExpr("node AS target", "component AS target_component")

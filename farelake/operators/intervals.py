@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from farelake.functions.columns import named, sums
+from farelake.functions.columns import one_row_each, sums
 
 
 def daily_peaks(rows: DataFrame, key: str, start: str, end: str) -> DataFrame:
@@ -16,18 +17,19 @@ def daily_peaks(rows: DataFrame, key: str, start: str, end: str) -> DataFrame:
     its end. This is a sweep over time, but no task sweeps a whole key or day: moments are summarized by minute and
     minutes by day, and only the days of a key are ever lined up in one place.
     """
-    events = rows.selectExpr(key, f"stack(2, {start}, 1L, 1L, {end}, -1L, 0L) AS (moment, change, starts)")
+    opening = {"moment": start, "change": F.lit(1), "starts": F.lit(1)}
+    closing = {"moment": end, "change": F.lit(-1), "starts": F.lit(0)}
     moments = (
-        events.groupBy(key, "moment")
+        rows.select(key, one_row_each(opening, closing))
+        .groupBy(key, "moment")
         .agg(*sums("change", "starts"))
-        .select(
-            "*",
-            *named(
-                day="date(moment)",
-                minute="60 * hour(moment) + minute(moment)",
-                peak="CASE WHEN starts > 0 THEN change END",
-                peak_at="moment",
-            ),
+        .withColumns(
+            {
+                "day": F.to_date("moment"),
+                "minute": 60 * F.hour("moment") + F.minute("moment"),
+                "peak": F.when(F.col("starts") > 0, F.col("change")),
+                "peak_at": F.col("moment"),
+            }
         )
     )
     minutes = _summarize(moments, (key, "day", "minute"), "moment")
@@ -37,16 +39,16 @@ def daily_peaks(rows: DataFrame, key: str, start: str, end: str) -> DataFrame:
 
 def _carry_forward(spans: DataFrame, within: Sequence[str], order: str) -> DataFrame:
     """Count each span's peak from the beginning of its group instead of from its own beginning."""
-    earlier_change = f"sum(change) OVER (PARTITION BY {', '.join(within)} ORDER BY {order} ROWS UNBOUNDED PRECEDING)"
-    return spans.withColumn("peak", *named(peak=f"peak + {earlier_change} - change"))
+    so_far = Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return spans.withColumn("peak", F.col("peak") + F.sum("change").over(so_far) - F.col("change"))
 
 
 def _summarize(spans: DataFrame, within: Sequence[str], order: str) -> DataFrame:
     """Merge consecutive spans into one per group, with its net change and its own peak."""
-    highest = named(highest=f"max(peak) OVER (PARTITION BY {', '.join(within)})")
+    is_highest = F.col("peak") == F.max("peak").over(Window.partitionBy(*within))
     return (
         _carry_forward(spans, within, order)
-        .select("*", *highest)
+        .withColumn("peak_at", F.when(is_highest, F.col("peak_at")))
         .groupBy(*within)
-        .agg(*sums("change", "starts"), *named(peak="max(peak)", peak_at="min(peak_at) FILTER (WHERE peak = highest)"))
+        .agg(*sums("change", "starts"), F.max("peak").alias("peak"), F.min("peak_at").alias("peak_at"))
     )

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from farelake.functions.columns import named
+from farelake.functions.columns import or_zero, quoted
 from farelake.session import checkpoint
 
 MAX_ESTIMATED_BYTES = 10 * 1024**2
 MAX_MEASURED_BYTES = 64 * 1024**2
 
+_WORD_BYTES = 8
+_VARIABLE_WIDTH = ("string", "binary", "array", "map", "struct")
+
 
 def broadcast_if_small(side: DataFrame) -> DataFrame:
     """Mark one side of a join for broadcast if it is known to be small; otherwise leave it to a shuffle join.
@@ -19,21 +22,22 @@ def broadcast_if_small(side: DataFrame) -> DataFrame:
     trips, and adaptive execution would see the true size only after shuffling the other side too, so such a side is
     saved and measured first. Where the join does shuffle, adaptive execution splits its skewed partitions.
     """
-    if side._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= MAX_ESTIMATED_BYTES:
-        return F.broadcast(side)
-    return saved_for_join(side)
+    return F.broadcast(side) if _estimated_bytes(side) <= MAX_ESTIMATED_BYTES else saved_for_join(side)
 
 
 def saved_for_join(side: DataFrame) -> DataFrame:
     """Save the rows in the shared folder, measuring them on the way, and mark them for broadcast if they are small."""
     size = Observation()
-    row_bytes = " + ".join(_value_bytes(name, kind) for name, kind in side.dtypes)
-    saved = checkpoint(side.observe(size, *named(bytes=f"coalesce(sum(8L + {row_bytes}), 0)")))
+    saved = checkpoint(side.observe(size, or_zero(F.sum(_row_bytes(side))).alias("bytes")))
     return F.broadcast(saved) if size.get["bytes"] <= MAX_MEASURED_BYTES else saved
 
 
-def _value_bytes(column: str, kind: str) -> str:
-    """Roughly the bytes that a value takes in a row. A nested value is measured by its text."""
-    if kind.startswith(("string", "binary", "array", "map", "struct")):
-        return f"8 + coalesce(octet_length(string(`{column}`)), 0)"
-    return "8"
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The figure that ``explain("cost")`` prints; the Python API has no accessor for it."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def _row_bytes(rows: DataFrame) -> Column:
+    """Roughly the bytes that a row takes. A nested value is measured by its text."""
+    texts = [F.col(quoted(name)).cast("string") for name, kind in rows.dtypes if kind.startswith(_VARIABLE_WIDTH)]
+    return sum((or_zero(F.octet_length(text)) for text in texts), F.lit(_WORD_BYTES * (1 + len(rows.columns))))

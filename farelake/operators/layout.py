@@ -6,11 +6,11 @@ import math
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from farelake.functions import z_order
-from farelake.functions.columns import named, sums
+from farelake.functions.columns import quoted
 from farelake.operators.joins import broadcast_if_small, saved_for_join
 from farelake.sources.literals import literal_rows
 from farelake.sources.partitions import Partition
@@ -40,16 +40,15 @@ def evenly_spread(
         rows.sparkSession,
         [(*partition, count, first) for (partition, count), first in zip(file_counts.items(), first_tasks)],
         {**dict(rows.select(*partition_by).dtypes), "_files": "int", "_first_task": "int"},
-    )
-    slots = _with_partition_key(slots, partition_by).drop(*partition_by)
-    content = ", ".join(f"`{column}`" for column in rows.columns)
+    ).select(_partition_key(partition_by), "_files", "_first_task")
+    lot = F.hash(*map(quoted, rows.columns), F.spark_partition_id())
     return (
-        _with_partition_key(rows, partition_by)
+        rows.select("*", _partition_key(partition_by))
         .join(broadcast_if_small(slots), "_partition")
-        .withColumn("_task", F.expr(f"_first_task + pmod(hash({content}, spark_partition_id()), _files)"))
+        .withColumn("_task", F.col("_first_task") + F.pmod(lot, "_files"))
         .repartitionById(sum(file_counts.values()), "_task")
         .sortWithinPartitions(*partition_by, *cluster_by, "_task")
-        .drop("_partition", "_files", "_first_task", "_task")
+        .drop(*slots.columns, "_task")
     )
 
 
@@ -58,15 +57,26 @@ def z_ordered(
 ) -> DataFrame:
     """Cut each partition into files along a Z-order curve, so that they cover narrow ranges of every column.
 
-    Columns are ranked by their quantiles among the partition's distinct combinations of values. Quantiles keep
-    outliers and busy values from distorting the curve; taking them per partition gives a month's thirty dates as much
-    weight as all the zones.
+    A first, narrow pass finds each partition's size and the range of each column in it. Taking the ranges per partition
+    gives a month's thirty dates as much weight on the curve as all the zones.
     """
-    numbers = {column: z_order.sort_number(column, rows.schema[column].dataType) for column in cluster_by}
+    numbers = {f"_range_{column}": z_order.sort_number(column, rows.schema[column].dataType) for column in cluster_by}
+    ranges = [z_order.usual_range(number).alias(name) for name, number in numbers.items()]
     sizes = Observation()
-    profile = _profile(rows, partition_by, numbers).observe(sizes, *named(total="sum(_rows)", largest="max(_rows)"))
-    with_bounds = _with_partition_key(rows, partition_by).join(saved_for_join(profile), "_partition")
-    placed = _on_curve(with_bounds, numbers).drop(*profile.columns)
+    profile = (
+        rows.groupBy(*partition_by)
+        .agg(F.count("*").alias("_rows"), *ranges)
+        .observe(sizes, F.sum("_rows").alias("total"), F.max("_rows").alias("largest"))
+        .select(_partition_key(partition_by), *numbers)
+    )
+    buckets = {f"_bucket{name}": z_order.bucket(number, F.col(name)) for name, number in numbers.items()}
+    placed = (
+        rows.select("*", _partition_key(partition_by))
+        .join(saved_for_join(profile), "_partition")
+        .withColumns(buckets)
+        .withColumn("_z", z_order.interleave(list(buckets)))
+        .drop(*profile.columns, *buckets)
+    )
 
     total, largest = sizes.get["total"] or 1, sizes.get["largest"] or 1
     rows_per_task = min(rows_per_file, max(math.ceil(total / _cores(rows)), MIN_ROWS_PER_TASK))
@@ -82,25 +92,9 @@ def z_ordered(
     )
 
 
-def _profile(rows: DataFrame, partition_by: Sequence[str], numbers: Mapping[str, str]) -> DataFrame:
-    """One row per partition, with its number of rows and the bounds between the ranks of each clustering column."""
-    combinations = rows.groupBy(*dict.fromkeys((*partition_by, *numbers))).agg(*named(_rows="count(*)"))
-    bounds = named(**{f"_bounds_{column}": z_order.rank_bounds(number) for column, number in numbers.items()})
-    return _with_partition_key(combinations, partition_by).groupBy("_partition").agg(*sums("_rows"), *bounds)
-
-
-def _on_curve(rows: DataFrame, numbers: Mapping[str, str]) -> DataFrame:
-    """Add the position ``_z``. Each step of the bisection is a projection, as a loop in SQL would not be compiled."""
-    ranks = {f"_rank_{column}": (number, f"_bounds_{column}") for column, number in numbers.items()}
-    rows = rows.withColumns(dict.fromkeys(ranks, F.lit(0)))
-    for bit in reversed(range(z_order.RANK_BITS)):
-        rows = rows.withColumns({rank: F.expr(z_order.refine_rank(rank, bit, *ranks[rank])) for rank in ranks})
-    return rows.withColumn("_z", F.expr(z_order.interleave(list(ranks)))).drop(*ranks)
-
-
-def _with_partition_key(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+def _partition_key(partition_by: Sequence[str]) -> Column:
     """A struct joins on null partition values too, and the constant gives an unpartitioned table a key."""
-    return rows.withColumn("_partition", F.struct(*partition_by, F.lit(0)))
+    return F.struct(*partition_by, F.lit(0)).alias("_partition")
 
 
 def _cores(rows: DataFrame) -> int:

@@ -7,14 +7,17 @@ That lets one pass over the trips feed all three marts, and lets a stream keep t
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from functools import cache, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from farelake.functions.calendar import day_name, is_weekend
-from farelake.functions.columns import named
+from farelake.functions.columns import aliased
 from farelake.functions.decimals import from_hundredths, rounded_mean, to_hundredths
 from farelake.operators.zones import with_zone_names
+from farelake.session import checkpoint
 from farelake.sources import schemas
 
 BOROUGH_KEY = ("trip_date", "pickup_borough", "dropoff_borough")
@@ -22,7 +25,8 @@ ZONE_KEY = ("trip_date", *schemas.ROUTE, "is_airport_trip")
 SERVICE_KEY = ("trip_date", "shared_request_flag", "wav_request_flag")
 TOTALS_KEY = tuple(dict.fromkeys(ZONE_KEY + SERVICE_KEY))
 
-# The mart columns that sum or average a trip column, and that trip column.
+# The mart columns that count, sum or average a trip column, and that trip column.
+_COUNTS = {"shared_matched_count": "shared_match_flag", "wav_matched_count": "wav_match_flag"}
 _SUMS = {
     "total_revenue": "total_amount",
     "total_fare": "total_fare",
@@ -36,76 +40,96 @@ _AVERAGES = {
     "avg_fare_per_trip": "total_amount",
 }
 
-# What one trip adds to each total.
-_MEASURES = {
-    "trip_count": "1L",
-    "shared_matched_count": "bigint(shared_match_flag)",
-    "wav_matched_count": "bigint(wav_match_flag)",
-    **{f"{column}_hundredths": to_hundredths(column) for column in (*_SUMS.values(), *_AVERAGES.values())},
-    **{f"{column}_count": f"bigint({column} IS NOT NULL)" for column in _AVERAGES.values()},
-}
-TOTALS_SCHEMA = {**{key: schemas.SILVER_TRIPS[key] for key in TOTALS_KEY}, **dict.fromkeys(_MEASURES, "bigint")}
-
-_DERIVED = {
-    "day_of_week": day_name("trip_date"),
-    "is_weekend": is_weekend("trip_date"),
-    **{part: f"{part}(trip_date)" for part in schemas.DAY},
-    **{name: from_hundredths(f"{column}_hundredths", precision=12) for name, column in _SUMS.items()},
-    **{name: rounded_mean(f"{column}_hundredths", f"{column}_count") for name, column in _AVERAGES.items()},
-}
+# The totals that stand behind those sums and averages, by the trip column they are taken from.
+_HUNDREDTHS_OF = {column: f"{column}_hundredths" for column in (*_SUMS.values(), *_AVERAGES.values())}
+_COUNT_OF = {column: f"{column}_count" for column in _AVERAGES.values()}
+_TOTALS = ("trip_count", *_COUNTS, *_HUNDREDTHS_OF.values(), *_COUNT_OF.values())
+TOTALS_SCHEMA = {**{key: schemas.SILVER_TRIPS[key] for key in TOTALS_KEY}, **dict.fromkeys(_TOTALS, "bigint")}
 
 
 def as_totals(trips: DataFrame) -> DataFrame:
     """Each valid trip as a row of totals."""
-    return trips.select(*TOTALS_KEY, *named(**_MEASURES))
+    return trips.select(*TOTALS_KEY, *_trip_totals())
 
 
 def add_up(totals: DataFrame, key: Sequence[str] = TOTALS_KEY) -> DataFrame:
     """One row of totals per key. The default is the coarsest key from which all three marts can still be made."""
-    return totals.groupBy(*key).agg(*named(**{measure: f"try_sum({measure})" for measure in _MEASURES}))
+    return totals.groupBy(*key).agg(*(F.try_sum(total).alias(total) for total in _TOTALS))
 
 
 def daily_borough(totals: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips, revenue, pay and distance per day and pair of boroughs. Unknown zones form a null borough."""
-    return _mart_columns(add_up(with_zone_names(totals, zones), BOROUGH_KEY), schemas.DAILY_BOROUGH)
+    return _as_mart(add_up(with_zone_names(totals, zones), BOROUGH_KEY), schemas.DAILY_BOROUGH)
 
 
 def daily_zone(totals: DataFrame, zones: DataFrame) -> DataFrame:
-    """Trips, revenue and pay per day, route and airport flag. The names join last, so no text is shuffled."""
-    return _mart_columns(with_zone_names(add_up(totals, ZONE_KEY), zones), schemas.DAILY_ZONE)
+    """Trips, revenue and pay per day, route and airport flag. The names join last, so no text is aggregated."""
+    return _as_mart(with_zone_names(add_up(totals, ZONE_KEY), zones), schemas.DAILY_ZONE)
 
 
 def daily_service(totals: DataFrame) -> DataFrame:
     """Trips and matches per day, by whether a shared ride and a wheelchair-accessible vehicle were requested."""
-    return _mart_columns(add_up(totals, SERVICE_KEY), schemas.DAILY_SERVICE)
+    return _as_mart(add_up(totals, SERVICE_KEY), schemas.DAILY_SERVICE)
+
 
+def from_trips(trips: DataFrame, zones: DataFrame, names: Collection[str]) -> dict[str, DataFrame]:
+    """The marts with those table names. Several share one pass over the trips, and so show one state of them."""
+    totals = as_totals(trips)
+    return from_totals(checkpoint(add_up(totals)) if len(names) > 1 else totals, zones, names)
 
-def all_marts(totals: DataFrame, zones: DataFrame) -> dict[str, DataFrame]:
-    """The three marts by table name."""
-    return {
-        "daily_borough": daily_borough(totals, zones),
-        "daily_zone": daily_zone(totals, zones),
-        "daily_service": daily_service(totals),
+
+def from_totals(totals: DataFrame, zones: DataFrame, names: Collection[str]) -> dict[str, DataFrame]:
+    """The marts with those table names."""
+    builders = {
+        "daily_borough": partial(daily_borough, zones=zones),
+        "daily_zone": partial(daily_zone, zones=zones),
+        "daily_service": daily_service,
     }
+    return {name: builders[name](totals) for name in names}
 
 
 def daily_zone_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The keys at which two states of the route mart differ, as inserts, updates and deletes."""
-    figures = ", ".join(column for column in schemas.DAILY_ZONE if column not in ZONE_KEY)
-    before = old.selectExpr(*ZONE_KEY, f"struct({figures}) AS old")
-    after = new.selectExpr(*ZONE_KEY, f"struct({figures}) AS new")
-    changed = before.join(after, list(ZONE_KEY), "full").where("NOT old <=> new")
-    return changed.select(
-        *ZONE_KEY,
-        *named(
-            change_type="CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete' ELSE 'update' END",
-            old_trip_count="old.trip_count",
-            new_trip_count="new.trip_count",
-            old_revenue="old.total_revenue",
-            new_revenue="new.total_revenue",
-        ),
+    figures = F.struct(*(column for column in schemas.DAILY_ZONE if column not in ZONE_KEY))
+    change_type = F.when(F.isnull("old"), "insert").when(F.isnull("new"), "delete").otherwise("update")
+    return (
+        old.select(*ZONE_KEY, figures.alias("old"))
+        .join(new.select(*ZONE_KEY, figures.alias("new")), list(ZONE_KEY), "full")
+        .where(~F.equal_null("old", "new"))
+        .select(
+            *ZONE_KEY,
+            change_type.alias("change_type"),
+            F.col("old.trip_count").alias("old_trip_count"),
+            F.col("new.trip_count").alias("new_trip_count"),
+            F.col("old.total_revenue").alias("old_revenue"),
+            F.col("new.total_revenue").alias("new_revenue"),
+        )
+    )
+
+
+def _as_mart(totals: DataFrame, schema: schemas.Schema) -> DataFrame:
+    return totals.select(*map(_mart_column, schema))
+
+
+@cache
+def _trip_totals() -> list[Column]:
+    """What one trip adds to each total."""
+    return aliased(
+        {
+            "trip_count": F.lit(1).cast("bigint"),
+            **{total: F.col(flag).cast("bigint") for total, flag in _COUNTS.items()},
+            **{total: to_hundredths(column) for column, total in _HUNDREDTHS_OF.items()},
+            **{total: F.isnotnull(column).cast("bigint") for column, total in _COUNT_OF.items()},
+        }
     )
 
 
-def _mart_columns(totals: DataFrame, schema: schemas.Schema) -> DataFrame:
-    return totals.select(named(**{column: _DERIVED.get(column, column) for column in schema}))
+@cache
+def _mart_column(name: str) -> Column:
+    """How a mart column follows from a row of totals."""
+    if name in _SUMS:
+        return from_hundredths(_HUNDREDTHS_OF[_SUMS[name]], precision=12).alias(name)
+    if name in _AVERAGES:
+        return rounded_mean(F.col(_HUNDREDTHS_OF[_AVERAGES[name]]), F.col(_COUNT_OF[_AVERAGES[name]])).alias(name)
+    of_date = {"day_of_week": day_name, "is_weekend": is_weekend, "year": F.year, "month": F.month, "day": F.day}
+    return of_date[name]("trip_date").alias(name) if name in of_date else F.col(name)

@@ -5,9 +5,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
-
-from farelake.functions.columns import named
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 MEDIAN = Fraction(1, 2)
 
@@ -19,18 +18,18 @@ def cumulative_histogram(rows: DataFrame, key: Sequence[str], value: str) -> Dat
     are counted before the shuffle, so a group's share of one task is its number of different values. For whole
     seconds and cents, the range of the values limits that, however many rows the group has.
     """
-    histogram = rows.groupBy(*key, value).agg(*named(copies="count(*)"))
-    with_value = f"sum(if({value} IS NULL, 0, copies))"
-    group = f"PARTITION BY {', '.join(key)} ORDER BY {value}" if key else f"ORDER BY {value}"
-    return histogram.select(
-        "*",
-        *named(
-            reached=f"{with_value} OVER ({group} ROWS UNBOUNDED PRECEDING)",
-            population=f"{with_value} OVER ({group} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)",
-        ),
+    counted = F.sum(F.when(F.isnull(value), 0).otherwise(F.col("copies")))
+    in_order = Window.partitionBy(*key).orderBy(value)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        rows.groupBy(*key, value)
+        .agg(F.count("*").alias("copies"))
+        .withColumns({"reached": counted.over(so_far), "population": counted.over(whole_group)})
     )
 
 
-def quantile(value: str, share: Fraction) -> str:
+def quantile(value: str, share: Fraction) -> Column:
     """Aggregate over a cumulative histogram: the value at position ``share * population``, rounded up."""
-    return f"min({value}) FILTER (WHERE reached * {share.denominator} >= population * {share.numerator})"
+    is_far_enough = F.col("reached") * share.denominator >= F.col("population") * share.numerator
+    return F.min(F.when(is_far_enough, F.col(value)))

@@ -8,21 +8,17 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping, Sequence
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from farelake.functions.columns import named
+from farelake.functions import json_text
+from farelake.functions.columns import aliased, quoted
 from farelake.sources.schemas import Schema
 
-IS_ACCEPTED = "reason IS NULL"
-
-_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
-# The text up to the next top-level field whose value is a number, and that number.
-_NEXT_NUMBER = rf'\G((?:\A\s*\{{|[^":{{]++|{_STRING}|:(?!\s*[-0-9]))*+:\s*)({_NUMBER})'
-_JSON_NUMBER = rf"\A *{_NUMBER} *\z"
-_ISO_DATE = r"\A *(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} *\z"
-_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_PADDED_NUMBER = rf"\A *{json_text.NUMBER} *\z"
+_PADDED_DATE = r"\A *(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} *\z"
 _LOSSLESS_CASTS = {("int", "bigint"), ("boolean", "string")}
 
 
@@ -32,73 +28,69 @@ def convert_json(records: DataFrame, schema: Schema, match_case: bool) -> DataFr
     Each column takes the top-level field of its name, in any letter case unless ``match_case`` is set. Absent
     fields and JSON nulls give null, and other fields are ignored.
     """
-    # The parser would pass numbers through a double, so they are put in quotes to keep every digit as written.
-    quoted = f"""regexp_replace(payload, r'{_NEXT_NUMBER}', '$1"$2"')"""
-    # The parser stops at the end of the first value. Parsing the payload as the first of two array elements makes it
-    # notice trailing text, and the length in the second keeps a payload from closing the array by itself.
-    wrapped = f"""concat('[', {quoted}, ',{{"length":', length(payload), '}}]')"""
-    parsed = _once(records, _parsed=f"from_json({wrapped}, 'array<map<string,string>>', {_STRICT_JSON})")
-    names = "map_keys(get(_parsed, 0))"
-    fields = _once(
-        parsed,
-        _is_object="""size(_parsed) = 2 AND get(_parsed, 0) IS NOT NULL
-                      AND get(_parsed, 1)['length'] = string(length(payload))""",
-        _names=names if match_case else f"transform({names}, name -> lower(name))",
-        _texts="map_values(get(_parsed, 0))",
-    )
-    texts = _once(fields, **{f"_{name}": f"get(_texts, int(array_position(_names, '{name}')) - 1)" for name in schema})
-    return _convert(texts, schema, {name: (f"_{name}", "string") for name in schema}, "_is_object", records.columns)
+    parsed = _computed_once(records, {"_fields": json_text.object_fields(F.col("payload"))})
+    names = F.map_keys("_fields") if match_case else F.transform(F.map_keys("_fields"), lambda name: F.lower(name))
+    listed = _computed_once(parsed, {"_names": names, "_texts": F.map_values("_fields")})
+    texts = _computed_once(listed, {f"_{name}": F.get("_texts", _index_in("_names", name)) for name in schema})
+    sources = {name: (f"_{name}", "string") for name in schema}
+    return _convert(texts, schema, sources, F.isnotnull("_fields"), records.columns)
 
 
 def convert_columns(rows: DataFrame, schema: Schema, match_case: bool) -> DataFrame:
     """Convert rows that are already typed, such as exported Parquet files, under the same rules."""
-    found = {name if match_case else name.lower(): (f"`{name}`", kind) for name, kind in rows.dtypes}
-    return _convert(rows, schema, {name: found.get(name, ("NULL", "void")) for name in schema}, "true", ())
+    found = {name if match_case else name.lower(): (quoted(name), kind) for name, kind in rows.dtypes}
+    sources = {name: found.get(name, ("_absent", "void")) for name in schema}
+    return _convert(rows.withColumn("_absent", F.lit(None)), schema, sources, F.lit(True), ())
+
+
+def accepted(converted: DataFrame) -> DataFrame:
+    """The records that can be loaded."""
+    return converted.where("reason IS NULL")
 
 
-def accepted(converted: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Those columns of the records that can be loaded."""
-    return converted.where(IS_ACCEPTED).selectExpr(*columns)
+def rejected(converted: DataFrame) -> DataFrame:
+    """The records that a load has to skip."""
+    return converted.where("reason IS NOT NULL")
 
 
 def _convert(
-    rows: DataFrame, schema: Schema, sources: Mapping[str, tuple[str, str]], is_readable: str, kept: Sequence[str]
+    rows: DataFrame, schema: Schema, sources: Mapping[str, tuple[str, str]], is_readable: Column, kept: Sequence[str]
 ) -> DataFrame:
-    """``sources`` gives the expression that feeds each column, and its type."""
-    typed = _once(rows, **{f"_typed_{name}": _value(*sources[name], kind) for name, kind in schema.items()})
-    faults = (
-        f"if({source} IS NOT NULL AND _typed_{name} IS NULL, '{name}', NULL)"
-        for name, (source, _) in sorted(sources.items())
-    )
-    checked = _once(typed, _faults=f"concat_ws(',', {', '.join(faults)})")
+    """``sources`` gives the column that feeds each one of the schema, and its type."""
+    typed = _computed_once(rows, {f"_typed_{name}": _value(*sources[name], kind) for name, kind in schema.items()})
+    faults = [F.when(F.isnotnull(sources[name][0]) & F.isnull(f"_typed_{name}"), name) for name in sorted(schema)]
+    checked = _computed_once(typed, {"_faults": F.concat_ws(",", *faults)})
+    has_faults = F.col("_faults") != ""
     return checked.select(
         *kept,
-        *named(
-            **{name: f"_typed_{name}" for name in schema},
-            reason=f"CASE WHEN {is_readable} IS NOT TRUE THEN 'bad_payload' WHEN _faults <> '' THEN 'bad_value' END",
-            failed_columns=f"CASE WHEN {is_readable} AND _faults <> '' THEN _faults END",
-        ),
-    )
+        *(f"_typed_{name}" for name in schema),
+        F.when(~is_readable, "bad_payload").when(has_faults, "bad_value"),
+        F.when(has_faults, F.col("_faults")),
+    ).toDF(*kept, *schema, "reason", "failed_columns")
 
 
-def _value(source: str, source_type: str, target_type: str) -> str:
+@cache
+def _value(source: str, source_type: str, target_type: str) -> Column:
     """The source as the target type, or null if it does not convert or fit."""
     if source_type == target_type or (source_type, target_type) in _LOSSLESS_CASTS:
-        return f"cast({source} AS {target_type})"
-    text = f"string({source})"
+        return F.col(source).cast(target_type)
+    text = F.col(source).cast("string")
     if target_type == "string":
         return text
     if limit := re.fullmatch(r"varchar\((\d+)\)", target_type):
-        return f"CASE WHEN length({text}) <= {limit[1]} THEN {text} END"
+        return F.when(F.length(text) <= int(limit[1]), text)
     if target_type == "date":
-        return f"CASE WHEN {text} RLIKE r'{_ISO_DATE}' THEN try_cast({text} AS date) END"
+        return F.when(text.rlike(_PADDED_DATE), text.try_cast("date"))
     # A cast to decimal rounds where a cast to bigint would not. It cannot take a zero with an extreme exponent.
-    exact = "decimal(19,0)" if target_type == "bigint" else target_type
-    digits = f"if(try_cast({text} AS double) = 0, '0', {text})"
-    return f"CASE WHEN {text} RLIKE r'{_JSON_NUMBER}' THEN try_cast(try_cast({digits} AS {exact}) AS {target_type}) END"
+    digits = F.when(text.try_cast("double") == 0, "0").otherwise(text)
+    rounded = digits.try_cast("decimal(19,0)" if target_type == "bigint" else target_type)
+    return F.when(text.rlike(_PADDED_NUMBER), rounded.try_cast(target_type))
+
+
+def _index_in(array: str, value: str) -> Column:
+    return (F.array_position(array, value) - 1).cast("int")
 
 
-def _once(rows: DataFrame, **expressions: str) -> DataFrame:
+def _computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Add columns through a one-row generator, so that the optimizer cannot copy them into every later use."""
-    fields = ", ".join(f"'{name}', {expression}" for name, expression in expressions.items())
-    return rows.selectExpr("*", f"inline(array(named_struct({fields})))")
+    return rows.select("*", F.inline(F.array(F.struct(*aliased(columns)))))

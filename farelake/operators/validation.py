@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.functions.columns import named
+from farelake.functions.columns import all_of
 from farelake.operators.cleaning import clean
 
 # The licenses of the high-volume ride-hail companies, and the largest plausible distance and base fare.
@@ -32,13 +32,21 @@ RULES = {
     "pickup_after_request": "pickup_datetime >= request_datetime",
     "license_known": f"hvfhs_license_num IN {KNOWN_LICENSES}",
 }
-_ALL_RULES = " AND ".join(f"({rule})" for rule in RULES.values())
-IS_VALID = f"coalesce({_ALL_RULES}, false)"
+
+
+def breaks(rule: str) -> Column:
+    """True for a raw trip that fails the rule of that name, and otherwise false."""
+    return ~F.coalesce(F.expr(RULES[rule]), F.lit(False))
+
+
+def is_valid() -> Column:
+    """True for a raw trip that passes every rule, and otherwise false."""
+    return F.coalesce(_all_rules(), F.lit(False))
 
 
 def passing(raw: DataFrame) -> DataFrame:
     """The raw trips that pass every rule, as received. Repeated rows all stay."""
-    return raw.where(_ALL_RULES)
+    return raw.where(_all_rules())
 
 
 def valid_trips(raw: DataFrame) -> DataFrame:
@@ -48,10 +56,14 @@ def valid_trips(raw: DataFrame) -> DataFrame:
 
 def rejected_trips(raw: DataFrame) -> DataFrame:
     """The other trips, as received, with ``failed_rules`` naming every rule that each one breaks."""
-    failures = ", ".join(f"if({rule}, NULL, '{name}')" for name, rule in RULES.items())
-    return raw.where(f"NOT {IS_VALID}").withColumn("failed_rules", F.expr(f"concat_ws(',', {failures})"))
+    failed_rules = F.concat_ws(",", *(F.when(breaks(rule), rule) for rule in RULES))
+    return raw.where(~is_valid()).withColumn("failed_rules", failed_rules)
+
+
+def count_valid(raw: DataFrame, *key: Column | str) -> DataFrame:
+    """``records`` and ``valid_records`` per group."""
+    return raw.groupBy(*key).agg(F.count("*").alias("records"), F.count_if(is_valid()).alias("valid_records"))
 
 
-def count_valid(raw: DataFrame, **keys: str) -> DataFrame:
-    """``records`` and ``valid_records`` per group; the keywords name the grouping expressions."""
-    return raw.groupBy(*named(**keys)).agg(*named(records="count(*)", valid_records=f"count_if({IS_VALID})"))
+def _all_rules() -> Column:
+    return all_of(map(F.expr, RULES.values()))

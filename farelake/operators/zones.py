@@ -5,47 +5,58 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.functions.columns import named
+from farelake.functions.columns import or_zero, sum_where
 from farelake.operators.joins import broadcast_if_small
 
 NAME_COLUMNS = ("borough", "zone", "service_zone")
 TRIP_ENDS = {"pickup": "PULocationID", "dropoff": "DOLocationID"}
 
-_NAMES = f"struct({', '.join(NAME_COLUMNS)})"
+# The trip columns that analysts get beside the zone names.
 _ANALYSIS_COLUMNS = (
-    *("trip_date", "day_of_week", "is_weekend", "PULocationID", "DOLocationID"),
-    *("shared_request_flag", "shared_match_flag", "wav_request_flag", "wav_match_flag", "is_airport_trip"),
-    *("total_amount", "total_fare", "trip_miles", "trip_duration_minutes", "driver_pay", "tips"),
+    "trip_date",
+    "day_of_week",
+    "is_weekend",
+    "PULocationID",
+    "DOLocationID",
+    "shared_request_flag",
+    "shared_match_flag",
+    "wav_request_flag",
+    "wav_match_flag",
+    "is_airport_trip",
+    "total_amount",
+    "total_fare",
+    "trip_miles",
+    "trip_duration_minutes",
+    "driver_pay",
+    "tips",
 )
 
 
 def standardize(zone_list: DataFrame) -> DataFrame:
     """Every row of the zone list, with lower-case column names and without spaces around the names."""
-    return zone_list.select("LocationID", *named(**{column: f"trim({column})" for column in NAME_COLUMNS}))
+    return zone_list.select("LocationID", *(F.trim(column).alias(column) for column in NAME_COLUMNS))
 
 
 def id_quality(zone_list: DataFrame) -> DataFrame:
     """One row that counts the zones, those without an id, and those that repeat an id, null being one id."""
-    per_id = zone_list.groupBy("LocationID").agg(*named(copies="count(*)"))
+    per_id = zone_list.groupBy("LocationID").agg(F.count("*").alias("copies"))
     return per_id.agg(
-        *named(
-            total_zones="coalesce(sum(copies), 0)",
-            null_ids="coalesce(sum(copies) FILTER (WHERE LocationID IS NULL), 0)",
-            duplicate_ids="coalesce(sum(copies - 1), 0)",
-        )
+        or_zero(F.sum("copies")).alias("total_zones"),
+        or_zero(sum_where("copies", F.isnull("LocationID"))).alias("null_ids"),
+        or_zero(F.sum(F.col("copies") - 1)).alias("duplicate_ids"),
     )
 
 
 def dimension(zone_list: DataFrame) -> DataFrame:
     """One row per id, so that a lookup never multiplies trips. Where an id's rows differ, the greatest name wins."""
     listed = standardize(zone_list).where("LocationID IS NOT NULL")
-    return listed.groupBy("LocationID").agg(*named(**{column: f"max({column})" for column in NAME_COLUMNS}))
+    return listed.groupBy("LocationID").agg(*(F.max(column).alias(column) for column in NAME_COLUMNS))
 
 
 def conflicts(zone_list: DataFrame) -> DataFrame:
     """The ids whose rows disagree, with their numbers of different ``versions``."""
-    listed = standardize(zone_list).where("LocationID IS NOT NULL")
-    return listed.groupBy("LocationID").agg(*named(versions=f"count(DISTINCT {_NAMES})")).where("versions > 1")
+    versions = standardize(zone_list).where("LocationID IS NOT NULL").distinct()
+    return versions.groupBy("LocationID").agg(F.count("*").alias("versions")).where("versions > 1")
 
 
 def upsert(zones: DataFrame, newer_zones: DataFrame) -> DataFrame:
@@ -53,16 +64,16 @@ def upsert(zones: DataFrame, newer_zones: DataFrame) -> DataFrame:
 
     The newer names win, nulls included. Retired ids are kept, because old trips still point to them.
     """
-    current = zones.selectExpr("LocationID", f"{_NAMES} AS old")
-    newer = newer_zones.selectExpr("LocationID", f"{_NAMES} AS new")
-    return current.join(newer, "LocationID", "full").select(
-        "LocationID",
-        *named(
-            **{column: f"coalesce(new, old).{column}" for column in NAME_COLUMNS},
-            action="""CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'kept'
-                           WHEN old <=> new THEN 'unchanged' ELSE 'update' END""",
-        ),
+    current = zones.select("LocationID", F.struct(*NAME_COLUMNS).alias("old"))
+    newer = newer_zones.select("LocationID", F.struct(*NAME_COLUMNS).alias("new"))
+    action = (
+        F.when(F.isnull("old"), "insert")
+        .when(F.isnull("new"), "kept")
+        .when(F.equal_null("old", "new"), "unchanged")
+        .otherwise("update")
     )
+    names = [F.coalesce("new", "old")[column].alias(column) for column in NAME_COLUMNS]
+    return current.join(newer, "LocationID", "full").select("LocationID", *names, action.alias("action"))
 
 
 def with_zone_names(rows: DataFrame, zones: DataFrame) -> DataFrame:
@@ -70,14 +81,14 @@ def with_zone_names(rows: DataFrame, zones: DataFrame) -> DataFrame:
 
     ``zones`` must be a ``dimension``. A row with an unknown id stays and gets null names.
     """
-    zones = broadcast_if_small(zones)
+    zones = broadcast_if_small(zones.select("LocationID", *NAME_COLUMNS))
     for end, id_column in TRIP_ENDS.items():
         if id_column in rows.columns:
-            names = zones.select(named(**{f"{end}_{column}": column for column in ("LocationID", *NAME_COLUMNS)}))
-            rows = rows.join(names, F.expr(f"{id_column} = {end}_LocationID"), "left").drop(f"{end}_LocationID")
+            names = zones.toDF("_zone_id", *(f"{end}_{column}" for column in NAME_COLUMNS))
+            rows = rows.join(names, F.col(id_column) == F.col("_zone_id"), "left").drop("_zone_id")
     return rows
 
 
 def enrich(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Each trip's analysis columns with the borough, zone and service area at both of its ends."""
-    return with_zone_names(trips.selectExpr(*_ANALYSIS_COLUMNS), zones)
+    return with_zone_names(trips.select(*_ANALYSIS_COLUMNS), zones)

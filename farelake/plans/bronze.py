@@ -5,11 +5,12 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from farelake.functions.calendar import Month
-from farelake.functions.columns import named
-from farelake.operators.editions import latest_files, months_of
+from farelake.operators.editions import latest_files
 from farelake.plans.lakehouse import BRONZE_TRIPS, BRONZE_ZONES
+from farelake.sources.partitions import months_of
 from farelake.sources.raw_area import RawArea
 from farelake.sources.tables import Namespace, Table
 
@@ -24,7 +25,7 @@ def load_trips(raw: RawArea, bronze: Namespace, table_name: str = BRONZE_TRIPS.n
     rows = raw.read_all_columns() if widen else raw.read()
     table = bronze.table(BRONZE_TRIPS, table_name).with_spec(schema=dict(rows.dtypes))
     seen = Observation()
-    table.replace(rows.observe(seen, *named(records="count(*)")))
+    table.replace(rows.observe(seen, F.count("*").alias("records")))
     log.info("Loaded %d trips with %d columns into %s.", seen.get["records"], len(rows.columns), table.path)
     if added := [column for column in rows.columns if column not in BRONZE_TRIPS.schema]:
         log.warning("Columns added to %s: %s.", table.path, ", ".join(added))

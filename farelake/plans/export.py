@@ -5,8 +5,9 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from farelake.functions.columns import named, union_all
+from farelake.functions.columns import or_zero, union_all
 from farelake.functions.decimals import exact_sum
 from farelake.plans.lakehouse import EXPORTS, MARTS
 from farelake.session import run_together
@@ -33,15 +34,14 @@ def describe_export(export: Namespace) -> DataFrame:
     """Per folder, what its files hold: rows, columns, revenue and the range of dates."""
 
     def describe(table: Table) -> DataFrame:
-        figures = named(
-            table_name=f"'{table.spec.name}'",
-            records="count(*)",
-            column_count=str(len(table.stored_schema())),
-            total_revenue=exact_sum("total_revenue"),
-            first_date="min(trip_date)",
-            last_date="max(trip_date)",
+        return table.read().select(
+            F.lit(table.spec.name).alias("table_name"),
+            F.count("*").alias("records"),
+            F.lit(len(table.stored_schema())).alias("column_count"),
+            exact_sum("total_revenue").alias("total_revenue"),
+            F.min("trip_date").alias("first_date"),
+            F.max("trip_date").alias("last_date"),
         )
-        return table.read().select(figures)
 
     return union_all(run_together(export.spark, [partial(describe, export.table(spec)) for spec in EXPORTS.values()]))
 
@@ -50,8 +50,12 @@ def list_stage(export: Namespace, destination: Namespace) -> Table:
     """Store a listing of the exported data files, each with its length, modification time and number of rows."""
 
     def list_folder(name: str) -> DataFrame:
-        return file_statistics(export.table(EXPORTS[name]), rows="count(*)").selectExpr(
-            f"'{name}' AS folder", "path", "length", "modificationTime AS modified_at", "coalesce(rows, 0) AS records"
+        return file_statistics(export.table(EXPORTS[name]), F.count("*").alias("records")).select(
+            F.lit(name).alias("folder"),
+            "path",
+            "length",
+            F.col("modificationTime").alias("modified_at"),
+            or_zero("records").alias("records"),
         )
 
     listing = destination.table(STAGE_LISTING)
@@ -62,5 +66,12 @@ def list_stage(export: Namespace, destination: Namespace) -> Table:
 def summarize_listing(listing: DataFrame) -> DataFrame:
     """Rows, files and bytes per export folder; zeros for a folder without files."""
     folders = literal_rows(listing.sparkSession, [(name,) for name in EXPORTS], {"folder": "string"})
-    totals = named(records="coalesce(sum(records), 0)", files="count(path)", size_bytes="coalesce(sum(length), 0)")
-    return union_all([listing, folders]).groupBy("folder").agg(*totals)
+    return (
+        union_all([listing, folders])
+        .groupBy("folder")
+        .agg(
+            or_zero(F.sum("records")).alias("records"),
+            F.count("path").alias("files"),
+            or_zero(F.sum("length")).alias("size_bytes"),
+        )
+    )

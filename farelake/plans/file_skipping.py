@@ -3,20 +3,59 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.functions.columns import named
+from farelake.functions.columns import all_of, one_row_each, union_all
 from farelake.operators import layout
+from farelake.plans.lakehouse import TABLES
+from farelake.session import checkpoint, new_work_folder, run_together
 from farelake.sources.listing import file_statistics
 from farelake.sources.schemas import MONTH
 from farelake.sources.tables import Namespace, Table, TableSpec
 
 LOOKUPS = 64
-# A trial cuts even a small month into this many files; with a single file there would be nothing to skip.
-MIN_FILES_PER_MONTH = 8
+# A trial cuts even a small month into this many files, as with one there would be nothing to skip, but not into crumbs.
+MIN_FILES_PER_MONTH = 6
+MIN_ROWS_PER_FILE = 100
+
+_COSTS = ("files", "size_bytes", "files_read", "bytes_read")
+
+
+def compare_layouts(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Run a ``clustering_trial`` on the rows of each table, which are keyed by its full name."""
+
+    def trial(name: str) -> DataFrame:
+        outcome = clustering_trial(tables[name], TABLES[name].cluster_by, Namespace(spark, new_work_folder(spark)))
+        return checkpoint(outcome.select(F.lit(name).alias("table_name"), "*"))
+
+    return union_all(run_together(spark, [partial(trial, name) for name in tables]))
+
+
+def clustering_trial(rows: DataFrame, cluster_by: Sequence[str], workspace: Namespace) -> DataFrame:
+    """Write the rows twice in the workspace, as they come and clustered, and cost the same lookups in both.
+
+    Both copies are partitioned by month and have files of the same number of rows, so only the order differs.
+    """
+    spec = TableSpec("trial", dict(rows.dtypes), MONTH)
+    unclustered, clustered = workspace.table(spec, "unclustered"), workspace.table(spec, "clustered")
+    largest_month = rows.groupBy(*MONTH).count().agg(F.max("count")).first()[0] or 0
+    rows_per_file = min(layout.ROWS_PER_FILE, max(math.ceil(largest_month / MIN_FILES_PER_MONTH), MIN_ROWS_PER_FILE))
+
+    def write(arranged: DataFrame, copy: Table) -> None:
+        arranged.write.option("maxRecordsPerFile", rows_per_file).partitionBy(*MONTH).parquet(copy.path)
+
+    write(rows, unclustered)
+    write(layout.z_ordered(unclustered.read(), MONTH, cluster_by), clustered)
+
+    lookups = checkpoint(typical_lookups(unclustered.read(), cluster_by))
+    before = lookup_costs(unclustered, cluster_by, lookups).toDF("lookup_by", *(f"{cost}_before" for cost in _COSTS))
+    after = lookup_costs(clustered, cluster_by, lookups).toDF("lookup_by", *(f"{cost}_after" for cost in _COSTS))
+    saving = 100 * (1 - F.try_divide("bytes_read_after", "bytes_read_before"))
+    return before.join(after, "lookup_by").withColumn("bytes_saved_pct", saving)
 
 
 def typical_lookups(rows: DataFrame, columns: Sequence[str], count: int = LOOKUPS) -> DataFrame:
@@ -30,38 +69,23 @@ def lookup_costs(table: Table, columns: Sequence[str], lookups: DataFrame) -> Da
 
     A file must be read if the wanted value lies between its least and greatest one.
     """
-    bounds = {f"{end}_{column}": f"{end}({column})" for column in columns for end in ("min", "max")}
-    per_file = file_statistics(table, **bounds).withColumn("lookups", lookups.scalar())
-
-    def share_of_lookups(chosen: Sequence[str]) -> str:
-        covered = " AND ".join(f"wanted.{column} BETWEEN min_{column} AND max_{column}" for column in chosen)
-        return f"'{','.join(chosen)}', try_divide(size(filter(lookups, wanted -> {covered})), size(lookups))"
-
+    bounds = [bound(column).alias(f"{bound.__name__}_{column}") for column in columns for bound in (F.min, F.max)]
     kinds = dict.fromkeys([*((column,) for column in columns), tuple(columns)])
-    shares = f"stack({len(kinds)}, {', '.join(map(share_of_lookups, kinds))}) AS (lookup_by, share)"
-    costs = named(files="count(*)", size_bytes="sum(length)", files_read="sum(share)", bytes_read="sum(share * length)")
-    return per_file.selectExpr("length", shares).groupBy("lookup_by").agg(*costs)
+    shares = [{"lookup_by": F.lit(",".join(kind)), "share": _share_of_lookups(kind)} for kind in kinds]
+    return (
+        file_statistics(table, *bounds)
+        .withColumn("lookups", lookups.scalar())
+        .select("length", one_row_each(*shares))
+        .groupBy("lookup_by")
+        .agg(F.count("*"), F.sum("length"), F.sum("share"), F.sum(F.col("share") * F.col("length")))
+        .toDF("lookup_by", *_COSTS)
+    )
 
 
-def clustering_trial(rows: DataFrame, spec: TableSpec, workspace: Namespace) -> DataFrame:
-    """Write a table's rows twice in the workspace, as they come and clustered, and cost the same lookups in both.
+def _share_of_lookups(columns: Sequence[str]) -> Column:
+    """The share of the lookups by those columns that have to read the file."""
 
-    Both copies are partitioned by month and have files of the same number of rows, so only the order differs.
-    """
-    unclustered = workspace.table(TableSpec(f"{spec.name}_unclustered", dict(rows.dtypes), MONTH))
-    clustered = workspace.table(unclustered.spec, f"{spec.name}_clustered")
-    largest_month = rows.groupBy(*MONTH).count().agg(F.max("count")).first()[0] or 1
-    rows_per_file = min(layout.ROWS_PER_FILE, math.ceil(largest_month / MIN_FILES_PER_MONTH))
-
-    rows.write.option("maxRecordsPerFile", rows_per_file).partitionBy(*MONTH).parquet(unclustered.path)
-    clustered.append(layout.z_ordered(unclustered.read(), MONTH, spec.cluster_by, rows_per_file))
-
-    lookups = typical_lookups(unclustered.read(), spec.cluster_by)
-    before, after = (
-        lookup_costs(copy, spec.cluster_by, lookups).selectExpr(
-            "lookup_by", *(f"{cost} AS {cost}_{when}" for cost in ("files", "size_bytes", "files_read", "bytes_read"))
-        )
-        for when, copy in (("before", unclustered), ("after", clustered))
-    )
-    saving = named(bytes_saved_pct="100 * (1 - try_divide(bytes_read_after, bytes_read_before))")
-    return before.join(after, "lookup_by").select("*", *saving)
+    def reads_file(wanted: Column) -> Column:
+        return all_of(wanted[column].between(F.col(f"min_{column}"), F.col(f"max_{column}")) for column in columns)
+
+    return F.try_divide(F.size(F.filter("lookups", reads_file)), F.size("lookups"))

@@ -7,26 +7,24 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from farelake.functions.calendar import months_of_days
 from farelake.operators import marts
 from farelake.plans.lakehouse import DAILY_ZONE, MARTS, SILVER_TRIPS
 from farelake.plans.silver import read_zones
 from farelake.session import checkpoint, run_together
-from farelake.sources.partitions import Partition
+from farelake.sources.partitions import Partition, days_of
 from farelake.sources.tables import Namespace, Table
 
 
 def build_marts(silver: Namespace, gold: Namespace, names: Collection[str] = tuple(MARTS)) -> None:
-    """Replace the named marts, schemas included, with compact and clustered files.
+    """Replace the named marts from the stored silver trips and zones."""
+    store_marts(silver.table(SILVER_TRIPS).read(), read_zones(silver), gold, names)
 
-    Several marts share one pass over the silver trips, so they all show the same state of it.
-    """
-    totals = marts.as_totals(silver.table(SILVER_TRIPS).read())
-    if len(names) > 1:
-        totals = checkpoint(marts.add_up(totals))
-    rows = marts.all_marts(totals, read_zones(silver))
+
+def store_marts(trips: DataFrame, zones: DataFrame, gold: Namespace, names: Collection[str] = tuple(MARTS)) -> None:
+    """Replace the named marts, schemas included, with compact and clustered files."""
+    rows = marts.from_trips(trips, zones, names)
     run_together(gold.spark, [partial(gold.table(MARTS[name]).replace, rows[name]) for name in names])
 
 
@@ -36,23 +34,23 @@ def refresh_marts(silver: Namespace, gold: Namespace, days: Collection[date]) ->
     store_days(checkpoint(marts.add_up(marts.as_totals(trips))), read_zones(silver), gold, days)
 
 
-def store_days(totals: DataFrame, zone_dimension: DataFrame, gold: Namespace, days: Collection[date]) -> None:
+def store_days(totals: DataFrame, zones: DataFrame, gold: Namespace, days: Collection[date]) -> None:
     """Replace the mart partitions that hold those days. The totals must cover the days' whole months."""
-    rows = marts.all_marts(totals, zone_dimension)
+    rows = marts.from_totals(totals, zones, MARTS)
     run_together(gold.spark, [partial(_replace_days, gold.table(MARTS[name]), rows[name], days) for name in MARTS])
 
 
-def merge_daily_zone(silver: Namespace, gold: Namespace, days: Collection[date]) -> DataFrame:
-    """Merge silver's state of those days into the route mart, and return the inserted, updated and deleted keys.
+def merge_daily_zone(trips: DataFrame, zones: DataFrame, gold: Namespace, days: Collection[date]) -> DataFrame:
+    """Merge the trips' state of those days into the route mart, and return the inserted, updated and deleted keys.
 
-    Only days on which something changed are rewritten. They are rewritten from silver, not from the mart, so a
+    Only days on which something changed are rewritten. They are rewritten from the trips, not from the mart, so a
     stopped merge ends in the same mart when it is repeated.
     """
     mart = gold.table(DAILY_ZONE)
-    trips = silver.table(SILVER_TRIPS).read(months_of_days(days)).where(F.col("trip_date").isin(list(days)))
-    new = checkpoint(marts.daily_zone(marts.as_totals(trips), read_zones(silver)))
-    changes = checkpoint(marts.daily_zone_changes(mart.read(_partitions_of(mart, days)), new))
-    _replace_days(mart, new, [row.trip_date for row in changes.select("trip_date").distinct().collect()])
+    partitions = _partitions_of(mart, days)
+    new = checkpoint(marts.daily_zone(marts.as_totals(trips.where(mart.in_partitions(partitions))), zones))
+    changes = checkpoint(marts.daily_zone_changes(mart.read(partitions), new))
+    _replace_days(mart, new, days_of(changes))
     return changes
 
 

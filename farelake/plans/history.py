@@ -9,12 +9,12 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from farelake.functions.calendar import Month
-from farelake.functions.columns import named
 from farelake.plans.lakehouse import BRONZE_TRIPS
 from farelake.sources import schemas
-from farelake.sources.partitions import Partition
+from farelake.sources.partitions import Partition, partitions_of
 from farelake.sources.tables import Namespace, Table, TableSpec
 
 # The edition is the time of delivery in microseconds, and null for the rows that bronze started with.
@@ -24,7 +24,6 @@ TRIP_EDITIONS = TableSpec(
 )
 _FILE_SCHEMA = {column: kind for column, kind in schemas.DELIVERIES.items() if column != "delivered_at"}
 _EPOCH = datetime(1970, 1, 1)
-_NOT_DELIVERED = "cast(NULL AS timestamp_ntz)"
 
 
 def apply_deliveries(deliveries: DataFrame, bronze: Namespace, part: int = 0) -> list[Month]:
@@ -35,27 +34,26 @@ def apply_deliveries(deliveries: DataFrame, bronze: Namespace, part: int = 0) ->
     """
     trips = bronze.table(BRONZE_TRIPS).with_spec(schema=_FILE_SCHEMA)
     history = bronze.table(TRIP_EDITIONS)
-    edition = f"bigint(cast(delivered_at - TIMESTAMP_NTZ '{_EPOCH}' AS decimal(24,6)) * 1000000)"
-    arriving = deliveries.select("*", *named(edition=edition, part=f"{part}L"))
-    arriving_editions = {tuple(row) for row in arriving.select(*_EDITION).distinct().collect()}
+    arriving = _as_history(deliveries, part)
+    arriving_editions = set(partitions_of(arriving, _EDITION))
 
     if first_reissues := {edition[:2] for edition in arriving_editions} - _reissued_months(history):
-        marks = named(delivered_at=_NOT_DELIVERED, edition="bigint(NULL)", part="0L")
-        history.replace_partitions(trips.read(first_reissues).select("*", *marks))
+        history.replace_partitions(_as_history(_as_first_edition(trips.read(first_reissues)), part=0))
     history.replace_partitions(arriving)
 
     current = arriving_editions & _editions_at(history, datetime.max)
     if current:
-        trips.replace_partitions(history.read(current).selectExpr(*_FILE_SCHEMA))
+        trips.replace_partitions(history.read(current).select(*_FILE_SCHEMA))
     return sorted(Month(*edition[:2]) for edition in current)
 
 
 def read_as_of(bronze: Namespace, moment: datetime = datetime.max) -> DataFrame:
     """The bronze trips as they stood at a wall-clock moment, each with the ``delivered_at`` of its edition."""
     trips, history = bronze.table(BRONZE_TRIPS), bronze.table(TRIP_EDITIONS)
-    never_reissued = trips.read(set(trips.partitions()) - _reissued_months(history))
-    reissued = history.read(_editions_at(history, moment)).selectExpr(*BRONZE_TRIPS.schema, "delivered_at")
-    return never_reissued.select("*", *named(delivered_at=_NOT_DELIVERED)).unionByName(reissued)
+    rows = _as_first_edition(trips.read(set(trips.partitions()) - _reissued_months(history)))
+    if editions := _editions_at(history, moment):
+        rows = rows.unionByName(history.read(editions).select(rows.columns))
+    return rows
 
 
 def editions_held(bronze: Namespace) -> dict[Month, datetime]:
@@ -67,6 +65,15 @@ def editions_held(bronze: Namespace) -> dict[Month, datetime]:
     }
 
 
+def _as_first_edition(trips: DataFrame) -> DataFrame:
+    return trips.withColumn("delivered_at", F.lit(None).cast("timestamp_ntz"))
+
+
+def _as_history(rows: DataFrame, part: int) -> DataFrame:
+    seconds = (F.col("delivered_at") - F.lit(str(_EPOCH)).cast("timestamp_ntz")).cast("decimal(24,6)")
+    return rows.withColumns({"edition": (seconds * 1_000_000).cast("bigint"), "part": F.lit(part).cast("bigint")})
+
+
 def _reissued_months(history: Table) -> set[Partition]:
     return {partition[:2] for partition in history.partitions()}
 

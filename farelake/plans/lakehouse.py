@@ -7,10 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from farelake.operators.layout import one_file_per_partition, rebalanced
-from farelake.sources import schemas
+from farelake.sources import catalog, schemas
 from farelake.sources.raw_area import RawArea
 from farelake.sources.schemas import DAY, MONTH
-from farelake.sources.tables import Namespace, TableSpec
+from farelake.sources.tables import Namespace, Table, TableSpec
 
 BRONZE_TRIPS = TableSpec("trips", schemas.RAW_TRIPS, MONTH)
 BRONZE_ZONES = TableSpec("zones", schemas.ZONE_LIST)
@@ -53,6 +53,14 @@ LOAD_REJECTS = TableSpec(
     {"record_id": "bigint", **dict.fromkeys(("folder", "file_name", "reason", "failed_columns", "payload"), "string")},
 )
 
+LAYER_TABLES = {
+    "bronze": (BRONZE_TRIPS, BRONZE_ZONES),
+    "silver": (SILVER_TRIPS, SILVER_ZONES, ZONE_DIMENSION, REJECTED_TRIPS, TRIP_LOADS),
+    "gold": tuple(MARTS.values()),
+    "serving": (*SERVING_TABLES.values(), LOAD_REJECTS),
+}
+TABLES = {f"{layer}.{spec.name}": spec for layer, specs in LAYER_TABLES.items() for spec in specs}
+
 
 @dataclass(frozen=True)
 class Lakehouse:
@@ -84,18 +92,18 @@ class Lakehouse:
             zone_list=zone_list or f"{tables}/raw/zones.csv",
             export=Namespace(spark, export or f"{tables}/export"),
             runs=f"{tables}/runs",
-            **{layer: Namespace(spark, f"{tables}/{layer}") for layer in ("bronze", "silver", "gold", "serving")},
+            **{layer: Namespace(spark, f"{tables}/{layer}") for layer in LAYER_TABLES},
         )
 
+    def table(self, name: str) -> Table:
+        """One of the ``TABLES`` by its full name, such as ``silver.trips``."""
+        return getattr(self, name.split(".")[0]).table(TABLES[name])
+
     def register(self, prefix: str = "") -> None:
         """Expose the stored tables to SQL as ``bronze.trips``, ``gold.daily_zone`` and so on.
 
         Call it again after a job has run, to pick up new partitions. Deployments that share a catalog need
         different prefixes for their database names.
         """
-        self.bronze.register(f"{prefix}bronze", (BRONZE_TRIPS, BRONZE_ZONES))
-        self.silver.register(
-            f"{prefix}silver", (SILVER_TRIPS, SILVER_ZONES, ZONE_DIMENSION, REJECTED_TRIPS, TRIP_LOADS)
-        )
-        self.gold.register(f"{prefix}gold", MARTS.values())
-        self.serving.register(f"{prefix}serving", (*SERVING_TABLES.values(), LOAD_REJECTS))
+        for layer, specs in LAYER_TABLES.items():
+            catalog.register_namespace(getattr(self, layer), f"{prefix}{layer}", specs)

@@ -6,9 +6,10 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from farelake.functions.calendar import Month, in_months
-from farelake.functions.columns import named
+from farelake.functions.columns import or_zero
 from farelake.sources.literals import literal_rows
 from farelake.sources.raw_area import RawArea, month_folder
 from farelake.sources.schemas import MONTH
@@ -22,7 +23,7 @@ def land_month(published: DataFrame, raw: RawArea, year: int, month: int) -> boo
     Without such rows nothing changes. Other months are never touched, and landing again gives the same result.
     """
     wanted = Month(year, month)
-    rows = published.where(wanted.condition)
+    rows = published.where(in_months([wanted]))
     if rows.isEmpty():
         log.warning("No file was published for %s.", wanted)
         return False
@@ -47,6 +48,9 @@ def backfill(published: DataFrame, raw: RawArea, months: Sequence[Month], months
 
     folders = [(*month, month_folder(month)) for month in sorted(set(months))]
     listed = literal_rows(raw.spark, folders, {"year": "int", "month": "int", "folder": "string"})
-    found = raw.read().groupBy(*MONTH).agg(*named(found="count(*)"))
-    outcome = named(records="coalesce(found, 0)", status="if(found IS NULL, 'missing', 'landed')")
-    return listed.join(found, list(MONTH), "left").select(*MONTH, "folder", *outcome)
+    found = raw.read_months(set(months)).groupBy(*MONTH).agg(F.count("*").alias("found"))
+    return listed.join(found, list(MONTH), "left").select(
+        *listed.columns,
+        or_zero("found").alias("records"),
+        F.when(F.isnull("found"), "missing").otherwise("landed").alias("status"),
+    )

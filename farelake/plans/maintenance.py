@@ -6,8 +6,9 @@ from collections.abc import Collection, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from farelake.functions.columns import named, sums, union_all
+from farelake.functions.columns import sums, union_all
 from farelake.operators import layout
 from farelake.session import checkpoint
 from farelake.sources.listing import data_files
@@ -28,7 +29,7 @@ def cluster_table(
     The rewrite needs room for a second copy of what it covers; a large table is best done some partitions at a time.
     """
     table = table.widened()
-    stored_bytes = data_files(table).selectExpr("sum(length)").first()[0]
+    stored_bytes = data_files(table).agg(F.sum("length")).first()[0]
     if not stored_bytes:
         return
     rows_per_file = max(1, table.read().count() * target_file_bytes // stored_bytes)
@@ -42,10 +43,10 @@ def compact_table(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> D
     A partition is left alone unless it has several files below half the target and could do with fewer files.
     """
     table, key = table.widened(), table.spec.partition_by
-    sizes = named(
-        files_before="count(*)",
-        small_files=f"count_if(2 * length < {target_file_bytes})",
-        files_needed=f"greatest(ceil(sum(length) / {target_file_bytes}), 1)",
+    sizes = (
+        F.count("*").alias("files_before"),
+        F.count_if(2 * F.col("length") < target_file_bytes).alias("small_files"),
+        F.ceil(F.sum("length") / target_file_bytes).alias("files_needed"),
     )
     before = checkpoint(data_files(table).groupBy(*key).agg(*sizes))
     fragmented = before.where("files_before > files_needed AND (small_files > 1 OR files_needed = 1)")
@@ -55,9 +56,9 @@ def compact_table(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> D
 
     figures = union_all(
         [
-            table.read().groupBy(*key).agg(*named(records="count(*)")),
+            table.read().groupBy(*key).agg(F.count("*").alias("records")),
             before.select(*key, "files_before"),
-            data_files(table).groupBy(*key).agg(*named(files_after="count(*)")),
+            data_files(table).groupBy(*key).agg(F.count("*").alias("files_after")),
         ]
     )
     return figures.groupBy(*key).agg(*sums("records", "files_before", "files_after"))

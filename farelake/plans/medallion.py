@@ -4,29 +4,48 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from farelake.functions.calendar import Month
-from farelake.functions.columns import named, union_all
-from farelake.plans import bronze, export, gold, landing, serving, silver
+from farelake.functions.calendar import Month, in_months
+from farelake.functions.columns import union_all
+from farelake.operators import editions
+from farelake.plans import bronze, export, gold, history, landing, serving, silver
 from farelake.plans.lakehouse import (
     BRONZE_TRIPS,
     BRONZE_ZONES,
     EXPORTS,
     MARTS,
+    REJECTED_TRIPS,
     SERVING_TABLES,
     SILVER_TRIPS,
     SILVER_ZONES,
     Lakehouse,
 )
 from farelake.plans.workflow import Run, Tasks
+from farelake.reports import quality, reconciliation
 from farelake.session import run_together
+from farelake.sources.tables import TableSpec
 from farelake.sources.zone_file import read_zone_list
 
 log = logging.getLogger(__name__)
 
+_OUTPUTS = {
+    "bronze": (BRONZE_TRIPS, BRONZE_ZONES),
+    "silver": (SILVER_TRIPS, SILVER_ZONES),
+    "gold": MARTS.values(),
+    "export": EXPORTS.values(),
+    "serving": SERVING_TABLES.values(),
+}
+LAYERS = tuple(_OUTPUTS)
+
+
+class FileRefused(ValueError):
+    """Too many of a published file's trips are invalid."""
+
 
 def tasks(lake: Lakehouse) -> Tasks:
     """The five layers as workflow tasks, in order. Each reads only what the one before it stored."""
@@ -39,43 +58,69 @@ def tasks(lake: Lakehouse) -> Tasks:
     }
 
 
-def run(lake: Lakehouse, run_id: str | None = None) -> dict[str, str]:
-    """Rebuild every layer. Given the id of a stopped run, go on with the task at which that stopped."""
+def run(lake: Lakehouse, run_id: str | None = None, layers: Collection[str] = LAYERS) -> dict[str, str]:
+    """Rebuild the layers. Given the id of a stopped run, go on with the task at which that stopped."""
     run_id = run_id or uuid.uuid4().hex
     log.info("Run %s.", run_id)
-    return Run(lake.spark, f"{lake.runs}/{run_id}").attempt(tasks(lake))
+    chosen = {layer: task for layer, task in tasks(lake).items() if layer in layers}
+    return Run(lake.spark, f"{lake.runs}/{run_id}").attempt(chosen)
 
 
-def refresh_month(lake: Lakehouse, published: DataFrame, year: int, month: int) -> None:
+def refresh_month(
+    lake: Lakehouse, published: DataFrame, year: int, month: int, rejection_limit_pct: float | None = None
+) -> None:
     """Land one month's file, then leave every layer as a full run over the new raw area would.
 
     Bronze, silver and gold are rewritten only where the old or the new edition of the file reaches. Each step can be
-    repeated, and so can the whole. If ``published`` lacks the month, nothing changes.
+    repeated, and so can the whole. Nothing changes if ``published`` lacks the month, or if the share of its trips
+    that validation would reject reaches the limit.
     """
-    if not landing.land_month(published, lake.raw, year, month):
-        return
     file_month = Month(year, month)
-    bronze_trips = lake.bronze.table(BRONZE_TRIPS)
-    bronze_trips.replace_partitions(lake.raw.read().where(file_month.condition))
-    days = silver.refresh_trips(bronze_trips, lake.silver, [file_month])
-    gold.refresh_marts(lake.silver, lake.gold, days)
-    export.export_marts(lake.gold, lake.export)
-    serving.load_export(lake.export, lake.serving)
-
-
-def row_counts(lake: Lakehouse) -> DataFrame:
-    """The number of ``records`` in each of the thirteen stored outputs, by ``layer`` and ``table_name``."""
-    outputs = {
-        "bronze": map(lake.bronze.table, (BRONZE_TRIPS, BRONZE_ZONES)),
-        "silver": map(lake.silver.table, (SILVER_TRIPS, SILVER_ZONES)),
-        "gold": map(lake.gold.table, MARTS.values()),
-        "export": map(lake.export.table, EXPORTS.values()),
-        "serving": map(lake.serving.table, SERVING_TABLES.values()),
-    }
-    return union_all(
-        table.read().select(named(layer=f"'{layer}'", table_name=f"'{table.spec.name}'", records="count(*)"))
-        for layer, tables in outputs.items()
-        for table in tables
+    if rejection_limit_pct is not None:
+        verdict = quality.monthly_quality_gate(published.where(in_months([file_month])), rejection_limit_pct).first()
+        if verdict and not verdict.passed:
+            raise FileRefused(f"{verdict.rejection_rate_pct}% of the trips in the file of {file_month} are invalid.")
+    if landing.land_month(published, lake.raw, year, month):
+        lake.bronze.table(BRONZE_TRIPS).replace_partitions(lake.raw.read_months([file_month]))
+        refresh_from_bronze(lake, [file_month])
+
+
+def apply_deliveries(lake: Lakehouse, deliveries: DataFrame) -> None:
+    """Take reissued monthly files through every layer, keeping the replaced editions readable in bronze's history.
+
+    The raw area gets the new editions too, so that a later full run does not bring the old ones back.
+    """
+    months = history.apply_deliveries(deliveries, lake.bronze)
+    lake.raw.write_months(editions.latest_files(deliveries).where(in_months(months)))
+    lake.raw.mark_landed(months)
+    refresh_from_bronze(lake, months)
+
+
+def refresh_from_bronze(lake: Lakehouse, file_months: Collection[Month]) -> None:
+    """Carry a change of those months in the bronze trips through silver, gold and the export to the serving tables."""
+    if days := silver.refresh_trips(lake.bronze.table(BRONZE_TRIPS), lake.silver, file_months):
+        gold.refresh_marts(lake.silver, lake.gold, days)
+        export.export_marts(lake.gold, lake.export)
+        serving.load_export(lake.export, lake.serving)
+
+
+def row_counts(lake: Lakehouse, layers: Collection[str] = LAYERS) -> DataFrame:
+    """The number of ``records`` in each of the layers' stored outputs, by ``layer`` and ``table_name``."""
+
+    def count(layer: str, spec: TableSpec) -> DataFrame:
+        rows = getattr(lake, layer).table(spec).read()
+        return rows.select(F.lit(layer), F.lit(spec.name), F.count("*")).toDF("layer", "table_name", "records")
+
+    return union_all(count(layer, spec) for layer in layers for spec in _OUTPUTS[layer])
+
+
+def reconcile(lake: Lakehouse) -> DataFrame:
+    """Per pickup month, whether bronze, the quarantine, silver and the marts agree. Each is read from its own table."""
+    return reconciliation.reconcile_layers(
+        raw=lake.bronze.table(BRONZE_TRIPS).read(),
+        rejected=lake.silver.table(REJECTED_TRIPS).read(),
+        trips=lake.silver.table(SILVER_TRIPS).read(),
+        marts=lake.gold.read(MARTS),
     )
 
 

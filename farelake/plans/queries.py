@@ -6,44 +6,57 @@ stored result or a summary of it.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.datasets import FIRST_MONTH, LAST_MONTH, Dataset
-from farelake.functions.calendar import Month, in_months, months_of_days
-from farelake.functions.columns import named, union_all
-from farelake.functions.decimals import exact_sum
-from farelake.operators import cleaning, editions, zones
-from farelake.plans import bronze, export, file_skipping, gold, history, landing, maintenance, medallion, serving, silver
-from farelake.plans.lakehouse import BRONZE_TRIPS, MARTS, REJECTED_TRIPS, SERVING_TABLES, SILVER_TRIPS, Lakehouse
-from farelake.reports import quality, table_contents
+from farelake.functions.calendar import Month, months_of_days
+from farelake.functions.columns import union_all
+from farelake.operators import cleaning, editions, validation, zones
+from farelake.plans import (
+    bronze,
+    export,
+    file_skipping,
+    gold,
+    history,
+    landing,
+    maintenance,
+    medallion,
+    serving,
+    silver,
+)
+from farelake.plans.lakehouse import EXPORTS, MARTS, SERVING_TABLES, SILVER_TRIPS, Lakehouse
+from farelake.reports import reconciliation, table_contents
 from farelake.session import checkpoint, new_work_folder, run_together
 from farelake.sources import zone_file
-from farelake.sources.schemas import MONTH
-from farelake.sources.tables import Namespace, Table
+from farelake.sources.partitions import days_of
+
+# Stores one of the tables that a job starts from.
+_Preparation = Callable[[Dataset, Lakehouse], object]
 
 
 def land_month(spark: SparkSession, data_dir: str, month: Month = LAST_MONTH) -> DataFrame:
     """Land a month's latest delivery over the first editions, and describe each month of the raw area."""
     data = Dataset(spark, data_dir)
-    raw = _with_raw_area(data).raw
+    raw = _lakehouse_with(data, _raw_area).raw
     landing.land_month(editions.latest_files(data.deliveries), raw, month.year, month.month)
     return table_contents.file_months(raw.read()).drop("total_trip_time")
 
 
-def backfill_months(spark: SparkSession, data_dir: str, months: Sequence[Month] | None = None) -> DataFrame:
+def backfill_months(
+    spark: SparkSession, data_dir: str, months: Sequence[Month] = tuple(FIRST_MONTH.through(LAST_MONTH))
+) -> DataFrame:
     """Backfill an empty raw area with the listed months, by default those of the reporting period."""
     data = Dataset(spark, data_dir)
-    months = FIRST_MONTH.through(LAST_MONTH) if months is None else months
     return landing.backfill(data.raw, data.new_lakehouse().raw, months)
 
 
 def bronze_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw area into the bronze table, and return that table."""
-    lake = _with_raw_area(Dataset(spark, data_dir))
+    lake = _lakehouse_with(Dataset(spark, data_dir), _raw_area)
     return bronze.load_trips(lake.raw, lake.bronze).read()
 
 
@@ -56,7 +69,7 @@ def bronze_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_replace_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the latest deliveries into the bronze table, and return that table."""
     data = Dataset(spark, data_dir)
-    trips = _store_bronze(data, data.new_lakehouse())
+    trips = _lakehouse_with(data, _bronze).table("bronze.trips")
     bronze.replace_months(data.deliveries, trips)
     return trips.read()
 
@@ -64,7 +77,9 @@ def bronze_replace_months(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Widen bronze with the district fee that only the delivered files have, and total that fee per month."""
     data = Dataset(spark, data_dir)
-    lake = _with_raw_area(data)
+    lake = data.new_lakehouse()
+    not_reissued, _ = editions.split_first_editions(data.raw, data.deliveries)
+    lake.raw.write_months(not_reissued)
     lake.raw.write_months(editions.latest_files(data.deliveries))
     return table_contents.fee_coverage(bronze.load_trips(lake.raw, lake.bronze, widen=True).read(), "district_fee")
 
@@ -72,10 +87,9 @@ def bronze_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_as_of(spark: SparkSession, data_dir: str, moment: datetime = datetime(2026, 7, 15)) -> DataFrame:
     """Apply all deliveries to bronze, then count each month's rows as they stood at an earlier moment."""
     data = Dataset(spark, data_dir)
-    lake = data.new_lakehouse()
-    _store_bronze(data, lake)
+    lake = _lakehouse_with(data, _bronze)
     history.apply_deliveries(data.deliveries, lake.bronze)
-    return table_contents.edition_counts(history.read_as_of(lake.bronze, moment))
+    return validation.count_valid(history.read_as_of(lake.bronze, moment), *editions.DELIVERY)
 
 
 def redelivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,9 +105,8 @@ def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the silver table from the stored bronze table, and return its trips."""
-    data = Dataset(spark, data_dir)
-    lake = data.new_lakehouse()
-    return silver.build_trips(_store_bronze(data, lake).read(), lake.silver).read().drop("processing_timestamp")
+    lake = _lakehouse_with(Dataset(spark, data_dir), _bronze)
+    return silver.build_trips(lake.table("bronze.trips").read(), lake.silver).read().drop("processing_timestamp")
 
 
 def quarantine_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,52 +137,40 @@ def zone_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_month_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the stored silver trips per partition and in total."""
-    return table_contents.month_counts(_silver_table(Dataset(spark, data_dir)).read())
+    trips = _lakehouse_with(Dataset(spark, data_dir), _silver).table("silver.trips")
+    return table_contents.month_counts(trips.read())
 
 
 def silver_month_read(spark: SparkSession, data_dir: str, month: Month = LAST_MONTH) -> DataFrame:
     """Give one month's daily trips, zones and revenue, reading only that partition of the silver table."""
-    return table_contents.daily_activity(_silver_table(Dataset(spark, data_dir)).read([month]))
+    trips = _lakehouse_with(Dataset(spark, data_dir), _silver).table("silver.trips")
+    return table_contents.daily_activity(trips.read([month]))
 
 
 def silver_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh silver after the latest deliveries, and compare each pickup month before and after."""
     data = Dataset(spark, data_dir)
-    lake = _with_silver(data, _store_bronze)
-    bronze_table, silver_table = lake.bronze.table(BRONZE_TRIPS), lake.silver.table(SILVER_TRIPS)
-    before = checkpoint(silver_table.read().groupBy(*MONTH).agg(*named(before="count(*)")))
+    lake = _lakehouse_with(data, _bronze, _silver_with_load_log)
+    bronze_table, silver_table = lake.table("bronze.trips"), lake.table("silver.trips")
+    before = checkpoint(table_contents.rows_per_month(silver_table.read()))
     days = silver.refresh_trips(bronze_table, lake.silver, bronze.replace_months(data.deliveries, bronze_table))
-    after = silver_table.read().groupBy(*MONTH).agg(*named(after="count(*)", revenue_after=exact_sum("total_amount")))
-    outcome = named(
-        touched=in_months(months_of_days(days)), records_before="coalesce(before, 0)", records_after="coalesce(after, 0)"
-    )
-    return before.join(after, list(MONTH), "full").select(*MONTH, *outcome, "revenue_after")
+    return table_contents.refresh_outcome(before, silver_table.read(), months_of_days(days))
 
 
 def cluster_silver_trips(
     spark: SparkSession, data_dir: str, target_file_bytes: int = maintenance.TARGET_FILE_BYTES
 ) -> DataFrame:
     """Z-order a silver table that was stored in arrival order, and total it by date and pickup zone."""
-    data = Dataset(spark, data_dir)
-    table = data.new_lakehouse().silver.table(SILVER_TRIPS).with_spec(schema=dict(data.trips.dtypes), layout=None)
-    table.replace(data.trips)
-    maintenance.cluster_table(table, SILVER_TRIPS.cluster_by, target_file_bytes)
-    totals = named(trips="count(*)", total_revenue=exact_sum("total_amount"))
-    return table.read().groupBy(*SILVER_TRIPS.cluster_by).agg(*totals)
+    trips = _lakehouse_with(Dataset(spark, data_dir), _silver).table("silver.trips")
+    maintenance.cluster_table(trips, SILVER_TRIPS.cluster_by, target_file_bytes)
+    return table_contents.trip_totals(trips.read(), SILVER_TRIPS.cluster_by)
 
 
 def file_skipping_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the files and bytes that lookups read in the silver and gold tables, unclustered and clustered."""
     data = Dataset(spark, data_dir)
-    workspace = Namespace(spark, new_work_folder(spark))
-    tables = [("silver", SILVER_TRIPS, data.trips), *(("gold", MARTS[name], getattr(data, name)) for name in MARTS)]
-    trials = run_together(
-        spark, [partial(file_skipping.clustering_trial, rows, spec, workspace) for _, spec, rows in tables]
-    )
-    return union_all(
-        trial.select(*named(layer=f"'{layer}'", table_name=f"'{spec.name}'"), "*")
-        for (layer, spec, _), trial in zip(tables, trials)
-    )
+    tables = {"silver.trips": data.trips, **{f"gold.{name}": data.mart(name) for name in MARTS}}
+    return file_skipping.compare_layouts(spark, tables)
 
 
 def enrich_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,59 +181,62 @@ def enrich_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_daily_borough(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the borough mart from the stored silver tables, and return it."""
-    return _stored_mart(Dataset(spark, data_dir), "daily_borough")
+    return _built_mart(Dataset(spark, data_dir), "daily_borough")
 
 
 def gold_daily_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the route mart from the stored silver tables, and return it."""
-    return _stored_mart(Dataset(spark, data_dir), "daily_zone")
+    return _built_mart(Dataset(spark, data_dir), "daily_zone")
 
 
 def gold_daily_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the service mart from the stored silver trips, and return it."""
-    return _stored_mart(Dataset(spark, data_dir), "daily_service")
+    return _built_mart(Dataset(spark, data_dir), "daily_service")
 
 
 def gold_marts_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all three marts in one run, and count the rows and trips that each holds."""
-    lake = _with_gold(Dataset(spark, data_dir))
-    counts = named(records="count(*)", trips="coalesce(sum(trip_count), 0)")
-    return union_all(
-        lake.gold.table(spec).read().select(*named(table_name=f"'{name}'"), *counts) for name, spec in MARTS.items()
-    )
+    lake = _lakehouse_with(Dataset(spark, data_dir), _silver, _silver_zones)
+    gold.build_marts(lake.silver, lake.gold)
+    return table_contents.mart_totals(lake.gold.read(MARTS)).drop("revenue")
 
 
 def gold_zone_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Carry the latest deliveries through to the route mart, and list the rows that this changes."""
+    """Merge the effect of the latest deliveries into the stored route mart, and list the rows that this changes."""
     data = Dataset(spark, data_dir)
-    lake = _with_gold(data, _store_bronze, names=["daily_zone"])
-    bronze_table = lake.bronze.table(BRONZE_TRIPS)
-    days = silver.refresh_trips(bronze_table, lake.silver, bronze.replace_months(data.deliveries, bronze_table))
-    return gold.merge_daily_zone(lake.silver, lake.gold, days)
+    lake = data.new_lakehouse()
+    gold.store_marts(data.trips, data.zones, lake.gold, ["daily_zone"])
+    kept, replaced = editions.split_first_editions(data.raw, data.deliveries)
+    delivered = editions.latest_files(data.deliveries)
+    days = days_of(validation.valid_trips(union_all([replaced, delivered])))
+    return gold.merge_daily_zone(validation.valid_trips(union_all([kept, delivered])), data.zones, lake.gold, days)
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store bronze, the quarantine, silver and the marts, and show per pickup month that they agree."""
-    lake = _with_gold(Dataset(spark, data_dir), _store_bronze, _store_rejects)
-    return quality.reconcile_layers(
-        raw=lake.bronze.table(BRONZE_TRIPS).read(),
-        rejected=lake.silver.table(REJECTED_TRIPS).read(),
-        trips=lake.silver.table(SILVER_TRIPS).read(),
-        **{name: lake.gold.table(spec).read() for name, spec in MARTS.items()},
-    )
+    lake = _lakehouse_with(Dataset(spark, data_dir), _silver, _bronze, _quarantine, _silver_zones)
+    gold.build_marts(lake.silver, lake.gold)
+    return medallion.reconcile(lake)
 
 
 def export_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the three stored marts as plain Parquet folders, and describe what the files hold."""
-    return export.describe_export(_with_export(Dataset(spark, data_dir)).export)
+    return export.describe_export(_exported(Dataset(spark, data_dir)).export)
 
 
 def stage_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the exported files, and total their rows and sizes per folder."""
-    lake = _with_export(Dataset(spark, data_dir))
+    lake = _exported(Dataset(spark, data_dir))
     return export.summarize_listing(export.list_stage(lake.export, lake.serving).read())
 
 
+def serving_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the exported marts, and show the rows, trips and revenue that did not reach the serving tables."""
+    lake = _exported(Dataset(spark, data_dir))
+    serving.load_export(lake.export, lake.serving)
+    return reconciliation.reconcile_serving(lake.export.read(EXPORTS), lake.serving.read(SERVING_TABLES))
+
+
 def load_daily_borough(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the staged borough summaries by exact field names, and return the serving table."""
     return _loaded_table(Dataset(spark, data_dir), "daily_borough")
@@ -262,7 +266,7 @@ def load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def medallion_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole chain from the raw area to the serving tables, and count the rows of every output."""
-    lake = _with_raw_area(Dataset(spark, data_dir))
+    lake = _lakehouse_with(Dataset(spark, data_dir), _raw_area)
     medallion.run(lake)
     return medallion.row_counts(lake)
 
@@ -270,64 +274,56 @@ def medallion_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_refresh_run(spark: SparkSession, data_dir: str, month: Month = LAST_MONTH.plus(1)) -> DataFrame:
     """After a full run, take a newly delivered month through every layer, and count the rows before and after."""
     data = Dataset(spark, data_dir)
-    lake = _with_raw_area(data)
+    lake = _lakehouse_with(data, _raw_area)
     medallion.run(lake)
     before = checkpoint(medallion.row_counts(lake).withColumnRenamed("records", "records_before"))
     medallion.refresh_month(lake, editions.latest_files(data.deliveries), month.year, month.month)
-    return before.join(medallion.row_counts(lake).withColumnRenamed("records", "records_after"), ["layer", "table_name"])
+    after = medallion.row_counts(lake).withColumnRenamed("records", "records_after")
+    return before.join(after, ["layer", "table_name"])
 
 
-def _with_raw_area(data: Dataset) -> Lakehouse:
+def _lakehouse_with(data: Dataset, *preparations: _Preparation) -> Lakehouse:
     lake = data.new_lakehouse()
-    lake.raw.write_months(data.raw)
+    run_together(data.spark, [partial(prepare, data, lake) for prepare in preparations])
     return lake
 
 
-def _with_silver(data: Dataset, *other_jobs: Callable[[Dataset, Lakehouse], object]) -> Lakehouse:
-    lake = data.new_lakehouse()
-    run_together(data.spark, [partial(job, data, lake) for job in (_store_silver, *other_jobs)])
-    return lake
-
-
-def _with_gold(
-    data: Dataset, *other_jobs: Callable[[Dataset, Lakehouse], object], names: Collection[str] = tuple(MARTS)
-) -> Lakehouse:
-    lake = _with_silver(data, _store_zones, *other_jobs)
-    gold.build_marts(lake.silver, lake.gold, names)
-    return lake
+def _raw_area(data: Dataset, lake: Lakehouse) -> None:
+    lake.raw.write_months(data.raw)
 
 
-def _with_export(data: Dataset) -> Lakehouse:
-    lake = _with_gold(data)
-    export.export_marts(lake.gold, lake.export)
-    return lake
+def _bronze(data: Dataset, lake: Lakehouse) -> None:
+    lake.table("bronze.trips").replace(data.raw)
 
 
-def _store_bronze(data: Dataset, lake: Lakehouse) -> Table:
-    table = lake.bronze.table(BRONZE_TRIPS)
-    table.replace(data.raw)
-    return table
+def _silver(data: Dataset, lake: Lakehouse) -> None:
+    """The jobs that start from silver read it by whole months, so it need not be clustered."""
+    lake.table("silver.trips").replace(silver.silver_rows(data.raw, clustered=False))
 
 
-def _store_silver(data: Dataset, lake: Lakehouse) -> Table:
-    """The jobs that start from silver read it by whole months, so it need not be clustered."""
-    return silver.build_trips(data.raw, lake.silver, clustered=False)
+def _silver_with_load_log(data: Dataset, lake: Lakehouse) -> None:
+    silver.build_trips(data.raw, lake.silver, clustered=False)
 
 
-def _store_zones(data: Dataset, lake: Lakehouse) -> Table:
-    return silver.build_zones(data.zone_list, lake.silver)
+def _silver_zones(data: Dataset, lake: Lakehouse) -> None:
+    lake.table("silver.zones").replace(zones.standardize(data.zone_list))
 
 
-def _store_rejects(data: Dataset, lake: Lakehouse) -> Table:
-    return silver.quarantine_trips(data.raw, lake.silver)
+def _quarantine(data: Dataset, lake: Lakehouse) -> None:
+    silver.quarantine_trips(data.raw, lake.silver)
 
 
-def _silver_table(data: Dataset) -> Table:
-    return _store_silver(data, data.new_lakehouse())
+def _built_mart(data: Dataset, name: str) -> DataFrame:
+    lake = _lakehouse_with(data, _silver, _silver_zones)
+    gold.build_marts(lake.silver, lake.gold, [name])
+    return lake.gold.table(MARTS[name]).read()
 
 
-def _stored_mart(data: Dataset, name: str) -> DataFrame:
-    return _with_gold(data, names=[name]).gold.table(MARTS[name]).read()
+def _exported(data: Dataset) -> Lakehouse:
+    lake = data.new_lakehouse()
+    gold.store_marts(data.trips, data.zones, lake.gold)
+    export.export_marts(lake.gold, lake.export)
+    return lake
 
 
 def _loaded_table(data: Dataset, name: str) -> DataFrame:

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from farelake.functions.columns import named, union_all
+from farelake.functions.columns import union_all
 from farelake.operators import typed_load
 from farelake.plans.lakehouse import EXPORTS, LOAD_REJECTS, SERVING_TABLES
 from farelake.session import run_together
@@ -42,7 +42,7 @@ def load_stage(stage: DataFrame, serving: Namespace) -> DataFrame:
     def load_and_verify(name: str) -> tuple:
         rejected = load_table(stage, serving, name)
         records = serving.table(SERVING_TABLES[name]).read().count()
-        staged, files = stage.where(F.col("folder") == name).selectExpr("count(*)", "count(DISTINCT file_name)").first()
+        staged, files = stage.where(F.col("folder") == name).agg(F.count("*"), F.count_distinct("file_name")).first()
         if staged != records + rejected:
             raise IncompleteLoad(f"{name}: {staged} records staged, but {records} loaded and {rejected} rejected.")
         return name.upper(), staged, files, records, rejected
@@ -55,8 +55,8 @@ def load_stage(stage: DataFrame, serving: Namespace) -> DataFrame:
 def quarantine_rejects(stage: DataFrame, serving: Namespace) -> Table:
     """Replace the table of the staged records that a load skips, each with the reason and the columns at fault."""
     table = serving.table(LOAD_REJECTS)
-    judged = union_all(convert_staged(stage, name).selectExpr(*LOAD_REJECTS.schema) for name in SERVING_TABLES)
-    table.replace(judged.where(f"NOT {typed_load.IS_ACCEPTED}"))
+    judged = union_all(convert_staged(stage, name).select(*LOAD_REJECTS.schema) for name in SERVING_TABLES)
+    table.replace(typed_load.rejected(judged))
     return table
 
 
@@ -72,8 +72,8 @@ def load_export(export: Namespace, serving: Namespace) -> None:
 
 def _store_accepted(converted: DataFrame, table: Table) -> int:
     seen = Observation()
-    counted = converted.observe(seen, *named(rejected="count(reason)"))
-    table.replace(typed_load.accepted(counted, list(table.spec.schema)))
+    counted = converted.observe(seen, F.count("reason").alias("rejected"))
+    table.replace(typed_load.accepted(counted).select(*table.spec.schema))
     rejected = seen.get["rejected"]
-    log.info("Loaded %s, skipping %d bad records.", table.path, rejected)
+    log.log(logging.WARNING if rejected else logging.INFO, "Loaded %s, skipping %d bad records.", table.path, rejected)
     return rejected

@@ -9,13 +9,14 @@ from datetime import date
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from farelake.functions.calendar import Month, falls_in, in_months, months_of_days
+from farelake.functions.calendar import Month, in_months, months_of_days
 from farelake.functions.columns import sums
 from farelake.operators import cleaning, layout, validation, zones
-from farelake.operators.editions import months_of
 from farelake.plans.lakehouse import REJECTED_TRIPS, SILVER_TRIPS, SILVER_ZONES, TRIP_LOADS, ZONE_DIMENSION
 from farelake.session import checkpoint, run_together
-from farelake.sources.tables import Namespace, Table
+from farelake.sources.partitions import days_of, months_of
+from farelake.sources.schemas import MONTH
+from farelake.sources.tables import MissingTable, Namespace, Table
 
 log = logging.getLogger(__name__)
 
@@ -47,14 +48,15 @@ def refresh_trips(bronze_trips: Table, silver: Namespace, file_months: Collectio
     if not file_months:
         return []
     loads = silver.table(TRIP_LOADS)
+    if not loads.exists():
+        raise MissingTable(f"{silver.path} must be built whole once before it can be refreshed.")
     _log_load(bronze_trips.read(file_months), loads.append)
     reach = loads.read().where("trip_date IS NOT NULL")
-    reached = reach.where(in_months(file_months)).select("trip_date").distinct()
-    days = sorted(row.trip_date for row in reached.collect())
+    days = days_of(reach.where(in_months(file_months)))
 
     pickup_months = months_of_days(days)
-    feeding_files = months_of(reach.where(falls_in("trip_date", pickup_months)))
-    rows = bronze_trips.read(feeding_files).where(falls_in("pickup_datetime", pickup_months))
+    feeding_files = months_of(reach.where(in_months(pickup_months, "trip_date")))
+    rows = bronze_trips.read(feeding_files).where(in_months(pickup_months, "pickup_datetime"))
     silver.table(SILVER_TRIPS).replace_partitions(silver_rows(rows), pickup_months)
     log.info("Rewrote %d silver months from %d bronze months.", len(pickup_months), len(feeding_files))
     return days
@@ -107,8 +109,8 @@ def read_zones(silver: Namespace) -> DataFrame:
 
 def _log_load(bronze_trips: DataFrame, store: Callable[[DataFrame], None]) -> None:
     """Store the load log's rows for these trips. The same narrow pass yields the validation report."""
-    valid_day = f"CASE WHEN {validation.IS_VALID} THEN date(pickup_datetime) END"
-    counts = validation.count_valid(bronze_trips, year="year", month="month", trip_date=valid_day)
+    valid_day = F.when(validation.is_valid(), F.to_date("pickup_datetime"))
+    counts = validation.count_valid(bronze_trips, *MONTH, valid_day.alias("trip_date"))
     totals = Observation()
     store(_stamped(counts.observe(totals, *sums("records", "valid_records"))))
     initial, valid = totals.get["records"] or 0, totals.get["valid_records"] or 0

@@ -4,7 +4,4 @@ UNION ALL SELECT 'silver', 'trips', count(*) FROM silver_trips
 UNION ALL SELECT unnest(['bronze', 'silver']), 'zones', count(*) FROM zone_lookup
 UNION ALL SELECT unnest(['gold', 'export']), table_name, records FROM mart_figures
 UNION ALL SELECT 'serving', table_name, records FROM mart_figures WHERE table_name <> 'daily_zone'
-UNION ALL SELECT 'serving', 'daily_zone', count(*) FROM gold_daily_zone
-WHERE greatest(0, length(pickup_zone), length(dropoff_zone)) <= 100
-    AND greatest(0, length(pickup_borough), length(dropoff_borough)) <= 50
-    AND greatest(0, length(pickup_service_zone), length(dropoff_service_zone)) <= 50
+UNION ALL SELECT 'serving', 'daily_zone', count(*) FROM served_daily_zone

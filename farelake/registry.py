@@ -1,4 +1,4 @@
-"""What can be run by name: the dataset queries, and the reports on a stored lakehouse."""
+"""Every query by name: the public functions of the packages' ``queries`` modules."""
 
 from __future__ import annotations
 

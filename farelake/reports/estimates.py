@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.functions.columns import named
 from farelake.operators.zones import with_zone_names
 from farelake.reports.quality import SKETCH_BITS
 from farelake.sources.schemas import MONTH, ROUTE
@@ -15,31 +14,32 @@ ROUTE_SKETCHES = TableSpec(
     "route_sketches",
     {"hvfhs_license_num": "string", "year": "int", "month": "int", "trips": "bigint", "sketch": "binary"},
 )
+_PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
 def fare_quantiles(trips: DataFrame, zones: DataFrame, accuracy: int = 2000) -> DataFrame:
     """The median and upper percentiles of what riders pay per borough and year, off by 1/accuracy in rank at most."""
-    estimates = f"percentile_approx(total_amount, array(0.5D, 0.9D, 0.99D), {accuracy})"
+    estimates = F.percentile_approx("total_amount", list(_PERCENTILES.values()), accuracy)
+    percentiles = [estimates[index].alias(name) for index, name in enumerate(_PERCENTILES)]
     return (
         with_zone_names(trips, zones)
         .groupBy("pickup_borough", "year")
-        .agg(*named(trips="count(total_amount)", estimates=estimates))
+        .agg(F.count("total_amount").alias("trips"), *percentiles)
         .where("trips > 0")
-        .select("pickup_borough", "year", "trips", *named(p50="estimates[0]", p90="estimates[1]", p99="estimates[2]"))
     )
 
 
 def monthly_route_sketches(trips: DataFrame) -> DataFrame:
     """Per company and month: its trips and a HyperLogLog sketch of its routes, for the ``ROUTE_SKETCHES`` table."""
-    sketch = f"hll_sketch_agg(xxhash64(PULocationID, DOLocationID), {SKETCH_BITS})"
-    return trips.groupBy("hvfhs_license_num", *MONTH).agg(*named(trips="count(*)", sketch=sketch))
+    sketch = F.hll_sketch_agg(F.xxhash64(*ROUTE), SKETCH_BITS)
+    return trips.groupBy("hvfhs_license_num", *MONTH).agg(F.count("*").alias("trips"), sketch.alias("sketch"))
 
 
 def distinct_routes(sketches: DataFrame) -> DataFrame:
-    """How many different routes each company serves per month, per year and overall, from the monthly sketches alone."""
+    """How many different routes each company serves per month, per year and overall, from the sketches alone."""
     key = ["hvfhs_license_num", *MONTH]
     periods = sketches.groupingSets([key, key[:2], key[:1]], *key)
-    return periods.agg(*named(trips="sum(trips)", routes="hll_sketch_estimate(hll_union_agg(sketch))"))
+    return periods.agg(F.sum("trips").alias("trips"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("routes"))
 
 
 def heavy_routes(trips: DataFrame, one_in: int = 1000) -> DataFrame:
@@ -47,5 +47,5 @@ def heavy_routes(trips: DataFrame, one_in: int = 1000) -> DataFrame:
 
     A counter per pair of zones is no larger than a frequency sketch would be, so the counts are in fact exact.
     """
-    counts = trips.groupBy(*ROUTE).agg(*named(estimated_trips="count(*)"))
+    counts = trips.groupBy(*ROUTE).agg(F.count("*").alias("estimated_trips"))
     return counts.where(F.col("estimated_trips") * one_in >= counts.agg(F.sum("estimated_trips")).scalar())

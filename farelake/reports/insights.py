@@ -1,34 +1,30 @@
 """The seven standing business reports on the daily marts, and the summaries drawn from them.
 
 They take the gold marts or the serving tables alike. Their averages are plain means over mart rows, so a quiet day
-weighs as much as a busy one; ``trip_weighted_averages`` gives the means over single trips.
+weighs as much as a busy one; ``trip_weighted_averages`` gives the means over single trips. Windows without a
+partition appear only on finished reports, which have a row per month, weekday or flag.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.functions.calendar import Month, in_months
-from farelake.functions.columns import named, union_all
+from farelake.functions.columns import one_row_each, or_zero, sum_where, union_all
 from farelake.functions.decimals import exact_sum, percent, percent_change, rounded_ratio, to_hundredths, unrounded_mean
 from farelake.operators.zones import with_zone_names
 from farelake.sources.schemas import MONTH
 
 SERVICES = ("shared", "wav")
 
-_TRIPS = "sum(trip_count)"
-_REVENUE = exact_sum("total_revenue")
-# Windows without a partition appear only on finished reports, which have a row per month, weekday or flag.
-_REVENUE_SHARE = percent("total_revenue", "sum(total_revenue) OVER ()")
-
 
 def driver_earnings(daily_borough: DataFrame, top: int = 10) -> DataFrame:
     """When and where drivers earn most per trip: the best pairs of weekday and pickup borough."""
     return (
         daily_borough.groupBy("day_of_week", "pickup_borough")
-        .agg(*named(driver_earnings=exact_sum("total_driver_pay"), total_trips=_TRIPS))
-        .select("*", *named(earnings_per_trip=rounded_ratio("driver_earnings", "total_trips", precision=12)))
+        .agg(exact_sum("total_driver_pay").alias("driver_earnings"), _total_trips())
+        .withColumn("earnings_per_trip", rounded_ratio("driver_earnings", "total_trips", precision=12))
         .orderBy(F.desc_nulls_last("earnings_per_trip"), "day_of_week", "pickup_borough")
         .limit(top)
     )
@@ -38,27 +34,36 @@ def market_growth(daily_borough: DataFrame) -> DataFrame:
     """Monthly trips and revenue, with the growth in trips since the nearest earlier month that has any."""
     return (
         daily_borough.groupBy(*MONTH)
-        .agg(*named(total_trips=_TRIPS, total_revenue=_REVENUE))
-        .select("*", *named(prev_month_trips="lag(total_trips) OVER (ORDER BY year, month)"))
-        .select("*", *named(growth_pct=percent_change("total_trips", "prev_month_trips")))
+        .agg(_total_trips(), _total_revenue())
+        .withColumn("prev_month_trips", F.lag("total_trips").over(Window.orderBy(*MONTH)))
+        .withColumn("growth_pct", percent_change("total_trips", "prev_month_trips"))
         .orderBy(*MONTH)
     )
 
 
 def underserved_areas(daily_borough: DataFrame) -> DataFrame:
     """Pickup boroughs by demand, with their trip duration and revenue."""
-    figures = named(total_demand=_TRIPS, avg_duration_mins=unrounded_mean("avg_trip_duration"), total_revenue=_REVENUE)
-    return daily_borough.groupBy("pickup_borough").agg(*figures).orderBy(F.desc("total_demand"))
+    return (
+        daily_borough.groupBy("pickup_borough")
+        .agg(
+            F.sum("trip_count").alias("total_demand"),
+            unrounded_mean("avg_trip_duration").alias("avg_duration_mins"),
+            _total_revenue(),
+        )
+        .orderBy(F.desc("total_demand"))
+    )
 
 
 def airport_revenue(daily_zone: DataFrame) -> DataFrame:
     """Airport trips against the others: their number, their share of the revenue, and their fare and distance."""
-    averages = {"avg_fare": unrounded_mean("avg_fare_per_trip"), "avg_distance_miles": unrounded_mean("avg_trip_distance")}
-    return (
-        daily_zone.groupBy("is_airport_trip")
-        .agg(*named(total_trips=_TRIPS, total_revenue=_REVENUE, **averages))
-        .select("is_airport_trip", "total_trips", "total_revenue", *named(revenue_pct=_REVENUE_SHARE), *averages)
+    per_kind = daily_zone.groupBy("is_airport_trip").agg(
+        _total_trips(),
+        _total_revenue(),
+        unrounded_mean("avg_fare_per_trip").alias("avg_fare"),
+        unrounded_mean("avg_trip_distance").alias("avg_distance_miles"),
     )
+    share = _revenue_share().alias("revenue_pct")
+    return per_kind.select("is_airport_trip", "total_trips", "total_revenue", share, "avg_fare", "avg_distance_miles")
 
 
 def shared_matching(daily_service: DataFrame) -> DataFrame:
@@ -75,8 +80,8 @@ def peak_day(daily_borough: DataFrame) -> DataFrame:
     """The days of the week, ranked by revenue."""
     return (
         daily_borough.groupBy("day_of_week")
-        .agg(*named(total_trips=_TRIPS, total_revenue=_REVENUE, avg_fare=unrounded_mean("avg_fare_per_trip")))
-        .select("*", *named(revenue_share_pct=_REVENUE_SHARE))
+        .agg(_total_trips(), _total_revenue(), unrounded_mean("avg_fare_per_trip").alias("avg_fare"))
+        .withColumn("revenue_share_pct", _revenue_share())
         .orderBy(F.desc_nulls_last("total_revenue"))
     )
 
@@ -88,87 +93,105 @@ def executive_summary(
 
     The revenue range covers the months ``first`` to ``last``, and the match rates are those of ``last``.
     """
-    borough, month = "coalesce(pickup_borough, '(none)')", "format_string('%04d-%02d', year, month)"
+    borough = F.coalesce("pickup_borough", F.lit("(none)"))
+    month, in_last_month = F.format_string("%04d-%02d", *MONTH), in_months([last])
     months = market_growth(daily_borough).where(in_months(first.through(last)))
     airport = airport_revenue(daily_zone).where(_is_set("is_airport_trip"))
     best_paid = driver_earnings(daily_borough, top=1)
     return union_all(
         [
-            _finding("best_earning", best_paid, f"day_of_week || '/' || {borough}", "earnings_per_trip"),
+            _finding("best_earning", best_paid, F.concat_ws("/", "day_of_week", borough), "earnings_per_trip"),
             _finding("lowest_revenue", months, month, "total_revenue", lowest=True),
             _finding("highest_revenue", months, month, "total_revenue"),
             _finding("longest_trips", underserved_areas(daily_borough), borough, "avg_duration_mins"),
-            _finding("peak_day", peak_day(daily_borough), "day_of_week", "total_trips"),
-            _finding("airport_share", airport, "'airport'", "revenue_pct"),
-            _finding("shared_match", shared_matching(daily_service).where(last.condition), month, "match_rate_pct"),
-            _finding("wav_match", wav_gap(daily_service).where(last.condition), month, "match_rate_pct"),
+            _finding("peak_day", peak_day(daily_borough), F.col("day_of_week"), "total_trips"),
+            _finding("airport_share", airport, F.lit("airport"), "revenue_pct"),
+            _finding("shared_match", shared_matching(daily_service).where(in_last_month), month, "match_rate_pct"),
+            _finding("wav_match", wav_gap(daily_service).where(in_last_month), month, "match_rate_pct"),
         ]
     )
 
 
 def service_period_change(daily_service: DataFrame, first: Month, last: Month) -> DataFrame:
     """For shared and wheelchair-accessible rides, how demand and match rate changed between two months."""
+    periods = {"first": in_months([first]), "last": in_months([last])}
+
+    def counts(service: str) -> dict[str, Column]:
+        row = {"service": F.lit(service)}
+        for period, is_within in periods.items():
+            is_request = is_within & _is_set(f"{service}_request_flag")
+            row[f"{period}_requests"] = or_zero(sum_where("trip_count", is_request))
+            row[f"{period}_matched"] = or_zero(sum_where(f"{service}_matched_count", is_request))
+        return row
 
-    def figures(service: str) -> str:
-        fields = [f"'{service}' AS service"]
-        for name, month in (("first", first), ("last", last)):
-            requests = _requested_total(service, "trip_count", month.condition)
-            matches = _requested_total(service, f"{service}_matched_count", month.condition)
-            fields += [f"{requests} AS {name}_requests", f"{percent(matches, requests, 5)} AS {name}_rate_pct"]
-        return f"struct({', '.join(fields)})"
-
-    both_months = daily_service.where(in_months([first, last]))
-    services = both_months.agg(*named(services=f"array({', '.join(map(figures, SERVICES))})"))
-    return services.selectExpr("inline(services)").select(
-        *("service", "first_requests", "last_requests", "first_rate_pct", "last_rate_pct"),
-        *named(
-            request_growth_pct=percent_change("last_requests", "first_requests"),
-            rate_change_points="cast(last_rate_pct - first_rate_pct AS decimal(5,2))",
-        ),
+    return (
+        daily_service.where(in_months([first, last]))
+        .agg(one_row_each(*map(counts, SERVICES)))
+        .select(
+            "service",
+            "first_requests",
+            "last_requests",
+            percent("first_matched", "first_requests", precision=5).alias("first_rate_pct"),
+            percent("last_matched", "last_requests", precision=5).alias("last_rate_pct"),
+            percent_change("last_requests", "first_requests").alias("request_growth_pct"),
+        )
+        .withColumn("rate_change_points", (F.col("last_rate_pct") - F.col("first_rate_pct")).cast("decimal(5,2)"))
     )
 
 
 def trip_weighted_averages(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Fare, distance and duration averaged over single trips, by pickup borough, by weekday and by airport flag."""
     measures = {"avg_fare": "total_amount", "avg_distance": "trip_miles", "avg_duration": "trip_duration_minutes"}
-    dimensions = ("pickup_borough", "day_of_week", "is_airport_trip")
     totals = trips.groupBy("PULocationID", "day_of_week", "is_airport_trip").agg(
-        *named(trips="count(*)"),
-        *named(**{f"{column}_sum": f"try_sum({to_hundredths(column)})" for column in measures.values()}),
-        *named(**{f"{column}_count": f"count({column})" for column in measures.values()}),
+        F.count("*").alias("trips"),
+        *(F.try_sum(to_hundredths(column)).alias(f"{name}_sum") for name, column in measures.items()),
+        *(F.count(column).alias(f"{name}_count") for name, column in measures.items()),
     )
-    members = ", ".join(f"'{dimension}', string({dimension})" for dimension in dimensions)
-    means = {name: f"try_divide(sum({column}_sum), 100D * sum({column}_count))" for name, column in measures.items()}
+    memberships = [
+        {"dimension": F.lit(dimension), "member": F.col(dimension).cast("string")}
+        for dimension in ("pickup_borough", "day_of_week", "is_airport_trip")
+    ]
+    means = [F.try_divide(F.sum(f"{name}_sum"), 100.0 * F.sum(f"{name}_count")).alias(name) for name in measures]
     return (
         with_zone_names(totals, zones)
-        .selectExpr("*", f"stack({len(dimensions)}, {members}) AS (dimension, member)")
+        .select("*", one_row_each(*memberships))
         .groupBy("dimension", "member")
-        .agg(*named(trips="sum(trips)", **means))
+        .agg(F.sum("trips").alias("trips"), *means)
     )
 
 
-def _is_set(flag: str) -> str:
-    """The gold marts hold flags as booleans and the serving tables as text."""
-    return f"string({flag}) = 'true'"
+def _total_trips() -> Column:
+    return F.sum("trip_count").alias("total_trips")
+
+
+def _total_revenue() -> Column:
+    return exact_sum("total_revenue").alias("total_revenue")
 
 
-def _requested_total(service: str, column: str, condition: str = "true") -> str:
-    """Aggregate over the mart rows that asked for the service; a match that nobody requested does not count."""
-    return f"coalesce(sum({column}) FILTER (WHERE {_is_set(f'{service}_request_flag')} AND {condition}), 0)"
+def _revenue_share() -> Column:
+    return percent("total_revenue", F.sum("total_revenue").over(Window.partitionBy()))
+
+
+def _is_set(flag: str) -> Column:
+    """The gold marts hold flags as booleans and the serving tables as text."""
+    return F.col(flag).cast("string") == "true"
 
 
 def _matching(daily_service: DataFrame, service: str) -> DataFrame:
-    requests, matched = f"{service}_requests", f"{service}_matched"
-    counts = {requests: _requested_total(service, "trip_count"), matched: _requested_total(service, f"{matched}_count")}
+    """A match that nobody requested does not count."""
+    requests, matched, is_request = f"{service}_requests", f"{service}_matched", _is_set(f"{service}_request_flag")
     return (
         daily_service.groupBy(*MONTH)
-        .agg(*named(**counts))
-        .select("*", *named(match_rate_pct=percent(matched, requests, precision=5)))
+        .agg(
+            or_zero(sum_where("trip_count", is_request)).alias(requests),
+            or_zero(sum_where(f"{matched}_count", is_request)).alias(matched),
+        )
+        .withColumn("match_rate_pct", percent(matched, requests, precision=5))
         .orderBy(*MONTH)
     )
 
 
-def _finding(name: str, report: DataFrame, subject: str, value: str, lowest: bool = False) -> DataFrame:
-    candidates = report.select(named(subject=subject, value=value)).where("value IS NOT NULL")
+def _finding(name: str, report: DataFrame, subject: Column, value: str, lowest: bool = False) -> DataFrame:
+    candidates = report.select(subject.alias("subject"), F.col(value).alias("value")).where("value IS NOT NULL")
     winner = candidates.orderBy(F.asc("value") if lowest else F.desc("value"), "subject").limit(1)
-    return winner.select(named(finding=f"'{name}'", subject="subject", value="double(value)"))
+    return winner.select(F.lit(name).alias("finding"), "subject", F.col("value").cast("double"))

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from farelake.functions.columns import named
+from farelake.functions.calendar import Month, in_months
+from farelake.functions.columns import one_row_each, or_zero, sum_where
 from farelake.functions.decimals import (
     exact_sum,
     from_hundredths,
@@ -16,55 +18,69 @@ from farelake.functions.decimals import (
 from farelake.operators.zones import with_zone_names
 from farelake.sources.schemas import MONEY_COLUMNS, MONTH, ROUTE
 
+# The levels of the fare rollup, by how many of its key columns are rolled up.
+_ROLLUP_LEVELS = ["borough", "month", "year", "all"]
+
 
 def airport_fare_premium(trips: DataFrame) -> DataFrame:
     """By month, how much more an airport trip brings in than another trip."""
-    per_kind = trips.groupBy(*MONTH, "is_airport_trip").agg(
-        *named(trips="count(*)", amount=unrounded_mean("total_amount"))
-    )
+    is_airport = F.col("is_airport_trip")
     return (
-        per_kind.groupBy(*MONTH)
+        trips.groupBy(*MONTH, is_airport)
+        .agg(F.count("*").alias("trips"), unrounded_mean("total_amount").alias("amount"))
+        .groupBy(*MONTH)
         .agg(
-            *named(
-                airport_trips="sum(if(is_airport_trip, trips, 0))",
-                other_trips="sum(if(is_airport_trip, 0, trips))",
-                airport_avg_amount="max(amount) FILTER (WHERE is_airport_trip)",
-                other_avg_amount="max(amount) FILTER (WHERE NOT is_airport_trip)",
-            )
+            or_zero(sum_where("trips", is_airport)).alias("airport_trips"),
+            or_zero(sum_where("trips", ~is_airport)).alias("other_trips"),
+            sum_where("amount", is_airport).alias("airport_avg_amount"),
+            sum_where("amount", ~is_airport).alias("other_avg_amount"),
         )
-        .select("*", *named(premium_ratio="try_divide(airport_avg_amount, other_avg_amount)"))
+        .withColumn("premium_ratio", F.try_divide("airport_avg_amount", "other_avg_amount"))
     )
 
 
 def company_market_share(trips: DataFrame, licensees: DataFrame) -> DataFrame:
     """Each licensed company's monthly trips and revenue, and its share of the month's market."""
-    month = "OVER (PARTITION BY year, month)"
-    shares = named(
-        trip_share_pct=percent("trips", f"sum(trips) {month}"),
-        revenue_share_pct=percent("total_revenue", f"sum(total_revenue) {month}"),
-    )
+    month = Window.partitionBy(*MONTH)
     return (
         trips.groupBy(*MONTH, "hvfhs_license_num")
-        .agg(*named(trips="count(*)", total_revenue=exact_sum("total_amount")))
+        .agg(F.count("*").alias("trips"), exact_sum("total_amount").alias("total_revenue"))
         .join(licensees, "hvfhs_license_num", "left")
-        .select(*MONTH, "hvfhs_license_num", "company", "trips", "total_revenue", *shares)
+        .select(*MONTH, "hvfhs_license_num", "company", "trips", "total_revenue")
+        .withColumn("trip_share_pct", percent("trips", F.sum("trips").over(month)))
+        .withColumn("revenue_share_pct", percent("total_revenue", F.sum("total_revenue").over(month)))
     )
 
 
 def year_over_year_growth(daily_borough: DataFrame) -> DataFrame:
     """Each borough's month against the same month a year before, which tells growth from season."""
-    year_before = "OVER (PARTITION BY pickup_borough, month ORDER BY year RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING)"
+    year_before = Window.partitionBy("pickup_borough", "month").orderBy("year").rangeBetween(-1, -1)
     return (
         daily_borough.groupBy("pickup_borough", *MONTH)
-        .agg(*named(trips="sum(trip_count)", total_revenue=exact_sum("total_revenue")))
-        .select("*", *named(prior_trips=f"max(trips) {year_before}", prior_revenue=f"max(total_revenue) {year_before}"))
-        .select(
-            *("pickup_borough", *MONTH, "trips", "prior_trips", "total_revenue", "prior_revenue"),
-            *named(
-                trip_growth_pct=percent_change("trips", "prior_trips"),
-                revenue_growth_pct=percent_change("total_revenue", "prior_revenue"),
-            ),
-        )
+        .agg(F.sum("trip_count").alias("trips"), exact_sum("total_revenue").alias("total_revenue"))
+        .withColumn("prior_trips", F.max("trips").over(year_before))
+        .withColumn("prior_revenue", F.max("total_revenue").over(year_before))
+        .select("pickup_borough", *MONTH, "trips", "prior_trips", "total_revenue", "prior_revenue")
+        .withColumn("trip_growth_pct", percent_change("trips", "prior_trips"))
+        .withColumn("revenue_growth_pct", percent_change("total_revenue", "prior_revenue"))
+    )
+
+
+def seasonal_demand(daily_service: DataFrame, first: Month, last: Month) -> DataFrame:
+    """Per month of the year within a period: trips per day, and that figure as an index with the period's at 100.
+
+    Going by the day keeps February from looking weak for being short. Days without any trip are outages of the feed
+    rather than of demand, and are not counted.
+    """
+    period = Window.partitionBy()
+    usual_trips_per_day = F.sum("trips").over(period) / F.sum("days").over(period)
+    return (
+        daily_service.where(in_months(first.through(last)))
+        .groupBy("month")
+        .agg(F.count_distinct("trip_date").alias("days"), F.sum("trip_count").alias("trips"))
+        .withColumn("trips_per_day", F.col("trips") / F.col("days"))
+        .withColumn("seasonal_index", 100 * F.col("trips_per_day") / usual_trips_per_day)
+        .orderBy("month")
     )
 
 
@@ -74,35 +90,35 @@ def fare_component_rollup(trips: DataFrame, zones: DataFrame) -> DataFrame:
     The rollup, which copies its input once per level, runs on the borough totals rather than on the trips.
     """
     key, money = (*MONTH, "pickup_borough"), (*MONEY_COLUMNS, "total_amount")
-    level = "CASE grouping_id() WHEN 0 THEN 'borough' WHEN 1 THEN 'month' WHEN 3 THEN 'year' ELSE 'all' END"
-    subtotals = {column: f"try_cast(sum({column}) AS decimal(22,2))" for column in money}
     return (
         with_zone_names(trips, zones)
         .groupBy(*key)
-        .agg(*named(trips="count(*)", **{column: exact_sum(column) for column in money}))
+        .agg(F.count("*").alias("trips"), *(F.try_sum(to_hundredths(column)).alias(column) for column in money))
         .rollup(*key)
-        .agg(*named(level=level, trips="sum(trips)", **subtotals))
+        .agg(
+            F.get(F.lit(_ROLLUP_LEVELS), F.bit_count(F.grouping_id())).alias("level"),
+            F.sum("trips").alias("trips"),
+            *(from_hundredths(F.try_sum(column)).alias(column) for column in money),
+        )
         .select("level", *key, "trips", *money)
     )
 
 
 def hourly_driver_earnings(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """What drivers earn per trip and per hour driven, by pickup borough, weekday and hour of day."""
+    earnings = F.col("driver_earnings").cast("double")
     # Testing the pay inside the aggregates, not in a filter, spares a lazily cleaned input a second conversion of it.
-    figures = named(
-        trips="count(driver_pay)",
-        driver_earnings=exact_sum("driver_pay"),
-        driven_seconds="sum(if(driver_pay IS NULL, 0, trip_time_seconds))",
-    )
-    rates = named(
-        pay_per_trip="double(driver_earnings) / trips", pay_per_hour="3600 * double(driver_earnings) / driven_seconds"
-    )
     return (
         with_zone_names(trips.where("trip_time_seconds > 0"), zones)
         .groupBy("pickup_borough", "day_of_week", "pickup_hour")
-        .agg(*figures)
+        .agg(
+            F.count("driver_pay").alias("trips"),
+            exact_sum("driver_pay").alias("driver_earnings"),
+            sum_where("trip_time_seconds", F.isnotnull("driver_pay")).alias("driven_seconds"),
+        )
         .where("trips > 0")
-        .select("*", *rates)
+        .withColumn("pay_per_trip", earnings / F.col("trips"))
+        .withColumn("pay_per_hour", 3600 * earnings / F.col("driven_seconds"))
     )
 
 
@@ -111,35 +127,33 @@ def shared_ride_discount(trips: DataFrame) -> DataFrame:
 
     Solo and shared fares are totalled side by side per route, so trips are never joined to anything.
     """
-    kinds = {
-        "solo": "NOT shared_request_flag",
-        "matched": "shared_request_flag AND shared_match_flag",
-        "unmatched": "shared_request_flag AND NOT shared_match_flag",
-    }
+    is_request, is_match = F.col("shared_request_flag"), F.col("shared_match_flag")
+    kinds = {"solo": ~is_request, "matched": is_request & is_match, "unmatched": is_request & ~is_match}
     per_route = (
-        trips.select("*", *named(cents=to_hundredths("base_passenger_fare")))
+        trips.withColumn("cents", to_hundredths("base_passenger_fare"))
         .groupBy(*MONTH, *ROUTE)
         .agg(
-            *named(**{f"{kind}_trips": f"count_if({test})" for kind, test in kinds.items()}),
-            *named(**{f"{kind}_cents": f"sum(cents) FILTER (WHERE {test})" for kind, test in kinds.items()}),
+            *(F.count_if(is_kind).alias(f"{kind}_trips") for kind, is_kind in kinds.items()),
+            *(sum_where("cents", is_kind).alias(f"{kind}_cents") for kind, is_kind in kinds.items()),
         )
     )
-    requests = per_route.selectExpr(
+    requests = per_route.select(
         *MONTH,
-        "try_divide(solo_cents, 100D * solo_trips) AS solo_fare",
-        """stack(2, true, matched_trips, matched_cents, false, unmatched_trips, unmatched_cents)
-           AS (shared_match_flag, trips, cents)""",
+        F.try_divide("solo_cents", 100.0 * F.col("solo_trips")).alias("solo_fare"),
+        one_row_each(
+            {"shared_match_flag": F.lit(True), "trips": "matched_trips", "cents": "matched_cents"},
+            {"shared_match_flag": F.lit(False), "trips": "unmatched_trips", "cents": "unmatched_cents"},
+        ),
     )
+    is_compared = F.isnotnull("solo_fare")
     return (
         requests.where("trips > 0")
         .groupBy(*MONTH, "shared_match_flag")
         .agg(
-            *named(
-                requests="sum(trips)",
-                compared="sum(if(solo_fare IS NULL, 0, trips))",
-                paid=from_hundredths("sum(cents) FILTER (WHERE solo_fare IS NOT NULL)"),
-                solo_value="sum(trips * solo_fare)",
-            )
+            F.sum("trips").alias("requests"),
+            or_zero(sum_where("trips", is_compared)).alias("compared"),
+            from_hundredths(sum_where("cents", is_compared)).alias("paid"),
+            F.sum(F.col("trips") * F.col("solo_fare")).alias("solo_value"),
         )
-        .select("*", *named(price_ratio="try_divide(double(paid), solo_value)"))
+        .withColumn("price_ratio", F.try_divide(F.col("paid").cast("double"), "solo_value"))
     )

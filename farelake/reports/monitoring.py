@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelake.functions.columns import named, union_all
+from farelake.functions.calendar import each_day
+from farelake.functions.columns import sums
 from farelake.operators.validation import KNOWN_LICENSES
 from farelake.operators.zones import with_zone_names
 from farelake.session import checkpoint
@@ -16,6 +17,9 @@ from farelake.sources.literals import literal_rows
 
 BASELINE_WEEKS = 8
 
+# Wide enough for any count of trips, and narrow enough for its square to be exact.
+_SQUARABLE = "decimal(16,0)"
+
 
 def feed_gaps(trips: DataFrame, first_day: date, last_day: date, licenses: Sequence[str] = KNOWN_LICENSES) -> DataFrame:
     """The unbroken runs of days within the period on which a company reported no valid trip."""
@@ -23,17 +27,12 @@ def feed_gaps(trips: DataFrame, first_day: date, last_day: date, licenses: Seque
     reported = trips.where(in_scope).select("hvfhs_license_num", "trip_date").distinct()
     # A day just outside each end of the period turns leading and trailing gaps into ordinary ones.
     edges = [(code, day) for code in licenses for day in (first_day - timedelta(1), last_day + timedelta(1))]
+    reported_before = F.lag("trip_date").over(Window.partitionBy("hvfhs_license_num").orderBy("trip_date"))
     return (
         reported.unionByName(literal_rows(trips.sparkSession, edges, dict(reported.dtypes)))
-        .select(
-            "hvfhs_license_num",
-            *named(
-                first_day="lag(trip_date) OVER (PARTITION BY hvfhs_license_num ORDER BY trip_date) + 1",
-                last_day="trip_date - 1",
-            ),
-        )
+        .withColumns({"first_day": F.date_add(reported_before, 1), "last_day": F.date_sub("trip_date", 1)})
         .where("first_day <= last_day")
-        .select("*", *named(days="datediff(last_day, first_day) + 1"))
+        .select("hvfhs_license_num", "first_day", "last_day", (F.datediff("last_day", "first_day") + 1).alias("days"))
     )
 
 
@@ -43,35 +42,32 @@ def volume_anomalies(
     """The days on which a borough had far more or fewer trips than on the same weekday in the weeks before.
 
     Far means more than ``sigmas`` standard deviations, a deviation counting as at least one trip. Days without trips
-    count as 0. The test is made on squares of whole numbers, so rounding cannot decide a borderline day.
+    count as 0. The test is made on squares of whole numbers, so rounding cannot decide a borderline day: ``excess``
+    is ``weeks`` times the distance from the mean, and ``spread`` is ``weeks`` squared times the variance.
     """
-    key = ("pickup_borough", "trip_date")
-    daily = checkpoint(with_zone_names(trips, zones).groupBy(*key).agg(*named(trips="count(*)")))
-    all_days = f"explode(sequence(DATE '{first_day - timedelta(weeks=weeks)}', DATE '{last_day}')) AS trip_date"
-    calendar = daily.select("pickup_borough").distinct().selectExpr("pickup_borough", all_days, "0L AS trips")
-    earlier = f"""(PARTITION BY pickup_borough, weekday(trip_date) ORDER BY trip_date
-                   ROWS BETWEEN {weeks} PRECEDING AND 1 PRECEDING)"""
-    wide = "cast({} AS decimal(16,0))".format
+    daily = _daily_trips(trips, zones, first_day - timedelta(weeks=weeks), last_day)
+    earlier = Window.partitionBy("pickup_borough", F.weekday("trip_date")).orderBy("trip_date").rowsBetween(-weeks, -1)
+    count, total = F.col("trips"), F.col("total")
+    baseline = {"total": F.sum(count).over(earlier), "squares": F.sum(count.cast(_SQUARABLE) * count).over(earlier)}
+    excess = (weeks * count - total).cast(_SQUARABLE)
+    spread = weeks * F.col("squares") - total.cast(_SQUARABLE) * total
     return (
-        union_all([daily, calendar])
-        .groupBy(*key)
-        .agg(*named(trips="sum(trips)"))
-        .select(
-            "*", *named(total=f"sum(trips) OVER {earlier}", squares=f"sum({wide('trips')} * trips) OVER {earlier}")
-        )
-        .select(
-            "*",
-            *named(excess=wide(f"{weeks} * trips - total"), spread=f"{weeks} * squares - {wide('total')} * total"),
-        )
+        daily.withColumns(baseline)
         .where(F.col("trip_date").between(first_day, last_day))
-        .where(f"excess * excess > {sigmas**2} * greatest(spread, {weeks**2})")
+        .where(excess * excess > sigmas**2 * F.greatest(spread, F.lit(weeks**2)))
         .select(
-            *key,
-            "trips",
-            *named(
-                expected_trips=f"total / {weeks}",
-                deviation=f"sqrt(spread) / {weeks}",
-                side="if(excess > 0, 'high', 'low')",
-            ),
+            *daily.columns,
+            (total / weeks).alias("expected_trips"),
+            (F.sqrt(spread) / weeks).alias("deviation"),
+            F.when(excess > 0, "high").otherwise("low").alias("side"),
         )
     )
+
+
+def _daily_trips(trips: DataFrame, zones: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """Trips per pickup borough and day, with zeros for the days of the period on which there were none."""
+    key = ("pickup_borough", "trip_date")
+    counts = checkpoint(with_zone_names(trips, zones).groupBy(*key).agg(F.count("*").alias("trips")))
+    boroughs = counts.select("pickup_borough").distinct()
+    zeros = boroughs.select("*", each_day(first_day, last_day).alias("trip_date"), F.lit(0).alias("trips"))
+    return counts.unionByName(zeros).groupBy(*key).agg(*sums("trips"))

@@ -3,20 +3,23 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from farelake.functions.columns import named, sums
+from farelake.functions.columns import one_row_each, sums
 from farelake.operators import graphs
 from farelake.operators.quantiles import MEDIAN, cumulative_histogram, quantile
 from farelake.session import checkpoint
-
-_EDGE = {"source": "PULocationID", "target": "DOLocationID"}
+from farelake.sources.schemas import ROUTE
 
 
 def zone_flow_rank(trips: DataFrame) -> DataFrame:
     """Zones scored by where a vehicle that keeps taking trips tends to end up; the scores add up to 1."""
-    edges = _route_counts(trips)
-    ends = edges.selectExpr("stack(2, source, weight, 0L, target, 0L, weight) AS (node, departures, arrivals)")
-    traffic = ends.groupBy("node").agg(*sums("departures", "arrivals"))
+    edges = _as_edges(trips.groupBy(*ROUTE).count())
+    ends = one_row_each(
+        {"node": "source", "departures": "weight", "arrivals": F.lit(0)},
+        {"node": "target", "departures": F.lit(0), "arrivals": "weight"},
+    )
+    traffic = edges.select(ends).groupBy("node").agg(*sums("departures", "arrivals"))
     return traffic.join(graphs.walk_shares(edges), "node").withColumnsRenamed({"node": "LocationID", "share": "score"})
 
 
@@ -26,35 +29,40 @@ def fastest_zone_paths(trips: DataFrame, min_leg_trips: int = 3) -> DataFrame:
     A route with enough timed trips is a one-way leg that takes their median time.
     """
     timed = trips.where("trip_time_seconds > 0 AND PULocationID <> DOLocationID")
-    legs = checkpoint(
-        cumulative_histogram(timed.select(named(**_EDGE, seconds="bigint(trip_time_seconds)")), list(_EDGE), "seconds")
-        .where(f"population >= {min_leg_trips}")
-        .groupBy(*_EDGE)
-        .agg(*named(weight=quantile("seconds", MEDIAN)))
-    )
-    direct = legs.withColumnsRenamed({"source": "origin", "target": "node"})
-    return (
-        graphs.shortest_paths(legs)
-        .join(direct, ["origin", "node"], "left")
-        .select(named(from_zone="origin", to_zone="node", best_seconds="cost", legs="hops", direct_seconds="weight"))
+    legs = _as_edges(
+        cumulative_histogram(timed, ROUTE, "trip_time_seconds")
+        .where(F.col("population") >= min_leg_trips)
+        .groupBy(*ROUTE)
+        .agg(quantile("trip_time_seconds", MEDIAN).cast("bigint"))
     )
+    paths = graphs.shortest_paths(legs).toDF("from_zone", "to_zone", "best_seconds", "legs")
+    return paths.join(legs.toDF("from_zone", "to_zone", "direct_seconds"), ["from_zone", "to_zone"], "left")
 
 
 def zone_catchments(trips: DataFrame) -> DataFrame:
     """Zones grouped into service areas by linking each to the other zone that most of its trips go to."""
-    choices = _route_counts(trips).selectExpr(
-        "stack(2, source, nullif(target, source), weight, target, NULL, 0L) AS (node, destination, trips)"
+    choices = one_row_each(
+        {"node": "PULocationID", "destination": F.nullif("DOLocationID", "PULocationID")},
+        {"node": "DOLocationID", "destination": F.lit(None)},
+    )
+    busiest_first = F.when(F.isnotnull("destination"), F.struct(-F.col("count"), "destination"))
+    links = checkpoint(
+        trips.groupBy(*ROUTE)
+        .count()
+        .select(choices, "count")
+        .groupBy("node")
+        .agg(F.min_by("destination", busiest_first).alias("main_destination"))
+    )
+    components = graphs.pointer_components(links.select("node", F.coalesce("main_destination", "node").alias("target")))
+    catchments = components.groupBy("component").agg(
+        F.min("node").alias("catchment_id"), F.count("*").alias("catchment_zones")
     )
-    favorite = "min_by(destination, struct(-trips, destination)) FILTER (WHERE destination IS NOT NULL)"
-    links = checkpoint(choices.groupBy("node").agg(*named(main_destination=favorite)))
-    components = graphs.pointer_components(links.selectExpr("node", "coalesce(main_destination, node) AS target"))
-    catchments = components.groupBy("component").agg(*named(catchment_id="min(node)", catchment_zones="count(*)"))
     return (
         links.join(components, "node")
         .join(catchments, "component")
-        .selectExpr("node AS LocationID", "main_destination", "catchment_id", "catchment_zones")
+        .select(F.col("node").alias("LocationID"), "main_destination", "catchment_id", "catchment_zones")
     )
 
 
-def _route_counts(trips: DataFrame) -> DataFrame:
-    return checkpoint(trips.groupBy(named(**_EDGE)).agg(*named(weight="count(*)")))
+def _as_edges(weight_per_route: DataFrame) -> DataFrame:
+    return checkpoint(weight_per_route.toDF("source", "target", "weight"))

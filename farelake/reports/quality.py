@@ -1,15 +1,20 @@
-"""Data quality reports: what validation rejects and why, what arrives late or twice, and whether the layers agree."""
+"""Data quality reports: what validation rejects and why, what cleaning changes, and what arrives late or twice."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from decimal import Decimal
 
-from farelake.functions.columns import named, union_all
-from farelake.functions.decimals import exact_sum, percent
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from farelake.functions.calendar import whole_seconds
+from farelake.functions.columns import one_row_each, or_zero, quoted, sum_where
+from farelake.functions.decimals import percent, to_decimal
 from farelake.operators import validation
 from farelake.operators.joins import broadcast_if_small
 from farelake.operators.zones import TRIP_ENDS
-from farelake.sources.schemas import MONTH, ROUTE, TRIP_FILE
+from farelake.sources.literals import literal_rows
+from farelake.sources.schemas import FLAG_COLUMNS, MONEY_COLUMNS, MONTH, ROUTE, TRIP_FILE
 
 # Trips have no id. Rows that agree in these columns report the same trip.
 TRIP_IDENTITY = ("hvfhs_license_num", "request_datetime", "pickup_datetime", "dropoff_datetime", *ROUTE)
@@ -19,15 +24,13 @@ SKETCH_BITS = 14
 
 def validation_summary(raw: DataFrame) -> DataFrame:
     """One row with the initial, valid and rejected records and the rejection rate."""
-    rejected = "records - valid_records"
-    return validation.count_valid(raw).select(
-        named(
-            initial_records="records",
-            valid_records="valid_records",
-            rejected_records=rejected,
-            rejection_rate_pct=percent(rejected, "records", precision=5),
-        )
-    )
+    return _with_rejections(validation.count_valid(raw)).withColumnRenamed("records", "initial_records")
+
+
+def monthly_quality_gate(raw: DataFrame, limit_pct: float = 5) -> DataFrame:
+    """Per monthly file: its rejection rate, and whether the unrounded rate stays below the limit."""
+    passed = 100 * F.col("rejected_records") < F.col("records") * Decimal(str(limit_pct))
+    return _with_rejections(validation.count_valid(raw, *MONTH)).drop("valid_records").withColumn("passed", passed)
 
 
 def rejection_reasons(raw: DataFrame) -> DataFrame:
@@ -35,50 +38,80 @@ def rejection_reasons(raw: DataFrame) -> DataFrame:
 
     Rows are first counted by the set of rules they fail, one bit per rule, so each rule is evaluated once per row.
     """
-    bits = {name: 2**index for index, name in enumerate(validation.RULES)}
-    failures = " + ".join(f"if({rule}, 0, {bits[name]})" for name, rule in validation.RULES.items())
-    patterns = raw.groupBy(named(failures=failures)).agg(*named(records="count(*)"))
-
-    def records(condition: str) -> str:
-        return f"coalesce(sum(records) FILTER (WHERE {condition}), 0)"
-
-    rules = ", ".join(
-        f"""struct('{name}' AS rule_name, {position} AS position, {records(f"failures & {bit} > 0")} AS failed,
-                   {records(f"failures % {2 * bit} = {bit}")} AS failed_first,
-                   {records(f"failures = {bit}")} AS failed_only)"""
-        for position, (name, bit) in enumerate(bits.items(), start=1)
-    )
-    return patterns.agg(*named(rules=f"array({rules})")).selectExpr("inline(rules)")
-
-
-def monthly_quality_gate(raw: DataFrame, limit_pct: float = 5) -> DataFrame:
-    """Per monthly file: its rejection rate, and whether the unrounded rate stays below the limit."""
+    failures = sum(F.shiftleft(validation.breaks(rule).cast("int"), bit) for bit, rule in enumerate(validation.RULES))
+    patterns = raw.groupBy(failures.alias("failures")).count()
+    # With this pattern every rule gets its row, even if there are no trips.
+    no_failure = literal_rows(raw.sparkSession, [(0, 0)], dict(patterns.dtypes))
+    own_bit, pattern = F.expr("shiftleft(1, bit)"), F.col("failures")
     return (
-        validation.count_valid(raw, year="year", month="month")
-        .select(*MONTH, "records", *named(rejected_records="records - valid_records"))
-        .select(
-            "*",
-            *named(
-                rejection_rate_pct=percent("rejected_records", "records", precision=5),
-                passed=f"100 * rejected_records < {limit_pct}BD * records",
-            ),
+        patterns.unionByName(no_failure)
+        .select("*", F.posexplode(F.lit(list(validation.RULES))).alias("bit", "rule_name"))
+        .groupBy("rule_name", (F.col("bit") + 1).alias("position"))
+        .agg(
+            or_zero(sum_where("count", pattern.bitwiseAND(own_bit) > 0)).alias("failed"),
+            or_zero(sum_where("count", pattern % (2 * own_bit) == own_bit)).alias("failed_first"),
+            or_zero(sum_where("count", pattern == own_bit)).alias("failed_only"),
         )
     )
 
 
 def late_trips(raw: DataFrame) -> DataFrame:
     """Per monthly file: its rows by how many months before the file's month they were picked up."""
-    months_late = "12 * (year - year(pickup_datetime)) + month - month(pickup_datetime)"
-    return validation.count_valid(raw, year="year", month="month", months_late=months_late)
+    months_late = 12 * (F.col("year") - F.year("pickup_datetime")) + F.col("month") - F.month("pickup_datetime")
+    return validation.count_valid(raw, *MONTH, months_late.alias("months_late"))
+
+
+def cleaning_impact(raw: DataFrame) -> DataFrame:
+    """Per number and flag column: how many values of valid trips cleaning changes without rejecting the trip.
+
+    ``defaulted`` counts the nulls, which become 0 or false, and ``rounded`` the numbers with more than two places.
+    ``unreadable`` counts the numbers that become null, and the flags other than 'Y' and 'N', which become false.
+    """
+    numbers = ("trip_miles", *MONEY_COLUMNS)
+
+    def changes(column: str) -> dict[str, Column]:
+        value = F.col(column)
+        if column in numbers:
+            cleaned = F.col(f"cleaned_{column}")
+            is_rounded, is_unreadable = value != cleaned, value.isNotNull() & cleaned.isNull()
+        else:
+            is_rounded, is_unreadable = F.lit(False), ~value.isin("Y", "N")
+        return {
+            "column_name": F.lit(column),
+            "trips": F.count("*"),
+            "defaulted": F.count_if(value.isNull()),
+            "rounded": F.count_if(is_rounded),
+            "unreadable": F.count_if(is_unreadable),
+        }
+
+    both = validation.passing(raw).withColumns({f"cleaned_{column}": to_decimal(F.col(column)) for column in numbers})
+    return both.agg(one_row_each(*map(changes, (*numbers, *FLAG_COLUMNS))))
+
+
+def duration_consistency(trips: DataFrame, tolerance_seconds: int = 60) -> DataFrame:
+    """Per company and pickup month: the valid trips whose reported duration cannot be trusted.
+
+    No rule tests that duration, yet the marts average it. It is ``conflicting`` if it is positive but further than the
+    tolerance from the time between pickup and dropoff.
+    """
+    reported, elapsed = F.col("trip_time_seconds"), whole_seconds("pickup_datetime", "dropoff_datetime")
+    counts = trips.groupBy("hvfhs_license_num", *MONTH).agg(
+        F.count("*").alias("trips"),
+        F.count_if(reported.isNull()).alias("missing"),
+        F.count_if(reported <= 0).alias("not_positive"),
+        F.count_if((reported > 0) & (F.abs(reported - elapsed) > tolerance_seconds)).alias("conflicting"),
+    )
+    doubtful = F.col("missing") + F.col("not_positive") + F.col("conflicting")
+    return counts.withColumn("doubtful_pct", percent(doubtful, "trips", precision=5))
 
 
 def unmatched_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """The zone ids that valid trips use but the zone list lacks, by the side of the trip they are on."""
-    sides = ", ".join(f"'{side}', {column}" for side, column in TRIP_ENDS.items())
+    sides = [{"side": F.lit(side), "LocationID": column} for side, column in TRIP_ENDS.items()]
     used = (
-        trips.selectExpr("trip_date", f"stack(2, {sides}) AS (side, LocationID)")
+        trips.select("trip_date", one_row_each(*sides))
         .groupBy("side", "LocationID")
-        .agg(*named(trips="count(*)", first_date="min(trip_date)", last_date="max(trip_date)"))
+        .agg(F.count("*").alias("trips"), F.min("trip_date").alias("first_date"), F.max("trip_date").alias("last_date"))
     )
     return used.join(zones.select("LocationID"), "LocationID", "left_anti").select(used.columns)
 
@@ -89,14 +122,17 @@ def duplicate_trips(raw: DataFrame) -> DataFrame:
     Few trips repeat, so a first pass that shuffles only a hash of each finds the suspects. Only those are compared
     in full, which also clears any that merely share a hash.
     """
-    hashed = raw.select("*", *named(identity_hash=f"xxhash64({', '.join(TRIP_IDENTITY)})"))
+    hashed = raw.withColumn("identity_hash", F.xxhash64(*TRIP_IDENTITY))
     suspects = hashed.groupBy("identity_hash").count().where("count > 1").select("identity_hash")
-    details = ", ".join(column for column in TRIP_FILE if column not in TRIP_IDENTITY)
-    counts = named(copies="count(*)", versions=f"count(DISTINCT struct({details}))", files="count(DISTINCT year, month)")
+    details = F.struct(*(column for column in TRIP_FILE if column not in TRIP_IDENTITY))
     return (
         hashed.join(broadcast_if_small(suspects), "identity_hash", "left_semi")
         .groupBy(*TRIP_IDENTITY)
-        .agg(*counts)
+        .agg(
+            F.count("*").alias("copies"),
+            F.count_distinct(details).alias("versions"),
+            F.count_distinct(*MONTH).alias("files"),
+        )
         .where("copies > 1")
     )
 
@@ -104,40 +140,20 @@ def duplicate_trips(raw: DataFrame) -> DataFrame:
 def source_profile(raw: DataFrame) -> DataFrame:
     """Per column, in a single pass: the rows, the nulls and an estimate of the number of distinct values."""
 
-    def profile(column: str) -> str:
-        value = f"CASE WHEN `{column}` IS NOT NULL THEN xxhash64(`{column}`) END"
-        return f"""struct('{column}' AS column_name, count(*) AS records, count(*) - count(`{column}`) AS nulls,
-                          hll_sketch_estimate(hll_sketch_agg({value}, {SKETCH_BITS})) AS distinct_values)"""
-
-    return raw.agg(*named(profiles=f"array({', '.join(map(profile, raw.columns))})")).selectExpr("inline(profiles)")
-
-
-def reconcile_layers(
-    raw: DataFrame,
-    rejected: DataFrame,
-    trips: DataFrame,
-    daily_borough: DataFrame,
-    daily_zone: DataFrame,
-    daily_service: DataFrame,
-) -> DataFrame:
-    """Per pickup month: the trips and revenue in each layer, and whether nothing was lost between them."""
-    marts = {"borough": daily_borough, "zone": daily_zone, "service": daily_service}
-    pickup_month = named(year="year(pickup_datetime)", month="month(pickup_datetime)")
-    layers = [
-        raw.groupBy(pickup_month).agg(*named(bronze_records="count(*)")),
-        rejected.groupBy(pickup_month).agg(*named(rejected_records="count(*)")),
-        trips.groupBy(*MONTH).agg(*named(silver_records="count(*)", silver_revenue=exact_sum("total_amount"))),
-    ]
-    for name, mart in marts.items():
-        figures = {f"{name}_trips": "sum(trip_count)", f"{name}_revenue": exact_sum("total_revenue")}
-        layers.append(mart.groupBy(*MONTH).agg(*named(**figures)))
-
-    counts = ["bronze_records", "rejected_records", "silver_records", *(f"{name}_trips" for name in marts)]
-    revenues = [f"{name}_revenue" for name in ("silver", *marts)]
-    checks = [f"{name}_trips = silver_records AND {name}_revenue = silver_revenue" for name in marts]
-    return (
-        union_all(layers)
-        .groupBy(*MONTH)
-        .agg(*named(**{figure: f"coalesce(max({figure}), 0)" for figure in counts + revenues}))
-        .select("*", *named(balanced=" AND ".join(["bronze_records = rejected_records + silver_records", *checks])))
-    )
+    def profile(name: str) -> dict[str, Column]:
+        column = quoted(name)
+        sketch = F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), SKETCH_BITS)
+        return {
+            "column_name": F.lit(name),
+            "records": F.count("*"),
+            "nulls": F.count_if(F.isnull(column)),
+            "distinct_values": F.hll_sketch_estimate(sketch),
+        }
+
+    return raw.agg(one_row_each(*map(profile, raw.columns)))
+
+
+def _with_rejections(counts: DataFrame) -> DataFrame:
+    rejected = F.col("records") - F.col("valid_records")
+    rate = percent(rejected, "records", precision=5)
+    return counts.withColumns({"rejected_records": rejected, "rejection_rate_pct": rate})

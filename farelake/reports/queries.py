@@ -1,4 +1,4 @@
-"""The reports, run on a dataset. Each is planned straight from the input tables; no layer has to be stored first."""
+"""The reports, run on a lakehouse's stored layers or straight on the input tables of a dataset."""
 
 from __future__ import annotations
 
@@ -6,63 +6,59 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelake.datasets import FIRST_MONTH, LAST_MONTH, Dataset
+from farelake.datasets import FIRST_MONTH, LAST_MONTH, open_layers
 from farelake.functions.calendar import Month
-from farelake.operators import marts, zones
+from farelake.operators import zones
 from farelake.reports import estimates, insights, market, monitoring, network, quality, routes, service_levels
 from farelake.session import checkpoint
 
 
 def insight_driver_earnings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the ten pairs of weekday and borough where drivers earn most per trip."""
-    return insights.driver_earnings(Dataset(spark, data_dir).daily_borough)
+    return insights.driver_earnings(open_layers(spark, data_dir).mart("daily_borough"))
 
 
 def insight_market_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show monthly trips and revenue, with the growth in trips from month to month."""
-    return insights.market_growth(Dataset(spark, data_dir).daily_borough)
+    return insights.market_growth(open_layers(spark, data_dir).mart("daily_borough"))
 
 
 def insight_underserved_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare pickup boroughs by demand, trip duration and revenue."""
-    return insights.underserved_areas(Dataset(spark, data_dir).daily_borough)
+    return insights.underserved_areas(open_layers(spark, data_dir).mart("daily_borough"))
 
 
 def insight_airport_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much of the revenue comes from airport trips."""
-    return insights.airport_revenue(Dataset(spark, data_dir).daily_zone)
+    return insights.airport_revenue(open_layers(spark, data_dir).mart("daily_zone"))
 
 
 def insight_shared_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track by month how many shared-ride requests are matched."""
-    return insights.shared_matching(Dataset(spark, data_dir).daily_service)
+    return insights.shared_matching(open_layers(spark, data_dir).mart("daily_service"))
 
 
 def insight_peak_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the days of the week by revenue."""
-    return insights.peak_day(Dataset(spark, data_dir).daily_borough)
+    return insights.peak_day(open_layers(spark, data_dir).mart("daily_borough"))
 
 
 def insight_wav_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track by month how many requests for a wheelchair-accessible vehicle are met."""
-    return insights.wav_gap(Dataset(spark, data_dir).daily_service)
+    return insights.wav_gap(open_layers(spark, data_dir).mart("daily_service"))
 
 
 def executive_summary(
     spark: SparkSession, data_dir: str, first: Month = FIRST_MONTH, last: Month = LAST_MONTH
 ) -> DataFrame:
-    """Condense the seven reports into headline findings, all from one pass over the trips."""
-    data = Dataset(spark, data_dir)
-    totals = checkpoint(marts.add_up(marts.as_totals(data.trips)))
-    daily_borough = checkpoint(marts.daily_borough(totals, data.zones))
-    return insights.executive_summary(
-        daily_borough, marts.daily_zone(totals, data.zones), marts.daily_service(totals), first, last
-    )
+    """Condense the seven reports into headline findings, all from one state of the marts."""
+    boroughs, zone_pairs, services = open_layers(spark, data_dir).marts("daily_borough", "daily_zone", "daily_service")
+    return insights.executive_summary(checkpoint(boroughs), zone_pairs, services, first, last)
 
 
 def trip_weighted_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give true per-trip averages by borough, weekday and airport flag."""
-    data = Dataset(spark, data_dir)
+    data = open_layers(spark, data_dir)
     return insights.trip_weighted_averages(data.trips, data.zones)
 
 
@@ -70,163 +66,180 @@ def service_period_change(
     spark: SparkSession, data_dir: str, first: Month = FIRST_MONTH, last: Month = LAST_MONTH
 ) -> DataFrame:
     """Compare demand and match rate of shared and wheelchair-accessible rides between two months."""
-    return insights.service_period_change(Dataset(spark, data_dir).daily_service, first, last)
+    return insights.service_period_change(open_layers(spark, data_dir).mart("daily_service"), first, last)
 
 
 def validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report how many raw trips pass validation, and the rejection rate."""
-    return quality.validation_summary(Dataset(spark, data_dir).raw)
+    return quality.validation_summary(open_layers(spark, data_dir).raw)
 
 
 def rejection_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rejected trips per validation rule."""
-    return quality.rejection_reasons(Dataset(spark, data_dir).raw)
+    return quality.rejection_reasons(open_layers(spark, data_dir).raw)
 
 
 def monthly_quality_gate(spark: SparkSession, data_dir: str, limit_pct: float = 5) -> DataFrame:
     """Pass or fail each monthly file by its rejection rate."""
-    return quality.monthly_quality_gate(Dataset(spark, data_dir).raw, limit_pct)
+    return quality.monthly_quality_gate(open_layers(spark, data_dir).raw, limit_pct)
 
 
 def late_trip_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how far pickups lie outside their file's month."""
-    return quality.late_trips(Dataset(spark, data_dir).raw)
+    return quality.late_trips(open_layers(spark, data_dir).raw)
+
+
+def cleaning_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per column the values of valid trips that cleaning defaults, rounds or cannot read."""
+    return quality.cleaning_impact(open_layers(spark, data_dir).raw)
+
+
+def duration_consistency(spark: SparkSession, data_dir: str, tolerance_seconds: int = 60) -> DataFrame:
+    """Count per company and month the valid trips whose reported duration is missing or at odds with their times."""
+    return quality.duration_consistency(open_layers(spark, data_dir).trips, tolerance_seconds)
 
 
 def zone_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the zone list for null and duplicate ids."""
-    return zones.id_quality(Dataset(spark, data_dir).zone_list)
+    return zones.id_quality(open_layers(spark, data_dir).zone_list)
 
 
 def unmatched_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the zone ids that valid trips use but the zone list lacks."""
-    data = Dataset(spark, data_dir)
+    data = open_layers(spark, data_dir)
     return quality.unmatched_zones(data.trips, data.zone_list)
 
 
 def duplicate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the trips that were reported more than once, within or across monthly files."""
-    return quality.duplicate_trips(Dataset(spark, data_dir).raw)
+    return quality.duplicate_trips(open_layers(spark, data_dir).raw)
 
 
 def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every column of the raw trips."""
-    return quality.source_profile(Dataset(spark, data_dir).raw)
+    return quality.source_profile(open_layers(spark, data_dir).raw)
 
 
 def feed_gaps(spark: SparkSession, data_dir: str, first: Month = FIRST_MONTH, last: Month = LAST_MONTH) -> DataFrame:
     """Find the stretches of days for which a company reported no valid trip."""
-    return monitoring.feed_gaps(Dataset(spark, data_dir).trips, first.first_day, last.last_day)
+    return monitoring.feed_gaps(open_layers(spark, data_dir).trips, first.first_day, last.last_day)
 
 
 def daily_volume_anomalies(
     spark: SparkSession, data_dir: str, first: Month = FIRST_MONTH, last: Month = LAST_MONTH
 ) -> DataFrame:
     """Flag days with unusual volume in a borough. The period's first weeks serve only as the baseline."""
-    data = Dataset(spark, data_dir)
+    data = open_layers(spark, data_dir)
     first_day = first.first_day + timedelta(weeks=monitoring.BASELINE_WEEKS)
     return monitoring.volume_anomalies(data.trips, data.zones, first_day, last.last_day)
 
 
 def airport_fare_premium(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track by month how much more an airport trip brings in than other trips."""
-    return market.airport_fare_premium(Dataset(spark, data_dir).trips)
+    return market.airport_fare_premium(open_layers(spark, data_dir).trips)
 
 
 def company_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each licensed company's monthly trips, revenue and share of the market."""
-    data = Dataset(spark, data_dir)
+    data = open_layers(spark, data_dir)
     return market.company_market_share(data.trips, data.licensees)
 
 
 def year_over_year_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each borough's month with the same month a year before."""
-    return market.year_over_year_growth(Dataset(spark, data_dir).daily_borough)
+    return market.year_over_year_growth(open_layers(spark, data_dir).mart("daily_borough"))
+
+
+def seasonal_demand(
+    spark: SparkSession, data_dir: str, first: Month = FIRST_MONTH, last: Month = LAST_MONTH
+) -> DataFrame:
+    """Show which months of the year are strong and weak, by their trips per day."""
+    return market.seasonal_demand(open_layers(spark, data_dir).mart("daily_service"), first, last)
 
 
 def fare_component_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break revenue into its components, with subtotals by borough, month and year."""
-    data = Dataset(spark, data_dir)
+    data = open_layers(spark, data_dir)
     return market.fare_component_rollup(data.trips, data.zones)
 
 
 def hourly_driver_earnings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what drivers earn per trip and per hour driven, by borough, weekday and hour of day."""
-    data = Dataset(spark, data_dir)
+    data = open_layers(spark, data_dir)
     return market.hourly_driver_earnings(data.trips, data.zones)
 
 
 def shared_ride_discount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure what shared riders pay against solo riders on the same route in the same month."""
-    return market.shared_ride_discount(Dataset(spark, data_dir).trips)
+    return market.shared_ride_discount(open_layers(spark, data_dir).trips)
 
 
 def zone_wait_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per zone how long riders wait for the vehicle to arrive."""
-    data = Dataset(spark, data_dir)
+    data = open_layers(spark, data_dir)
     return service_levels.zone_wait_times(data.trips, data.zones)
 
 
 def wav_wait_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare per borough how long wheelchair users and other riders wait to be picked up."""
-    data = Dataset(spark, data_dir)
+    data = open_layers(spark, data_dir)
     return service_levels.wav_wait_gap(data.trips, data.zones)
 
 
 def peak_concurrent_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each company's daily peak of trips under way at once."""
-    return service_levels.peak_concurrent_trips(Dataset(spark, data_dir).trips)
+    return service_levels.peak_concurrent_trips(open_layers(spark, data_dir).trips)
 
 
 def zone_flow_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show arrivals against departures per zone and hour of day."""
-    return service_levels.zone_flow_balance(Dataset(spark, data_dir).trips)
+    return service_levels.zone_flow_balance(open_layers(spark, data_dir).trips)
 
 
 def rolling_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each pickup zone's daily demand with trailing weekly and four-weekly totals."""
-    return service_levels.rolling_zone_demand(Dataset(spark, data_dir).trips)
+    return service_levels.rolling_zone_demand(open_layers(spark, data_dir).trips)
 
 
 def top_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each month's ten busiest routes, with their revenue."""
-    return routes.top_routes(Dataset(spark, data_dir).daily_zone)
+    return routes.top_routes(open_layers(spark, data_dir).mart("daily_zone"))
 
 
 def route_speed_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how each route's speed changes over the day."""
-    return routes.route_speed_by_hour(Dataset(spark, data_dir).trips)
+    return routes.route_speed_by_hour(open_layers(spark, data_dir).trips)
 
 
 def route_fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the valid trips whose fare is unusual for their route."""
-    return routes.route_fare_outliers(Dataset(spark, data_dir).trips)
+    return routes.route_fare_outliers(open_layers(spark, data_dir).trips)
 
 
 def zone_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank zones by where a vehicle that keeps taking trips tends to end up."""
-    return network.zone_flow_rank(Dataset(spark, data_dir).trips)
+    return network.zone_flow_rank(open_layers(spark, data_dir).trips)
 
 
 def fastest_zone_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the zone-to-zone travel time matrix from the observed routes."""
-    return network.fastest_zone_paths(Dataset(spark, data_dir).trips)
+    return network.fastest_zone_paths(open_layers(spark, data_dir).trips)
 
 
 def zone_catchments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group zones into service areas by following each zone's most frequent destination."""
-    return network.zone_catchments(Dataset(spark, data_dir).trips)
+    return network.zone_catchments(open_layers(spark, data_dir).trips)
 
 
 def approx_fare_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median and upper percentiles of what riders pay, per borough and year."""
-    data = Dataset(spark, data_dir)
+    data = open_layers(spark, data_dir)
     return estimates.fare_quantiles(data.trips, data.zones)
 
 
 def approx_distinct_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store monthly route sketches, and estimate from them each company's routes per month, per year and overall."""
-    data = Dataset(spark, data_dir)
+    data = open_layers(spark, data_dir)
     sketches = data.new_lakehouse().gold.table(estimates.ROUTE_SKETCHES)
     sketches.replace(estimates.monthly_route_sketches(data.trips))
     return estimates.distinct_routes(sketches.read())
@@ -234,4 +247,4 @@ def approx_distinct_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_heavy_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the routes that carry at least a thousandth of all trips."""
-    return estimates.heavy_routes(Dataset(spark, data_dir).trips)
+    return estimates.heavy_routes(open_layers(spark, data_dir).trips)

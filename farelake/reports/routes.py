@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from farelake.functions.columns import named
-from farelake.functions.decimals import exact_sum, to_hundredths
+from farelake.functions.decimals import exact_sum, from_hundredths, to_hundredths
 from farelake.operators.joins import broadcast_if_small
 from farelake.operators.quantiles import cumulative_histogram, quantile
 from farelake.sources.schemas import MONTH, ROUTE
@@ -16,49 +16,58 @@ from farelake.sources.schemas import MONTH, ROUTE
 def top_routes(daily_zone: DataFrame, top: int = 10) -> DataFrame:
     """Each month's busiest routes with their revenue. Ties go to the smaller zone ids."""
     names = ("pickup_zone", "dropoff_zone")
-    position = "row_number() OVER (PARTITION BY year, month ORDER BY trips DESC, PULocationID, DOLocationID)"
+    busiest_first = Window.partitionBy(*MONTH).orderBy(F.desc("trips"), *ROUTE)
     return (
         daily_zone.groupBy(*MONTH, *ROUTE, *names)
-        .agg(*named(trips="sum(trip_count)", total_revenue=exact_sum("total_revenue")))
-        .select(*MONTH, *named(position=position), *ROUTE, *names, "trips", "total_revenue")
-        .where(f"position <= {top}")
+        .agg(F.sum("trip_count").alias("trips"), exact_sum("total_revenue").alias("total_revenue"))
+        .withColumn("position", F.row_number().over(busiest_first))
+        .where(F.col("position") <= top)
+        .select(*MONTH, "position", *ROUTE, *names, "trips", "total_revenue")
     )
 
 
 def route_speed_by_hour(trips: DataFrame) -> DataFrame:
     """Each route's speed by pickup hour against its all-day speed. A speed is total miles over total time."""
-    route = "OVER (PARTITION BY PULocationID, DOLocationID)"
+    route = Window.partitionBy(*ROUTE)
     return (
         trips.where("trip_miles > 0 AND trip_time_seconds > 0")
         .groupBy(*ROUTE, "pickup_hour")
         .agg(
-            *named(trips="count(*)", miles=f"sum({to_hundredths('trip_miles')}) / 100", seconds="sum(trip_time_seconds)")
+            F.count("*").alias("trips"),
+            (F.sum(to_hundredths("trip_miles")) / 100).alias("miles"),
+            (F.sum("trip_time_seconds") / 3600).alias("hours"),
         )
-        .select(
-            *(*ROUTE, "pickup_hour", "trips"),
-            *named(speed_mph="3600 * miles / seconds", route_speed_mph=f"3600 * sum(miles) {route} / sum(seconds) {route}"),
-        )
-        .select("*", *named(speed_ratio="speed_mph / route_speed_mph"))
+        .withColumn("speed_mph", F.col("miles") / F.col("hours"))
+        .withColumn("route_speed_mph", F.sum("miles").over(route) / F.sum("hours").over(route))
+        .withColumn("speed_ratio", F.col("speed_mph") / F.col("route_speed_mph"))
+        .drop("miles", "hours")
     )
 
 
 def route_fare_outliers(trips: DataFrame, min_route_trips: int = 10) -> DataFrame:
     """The trips whose base fare lies more than 1.5 interquartile ranges outside the quartiles of their route."""
-    fare = "base_passenger_fare"
+    shown = ("hvfhs_license_num", "pickup_datetime", *ROUTE, "base_passenger_fare")
+    fares = trips.select(*shown, to_hundredths("base_passenger_fare").alias("cents"))
     quartiles = (
-        cumulative_histogram(trips, ROUTE, fare)
+        cumulative_histogram(fares, ROUTE, "cents")
+        .where(F.col("population") >= min_route_trips)
         .groupBy(*ROUTE)
         .agg(
-            *named(q1=quantile(fare, Fraction(1, 4)), q3=quantile(fare, Fraction(3, 4)), route_trips="max(population)")
+            quantile("cents", Fraction(1, 4)).alias("q1"),
+            quantile("cents", Fraction(3, 4)).alias("q3"),
+            F.max("population").alias("route_trips"),
         )
-        .where(f"route_trips >= {min_route_trips}")
-        .select("*", *named(low_fence="q1 - 1.5 * (q3 - q1)", high_fence="q3 + 1.5 * (q3 - q1)"))
     )
+    fare, q1, q3 = F.col("cents"), F.col("q1"), F.col("q3")
+    reach = 1.5 * (q3 - q1)
     return (
-        trips.join(broadcast_if_small(quartiles), list(ROUTE))
-        .where(f"{fare} < low_fence OR {fare} > high_fence")
+        fares.join(broadcast_if_small(quartiles), list(ROUTE))
+        .where(~fare.between(q1 - reach, q3 + reach))
         .select(
-            *("hvfhs_license_num", "pickup_datetime", *ROUTE, fare, "q1", "q3", "route_trips"),
-            *named(side=f"if({fare} < low_fence, 'low', 'high')"),
+            *shown,
+            from_hundredths(q1, precision=10).alias("q1"),
+            from_hundredths(q3, precision=10).alias("q3"),
+            "route_trips",
+            F.when(fare < q1, "low").otherwise("high").alias("side"),
         )
     )

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from farelake.functions.calendar import whole_seconds
-from farelake.functions.columns import named, sums
+from farelake.functions.columns import aliased, one_row_each, or_zero, sums
 from farelake.operators import intervals
 from farelake.operators.quantiles import MEDIAN, cumulative_histogram, quantile
 from farelake.operators.zones import with_zone_names
@@ -15,34 +16,33 @@ from farelake.operators.zones import with_zone_names
 
 def zone_wait_times(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Per pickup zone: the mean, median and 90th percentile of the wait from request to the vehicle's arrival."""
-    waits = trips.select("PULocationID", *named(wait=whole_seconds("request_datetime", "on_scene_datetime")))
+    waits = trips.select("PULocationID", whole_seconds("request_datetime", "on_scene_datetime").alias("wait"))
     figures = {
-        "trips": "sum(copies)",
-        "timed_trips": "max(population)",
-        "mean_wait_seconds": "try_divide(sum(double(wait) * copies), max(population))",
+        "trips": F.sum("copies"),
+        "timed_trips": F.max("population"),
+        "mean_wait_seconds": F.try_divide(F.sum(F.col("wait").cast("double") * F.col("copies")), F.max("population")),
         "median_wait_seconds": quantile("wait", MEDIAN),
         "p90_wait_seconds": quantile("wait", Fraction(9, 10)),
     }
-    per_zone = cumulative_histogram(waits, ["PULocationID"], "wait").groupBy("PULocationID").agg(*named(**figures))
+    per_zone = cumulative_histogram(waits, ["PULocationID"], "wait").groupBy("PULocationID").agg(*aliased(figures))
     return with_zone_names(per_zone, zones).select("PULocationID", "pickup_borough", "pickup_zone", *figures)
 
 
 def wav_wait_gap(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Per borough and year: how long wheelchair users wait from request to pickup, against other riders."""
+    is_request, wait = F.col("wav_request_flag"), F.col("wait")
     return (
         with_zone_names(trips, zones)
-        .select("*", *named(wait=whole_seconds("request_datetime", "pickup_datetime")))
+        .withColumn("wait", whole_seconds("request_datetime", "pickup_datetime"))
         .groupBy("pickup_borough", "year")
         .agg(
-            *named(
-                wav_requests="count_if(wav_request_flag)",
-                wav_unmet="count_if(wav_request_flag AND NOT wav_match_flag)",
-                other_trips="count_if(NOT wav_request_flag)",
-                wav_wait_seconds="avg(wait) FILTER (WHERE wav_request_flag)",
-                other_wait_seconds="avg(wait) FILTER (WHERE NOT wav_request_flag)",
-            )
+            F.count_if(is_request).alias("wav_requests"),
+            F.count_if(is_request & ~F.col("wav_match_flag")).alias("wav_unmet"),
+            F.count_if(~is_request).alias("other_trips"),
+            F.avg(F.when(is_request, wait)).alias("wav_wait_seconds"),
+            F.avg(F.when(~is_request, wait)).alias("other_wait_seconds"),
         )
-        .select("*", *named(wait_ratio="try_divide(wav_wait_seconds, other_wait_seconds)"))
+        .withColumn("wait_ratio", F.try_divide("wav_wait_seconds", "other_wait_seconds"))
     )
 
 
@@ -54,20 +54,24 @@ def peak_concurrent_trips(trips: DataFrame) -> DataFrame:
 
 def zone_flow_balance(trips: DataFrame) -> DataFrame:
     """Arrivals against departures per zone and hour of day: where vehicles pile up or run short."""
-    ends = trips.selectExpr(
-        """stack(2, PULocationID, pickup_hour, 1L, 0L, DOLocationID, hour(dropoff_datetime), 0L, 1L)
-           AS (LocationID, hour_of_day, departures, arrivals)"""
+    ends = one_row_each(
+        {"LocationID": "PULocationID", "moment": "pickup_datetime", "departures": F.lit(1), "arrivals": F.lit(0)},
+        {"LocationID": "DOLocationID", "moment": "dropoff_datetime", "departures": F.lit(0), "arrivals": F.lit(1)},
+    )
+    return (
+        trips.select(ends)
+        .groupBy("LocationID", F.hour("moment").alias("hour_of_day"))
+        .agg(*sums("departures", "arrivals"))
+        .withColumn("net_inflow", F.col("arrivals") - F.col("departures"))
     )
-    flows = ends.groupBy("LocationID", "hour_of_day").agg(*sums("departures", "arrivals"))
-    return flows.select("*", *named(net_inflow="arrivals - departures"))
 
 
 def rolling_zone_demand(trips: DataFrame) -> DataFrame:
     """Each pickup zone's daily trips, with its totals over the last 7 and 28 calendar days and a week earlier."""
-
-    def trips_between(days_back: int, until_days_back: int) -> str:
-        return f"""coalesce(sum(trips) OVER (PARTITION BY PULocationID ORDER BY trip_date
-                                             RANGE BETWEEN {days_back} PRECEDING AND {until_days_back} PRECEDING), 0)"""
-
-    trailing = named(trips_7d=trips_between(6, 0), trips_28d=trips_between(27, 0), trips_week_before=trips_between(7, 7))
-    return trips.groupBy("PULocationID", "trip_date").agg(*named(trips="count(*)")).select("*", *trailing)
+    days = Window.partitionBy("PULocationID").orderBy(F.unix_date("trip_date"))
+    trailing = {
+        "trips_7d": F.sum("trips").over(days.rangeBetween(-6, 0)),
+        "trips_28d": F.sum("trips").over(days.rangeBetween(-27, 0)),
+        "trips_week_before": or_zero(F.sum("trips").over(days.rangeBetween(-7, -7))),
+    }
+    return trips.groupBy("PULocationID", "trip_date").agg(F.count("*").alias("trips")).withColumns(trailing)

@@ -2,65 +2,95 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection, Mapping, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.functions.columns import named, union_all
+from farelake.functions.calendar import Month, in_months
+from farelake.functions.columns import or_zero, sum_where, union_all
 from farelake.functions.decimals import exact_sum
-from farelake.operators import validation
 from farelake.sources.schemas import MONTH
 
 
 def file_months(raw: DataFrame) -> DataFrame:
     """Per file month: its rows, its earliest and latest pickup, and its total reported trip time."""
     return raw.groupBy(*MONTH).agg(
-        *named(
-            records="count(*)",
-            first_pickup="min(pickup_datetime)",
-            last_pickup="max(pickup_datetime)",
-            total_trip_time="sum(trip_time)",
-        )
+        F.count("*").alias("records"),
+        F.min("pickup_datetime").alias("first_pickup"),
+        F.max("pickup_datetime").alias("last_pickup"),
+        F.sum("trip_time").alias("total_trip_time"),
     )
 
 
 def fee_coverage(raw: DataFrame, fee: str) -> DataFrame:
     """Per file month: how many rows carry a newer charge, and its finite total. No file need have the column yet."""
-    value = fee if fee in raw.columns else "double(NULL)"
-    finite_total = f"sum({value}) FILTER (WHERE abs({value}) < double('Infinity'))"
-    return raw.groupBy(*MONTH).agg(*named(records="count(*)", fee_records=f"count({value})", fee_total=finite_total))
+    value = F.col(fee) if fee in raw.columns else F.lit(None).cast("double")
+    return raw.groupBy(*MONTH).agg(
+        F.count("*").alias("records"),
+        F.count(value).alias("fee_records"),
+        sum_where(value, F.abs(value) < float("inf")).alias("fee_total"),
+    )
 
 
-def edition_counts(rows: DataFrame) -> DataFrame:
-    """Per edition of a monthly file: its rows, and how many of them are valid."""
-    return validation.count_valid(rows, year="year", month="month", delivered_at="delivered_at")
+def rows_per_month(rows: DataFrame) -> DataFrame:
+    """The number of ``records`` per year and month."""
+    return rows.groupBy(*MONTH).agg(F.count("*").alias("records"))
 
 
 def month_counts(trips: DataFrame) -> DataFrame:
     """The rows per month in time order, then the whole table's in a last row without year and month."""
-    months = trips.groupBy(*MONTH).agg(*named(records="count(*)"))
-    total = months.agg(*named(records="coalesce(sum(records), 0)"))
+    months = rows_per_month(trips)
+    total = months.agg(or_zero(F.sum("records")).alias("records"))
     return union_all([months, total]).orderBy(F.asc_nulls_last("year"), "month")
 
 
+def refresh_outcome(before: DataFrame, trips: DataFrame, touched: Collection[Month]) -> DataFrame:
+    """Per pickup month: whether a refresh rewrote it, its earlier ``rows_per_month``, and what it holds now."""
+    after = trip_totals(trips, MONTH)
+    return before.join(after, list(MONTH), "full").select(
+        *MONTH,
+        in_months(touched).alias("touched"),
+        or_zero("records").alias("records_before"),
+        or_zero("trips").alias("records_after"),
+        F.col("total_revenue").alias("revenue_after"),
+    )
+
+
+def trip_totals(trips: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Trips and revenue per key."""
+    return trips.groupBy(*key).agg(F.count("*").alias("trips"), exact_sum("total_amount").alias("total_revenue"))
+
+
 def daily_activity(trips: DataFrame) -> DataFrame:
     """Per day: trips, the number of zones they start in, and revenue."""
     return trips.groupBy("trip_date").agg(
-        *named(trips="count(*)", pickup_zones="count(DISTINCT PULocationID)", total_revenue=exact_sum("total_amount"))
+        F.count("*").alias("trips"),
+        F.count_distinct("PULocationID").alias("pickup_zones"),
+        exact_sum("total_amount").alias("total_revenue"),
     )
 
 
 def daily_validation(trips: DataFrame, rejected: DataFrame) -> DataFrame:
     """Per pickup day, null included: the rows in the silver table and in the quarantine, and the valid revenue."""
-    both = union_all(
-        [
-            trips.selectExpr("trip_date", "true AS is_valid", "total_amount"),
-            rejected.selectExpr("date(pickup_datetime) AS trip_date", "false AS is_valid"),
-        ]
-    )
-    return both.groupBy("trip_date").agg(
-        *named(
-            valid_records="count_if(is_valid)",
-            rejected_records="count_if(NOT is_valid)",
-            total_revenue=exact_sum("total_amount"),
+    valid = trips.select("trip_date", F.lit(True).alias("is_valid"), "total_amount")
+    invalid = rejected.select(F.to_date("pickup_datetime").alias("trip_date"), F.lit(False).alias("is_valid"))
+    return (
+        union_all([valid, invalid])
+        .groupBy("trip_date")
+        .agg(
+            F.count_if("is_valid").alias("valid_records"),
+            F.count_if(~F.col("is_valid")).alias("rejected_records"),
+            exact_sum("total_amount").alias("total_revenue"),
         )
     )
+
+
+def mart_totals(marts: Mapping[str, DataFrame]) -> DataFrame:
+    """Per mart, by ``table_name``: its rows, trips and revenue; zeros for an empty one."""
+    totals = (
+        F.count("*").alias("records"),
+        or_zero(F.sum("trip_count")).alias("trips"),
+        or_zero(exact_sum("total_revenue")).alias("revenue"),
+    )
+    return union_all(rows.select(F.lit(name).alias("table_name"), *totals) for name, rows in marts.items())

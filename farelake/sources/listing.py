@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.functions.columns import named
 from farelake.sources import files
 from farelake.sources.literals import no_rows
 from farelake.sources.schemas import ddl
@@ -22,13 +21,14 @@ def data_files(table: Table) -> DataFrame:
     return table.spark.read.format("binaryFile").schema(ddl(schema)).load(table.path).drop("content")
 
 
-def file_statistics(table: Table, **aggregates: str) -> DataFrame:
+def file_statistics(table: Table, *aggregates: Column) -> DataFrame:
     """``data_files`` with further columns, each an aggregate over the file's rows; null for a file without rows."""
-    row_file = _same_spelling("url_decode(replace(input_file_name(), '+', '%2B'))")
-    per_file = table.read().groupBy(row_file.alias("path")).agg(*named(**aggregates))
-    return data_files(table).withColumn("path", _same_spelling("path")).join(per_file, "path", "left")
+    # A row's file is named by a URI, in which a plus sign stands for itself.
+    decoded = _same_spelling(F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B"))))
+    per_file = table.read().groupBy(F.input_file_name().alias("path")).agg(*aggregates).withColumn("path", decoded)
+    return data_files(table).withColumn("path", _same_spelling(F.col("path"))).join(per_file, "path", "left")
 
 
-def _same_spelling(path: str) -> Column:
+def _same_spelling(path: Column) -> Column:
     """Spark spells a path without a host as either ``scheme:/x`` or ``scheme:///x``."""
-    return F.expr(f"replace({path}, ':///', ':/')")
+    return F.replace(path, F.lit(":///"), F.lit(":/"))

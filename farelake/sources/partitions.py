@@ -1,9 +1,15 @@
-"""Naming the partitions of a Hive-style table: as tuples of values, as folders and as SQL conditions."""
+"""Naming the partitions of a Hive-style table: as tuples of values, as folders and as conditions."""
 
 from __future__ import annotations
 
 import re
 from collections.abc import Collection, Sequence
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from farelake.functions.calendar import Month
 
 # The whole-number values of a table's partition columns, or of the leading ones.
 Partition = tuple[int | None, ...]
@@ -12,25 +18,40 @@ Partition = tuple[int | None, ...]
 _NULL = "__HIVE_DEFAULT_PARTITION__"
 
 
+def partitions_of(rows: DataFrame, columns: Sequence[str]) -> list[Partition]:
+    """The partitions that a write of the rows would touch."""
+    return [tuple(row) for row in rows.select(*columns).distinct().collect()]
+
+
+def months_of(rows: DataFrame) -> list[Month]:
+    """The year/month partitions that the rows belong to, in order."""
+    return sorted(Month(*partition) for partition in partitions_of(rows, Month._fields))
+
+
+def days_of(rows: DataFrame) -> list[date]:
+    """The daily partitions that the rows belong to by their ``trip_date``, in order."""
+    return sorted(row.trip_date for row in rows.select("trip_date").distinct().collect())
+
+
 def folder_of(columns: Sequence[str], partition: Partition) -> str:
     """The partition's folder within its table."""
     return "/".join(f"{column}={_NULL if value is None else value}" for column, value in zip(columns, partition))
 
 
-def partition_of(columns: Sequence[str], path: str) -> Partition:
+def partition_at(columns: Sequence[str], path: str) -> Partition:
     """The partition that a folder or file belongs to."""
     values = dict(re.findall(r"/(\w+)=([^/]+)", path))
     return tuple(None if values[column] == _NULL else int(values[column]) for column in columns)
 
 
-def condition_for(columns: Sequence[str], partitions: Collection[Partition]) -> str:
+def condition_for(columns: Sequence[str], partitions: Collection[Partition]) -> Column:
     """True for the rows in one of the partitions, which must all be of one depth, and false for all others.
 
     It looks the row's folder up in a set, so it stays one flat expression for thousands of partitions.
     """
     if not partitions:
-        return "false"
+        return F.lit(False)
     depth = len(next(iter(partitions)))
     levels = "".join(f", '{column}=' || coalesce(string({column}), '{_NULL}')" for column in columns[:depth])
     folders = ", ".join(f"'{folder_of(columns, partition)}'" for partition in partitions)
-    return f"(concat_ws('/'{levels}) IN ({folders}))"
+    return F.expr(f"concat_ws('/'{levels}) IN ({folders})")

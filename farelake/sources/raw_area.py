@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions.calendar import Month
-from farelake.functions.columns import union_all
+from farelake.functions.columns import quoted, union_all
 from farelake.sources import files, schemas
 from farelake.sources.literals import no_rows
 from farelake.sources.tables import Table, TableSpec
@@ -35,6 +35,14 @@ class RawArea:
         """All files, with the declared trip columns."""
         return self._tree.read()
 
+    def read_months(self, months: Collection[Month]) -> DataFrame:
+        """The files of those of the months that have a folder. No other folder is listed."""
+        names = ",".join(map(month_folder, months))
+        folders = files.glob(self.spark, self.path, f"{{{names}}}") if months else []
+        if not folders:
+            return no_rows(self.spark, schemas.RAW_TRIPS)
+        return self.spark.read.schema(schemas.ddl(schemas.RAW_TRIPS)).option("basePath", self.path).parquet(*folders)
+
     def read_all_columns(self) -> DataFrame:
         """All files, with every column that any of them has; it is null in the rows of the others."""
         return self._tree.widened().read()
@@ -44,7 +52,8 @@ class RawArea:
 
         Monthly files are grouped by month already, so the rows go out without a shuffle, as many tasks as read them.
         """
-        self._tree.replace_partitions(rows.withColumn("month", F.expr("if(month BETWEEN 0 AND 9, '0', '') || month")))
+        two_digits = F.expr("if(month BETWEEN 0 AND 9, '0', '') || month")
+        self._tree.replace_partitions(rows.withColumn("month", two_digits))
 
     def mark_landed(self, months: Iterable[Month]) -> None:
         """Record that these months' folders are complete. Months without a folder are passed over."""
@@ -70,12 +79,12 @@ def read_published_files(
     Publishers change integer widths and add columns over time, so each file is read with its own schema. The declared
     columns are cast to their types and any others are kept. A month without a file gives no rows.
     """
-    declared = {name.lower(): f"cast(`{name}` AS {kind}) AS `{name}`" for name, kind in schemas.TRIP_FILE.items()}
+    declared = {name.lower(): F.col(name).cast(kind).alias(name) for name, kind in schemas.TRIP_FILE.items()}
     frames = [no_rows(spark, schemas.RAW_TRIPS)]
     for month in dict.fromkeys(months):
         path = f"{folder}/{file_name.format(month=month)}"
         if files.exists(spark, path):
-            rows = spark.read.parquet(path).drop(*schemas.MONTH)
-            columns = [declared.get(name.lower(), f"`{name}`") for name in rows.columns]
-            frames.append(rows.selectExpr(*columns, f"{month.year} AS year", f"{month.month} AS month"))
+            rows = spark.read.parquet(path)
+            typed = rows.select(*(declared.get(name.lower(), quoted(name)) for name in rows.columns))
+            frames.append(typed.withColumns({"year": F.lit(month.year), "month": F.lit(month.month)}))
     return union_all(frames)

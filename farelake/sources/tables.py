@@ -8,14 +8,15 @@ from __future__ import annotations
 
 import dataclasses
 import posixpath
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 
+from farelake.functions.columns import quoted
 from farelake.sources import files
 from farelake.sources.literals import no_rows
-from farelake.sources.partitions import Partition, condition_for, folder_of, partition_of
+from farelake.sources.partitions import Partition, condition_for, folder_of, partition_at
 from farelake.sources.schemas import Schema, ddl
 
 # Distributes and sorts rows for writing, given the partition columns and the clustering columns.
@@ -28,6 +29,10 @@ _PENDING = "_PENDING"
 _APPLIED = "_APPLIED"
 
 
+class MissingTable(FileNotFoundError):
+    """A job's input was never written. Reading it as empty would let a mistyped path wipe out the job's output."""
+
+
 class SchemaMismatch(ValueError):
     """The rows offered to a table do not have the table's columns."""
 
@@ -64,6 +69,11 @@ class Table:
         """Whether the table has been written, if only without rows."""
         return files.exists(self.spark, self.path)
 
+    def create(self) -> Table:
+        """The table, after creating it without rows if it did not exist."""
+        files.make_folder(self.spark, self.path)
+        return self
+
     def stored_schema(self) -> Schema:
         """The columns found in the table's files; none if it has no files."""
         if not self.exists() or not self._scan(None).inputFiles():
@@ -73,17 +83,19 @@ class Table:
     def partitions(self) -> list[Partition]:
         """The partitions that the table has folders for."""
         folders = files.glob(self.spark, self.path, "/".join(f"{column}=*" for column in self.spec.partition_by))
-        return [partition_of(self.spec.partition_by, folder) for folder in folders]
+        return [partition_at(self.spec.partition_by, folder) for folder in folders]
 
-    def in_partitions(self, partitions: Collection[Partition]) -> str:
+    def in_partitions(self, partitions: Collection[Partition]) -> Column:
         """The condition that a row lies in one of the partitions."""
         return condition_for(self.spec.partition_by, partitions)
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
-        """The rows of the table, or of some partitions, in which case no other is read. A missing table is empty."""
+        """The rows of the table, or of those of the given partitions that it has, in which case no other is read."""
+        if not self.exists():
+            raise MissingTable(f"There is no table at {self.path}.")
         rows = self._scan(partitions)
         if copy := self._stopped_rewrite():
-            rows = rows.where(f"NOT {self.in_partitions(copy.partitions())}").unionByName(copy._scan(partitions))
+            rows = rows.where(~self.in_partitions(copy.partitions())).unionByName(copy._scan(partitions))
         return rows
 
     def append(self, rows: DataFrame) -> None:
@@ -133,18 +145,6 @@ class Table:
         self._overwrite_partitions(copy._scan(None))
         folder.remove(_PENDING)
 
-    def register(self, name: str) -> None:
-        """Make the table known to the catalog under a name, as an external table with its current partitions."""
-        if not self.spark.catalog.tableExists(name):
-            partitioning = f"PARTITIONED BY ({', '.join(self.spec.partition_by)})" if self.spec.partition_by else ""
-            self.spark.sql(
-                f"CREATE TABLE IDENTIFIER(:name) ({ddl(self.spec.schema)}) USING parquet {partitioning} LOCATION :path",
-                {"name": name, "path": self.path},
-            )
-        if self.spec.partition_by:
-            self.spark.sql("REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS", {"name": name})
-        self.spark.catalog.refreshTable(name)
-
     def _scan(self, partitions: Collection[Partition] | None) -> DataFrame:
         folders = self._folders_holding(partitions)
         if not folders:
@@ -152,11 +152,11 @@ class Table:
         rows = self.spark.read.schema(ddl(self.spec.schema)).option("basePath", self.path).parquet(*folders)
         if partitions is not None:
             rows = rows.where(self.in_partitions(partitions))
-        return rows.selectExpr(*(f"`{column}`" for column in self.spec.schema))
+        return rows.select(*map(quoted, self.spec.schema))
 
     def _folders_holding(self, partitions: Collection[Partition] | None) -> list[str]:
         if partitions is None or () in partitions or self._is_stream_sink():
-            return [self.path] if self.exists() else []
+            return [self.path]
         if len(partitions) > _MAX_FOLDER_LOOKUPS:
             return self._folders_holding({partition[:-1] for partition in partitions})
         names = sorted({folder_of(self.spec.partition_by, partition) for partition in partitions})
@@ -165,7 +165,7 @@ class Table:
     def _files_in(self, partitions: Collection[Partition]) -> dict[str, Partition]:
         wanted = set(partitions)
         listed = self._scan(wanted).inputFiles() if wanted else ()
-        found = {path: partition_of(self.spec.partition_by, path) for path in listed}
+        found = {path: partition_at(self.spec.partition_by, path) for path in listed}
         return {path: partition for path, partition in found.items() if partition in wanted}
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
@@ -178,13 +178,12 @@ class Table:
 
     def _overwrite_with_nothing(self, partition: Partition) -> None:
         """Drop a partition by a static overwrite without rows; a dynamic one skips partitions that get none."""
-        column = self.spec.partition_by[-1]
+        parent, folder = posixpath.split(f"{self.path}/{folder_of(self.spec.partition_by, partition)}")
+        column, value = folder.split("=")
         data = {name: kind for name, kind in self.spec.schema.items() if name not in self.spec.partition_by}
-        reader = self.spark.read.schema(ddl({**data, column: self.spec.schema[column]}))
-        value = "NULL" if partition[-1] is None else partition[-1]
         self.spark.sql(
-            f"INSERT OVERWRITE {{siblings}} PARTITION ({column} = {value}) SELECT * FROM {{nothing}}",
-            siblings=reader.parquet(f"{self.path}/{folder_of(self.spec.partition_by, partition[:-1])}"),
+            f"INSERT OVERWRITE {{siblings}} PARTITION ({column} = '{value}') SELECT * FROM {{nothing}}",
+            siblings=self.spark.read.schema(ddl({**data, column: "string"})).parquet(parent),
             nothing=no_rows(self.spark, data),
         )
 
@@ -225,11 +224,6 @@ class Namespace:
         """The table with that spec, under the spec's name unless another is given."""
         return Table(self.spark, f"{self.path}/{name or spec.name}", spec)
 
-    def register(self, database: str, specs: Collection[TableSpec]) -> None:
-        """Expose those of the tables that exist to SQL and ``spark.table``, as ``database.name``."""
-        # Dropping a database removes its folder, so that must not be the one with the tables.
-        location = {"name": database, "path": f"{self.path}/_database"}
-        self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :path", location)
-        for table in map(self.table, specs):
-            if table.exists():
-                table.register(f"{database}.{table.spec.name}")
+    def read(self, specs: Mapping[str, TableSpec]) -> dict[str, DataFrame]:
+        """The rows of several tables, under the same keys as their specs."""
+        return {name: self.table(spec).read() for name, spec in specs.items()}

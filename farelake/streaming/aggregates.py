@@ -9,17 +9,19 @@ read twice, and repeating a batch changes nothing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from farelake.functions.calendar import hour_start, months_of_days
-from farelake.functions.columns import named, sums
+from farelake.functions.columns import sums
 from farelake.functions.decimals import exact_sum
 from farelake.operators import marts, validation
 from farelake.operators.layout import one_file_per_partition
 from farelake.plans import gold as gold_layer
-from farelake.sources.partitions import Partition
+from farelake.plans.lakehouse import MARTS
+from farelake.sources.partitions import Partition, days_of
 from farelake.sources.schemas import MONTH, RAW_TRIPS
 from farelake.sources.tables import Namespace, Table, TableSpec
-from farelake.streaming.inbox import Inbox, process_arrivals
+from farelake.streaming.inbox import Inbox, claim_tables, process_arrivals
 from farelake.streaming.ingest import by_batch
 
 MART_TOTALS = by_batch(
@@ -27,11 +29,7 @@ MART_TOTALS = by_batch(
 )
 
 _HOURLY_KEY = ("hour_start", "PULocationID")
-_HOURLY_COUNTS = {
-    "trips": "count(*)",
-    "shared_requests": "count_if(shared_request_flag)",
-    "wav_requests": "count_if(wav_request_flag)",
-}
+_HOURLY_COUNTS = ("trips", "shared_requests", "wav_requests")
 _HOURLY_SCHEMA = {
     "hour_start": "timestamp_ntz",
     "PULocationID": "int",
@@ -46,34 +44,42 @@ HOURLY_TOTALS = by_batch(TableSpec("hourly_totals", _HOURLY_SCHEMA, MONTH), one_
 def refresh_marts(inbox: Inbox, zones: DataFrame, gold: Namespace, checkpoint: str) -> None:
     """After each batch, let the three daily marts cover all valid trips so far. ``zones`` is the zone dimension."""
     totals = gold.table(MART_TOTALS)
+    claim_tables(checkpoint, totals, *map(gold.table, MARTS.values()))
 
     def handle(trips: DataFrame, batch: int) -> None:
         added = totals.read(_store_totals(totals, marts.add_up(trips), "trip_date", batch))
-        if days := [row.trip_date for row in added.select("trip_date").distinct().collect()]:
+        if days := days_of(added):
             gold_layer.store_days(totals.read(months_of_days(days)), zones, gold, days)
 
     process_arrivals(marts.as_totals(validation.valid_trips(inbox.read(RAW_TRIPS))), checkpoint, handle)
 
 
 def refresh_hourly_demand(inbox: Inbox, gold: Namespace, checkpoint: str) -> Table:
-    """After each batch, let the table of pickups and revenue per zone and wall-clock hour cover all valid trips so far."""
+    """After each batch, let the pickups and revenue per zone and wall-clock hour cover all valid trips so far."""
     totals, demand = gold.table(HOURLY_TOTALS), gold.table(HOURLY_DEMAND)
+    claim_tables(checkpoint, totals, demand)
 
     def handle(trips: DataFrame, batch: int) -> None:
-        hourly = trips.groupBy(*_HOURLY_KEY).agg(*named(**_HOURLY_COUNTS, total_revenue=exact_sum("total_amount")))
+        hourly = trips.groupBy(*_HOURLY_KEY).agg(
+            F.count("*").alias("trips"),
+            F.count_if("shared_request_flag").alias("shared_requests"),
+            F.count_if("wav_request_flag").alias("wav_requests"),
+            exact_sum("total_amount").alias("total_revenue"),
+        )
         months = [partition[:2] for partition in _store_totals(totals, hourly, "hour_start", batch)]
-        revenue = named(total_revenue="try_cast(sum(total_revenue) AS decimal(22,2))")
-        demand.replace_partitions(totals.read(months).groupBy(*_HOURLY_KEY, *MONTH).agg(*sums(*_HOURLY_COUNTS), *revenue))
-
-    stream = validation.valid_trips(inbox.read(RAW_TRIPS)).select(
-        *named(hour_start=hour_start("pickup_datetime")),
-        *("PULocationID", "shared_request_flag", "wav_request_flag", "total_amount"),
-    )
-    process_arrivals(stream, checkpoint, handle)
+        revenue = F.sum("total_revenue").try_cast(_HOURLY_SCHEMA["total_revenue"]).alias("total_revenue")
+        all_batches = totals.read(months).groupBy(*_HOURLY_KEY, *MONTH)
+        demand.replace_partitions(all_batches.agg(*sums(*_HOURLY_COUNTS), revenue))
+
+    # A batch holds every column of its stream, so the stream is narrowed first.
+    stream = validation.valid_trips(inbox.read(RAW_TRIPS)).withColumn("hour_start", hour_start("pickup_datetime"))
+    narrow = stream.select(*_HOURLY_KEY, "shared_request_flag", "wav_request_flag", "total_amount")
+    process_arrivals(narrow, checkpoint, handle)
     return demand
 
 
 def _store_totals(table: Table, rows: DataFrame, pickup: str, batch: int) -> list[Partition]:
     """Store a batch's totals under their pickup months, and return the partitions that this gives."""
-    table.replace_partitions(rows.select("*", *named(year=f"year({pickup})", month=f"month({pickup})", batch=f"{batch}L")))
-    return [partition for partition in table.partitions() if partition[-1] == batch]
+    partition = {"year": F.year(pickup), "month": F.month(pickup), "batch": F.lit(batch)}
+    table.replace_partitions(rows.withColumns(partition))
+    return [stored for stored in table.partitions() if stored[-1] == batch]

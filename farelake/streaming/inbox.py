@@ -7,7 +7,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from farelake.sources import files
 from farelake.sources.schemas import Schema, ddl
+from farelake.sources.tables import Table
+
+
+class TableInUse(ValueError):
+    """A new stream was pointed at a table that already holds rows."""
 
 
 @dataclass(frozen=True)
@@ -25,6 +31,18 @@ class Inbox:
         return self.spark.readStream.schema(ddl(schema)).options(maxFileAge="36500d", **options).parquet(self.path)
 
 
+def claim_tables(checkpoint: str, *tables: Table) -> None:
+    """Create the tables that a stream is the only writer of.
+
+    A stream without a checkpoint knows nothing of earlier rows and would hide or replace them, so it gets only
+    empty tables.
+    """
+    for table in tables:
+        if not files.exists(table.spark, f"{checkpoint}/offsets") and table.partitions():
+            raise TableInUse(f"{table.path} holds rows that did not come from the stream at {checkpoint}.")
+        table.create()
+
+
 def process_arrivals(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], object]) -> None:
     """Hand each batch that has arrived to ``handle``, with its number, and return when none is left.
 

@@ -14,15 +14,17 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from farelake.functions.columns import named, union_all
+from farelake.functions.columns import union_all
 from farelake.operators import validation
 from farelake.operators.layout import rebalanced
 from farelake.plans import history
 from farelake.plans.lakehouse import BRONZE_TRIPS, REJECTED_TRIPS, SILVER_TRIPS
+from farelake.plans.silver import silver_rows
 from farelake.session import run_together
 from farelake.sources import schemas
+from farelake.sources.partitions import partitions_of
 from farelake.sources.tables import Layout, Namespace, Table, TableSpec
-from farelake.streaming.inbox import Inbox, process_arrivals
+from farelake.streaming.inbox import Inbox, claim_tables, process_arrivals
 
 log = logging.getLogger(__name__)
 
@@ -35,9 +37,9 @@ def by_batch(spec: TableSpec, layout: Layout | None = None) -> TableSpec:
 
 STREAMED_TRIPS = by_batch(SILVER_TRIPS)
 STREAMED_REJECTS = by_batch(REJECTED_TRIPS)
-_PICKUP_MONTH = {"pickup_year": "year(pickup_datetime)", "pickup_month": "month(pickup_datetime)"}
+_PICKUP_MONTH = ("pickup_year", "pickup_month")
 DISTINCT_TRIPS = by_batch(
-    TableSpec("distinct_trips", {**schemas.TRIP_FILE, **dict.fromkeys(_PICKUP_MONTH, "int")}, tuple(_PICKUP_MONTH)),
+    TableSpec("distinct_trips", {**schemas.TRIP_FILE, **dict.fromkeys(_PICKUP_MONTH, "int")}, _PICKUP_MONTH),
     rebalanced,
 )
 
@@ -45,6 +47,7 @@ DISTINCT_TRIPS = by_batch(
 def ingest_bronze(inbox: Inbox, bronze: Namespace, checkpoint: str) -> Table:
     """Append the files that have arrived in year/month folders to the bronze table, unchanged and exactly once."""
     table = bronze.table(BRONZE_TRIPS)
+    claim_tables(checkpoint, table)
     writer = inbox.read(schemas.RAW_TRIPS).writeStream.format("parquet").partitionBy(*table.spec.partition_by)
     writer.trigger(availableNow=True).start(table.path, checkpointLocation=checkpoint).awaitTermination()
     return table
@@ -53,15 +56,16 @@ def ingest_bronze(inbox: Inbox, bronze: Namespace, checkpoint: str) -> Table:
 def ingest_silver(inbox: Inbox, silver: Namespace, checkpoint: str) -> tuple[Table, Table]:
     """Append arriving trips to silver if they are valid, and to the quarantine if not; return the two tables."""
     trips, quarantine = silver.table(STREAMED_TRIPS), silver.table(STREAMED_REJECTS)
+    claim_tables(checkpoint, trips, quarantine)
 
     def store(table: Table, rows: DataFrame, batch: int) -> int:
         seen = Observation()
-        table.replace_partitions(rows.withColumn("batch", F.lit(batch)).observe(seen, *named(records="count(*)")))
+        table.replace_partitions(rows.withColumn("batch", F.lit(batch)).observe(seen, F.count("*").alias("records")))
         return seen.get["records"]
 
     def handle(raw: DataFrame, batch: int) -> None:
-        valid = validation.valid_trips(raw).withColumn("processing_timestamp", F.current_timestamp())
-        jobs = [partial(store, trips, valid, batch), partial(store, quarantine, validation.rejected_trips(raw), batch)]
+        valid, rejected = silver_rows(raw, clustered=False), validation.rejected_trips(raw)
+        jobs = [partial(store, trips, valid, batch), partial(store, quarantine, rejected, batch)]
         log.info("Batch %d: %d valid and %d rejected trips.", batch, *run_together(silver.spark, jobs))
 
     process_arrivals(inbox.read(schemas.RAW_TRIPS), checkpoint, handle)
@@ -75,22 +79,23 @@ def ingest_distinct(inbox: Inbox, namespace: Namespace, checkpoint: str) -> Tabl
     Copies have the same pickup time, so a batch is compared only with the pickup months it touches.
     """
     table = namespace.table(DISTINCT_TRIPS)
+    claim_tables(checkpoint, table)
 
     def handle(arriving: DataFrame, batch: int) -> None:
-        months = [tuple(row) for row in arriving.select(*_PICKUP_MONTH).distinct().collect()]
-        earlier = table.read(months).where(f"batch < {batch}")
+        earlier = table.read(partitions_of(arriving, _PICKUP_MONTH)).where(F.col("batch") < batch)
         # Grouping collapses a mass of copies before the shuffle, where an anti join would send them all to one task.
         both = union_all([arriving.withColumn("batch", F.lit(batch)), earlier])
-        first_seen = both.groupBy(*arriving.columns).agg(*named(batch="min(batch)"))
-        table.replace_partitions(first_seen.where(f"batch = {batch}"))
+        first_seen = both.groupBy(*arriving.columns).agg(F.min("batch").alias("batch"))
+        table.replace_partitions(first_seen.where(F.col("batch") == batch))
 
-    stream = inbox.read(schemas.RAW_TRIPS).select(*schemas.TRIP_FILE, *named(**_PICKUP_MONTH))
-    process_arrivals(stream, checkpoint, handle)
+    pickup_month = {"pickup_year": F.year("pickup_datetime"), "pickup_month": F.month("pickup_datetime")}
+    process_arrivals(inbox.read(schemas.RAW_TRIPS).drop(*schemas.MONTH).withColumns(pickup_month), checkpoint, handle)
     return table
 
 
 def apply_deliveries(inbox: Inbox, bronze: Namespace, checkpoint: str) -> Table:
     """Apply reissued monthly files to bronze as they arrive, in any order and split over any number of batches."""
+    claim_tables(checkpoint, bronze.table(history.TRIP_EDITIONS))
     stream = inbox.read(schemas.DELIVERIES)
     process_arrivals(stream, checkpoint, lambda rows, batch: history.apply_deliveries(rows, bronze, part=batch))
     return bronze.table(BRONZE_TRIPS)

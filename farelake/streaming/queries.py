@@ -1,4 +1,4 @@
-"""The streaming jobs, run on a dataset: a whole input table is replayed through the job as files, in several batches."""
+"""The streaming jobs, run on a dataset: a whole input table is replayed as files, in several batches."""
 
 from __future__ import annotations
 
@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farelake.datasets import Dataset
 from farelake.functions.calendar import in_months
-from farelake.operators.editions import months_of
 from farelake.plans import history
 from farelake.plans.lakehouse import BRONZE_TRIPS, DAILY_BOROUGH, Lakehouse
 from farelake.reports import table_contents
 from farelake.session import new_work_folder
 from farelake.sources.literals import literal_rows
+from farelake.sources.partitions import months_of
 from farelake.sources.schemas import MONTH, TRIP_FILE
 from farelake.streaming import aggregates, ingest, serving
 from farelake.streaming.inbox import Inbox

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from farelake.functions.columns import named, union_all
+from farelake.functions.columns import union_all
 from farelake.operators import typed_load
 from farelake.operators.layout import rebalanced
 from farelake.plans.serving import convert_staged
 from farelake.sources import schemas
+from farelake.sources.partitions import partitions_of
 from farelake.sources.tables import Namespace, Table, TableSpec
 from farelake.streaming.inbox import Inbox, process_arrivals
 
@@ -26,23 +28,23 @@ def upsert_daily_zone(inbox: Inbox, serving: Namespace, checkpoint: str) -> Tabl
     Only the months that a batch touches are rewritten. The winner does not depend on the order of arrival, so a batch
     that is repeated after a stop changes nothing.
     """
-    table = serving.table(LATEST_DAILY_ZONE)
+    table = serving.table(LATEST_DAILY_ZONE).create()
 
     def handle(records: DataFrame, _: int) -> None:
         records.persist()
         try:
-            if months := [tuple(row) for row in records.select("trip_month").distinct().collect()]:
+            if months := partitions_of(records, table.spec.partition_by):
                 table.rewrite_partitions(_latest_per_key(union_all([records, table.read(months)])))
         finally:
             records.unpersist()
 
-    converted = convert_staged(inbox.read(schemas.STAGED_RECORDS), "daily_zone")
-    trip_month = named(trip_month="100 * year(trip_date) + month(trip_date)")
-    process_arrivals(typed_load.accepted(converted, list(RECORD_SCHEMA)).select("*", *trip_month), checkpoint, handle)
+    accepted = typed_load.accepted(convert_staged(inbox.read(schemas.STAGED_RECORDS), "daily_zone"))
+    trip_month = 100 * F.year("trip_date") + F.month("trip_date")
+    process_arrivals(accepted.select(*RECORD_SCHEMA, trip_month.alias("trip_month")), checkpoint, handle)
     return table
 
 
 def _latest_per_key(records: DataFrame) -> DataFrame:
     """Spark applies a top-one filter on each side of the shuffle, so a hot key sends one row per task."""
-    newest_first = f"row_number() OVER (PARTITION BY {', '.join(KEY)} ORDER BY record_id DESC)"
-    return records.select("*", *named(age=newest_first)).where("age = 1").drop("age")
+    newest_first = Window.partitionBy(*KEY).orderBy(F.desc("record_id"))
+    return records.withColumn("age", F.row_number().over(newest_first)).where("age = 1").drop("age")

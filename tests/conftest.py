@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 from farelake.plans.lakehouse import Lakehouse
 from tests import odd_rows
-from tests.support import write_dataset
+from tests.support import ZONE_CSV, write_dataset
 
 
 @pytest.fixture(scope="session")
@@ -59,4 +59,5 @@ def empty(tmp_path_factory):
 @pytest.fixture
 def lake(spark, tmp_path):
     """The space in the folder's name is there to catch mistakes in the handling of paths."""
-    return Lakehouse.at(spark, str(tmp_path / "the lake"))
+    (tmp_path / "zones.csv").write_text(ZONE_CSV)
+    return Lakehouse.at(spark, str(tmp_path / "the lake"), zone_list=str(tmp_path / "zones.csv"))

@@ -71,7 +71,7 @@ def _trip(rng):
     for column in schemas.ROUTE:
         row[column] = rng.choice([1, 2, 3, 4, 9, -1] * 4 + [None])
     for column in ("trip_miles", *schemas.MONEY_COLUMNS):
-        row[column] = rng.choice(AWKWARD_NUMBERS) if rng.random() < 0.08 else rng.choice([0, rng.randrange(9000) / 1000])
+        row[column] = rng.choice(AWKWARD_NUMBERS if rng.random() < 0.08 else [0, rng.randrange(9000) / 1000])
     for column in schemas.FLAG_COLUMNS:
         row[column] = rng.choice(["Y", "Y", "N", "y", "Y ", "", None])
     if rng.random() < 0.15:
@@ -119,5 +119,6 @@ def _staged_record(rng, record_id):
         values = awkward if rng.random() < 0.08 else usual.get(kind, [1, 2])
         fields[name.upper() if rng.random() < 0.1 else name] = rng.choice(values)
     text = json.dumps({**fields, "note": "extra"}, ensure_ascii=rng.random() < 0.5)
-    broken = [None, "", "null", "7", "{}", text[:-5], f"[{text}]", f"{text} x", f"{text},{text}", f" {text}\n", "{'a':1}"]
+    altered = [text[:-5], f"[{text}]", f"{text} x", f"{text},{text}", f" {text}\n"]
+    broken = [None, "", "null", "7", "{}", *altered, "{'a':1}"]
     return record_id, folder, f"export-{rng.randrange(3)}", rng.choice(broken) if rng.random() < 0.15 else text

@@ -1,13 +1,18 @@
-"""Building small inputs, and comparing results with the SQL definitions."""
+"""Building small inputs, stopping jobs half-way, and comparing results with the SQL definitions."""
 
+import io
+import itertools
 import math
 from collections import Counter
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from farelake import definitions
 from farelake.operators.validation import valid_trips
@@ -28,6 +33,11 @@ _ARROW_TYPES = {
     "double": pa.float64(),
     "timestamp_ntz": pa.timestamp("us"),
 }
+ZONE_CSV = """\
+"LocationID","Borough","Zone","service_zone"
+1,"North","Alpha","Core"
+2,"South","Beta","Outer"
+"""
 
 
 def trip(pickup="2024-01-10 08:00", minutes=10, **changes):
@@ -112,6 +122,37 @@ def _close(left, right):
     return left == right
 
 
+def records(rows):
+    """The rows of a DataFrame or an Arrow table as dicts."""
+    return (rows if isinstance(rows, pa.Table) else rows.toArrow()).to_pylist()
+
+
+def plan_of(rows):
+    """The physical plan as ``explain`` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+class Stop(Exception):
+    """Stands for the loss of a job's process."""
+
+
+@contextmanager
+def stopped_after(owner, name, calls=1):
+    """Expect the enclosed job to be stopped right after that many calls of a function have returned."""
+    original, returned = getattr(owner, name), itertools.count(1)
+
+    def call_then_stop(*args, **kwargs):
+        result = original(*args, **kwargs)
+        if next(returned) >= calls:
+            raise Stop("stopped by the test")
+        return result
+
+    with mock.patch.object(owner, name, call_then_stop), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
 def bag(rows, *columns):
     """The rows of a DataFrame, or some of their columns, as a multiset; a single column gives bare values."""
     collected = (rows.selectExpr(*columns) if columns else rows).collect()

@@ -1,31 +1,47 @@
 """Every query that has a SQL definition returns what that definition says."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from farelake import definitions
-from farelake.catalog import QUERIES
+from farelake.registry import QUERIES
 from tests.support import assert_same_table, expected
 
 DEFINED = [name for name in QUERIES if name in definitions.names()]
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_generated_trips(spark, tiny, small, name):
+def generated_dataset(name):
     """Reports need the larger dataset to have anything to report; jobs that write files do not."""
-    data_dir = small if QUERIES[name].__module__.startswith("farelake.reports") else tiny
-    assert_same_table(QUERIES[name](spark, data_dir), expected(name, data_dir))
+    return "small" if QUERIES[name].__module__.startswith("farelake.reports") else "tiny"
+
+
+CASES = [(name, dataset) for name in DEFINED for dataset in (generated_dataset(name), "odd", "empty")]
+
+
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The selected queries are started together, because one small query leaves most of the cores idle."""
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+
+    def result(name, data_dir):
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    pool = ThreadPoolExecutor(6)
+    yield {
+        (case["name"], case["dataset"]): pool.submit(result, case["name"], request.getfixturevalue(case["dataset"]))
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_odd_rows(spark, odd, name):
-    assert_same_table(QUERIES[name](spark, odd), expected(name, odd))
+@pytest.mark.parametrize(("name", "dataset"), CASES)
+def test_query_equals_its_definition(results, request, name, dataset):
+    assert_same_table(results[name, dataset].result(), expected(name, request.getfixturevalue(dataset)))
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables(spark, empty, name):
-    result = QUERIES[name](spark, empty).toArrow()
-    if name in DEFINED:
-        assert_same_table(result, expected(name, empty))
-    else:
-        counts = [column for column in result.column_names if column.startswith("records")]
-        assert len(result) == 0 or (counts and all(set(result[column].to_pylist()) == {0} for column in counts))
+@pytest.mark.parametrize(("name", "dataset"), [(name, "empty") for name in QUERIES if name not in DEFINED])
+def test_other_query_finds_nothing_in_empty_tables(results, name, dataset):
+    result = results[name, dataset].result()
+    counts = [column for column in result.column_names if column.startswith("records")]
+    assert len(result) == 0 or (counts and all(set(result[column].to_pylist()) == {0} for column in counts))
