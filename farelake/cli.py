@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from farelake.functions.calendar import Month
 from farelake.operators import zones
 from farelake.plans import export, history, landing, maintenance, medallion, serving, silver
-from farelake.plans.lakehouse import TABLES, Lakehouse
+from farelake.plans.lakehouse import LAYER_TABLES, TABLES, Lakehouse
 from farelake.registry import QUERIES
 from farelake.session import build_session
 from farelake.sources import raw_area, schemas
@@ -74,11 +74,16 @@ def backfill(lake: Lakehouse, options: Options) -> DataFrame:
 
 
 def run(lake: Lakehouse, options: Options) -> DataFrame:
-    """Rebuild the layers from the raw area, or resume a run that stopped."""
+    """Rebuild the layers from the raw area."""
     medallion.run(lake, options.run_id, options.layers)
     return medallion.row_counts(lake, options.layers)
 
 
+def resume(lake: Lakehouse, options: Options) -> DataFrame:
+    """Finish a run that stopped, without repeating its finished layers."""
+    return medallion.resume(lake, options.run_id)
+
+
 def refresh(lake: Lakehouse, options: Options) -> DataFrame:
     """Land one published month and bring every layer up to date."""
     published = _published(lake.spark, options, [options.month])
@@ -139,6 +144,7 @@ def stream(lake: Lakehouse, options: Options) -> None:
 def sql(lake: Lakehouse, options: Options) -> DataFrame:
     """Run a SQL statement on the stored tables, which are named like gold.daily_zone."""
     lake.register(options.prefix)
+    lake.spark.catalog.setCurrentDatabase(f"{options.prefix}{options.layer}")
     return lake.spark.sql(options.statement)
 
 
@@ -184,9 +190,11 @@ def _parser() -> argparse.ArgumentParser:
     subparser.add_argument("last", type=Month.parse, help="YYYY-MM")
 
     subparser = add(run)
-    subparser.add_argument("--run-id", help="the same id resumes a stopped run (default: a new one)")
+    subparser.add_argument("--run-id", help="with a fixed id, a retry goes on where the run stopped")
     subparser.add_argument("--layers", nargs="+", choices=medallion.LAYERS, default=medallion.LAYERS)
 
+    add(resume).add_argument("run_id", help="as logged at the start of the run")
+
     subparser = add(refresh, publisher)
     subparser.add_argument("month", type=Month.parse, help="YYYY-MM")
     subparser.add_argument("--rejection-limit", type=float, metavar="PERCENT", help="refuse a file this invalid")
@@ -210,6 +218,7 @@ def _parser() -> argparse.ArgumentParser:
 
     subparser = add(sql)
     subparser.add_argument("statement")
+    subparser.add_argument("--layer", choices=LAYER_TABLES, default="serving", help="where bare table names are found")
     subparser.add_argument("--prefix", default="", help="put before the database names, in a shared catalog")
 
     listing = "\n".join(f"  {name:27} {function.__doc__}" for name, function in QUERIES.items())

@@ -30,7 +30,7 @@ def rebalancing_plan(trips: DataFrame, zones: DataFrame) -> DataFrame:
         .join(broadcast_if_small(_neighborhoods(drive_times)), "zone", "left")
         .join(broadcast_if_small(zones.selectExpr("LocationID AS zone", "borough")), "zone", "left")
         .withColumn("city", F.lit(True))
-    ).repartition("hour_start")
+    ).repartition(trips.sparkSession.sparkContext.defaultParallelism, "hour_start")
 
     moves = []
     for scope in SCOPES:

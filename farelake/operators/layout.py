@@ -59,6 +59,9 @@ def z_ordered(
 
     A first, narrow pass finds each partition's size and the range of each column in it. Taking the ranges per partition
     gives a month's thirty dates as much weight on the curve as all the zones.
+
+    A row's position in the input breaks ties, so even a mass of identical rows is spread over many files. The rows must
+    come from files with no shuffle on the way, so that a repeated task finds them in the same positions.
     """
     numbers = {f"_range_{column}": z_order.sort_number(column, rows.schema[column].dataType) for column in cluster_by}
     ranges = [z_order.usual_range(number).alias(name) for name, number in numbers.items()]
@@ -71,7 +74,7 @@ def z_ordered(
     )
     buckets = {f"_bucket{name}": z_order.bucket(number, F.col(name)) for name, number in numbers.items()}
     placed = (
-        rows.select("*", _partition_key(partition_by))
+        rows.select("*", _partition_key(partition_by), F.monotonically_increasing_id().alias("_row"))
         .join(saved_for_join(profile), "_partition")
         .withColumns(buckets)
         .withColumn("_z", z_order.interleave(list(buckets)))
@@ -81,14 +84,12 @@ def z_ordered(
     total, largest = sizes.get["total"] or 1, sizes.get["largest"] or 1
     rows_per_task = min(rows_per_file, max(math.ceil(total / _cores(rows)), MIN_ROWS_PER_TASK))
     if partition_by and largest <= rows_per_task:
-        return one_file_per_partition(placed, partition_by, ("_z", *cluster_by)).drop("_z")
-    # The task that read a row breaks ties, so that even a mass of identical rows is spread over many files.
+        return one_file_per_partition(placed.drop("_row"), partition_by, ("_z", *cluster_by)).drop("_z")
     order = (*partition_by, "_z", *cluster_by)
     return (
-        placed.withColumn("_reader", F.spark_partition_id())
-        .repartitionByRange(math.ceil(total / rows_per_task), *order, "_reader")
+        placed.repartitionByRange(math.ceil(total / rows_per_task), *order, "_row")
         .sortWithinPartitions(*order)
-        .drop("_z", "_reader")
+        .drop("_z", "_row")
     )
 
 

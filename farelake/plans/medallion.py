@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.calendar import Month, in_months
-from farelake.functions.columns import union_all
+from farelake.functions.columns import sums, union_all
 from farelake.operators import editions
 from farelake.plans import bronze, export, gold, history, landing, serving, silver
 from farelake.plans.lakehouse import (
@@ -28,6 +28,7 @@ from farelake.plans.lakehouse import (
 from farelake.plans.workflow import Run, Tasks
 from farelake.reports import quality, reconciliation
 from farelake.session import run_together
+from farelake.sources.literals import literal_rows
 from farelake.sources.tables import TableSpec
 from farelake.sources.zone_file import read_zone_list
 
@@ -59,13 +60,29 @@ def tasks(lake: Lakehouse) -> Tasks:
 
 
 def run(lake: Lakehouse, run_id: str | None = None, layers: Collection[str] = LAYERS) -> dict[str, str]:
-    """Rebuild the layers. Given the id of a stopped run, go on with the task at which that stopped."""
+    """Rebuild the layers, except those that a run with the same id has already finished."""
     run_id = run_id or uuid.uuid4().hex
     log.info("Run %s.", run_id)
     chosen = {layer: task for layer, task in tasks(lake).items() if layer in layers}
     return Run(lake.spark, f"{lake.runs}/{run_id}").attempt(chosen)
 
 
+def resume(lake: Lakehouse, run_id: str, layers: Collection[str] = LAYERS) -> DataFrame:
+    """Finish a stopped run. Returns per task its state before, what became of it now, and the rows of its outputs."""
+    stopped = Run(lake.spark, f"{lake.runs}/{run_id}")
+    before = {layer: stopped.state(layer) for layer in layers}
+    if set(before.values()) == {"not_started"}:
+        raise ValueError(f"No run was started at {stopped.folder}.")
+    outcomes = run(lake, run_id, layers)
+    states = literal_rows(
+        lake.spark,
+        [(task, position, before[task], outcomes[task]) for position, task in enumerate(outcomes, start=1)],
+        {"task": "string", "position": "int", "first_run": "string", "second_run": "string"},
+    )
+    records = row_counts(lake, layers).groupBy(F.col("layer").alias("task")).agg(*sums("records"))
+    return states.join(records, "task").orderBy("position")
+
+
 def refresh_month(
     lake: Lakehouse, published: DataFrame, year: int, month: int, rejection_limit_pct: float | None = None
 ) -> None:

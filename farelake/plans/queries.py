@@ -169,8 +169,8 @@ def cluster_silver_trips(
 def file_skipping_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the files and bytes that lookups read in the silver and gold tables, unclustered and clustered."""
     data = Dataset(spark, data_dir)
-    tables = {"silver.trips": data.trips, **{f"gold.{name}": data.mart(name) for name in MARTS}}
-    return file_skipping.compare_layouts(spark, tables)
+    marts = {f"gold.{name}": rows for name, rows in zip(MARTS, data.marts(*MARTS))}
+    return file_skipping.compare_layouts(spark, {"silver.trips": data.trips, **marts})
 
 
 def enrich_trips(spark: SparkSession, data_dir: str) -> DataFrame:

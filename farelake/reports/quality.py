@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from farelake.functions.calendar import whole_seconds
 from farelake.functions.columns import one_row_each, or_zero, quoted, sum_where
 from farelake.functions.decimals import percent, to_decimal
-from farelake.operators import validation
-from farelake.operators.joins import broadcast_if_small
+from farelake.operators import duplicates, validation
 from farelake.operators.zones import TRIP_ENDS
 from farelake.sources.literals import literal_rows
 from farelake.sources.schemas import FLAG_COLUMNS, MONEY_COLUMNS, MONTH, ROUTE, TRIP_FILE
@@ -117,16 +116,10 @@ def unmatched_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def duplicate_trips(raw: DataFrame) -> DataFrame:
-    """The trips that were reported more than once, with their numbers of copies, versions and files.
-
-    Few trips repeat, so a first pass that shuffles only a hash of each finds the suspects. Only those are compared
-    in full, which also clears any that merely share a hash.
-    """
-    hashed = raw.withColumn("identity_hash", F.xxhash64(*TRIP_IDENTITY))
-    suspects = hashed.groupBy("identity_hash").count().where("count > 1").select("identity_hash")
+    """The trips that were reported more than once, with their numbers of copies, versions and files."""
     details = F.struct(*(column for column in TRIP_FILE if column not in TRIP_IDENTITY))
     return (
-        hashed.join(broadcast_if_small(suspects), "identity_hash", "left_semi")
+        duplicates.suspects(duplicates.with_fingerprint(raw, TRIP_IDENTITY))
         .groupBy(*TRIP_IDENTITY)
         .agg(
             F.count("*").alias("copies"),

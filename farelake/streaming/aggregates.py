@@ -15,7 +15,7 @@ from farelake.functions.calendar import hour_start, months_of_days
 from farelake.functions.columns import sums
 from farelake.functions.decimals import exact_sum
 from farelake.operators import marts, validation
-from farelake.operators.layout import one_file_per_partition
+from farelake.operators.layout import one_file_per_partition, rebalanced
 from farelake.plans import gold as gold_layer
 from farelake.plans.lakehouse import MARTS
 from farelake.sources.partitions import Partition, days_of
@@ -24,9 +24,8 @@ from farelake.sources.tables import Namespace, Table, TableSpec
 from farelake.streaming.inbox import Inbox, claim_tables, process_arrivals
 from farelake.streaming.ingest import by_batch
 
-MART_TOTALS = by_batch(
-    TableSpec("mart_totals", {**marts.TOTALS_SCHEMA, **dict.fromkeys(MONTH, "int")}, MONTH), one_file_per_partition
-)
+_TOTALS_SCHEMA = {**marts.TOTALS_SCHEMA, **dict.fromkeys(MONTH, "int")}
+MART_TOTALS = by_batch(TableSpec("mart_totals", _TOTALS_SCHEMA, MONTH), rebalanced)
 
 _HOURLY_KEY = ("hour_start", "PULocationID")
 _HOURLY_COUNTS = ("trips", "shared_requests", "wav_requests")

@@ -14,9 +14,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from farelake.functions.columns import union_all
-from farelake.operators import validation
-from farelake.operators.layout import rebalanced
+from farelake.operators import duplicates, validation
 from farelake.plans import history
 from farelake.plans.lakehouse import BRONZE_TRIPS, REJECTED_TRIPS, SILVER_TRIPS
 from farelake.plans.silver import silver_rows
@@ -38,10 +36,8 @@ def by_batch(spec: TableSpec, layout: Layout | None = None) -> TableSpec:
 STREAMED_TRIPS = by_batch(SILVER_TRIPS)
 STREAMED_REJECTS = by_batch(REJECTED_TRIPS)
 _PICKUP_MONTH = ("pickup_year", "pickup_month")
-DISTINCT_TRIPS = by_batch(
-    TableSpec("distinct_trips", {**schemas.TRIP_FILE, **dict.fromkeys(_PICKUP_MONTH, "int")}, _PICKUP_MONTH),
-    rebalanced,
-)
+_DISTINCT_SCHEMA = {**schemas.TRIP_FILE, "fingerprint": "bigint", **dict.fromkeys(_PICKUP_MONTH, "int")}
+DISTINCT_TRIPS = by_batch(TableSpec("distinct_trips", _DISTINCT_SCHEMA, _PICKUP_MONTH))
 
 
 def ingest_bronze(inbox: Inbox, bronze: Namespace, checkpoint: str) -> Table:
@@ -83,13 +79,11 @@ def ingest_distinct(inbox: Inbox, namespace: Namespace, checkpoint: str) -> Tabl
 
     def handle(arriving: DataFrame, batch: int) -> None:
         earlier = table.read(partitions_of(arriving, _PICKUP_MONTH)).where(F.col("batch") < batch)
-        # Grouping collapses a mass of copies before the shuffle, where an anti join would send them all to one task.
-        both = union_all([arriving.withColumn("batch", F.lit(batch)), earlier])
-        first_seen = both.groupBy(*arriving.columns).agg(F.min("batch").alias("batch"))
-        table.replace_partitions(first_seen.where(F.col("batch") == batch))
+        table.replace_partitions(duplicates.not_seen_before(arriving, earlier).withColumn("batch", F.lit(batch)))
 
+    trips = duplicates.with_fingerprint(inbox.read(schemas.RAW_TRIPS).select(*schemas.TRIP_FILE), schemas.TRIP_FILE)
     pickup_month = {"pickup_year": F.year("pickup_datetime"), "pickup_month": F.month("pickup_datetime")}
-    process_arrivals(inbox.read(schemas.RAW_TRIPS).drop(*schemas.MONTH).withColumns(pickup_month), checkpoint, handle)
+    process_arrivals(trips.withColumns(pickup_month), checkpoint, handle)
     return table
 
 

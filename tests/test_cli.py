@@ -13,7 +13,7 @@ from tests.support import ZONE_CSV, bag, trip, write_file
 @pytest.fixture
 def farelake(spark, tmp_path, monkeypatch):
     """Run a command on a lakehouse in the test's folder, and return the rows that it gives, if any."""
-    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    monkeypatch.setattr(cli, "build_session", spark.newSession)
     (tmp_path / "zones.csv").write_text(ZONE_CSV)
     outputs = (tmp_path / f"output-{number}" for number in itertools.count())
 
@@ -45,7 +45,7 @@ def test_from_backfill_to_reports(farelake, tmp_path):
     assert bag(farelake("compact", "bronze.trips"), "files_after") == {1: 2}
     assert bag(farelake("reconcile"), "balanced") == {True: 2}
     assert bag(farelake("list-stage").groupBy("folder").sum("records"), "`sum(records)`") == {2: 3}
-    statement = "SELECT pickup_zone, sum(trip_count) AS trips FROM cli_serving.daily_zone GROUP BY ALL"
+    statement = "SELECT pickup_zone, sum(trip_count) FROM daily_zone WHERE is_airport_trip = 'false' GROUP BY ALL"
     assert bag(farelake("sql", statement, "--prefix", "cli_")) == {("Alpha", 4): 1}
 
     (tmp_path / "newer.csv").write_text(ZONE_CSV.replace("Beta", "Gamma"))

@@ -69,7 +69,7 @@ def test_clustering_lets_lookups_by_either_column_skip_files(table, columns):
 
 
 def test_clustering_spreads_a_mass_of_identical_rows(spark):
-    copies = spark.range(10_000, numPartitions=8).selectExpr("0L", "DATE '2024-01-05'", "117", "'Hot'", "1")
+    copies = spark.range(10_000, numPartitions=1).selectExpr("0L", "DATE '2024-01-05'", "117", "'Hot'", "1")
     arranged = layout.z_ordered(points(spark, 20_000, files=4).union(copies), ["month"], ["day", "zone"], 2500)
     assert max(bag(arranged, "spark_partition_id()").values()) < 5000
 

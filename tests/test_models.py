@@ -9,8 +9,17 @@ import pandas as pd
 import pytest
 
 from farelake.datasets import LAST_MONTH, Dataset
-from farelake.models import demand_clusters, demand_forecast, fare_rates, queries, shared_match, trip_duration
-from tests.support import bag, expected, records, silver_frame, trip
+from farelake.models import (
+    demand_clusters,
+    demand_forecast,
+    fare_rates,
+    queries,
+    rebalancing,
+    shared_match,
+    trip_duration,
+)
+from farelake.sources import schemas
+from tests.support import bag, expected, frame, records, silver_frame, trip
 
 
 def valid_trips(data_dir):
@@ -141,3 +150,15 @@ def test_rebalancing_moves_exactly_the_vehicles_that_are_spare_and_needed(spark,
         assert move.vehicles > 0 and left[source] >= 0 >= left[target]
     hours_with_spare, hours_with_need = ({key[:2] for key in side} for side in (+left, -left))
     assert not hours_with_spare & hours_with_need
+
+
+def test_rebalancing_prefers_the_zone_next_door(spark):
+    def ride(pickup, minutes, start, end):
+        return trip(pickup, minutes, PULocationID=start, DOLocationID=end)
+
+    short_hops = [ride("2024-01-01 08:00", 3, 1, 4), ride("2024-01-02 08:00", 4, 2, 3)]
+    arrivals = [ride("2024-01-10 08:00", 30, 9, zone) for zone in (1, 2)]
+    departures = [ride("2024-01-10 09:00", 30, zone, 9) for zone in (3, 4)]
+    trips = silver_frame(spark, short_hops + arrivals + departures)
+    plan = rebalancing.rebalancing_plan(trips, frame(spark, [], schemas.ZONES))
+    assert bag(plan, "from_zone", "to_zone", "drive_seconds") == {(1, 4, 180): 1, (2, 3, 240): 1}

@@ -33,7 +33,11 @@ def test_a_resumed_run_skips_what_has_succeeded(spark, lake, caplog):
     assert states == ["succeeded", "succeeded", "failed", "not_started", "not_started"]
     finished = data_files(lake.bronze.path) | data_files(lake.silver.path)
 
-    assert list(medallion.run(lake, "first").values()) == ["skipped", "skipped", "succeeded", "succeeded", "succeeded"]
+    with pytest.raises(ValueError, match="No run"):
+        medallion.resume(lake, "frist")
+    report = medallion.resume(lake, "first").collect()
+    assert [task.first_run for task in report] == states
+    assert [task.second_run for task in report] == ["skipped", "skipped", "succeeded", "succeeded", "succeeded"]
     assert data_files(lake.bronze.path) | data_files(lake.silver.path) == finished
     assert bag(lake.table("serving.daily_zone").read(), "pickup_zone", "trip_count") == {("Alpha", 3): 1}
 
