@@ -19,6 +19,8 @@ from farelake.sources.partitions import Partition
 ROWS_PER_FILE = 2_000_000
 # Keeping all cores busy is worth smaller files, but none smaller than this.
 MIN_ROWS_PER_TASK = 100_000
+# Spark's sample cannot balance more ranges than this. Beyond it tasks grow, and the writer cuts them into files.
+MAX_RANGES = 50_000
 
 
 def one_file_per_partition(rows: DataFrame, partition_by: Sequence[str], cluster_by: Sequence[str]) -> DataFrame:
@@ -87,7 +89,7 @@ def z_ordered(
         return one_file_per_partition(placed.drop("_row"), partition_by, ("_z", *cluster_by)).drop("_z")
     order = (*partition_by, "_z", *cluster_by)
     return (
-        placed.repartitionByRange(math.ceil(total / rows_per_task), *order, "_row")
+        placed.repartitionByRange(min(math.ceil(total / rows_per_task), MAX_RANGES), *order, "_row")
         .sortWithinPartitions(*order)
         .drop("_z", "_row")
     )

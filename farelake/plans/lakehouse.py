@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from farelake.operators.layout import one_file_per_partition, rebalanced
+from farelake.operators.layout import ROWS_PER_FILE, one_file_per_partition, rebalanced
 from farelake.sources import catalog, schemas
 from farelake.sources.raw_area import RawArea
 from farelake.sources.schemas import DAY, MONTH
@@ -15,7 +15,10 @@ from farelake.sources.tables import Namespace, Table, TableSpec
 BRONZE_TRIPS = TableSpec("trips", schemas.RAW_TRIPS, MONTH)
 BRONZE_ZONES = TableSpec("zones", schemas.ZONE_LIST)
 
-SILVER_TRIPS = TableSpec("trips", schemas.SILVER_TRIPS, MONTH, ("trip_date", "PULocationID"))
+# It has no layout of its own, because the silver job clusters the trips before it widens them.
+SILVER_TRIPS = TableSpec(
+    "trips", schemas.SILVER_TRIPS, MONTH, ("trip_date", "PULocationID"), max_rows_per_file=2 * ROWS_PER_FILE
+)
 SILVER_ZONES = TableSpec("zones", schemas.ZONES)
 ZONE_DIMENSION = TableSpec("zone_dimension", schemas.ZONES)
 REJECTED_TRIPS = TableSpec("rejected_trips", schemas.REJECTED_TRIPS, MONTH, layout=rebalanced)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from farelake.functions.columns import sums, union_all
 from farelake.operators import layout
 from farelake.session import checkpoint
+from farelake.sources import files
 from farelake.sources.listing import data_files
 from farelake.sources.partitions import Partition
 from farelake.sources.tables import Table
@@ -28,13 +29,16 @@ def cluster_table(
 
     The rewrite needs room for a second copy of what it covers; a large table is best done some partitions at a time.
     """
-    table = table.widened()
+    table = _ready_for_rewrite(table)
+    if unknown := set(cluster_by) - set(table.spec.schema):
+        raise ValueError(f"{table.path} has no column {', '.join(sorted(unknown))}.")
     stored_bytes = data_files(table).agg(F.sum("length")).first()[0]
     if not stored_bytes:
         return
     rows_per_file = max(1, table.read().count() * target_file_bytes // stored_bytes)
     arrange = partial(layout.z_ordered, rows_per_file=rows_per_file)
-    table.with_spec(cluster_by=tuple(cluster_by), layout=arrange).rewrite_partitions(table.read(partitions))
+    clustered = table.with_spec(cluster_by=tuple(cluster_by), layout=arrange, max_rows_per_file=2 * rows_per_file)
+    clustered.rewrite_partitions(table.read(partitions))
 
 
 def compact_table(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
@@ -42,7 +46,7 @@ def compact_table(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> D
 
     A partition is left alone unless it has several files below half the target and could do with fewer files.
     """
-    table, key = table.widened(), table.spec.partition_by
+    table, key = _ready_for_rewrite(table), table.spec.partition_by
     sizes = (
         F.count("*").alias("files_before"),
         F.count_if(2 * F.col("length") < target_file_bytes).alias("small_files"),
@@ -62,3 +66,12 @@ def compact_table(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> D
         ]
     )
     return figures.groupBy(*key).agg(*sums("records", "files_before", "files_after"))
+
+
+def _ready_for_rewrite(table: Table) -> Table:
+    """The table with all of its files in place, and with all of their columns in its schema."""
+    further_level = "/".join(["*=*"] * (len(table.spec.partition_by) + 1))
+    if files.glob(table.spark, table.path, further_level):
+        raise ValueError(f"{table.path} has further partition folders, such as a stream's batches, that it must keep.")
+    table.finish_stopped_rewrite()
+    return table.widened()

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.sources import files
 from farelake.sources.literals import no_rows
 from farelake.sources.schemas import ddl
 from farelake.sources.tables import Table
@@ -16,7 +15,7 @@ _BINARY_FILE = {"path": "string", "modificationTime": "timestamp", "length": "bi
 def data_files(table: Table) -> DataFrame:
     """One row per data file: its partition columns, path, length and modification time. No file is opened."""
     schema = {**_BINARY_FILE, **{column: table.spec.schema[column] for column in table.spec.partition_by}}
-    if not files.glob(table.spark, table.path, "[^_.]*"):
+    if not table.has_files():
         return no_rows(table.spark, schema).drop("content")
     return table.spark.read.format("binaryFile").schema(ddl(schema)).load(table.path).drop("content")
 

@@ -46,6 +46,7 @@ class TableSpec:
     partition_by: tuple[str, ...] = ()
     cluster_by: tuple[str, ...] = ()
     layout: Layout | None = None
+    max_rows_per_file: int | None = None
 
 
 @dataclass(frozen=True)
@@ -67,16 +68,20 @@ class Table:
 
     def exists(self) -> bool:
         """Whether the table has been written, if only without rows."""
-        return files.exists(self.spark, self.path)
+        return files.exists(self.spark, self.path) or self._stopped_rewrite() is not None
 
     def create(self) -> Table:
         """The table, after creating it without rows if it did not exist."""
         files.make_folder(self.spark, self.path)
         return self
 
+    def has_files(self) -> bool:
+        """Whether the table's folder holds anything but markers."""
+        return bool(files.glob(self.spark, self.path, "[^_.]*"))
+
     def stored_schema(self) -> Schema:
         """The columns found in the table's files; none if it has no files."""
-        if not self.exists() or not self._scan(None).inputFiles():
+        if not self.has_files():
             return {}
         return dict(self.spark.read.option("mergeSchema", True).parquet(self.path).dtypes)
 
@@ -93,10 +98,12 @@ class Table:
         """The rows of the table, or of those of the given partitions that it has, in which case no other is read."""
         if not self.exists():
             raise MissingTable(f"There is no table at {self.path}.")
-        rows = self._scan(partitions)
-        if copy := self._stopped_rewrite():
-            rows = rows.where(~self.in_partitions(copy.partitions())).unionByName(copy._scan(partitions))
-        return rows
+        copy = self._stopped_rewrite()
+        if copy is None:
+            return self._scan(partitions)
+        if not self.spec.partition_by:
+            return copy._scan(partitions)
+        return self._scan(partitions).where(~self.in_partitions(copy.partitions())).union(copy._scan(partitions))
 
     def append(self, rows: DataFrame) -> None:
         """Add the rows to the table."""
@@ -126,9 +133,9 @@ class Table:
         self._prepare_change()
         old_files = self._files_in(partitions)
         self._overwrite_partitions(rows)
-        if old_files:
-            for partition in {old_files[path] for path in old_files.keys() & self._files_in(partitions).keys()}:
-                self._overwrite_with_nothing(partition)
+        not_replaced = {partition for path, partition in self._files_in(partitions).items() if path in old_files}
+        for partition in not_replaced:
+            self._overwrite_with_nothing(partition)
 
     def rewrite_partitions(self, rows: DataFrame) -> None:
         """Replace partitions with rows that are derived from those same partitions.
@@ -145,6 +152,12 @@ class Table:
         self._overwrite_partitions(copy._scan(None))
         folder.remove(_PENDING)
 
+    def finish_stopped_rewrite(self) -> None:
+        """Write the saved copy of a stopped rewrite, if there is one, into the table exactly as it is."""
+        if copy := self._stopped_rewrite():
+            self.with_spec(layout=None)._overwrite_partitions(copy.widened()._scan(None))
+            files.touch(self.spark, f"{copy.path}/{_APPLIED}")
+
     def _scan(self, partitions: Collection[Partition] | None) -> DataFrame:
         folders = self._folders_holding(partitions)
         if not folders:
@@ -152,7 +165,7 @@ class Table:
         rows = self.spark.read.schema(ddl(self.spec.schema)).option("basePath", self.path).parquet(*folders)
         if partitions is not None:
             rows = rows.where(self.in_partitions(partitions))
-        return rows.select(*map(quoted, self.spec.schema))
+        return rows.selectExpr(*map(quoted, self.spec.schema))
 
     def _folders_holding(self, partitions: Collection[Partition] | None) -> list[str]:
         if partitions is None or () in partitions or self._is_stream_sink():
@@ -171,7 +184,8 @@ class Table:
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         if self.spec.layout:
             rows = self.spec.layout(rows, self.spec.partition_by, self.spec.cluster_by)
-        return rows.write.partitionBy(*self.spec.partition_by)
+        options = {"maxRecordsPerFile": self.spec.max_rows_per_file} if self.spec.max_rows_per_file else {}
+        return rows.write.options(**options).partitionBy(*self.spec.partition_by)
 
     def _overwrite_partitions(self, rows: DataFrame) -> None:
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
@@ -190,9 +204,7 @@ class Table:
     def _prepare_change(self) -> None:
         if self._is_stream_sink():
             raise ValueError(f"{self.path} belongs to a stream, whose readers would not see this change.")
-        if copy := self._stopped_rewrite():
-            self._overwrite_partitions(copy.widened()._scan(None))
-            files.touch(self.spark, f"{copy.path}/{_APPLIED}")
+        self.finish_stopped_rewrite()
 
     def _is_stream_sink(self) -> bool:
         return files.exists(self.spark, f"{self.path}/{_STREAM_LOG}")

@@ -38,7 +38,7 @@ def claim_tables(checkpoint: str, *tables: Table) -> None:
     empty tables.
     """
     for table in tables:
-        if not files.exists(table.spark, f"{checkpoint}/offsets") and table.partitions():
+        if not files.exists(table.spark, f"{checkpoint}/offsets") and table.has_files():
             raise TableInUse(f"{table.path} holds rows that did not come from the stream at {checkpoint}.")
         table.create()
 

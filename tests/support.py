@@ -127,10 +127,10 @@ def records(rows):
     return (rows if isinstance(rows, pa.Table) else rows.toArrow()).to_pylist()
 
 
-def plan_of(rows):
+def plan_of(rows, mode="formatted"):
     """The physical plan as ``explain`` prints it."""
     with redirect_stdout(io.StringIO()) as printed:
-        rows.explain("formatted")
+        rows.explain(mode)
     return printed.getvalue()
 
 

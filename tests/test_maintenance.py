@@ -1,10 +1,13 @@
 """Compacting and clustering change the files and nothing else."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from farelake.operators import layout
 from farelake.plans import file_skipping, maintenance, queries
+from farelake.sources import files
 from farelake.sources.listing import file_statistics
 from farelake.sources.tables import Table, TableSpec
 from tests.support import assert_same_table, bag, data_files, records, stopped_after
@@ -12,9 +15,9 @@ from tests.support import assert_same_table, bag, data_files, records, stopped_a
 SPEC = TableSpec("points", {"id": "bigint", "day": "date", "zone": "int", "name": "string", "month": "int"}, ("month",))
 
 
-def points(spark, count, files):
+def points(spark, count, tasks):
     """Evenly mixed rows, with a stray zone id and some nulls among them."""
-    return spark.range(count, numPartitions=files).selectExpr(
+    return spark.range(count, numPartitions=tasks).selectExpr(
         "id",
         "date_add(DATE '2024-01-01', pmod(hash(id), 31)) AS day",
         "CASE id % 500 WHEN 0 THEN 2000000000 WHEN 1 THEN NULL ELSE pmod(hash(id, 1), 263) END AS zone",
@@ -30,8 +33,8 @@ def size_of(table):
 @pytest.fixture
 def table(spark, lake):
     stored = lake.silver.table(SPEC)
-    stored.replace(points(spark, 32_000, files=16))
-    stored.append(points(spark, 10, files=1).withColumn("month", F.lit(2)))
+    stored.replace(points(spark, 32_000, tasks=16))
+    stored.append(points(spark, 10, tasks=1).withColumn("month", F.lit(2)))
     return stored
 
 
@@ -50,8 +53,22 @@ def test_compaction_keeps_to_the_target_size(table):
     assert data_files(table.path) == compacted
 
 
+def test_a_repeated_compaction_restores_a_half_exchanged_partition(spark, table):
+    table.append(points(spark, 10, tasks=2).withColumn("month", F.lit(2)))
+    with stopped_after(files, "touch"):
+        maintenance.compact_table(table)
+    for path in data_files(f"{table.path}/month=2"):
+        Path(path).unlink()
+    assert set(bag(maintenance.compact_table(table), "month", "records", "files_after")) == {(1, 32_000, 1), (2, 20, 1)}
+
+
+def test_the_batches_of_a_stream_are_not_merged_away(table):
+    with pytest.raises(ValueError, match="further partition folders"):
+        maintenance.compact_table(table.with_spec(partition_by=()))
+
+
 def test_compaction_keeps_columns_that_only_some_files_have(spark, table):
-    table.append(points(spark, 1, files=1).withColumn("new_fee", F.lit(1.5)))
+    table.append(points(spark, 1, tasks=1).withColumn("new_fee", F.lit(1.5)))
     with stopped_after(Table, "_overwrite_partitions"):
         maintenance.compact_table(table)
     maintenance.compact_table(table)
@@ -68,9 +85,32 @@ def test_clustering_lets_lookups_by_either_column_skip_files(table, columns):
     assert all(16 <= cost["files"] <= 19 and 1 <= cost["files_read"] < 0.5 * cost["files"] for cost in costs), costs
 
 
+def test_files_stay_small_when_there_are_more_of_them_than_tasks(table, monkeypatch):
+    monkeypatch.setattr(layout, "MAX_RANGES", 2)
+    maintenance.cluster_table(table, ("day", "zone"), target_file_bytes=size_of(table) // 16)
+    rows_per_file = bag(table.read(), "input_file_name()").values()
+    assert sum(rows_per_file) == 32_010 and max(rows_per_file) <= 2 * 32_010 / 16
+
+
+def test_an_unpartitioned_table_can_be_clustered_and_compacted(spark, lake):
+    table = lake.serving.table(SPEC).with_spec(partition_by=())
+    table.replace(points(spark, 4000, tasks=4))
+    rows = table.read().toArrow()
+    maintenance.cluster_table(table, ("day", "zone"), target_file_bytes=size_of(table) // 3)
+    assert bag(maintenance.compact_table(table), "records", "files_before > 1", "files_after") == {(4000, True, 1): 1}
+    assert_same_table(table.read(), rows)
+
+
+def test_clustering_by_an_unknown_column_changes_nothing(table):
+    stored = data_files(f"{table.path}/..")
+    with pytest.raises(ValueError, match="zoen"):
+        maintenance.cluster_table(table, ("day", "zoen"))
+    assert data_files(f"{table.path}/..") == stored
+
+
 def test_clustering_spreads_a_mass_of_identical_rows(spark):
     copies = spark.range(10_000, numPartitions=1).selectExpr("0L", "DATE '2024-01-05'", "117", "'Hot'", "1")
-    arranged = layout.z_ordered(points(spark, 20_000, files=4).union(copies), ["month"], ["day", "zone"], 2500)
+    arranged = layout.z_ordered(points(spark, 20_000, tasks=4).union(copies), ["month"], ["day", "zone"], 2500)
     assert max(bag(arranged, "spark_partition_id()").values()) < 5000
 
 

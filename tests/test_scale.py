@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from farelake import session
+from farelake.datasets import Dataset
 from farelake.operators import joins
+from farelake.plans.silver import silver_rows
 from farelake.registry import QUERIES
 from tests.support import plan_of
 
@@ -35,6 +37,12 @@ def test_a_report_reads_only_the_columns_it_needs(spark, tiny):
     assert columns_read(QUERIES["insight_wav_gap"](spark, tiny)) == for_validation | flags
 
 
+def test_cleaning_stays_short_enough_to_be_compiled(spark, tiny):
+    """The JVM only interprets methods of 8,000 bytes or more, which makes cleaning about four times slower."""
+    generated = plan_of(silver_rows(Dataset(spark, tiny).raw, clustered=False), "codegen")
+    assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:(-?\d+)", generated))) < 8000
+
+
 def test_enrichment_shuffles_the_zones_but_not_the_trips(spark, tiny):
     enriched = QUERIES["enrich_trips"](spark, tiny)
     assert operators(enriched).count("BroadcastHashJoin") == 2

@@ -62,6 +62,14 @@ def test_a_rewrite_that_stops_during_the_exchange_loses_nothing(spark, table):
     assert bag(table.read(), "value") == bag(spark.read.parquet(table.path), "value") == {1: 1, 2: 1, 3: 1, 4: 1}
 
 
+def test_an_unpartitioned_table_is_read_from_its_copy_while_its_folder_is_absent(spark, lake):
+    table = lake.bronze.table(SPEC).with_spec(partition_by=())
+    with stopped_after(files, "touch"):
+        table.rewrite_partitions(frame(spark, [(1, 2024, 1)], SPEC.schema))
+    assert not Path(table.path).exists()
+    assert bag(table.read(), "value") == {1: 1}
+
+
 def test_replacing_the_table_supersedes_a_stopped_rewrite(spark, table):
     with stopped_after(Table, "_overwrite_partitions"):
         table.rewrite_partitions(table.read())
