@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farelake.functions.calendar import Month
 from farelake.operators import zones
-from farelake.plans import export, history, landing, maintenance, medallion, serving, silver
+from farelake.plans import export, gold, history, landing, maintenance, medallion, serving, silver
 from farelake.plans.lakehouse import LAYER_TABLES, TABLES, Lakehouse
 from farelake.registry import QUERIES
+from farelake.reports.estimates import distinct_routes
 from farelake.session import build_session
 from farelake.sources import raw_area, schemas
 from farelake.sources.zone_file import read_zone_list
@@ -107,6 +108,12 @@ def upsert_zones(lake: Lakehouse, options: Options) -> DataFrame:
     return silver.upsert_zones(read_zone_list(lake.spark, options.zone_file), lake.silver)
 
 
+def sketch_routes(lake: Lakehouse, options: Options) -> DataFrame:
+    """Update the stored monthly route sketches, and estimate from them each company's routes in every period."""
+    sketches = gold.store_route_sketches(lake.table("silver.trips").read(options.months), lake.gold, options.months)
+    return distinct_routes(sketches.read())
+
+
 def reconcile(lake: Lakehouse, _: Options) -> DataFrame:
     """Rebuild the quarantine of rejected trips, then check per month that the layers agree."""
     silver.quarantine_trips(lake.table("bronze.trips").read(), lake.silver)
@@ -202,6 +209,7 @@ def _parser() -> argparse.ArgumentParser:
     add(deliver).add_argument("deliveries", help="a Parquet table of trips with year, month and delivered_at")
     add(as_of).add_argument("moment", type=datetime.fromisoformat, help="YYYY-MM-DD, with or without a time")
     add(upsert_zones).add_argument("zone_file", help="the newer zone CSV file")
+    add(sketch_routes).add_argument("--months", nargs="+", type=Month.parse, help="read only these (default: all)")
     add(reconcile)
     add(list_stage)
     add(load).add_argument("stage", help="a Parquet table of record_id, folder, file_name and payload")

@@ -1,4 +1,4 @@
-"""The gold layer: the three daily marts, built whole or kept up to date day by day."""
+"""The gold layer: the three daily marts and the route sketches, built whole or kept up to date in parts."""
 
 from __future__ import annotations
 
@@ -8,10 +8,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from farelake.functions.calendar import months_of_days
+from farelake.functions.calendar import Month, in_months, months_of_days
 from farelake.operators import marts
-from farelake.plans.lakehouse import DAILY_ZONE, MARTS, SILVER_TRIPS
+from farelake.plans.lakehouse import DAILY_ZONE, MARTS, ROUTE_SKETCHES, SILVER_TRIPS
 from farelake.plans.silver import read_zones
+from farelake.reports.estimates import monthly_route_sketches
 from farelake.session import checkpoint, run_together
 from farelake.sources.partitions import Partition, days_of
 from farelake.sources.tables import Namespace, Table
@@ -54,6 +55,16 @@ def merge_daily_zone(trips: DataFrame, zones: DataFrame, gold: Namespace, days:
     return changes
 
 
+def store_route_sketches(trips: DataFrame, gold: Namespace, months: Collection[Month] | None = None) -> Table:
+    """Replace the route sketches of those months, or of all. Longer periods are then answered without the trips."""
+    table = gold.table(ROUTE_SKETCHES)
+    if months is None:
+        table.replace(monthly_route_sketches(trips))
+    else:
+        table.replace_partitions(monthly_route_sketches(trips.where(in_months(months))), months)
+    return table
+
+
 def _partitions_of(mart: Table, days: Collection[date]) -> set[Partition]:
     return {tuple(getattr(day, part) for part in mart.spec.partition_by) for day in days}
 

@@ -22,17 +22,7 @@ SILVER_TRIPS = TableSpec(
 SILVER_ZONES = TableSpec("zones", schemas.ZONES)
 ZONE_DIMENSION = TableSpec("zone_dimension", schemas.ZONES)
 REJECTED_TRIPS = TableSpec("rejected_trips", schemas.REJECTED_TRIPS, MONTH, layout=rebalanced)
-# How many rows each load of a file month brought to each pickup day. Rejected rows have a null trip_date.
-TRIP_LOADS = TableSpec(
-    "trip_loads",
-    {
-        **dict.fromkeys(MONTH, "int"),
-        "trip_date": "date",
-        "records": "bigint",
-        "valid_records": "bigint",
-        "processing_timestamp": "timestamp",
-    },
-)
+TRIP_LOADS = TableSpec("trip_loads", schemas.TRIP_LOADS)
 
 DAILY_BOROUGH = TableSpec(
     "daily_borough", schemas.DAILY_BOROUGH, MONTH, ("trip_date", "pickup_borough"), one_file_per_partition
@@ -42,6 +32,7 @@ DAILY_SERVICE = TableSpec(
     "daily_service", schemas.DAILY_SERVICE, MONTH, ("trip_date", "shared_request_flag"), one_file_per_partition
 )
 MARTS = {spec.name: spec for spec in (DAILY_BOROUGH, DAILY_ZONE, DAILY_SERVICE)}
+ROUTE_SKETCHES = TableSpec("route_sketches", schemas.ROUTE_SKETCHES, MONTH, layout=one_file_per_partition)
 
 # Exports have no partitions, so that year, month and day stay inside the files.
 EXPORTS = {name: TableSpec(name, spec.schema) for name, spec in MARTS.items()}
@@ -51,15 +42,12 @@ SERVING_TABLES = {
     "daily_zone": TableSpec("daily_zone", schemas.SERVING_ZONE),
     "daily_service": TableSpec("daily_service", schemas.SERVING_SERVICE),
 }
-LOAD_REJECTS = TableSpec(
-    "load_rejects",
-    {"record_id": "bigint", **dict.fromkeys(("folder", "file_name", "reason", "failed_columns", "payload"), "string")},
-)
+LOAD_REJECTS = TableSpec("load_rejects", schemas.LOAD_REJECTS)
 
 LAYER_TABLES = {
     "bronze": (BRONZE_TRIPS, BRONZE_ZONES),
     "silver": (SILVER_TRIPS, SILVER_ZONES, ZONE_DIMENSION, REJECTED_TRIPS, TRIP_LOADS),
-    "gold": tuple(MARTS.values()),
+    "gold": (*MARTS.values(), ROUTE_SKETCHES),
     "serving": (*SERVING_TABLES.values(), LOAD_REJECTS),
 }
 TABLES = {f"{layer}.{spec.name}": spec for layer, specs in LAYER_TABLES.items() for spec in specs}

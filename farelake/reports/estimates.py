@@ -8,12 +8,7 @@ from pyspark.sql import functions as F
 from farelake.operators.zones import with_zone_names
 from farelake.reports.quality import SKETCH_BITS
 from farelake.sources.schemas import MONTH, ROUTE
-from farelake.sources.tables import TableSpec
 
-ROUTE_SKETCHES = TableSpec(
-    "route_sketches",
-    {"hvfhs_license_num": "string", "year": "int", "month": "int", "trips": "bigint", "sketch": "binary"},
-)
 _PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
@@ -30,7 +25,7 @@ def fare_quantiles(trips: DataFrame, zones: DataFrame, accuracy: int = 2000) ->
 
 
 def monthly_route_sketches(trips: DataFrame) -> DataFrame:
-    """Per company and month: its trips and a HyperLogLog sketch of its routes, for the ``ROUTE_SKETCHES`` table."""
+    """Per company and month: its trips and a HyperLogLog sketch of its routes."""
     sketch = F.hll_sketch_agg(F.xxhash64(*ROUTE), SKETCH_BITS)
     return trips.groupBy("hvfhs_license_num", *MONTH).agg(F.count("*").alias("trips"), sketch.alias("sketch"))
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from farelake.datasets import FIRST_MONTH, LAST_MONTH, open_layers
 from farelake.functions.calendar import Month
 from farelake.operators import zones
+from farelake.plans import gold
 from farelake.reports import estimates, insights, market, monitoring, network, quality, routes, service_levels
 from farelake.session import checkpoint
 
@@ -240,9 +241,7 @@ def approx_fare_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store monthly route sketches, and estimate from them each company's routes per month, per year and overall."""
     data = open_layers(spark, data_dir)
-    sketches = data.new_lakehouse().gold.table(estimates.ROUTE_SKETCHES)
-    sketches.replace(estimates.monthly_route_sketches(data.trips))
-    return estimates.distinct_routes(sketches.read())
+    return estimates.distinct_routes(gold.store_route_sketches(data.trips, data.new_lakehouse().gold).read())
 
 
 def approx_heavy_routes(spark: SparkSession, data_dir: str) -> DataFrame:

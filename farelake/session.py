@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
@@ -13,17 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-SESSION_DEFAULTS = {
+SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Recording the Python call site of every column operation makes wide plans several times slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
-def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the library's defaults. Master, memory and parallelism are left to the cluster."""
-    return SparkSession.builder.appName("farelake").config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
+def build_session() -> SparkSession:
+    """Start a session with the library's settings. Master, memory and parallelism are left to the cluster."""
+    return SparkSession.builder.appName("farelake").config(map=SESSION_SETTINGS).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:

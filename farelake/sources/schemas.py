@@ -57,12 +57,24 @@ SILVER_TRIPS = {
     **dict.fromkeys(DAY, "int"),
     "processing_timestamp": "timestamp",
 }
+# How many rows each load of a file month brought to each pickup day. Rejected rows have a null trip_date.
+TRIP_LOADS = {
+    **dict.fromkeys(MONTH, "int"),
+    "trip_date": "date",
+    "records": "bigint",
+    "valid_records": "bigint",
+    "processing_timestamp": "timestamp",
+}
 
 ZONE_LIST = {"LocationID": "int", "Borough": "string", "Zone": "string", "service_zone": "string"}
 ZONES = {"LocationID": "int", "borough": "string", "zone": "string", "service_zone": "string"}
 ZONE_FILE_LINES = {"line_no": "bigint", "line": "string"}
 LICENSEES = {"hvfhs_license_num": "string", "company": "string"}
 STAGED_RECORDS = {"record_id": "bigint", "folder": "string", "file_name": "string", "payload": "string"}
+LOAD_REJECTS = {
+    "record_id": "bigint",
+    **dict.fromkeys(("folder", "file_name", "reason", "failed_columns", "payload"), "string"),
+}
 
 _CALENDAR = {"trip_date": "date", "day_of_week": "string", "is_weekend": "boolean"}
 _AVERAGES = dict.fromkeys(("avg_trip_distance", "avg_trip_duration", "avg_fare_per_trip"), AMOUNT)
@@ -100,6 +112,7 @@ DAILY_SERVICE = {
     "avg_trip_duration": AMOUNT,
     **dict.fromkeys(MONTH, "int"),
 }
+ROUTE_SKETCHES = {"hvfhs_license_num": "string", **dict.fromkeys(MONTH, "int"), "trips": "bigint", "sketch": "binary"}
 
 
 def _serving(mart: Schema, **text_limits: int) -> Schema:

@@ -43,6 +43,7 @@ def test_from_backfill_to_reports(farelake, tmp_path):
 
     farelake("cluster", "silver.trips", "trip_date", "PULocationID", "--months", "2024-02")
     assert bag(farelake("compact", "bronze.trips"), "files_after") == {1: 2}
+    assert bag(farelake("sketch-routes", "--months", "2024-02"), "trips", "routes") == {(3, 1): 3}
     assert bag(farelake("reconcile"), "balanced") == {True: 2}
     assert bag(farelake("list-stage").groupBy("folder").sum("records"), "`sum(records)`") == {2: 3}
     statement = "SELECT pickup_zone, sum(trip_count) FROM daily_zone WHERE is_airport_trip = 'false' GROUP BY ALL"

@@ -7,8 +7,11 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
+from farelake.functions.calendar import Month
+from farelake.plans import gold
 from farelake.reports import queries
-from tests.support import expected, records
+from farelake.reports.estimates import distinct_routes
+from tests.support import bag, expected, records, silver_frame, trip
 
 
 @pytest.fixture(scope="module", params=["small", "odd"])
@@ -49,6 +52,14 @@ def test_distinct_routes(spark, data_dir, trips):
     assert estimates == {key: (len(used), near(len(set(used)))) for key, used in routes.items()}
 
 
+def test_a_new_month_adds_to_the_stored_sketches_without_the_earlier_trips(spark, lake):
+    gold.store_route_sketches(silver_frame(spark, [trip(DOLocationID=zone) for zone in (2, 3)]), lake.gold)
+    february = silver_frame(spark, [trip("2024-02-01 08:00", DOLocationID=zone) for zone in (3, 4)])
+    sketches = gold.store_route_sketches(february, lake.gold, [Month(2024, 2)])
+    estimates = bag(distinct_routes(sketches.read()).where("year = 2024"), "month", "trips", "routes")
+    assert set(estimates) == {(1, 2, 2), (2, 2, 2), (None, 4, 3)}
+
+
 def test_heavy_routes(spark, data_dir, trips):
     counts = Counter((row["PULocationID"], row["DOLocationID"]) for row in trips)
     found = {tuple(row[:2]): row.estimated_trips for row in queries.approx_heavy_routes(spark, data_dir).collect()}
