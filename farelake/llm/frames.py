@@ -26,6 +26,11 @@ def whole_text(text: Column | str) -> Column:
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
+def id_and_text(corpus: DataFrame) -> DataFrame:
+    """A corpus as tasks receive it: a long ``doc_id`` and the whole ``text``."""
+    return corpus.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text("text").alias("text"))
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z and leave all other letters alone."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

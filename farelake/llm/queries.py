@@ -8,8 +8,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.llm import license_templates, licenses, main_text, sharding, simhash, top_k, urls
+from farelake.functions.columns import or_zero
+from farelake.llm import (
+    decontamination,
+    language_model,
+    license_templates,
+    licenses,
+    main_text,
+    pieces,
+    sharding,
+    simhash,
+    top_k,
+    toxicity,
+    urls,
+)
 from farelake.llm.frames import whole_text
+from farelake.llm.window_classifier import WindowClassifier
 from farelake.session import checkpoint
 from farelake.sources.literals import literal_rows
 
@@ -24,6 +38,9 @@ SITE_RULES = (
 SHARDS = 64
 VECTOR_SCALE = 1024
 QUERY_ID_STEP = 100
+# Into how many folds the CRC-32 of their ids puts the documents, and which of them a model does not learn from.
+TOXICITY_FOLD = (5, 0)
+LANGUAGE_MODEL_FOLD = (7, 2)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -31,6 +48,37 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def toxicity_model(spark: SparkSession, data_dir: str) -> WindowClassifier:
+    """The classifier for a dataset, fitted without the fifth of the labels that is held out to test it."""
+    labels = read_table(spark, data_dir, "labels").where(~_held_out(*TOXICITY_FOLD))
+    return toxicity.train_toxicity(read_table(spark, data_dir, "documents"), labels)
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, whether it holds benchmark items, how many, and the strongest match with any of them."""
+    documents = read_table(spark, data_dir, "documents")
+    matches = decontamination.find_contamination(documents, read_table(spark, data_dir, "benchmark"))
+    measures = ["matched_words", "verbatim_words", "coverage", "changed_slots"]
+    found = matches.groupBy("doc_id").agg(F.count("*").alias("n_items"), *(F.max(name).alias(name) for name in measures))
+    return (
+        documents.select("doc_id")
+        .join(found, "doc_id", "left")
+        .withColumn("contaminated", F.col("n_items").isNotNull())
+        .select("doc_id", "contaminated", *(or_zero(name).alias(name) for name in ["n_items", *measures]))
+    )
+
+
+def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of SentencePiece ids, and digests of those ids and of the text that they decode to."""
+    documents = read_table(spark, data_dir, "documents")
+    return pieces.encode_corpus(documents, pieces.PieceModel.load(), with_decoded=True).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint in 16 hex digits, and the smallest id in its group of near duplicates."""
     groups = simhash.near_duplicate_groups(read_table(spark, data_dir, "documents"))
@@ -57,12 +105,37 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.select("doc_id", "slot", "shard", F.octet_length(whole_text("text")).cast("long").alias("n_bytes"))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score and verdict, and whether its label was held out of the training."""
+    score = toxicity.toxicity_score("text", toxicity_model(spark, data_dir))
+    return (
+        read_table(spark, data_dir, "documents")
+        .select("doc_id", _held_out(*TOXICITY_FOLD).alias("held_out"), score.alias("score"))
+        .withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
+    )
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's main text, and its length in code points."""
     pages = main_text.extract_main_text(read_table(spark, data_dir, "pages"))
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a model of six sevenths of the documents, and under its base."""
+    documents, held_out = read_table(spark, data_dir, "documents"), _held_out(*LANGUAGE_MODEL_FOLD)
+    model = language_model.train_language_model(documents.where(~held_out))
+    return language_model.score_documents(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's license ``labels`` and best ``score``. The base columns count only the licenses' bare names."""
     scanned = licenses.scan_licenses(read_table(spark, data_dir, "documents"))
@@ -79,5 +152,10 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _held_out(folds: int, fold: int) -> Column:
+    """False for a null id."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
 def _listing(labels: str) -> Column:
     return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
