@@ -107,7 +107,8 @@ def score_documents(corpus: DataFrame, model: LanguageModel) -> DataFrame:
     training saw it. A null or empty text is the end token alone. Null ids and repeated rows are kept, other columns
     are ignored, and an empty corpus gives no rows.
     """
-    scored = stored(_score_in_tasks(corpus, model.lexicon, model.network).withColumn("row", F.monotonically_increasing_id()))
+    in_tasks = _score_in_tasks(corpus, model.lexicon, model.network)
+    scored = stored(in_tasks.withColumn("row", F.monotonically_increasing_id()))
     rare = (
         scored.select("row", F.explode("rare_words").alias("word"))
         .join(model.counts, "word")

@@ -105,7 +105,7 @@ class Page:
             self.has_main[parent] |= self.has_main[number]
 
     def _mark_furniture(self) -> None:
-        """Spare an article's own header, and wrappers of the whole page that merely have a name like ``has-sidebar``."""
+        """Spare an article's own header, and wrappers of the whole page with a name like ``has-sidebar``."""
         self.furniture, in_article = [False], [False]
         for element in self.elements[1:]:
             number, parent = element.number, element.parent

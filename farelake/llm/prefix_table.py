@@ -80,7 +80,7 @@ class PrefixTable:
             symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
 
     def _test_pair(self, left: str, right: str) -> bool:
-        """Replay both pieces' merges in the order of their scores, and see that none across their border comes first."""
+        """Replay both pieces' merges in order of score, and see that none across their border comes first."""
         if not left:
             return True
         left_stages, right_stages = iter(self._merges(left)), iter(self._merges(right))

@@ -59,7 +59,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents")
     matches = decontamination.find_contamination(documents, read_table(spark, data_dir, "benchmark"))
     measures = ["matched_words", "verbatim_words", "coverage", "changed_slots"]
-    found = matches.groupBy("doc_id").agg(F.count("*").alias("n_items"), *(F.max(name).alias(name) for name in measures))
+    strongest = (F.max(name).alias(name) for name in measures)
+    found = matches.groupBy("doc_id").agg(F.count("*").alias("n_items"), *strongest)
     return (
         documents.select("doc_id")
         .join(found, "doc_id", "left")

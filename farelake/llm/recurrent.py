@@ -21,7 +21,9 @@ def new_weights(features: int, units: int, random: np.random.Generator) -> Weigh
         "output": ((2 * units,), 0.1),
         "output_bias": ((1,), 0.0),
     }
-    return {name: scale * random.standard_normal(shape, np.float32) for name, (shape, scale) in shapes_and_scales.items()}
+    return {
+        name: scale * random.standard_normal(shape, np.float32) for name, (shape, scale) in shapes_and_scales.items()
+    }
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:

@@ -120,7 +120,7 @@ def mine_rules(
 
 
 def judge_urls(pages: DataFrame, listed: DataFrame, mined_rules: DataFrame) -> DataFrame:
-    """Every row of ``pages`` with its ``host``, ``path``, site ``rule``, ``verdict``, ``mined_rule`` and ``confidence``.
+    """Every page with its ``host``, ``path``, site ``rule``, ``verdict``, ``mined_rule`` and ``confidence``.
 
     ``listed`` is the result of ``listed_urls``, and its verdict comes first. Otherwise the most confident mined rule
     decides; ties go to more support and then to ``block``. A URL that no rule fits, a null or malformed one included,

@@ -79,8 +79,8 @@ def _texts_per_feature(texts: pa.Array) -> np.ndarray:
 def _evidence(counts: np.ndarray, own_text: tuple[int, int] = (0, 0)) -> np.ndarray:
     """By how much each feature raises the log-odds of being flagged, without one text of a class if so asked."""
     totals = counts.sum(axis=1) + 1
-    priors = _PRIOR_TEXTS * totals / totals.sum()
-    clean, flagged = (np.log1p(np.maximum(count - own, 0) / prior) for count, own, prior in zip(counts, own_text, priors))
+    priors = (_PRIOR_TEXTS * totals / totals.sum())[:, None]
+    clean, flagged = np.log1p(np.maximum(counts - np.float32(own_text)[:, None], 0) / priors)
     return np.maximum(flagged - clean - _CHANCE_EVIDENCE, 0)
 
 
