@@ -8,24 +8,34 @@ from pyspark.sql import functions as F
 NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
-# The text up to the next top-level field whose value is a number, and that number.
-_NEXT_NUMBER = rf'\G((?:\A\s*\{{|[^":{{]++|{_STRING}|:(?!\s*[-0-9]))*+:\s*)({NUMBER})'
+# The text up to the next number that is a value, at any depth, and that number.
+_NEXT_NUMBER = rf'\G((?:[^"0-9-]++|{_STRING})*+)((?>{NUMBER}))(?!\s*:)'
+# Two of the noncharacters that Unicode sets aside for a program's own use. They tell a quoted number from a string.
+_MARK = "\ufdd0\ufdef"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def object_fields(text: Column) -> Column:
     """A map of the object's top-level fields to their values as text; null unless the text is one valid JSON object.
 
-    ``from_json`` alone falls short in two ways. It passes numbers through a double, so they are first put in quotes.
+    ``from_json`` alone falls short in two ways. It passes numbers through a double, so they go through it in quotes.
     And it stops at the end of the first value, so the text is parsed as the first of two array elements, which makes
     trailing text an error. The second element holds the text's length, so that no text can close the array by itself.
     """
     length = F.octet_length(text).cast("string")
-    exact = F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"')
+    exact = F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_MARK}$2{_MARK}"')
     pair = F.concat(F.lit("["), exact, F.lit(',{"length":'), length, F.lit("}]"))
 
     def first_if_whole(objects: Column) -> Column:
-        return F.when((F.size(objects) == 2) & (F.get(objects, 1)["length"] == length), F.get(objects, 0))
+        is_whole = (F.size(objects) == 2) & (F.get(objects, 1)["length"] == length)
+        return F.when(is_whole, F.transform_values(F.get(objects, 0), lambda _, value: _unquoted(value)))
 
     # As the argument of a function, the parsed value can be used three times and still be parsed only once.
     return F.transform(F.array(F.from_json(pair, "array<map<string,string>>", _STRICT)), first_if_whole)[0]
+
+
+def _unquoted(value: Column) -> Column:
+    """A value with its numbers as they were written. Inside an object or array they still have their quotes."""
+    for added in (f'"{_MARK}', f'{_MARK}"', _MARK):
+        value = F.replace(value, F.lit(added))
+    return value

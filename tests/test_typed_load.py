@@ -28,6 +28,11 @@ CASES = {
     '{"note":1.50}': {"note": "1.50"},
     r'{"note":"a\":1,\\","count":2}': {"note": 'a":1,\\', "count": 2},
     '{"note":{"count":1},"amount":2}': {"note": '{"count":1}', "amount": Decimal("2.00")},
+    '{"meta":{},"amount":1.004999999999999999}': {"amount": Decimal("1.00")},
+    '{"meta":[{"a":{}}],"count":9007199254740993.0}': {"count": 9007199254740993},
+    '{"meta":{"a":"}"},"amount":9999999999.9949999}': {"amount": Decimal("9999999999.99")},
+    '{"meta":{"a":1},"note":1.50}': {"note": "1.50"},
+    '{"note":[1.50,"2",{"a":-1e400}]}': {"note": '[1.50,"2",{"a":-1e400}]'},
     '{"day":"2022-02-30","name":"four"}': bad("day,name"),
     '{"day":"2022-2-3","count":""}': bad("count,day"),
     '{"count":9223372036854775808,"amount":9999999999.995}': bad("amount,count"),
@@ -38,6 +43,8 @@ CASES = {
     '[{"count":1}]': BAD_PAYLOAD,
     '{"count":1': BAD_PAYLOAD,
     '{"count":01}': BAD_PAYLOAD,
+    '{"count":1,2:3}': BAD_PAYLOAD,
+    '{"count":1.}': BAD_PAYLOAD,
     '{"count":NaN}': BAD_PAYLOAD,
     "{'count':1}": BAD_PAYLOAD,
     '{"count":1} x': BAD_PAYLOAD,
