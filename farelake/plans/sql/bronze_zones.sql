@@ -5,7 +5,7 @@ WITH split AS (
         FOR field IN regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1)
     ] AS fields
     FROM zone_file_lines
-    WHERE trim(line, ' ') <> ''
+    WHERE regexp_matches(line, '[^\x00-\x20]')
     QUALIFY row_number() OVER (ORDER BY line_no) > 1
 )
 SELECT

@@ -9,7 +9,7 @@ from farelake.sources import schemas
 
 
 def read_zone_csv(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line after the header.
+    """One row per line after the header. Lines of nothing but spaces, tabs or other control characters are skipped.
 
     A quote is escaped by doubling it and a backslash means nothing. Names keep their spaces; missing and empty
     fields are null and extra ones are dropped. A row whose id is not an integer stays, with a null id.

@@ -52,6 +52,7 @@ ZONE_LINES = [
     ' 2 ,"South, East","The ""Loop""",N/A,extra',
     '5,"Back\\slash\\","", padded ',
     "   ",
+    "\t \t",
     "6,Short",
     "6,Short",
     ",,,",
