@@ -2,12 +2,13 @@
 
 A single zone's daily counts are mostly noise, so the forecast is a product of three steadier things: the city's
 recent level for the weekday, the zone's share of the city, and how far the zone departs from that share on the
-weekday. Outages and floods of repeated rows are left out of the learning.
+weekday. All earlier days take part, but old ones weigh less, and so do outages and floods of repeated rows.
 """
 
 from __future__ import annotations
 
 import logging
+import math
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -18,11 +19,11 @@ from farelake.session import checkpoint
 
 log = logging.getLogger(__name__)
 
-HISTORY_DAYS = 182
 LEVEL_HALF_LIFE_DAYS = 21
 PATTERN_HALF_LIFE_DAYS = 91
-# A day counts as abnormal if the city had this many times more, or fewer, trips than on the median day.
+# A day loses weight once the city had this many times more, or fewer, trips than on the median of the days around it.
 ABNORMAL_FACTOR = 3
+NEIGHBORING_DAYS = 56
 # A zone's own weekday pattern counts for half once it rests on this many trips.
 PATTERN_PRIOR_TRIPS = 50
 
@@ -37,11 +38,11 @@ def daily_pickups(trips: DataFrame) -> DataFrame:
 def forecast(daily: DataFrame, month: Month) -> DataFrame:
     """``forecast_trips`` for each day of the month and each zone seen before it, from earlier days only."""
     history = daily.where(F.col("trip_date") < month.first_day)
-    days = checkpoint(_normal_days(history, month))
+    days = checkpoint(_weighted_days(history))
     city_trips, zone_trips = F.col("weight") * F.col("city_trips"), F.col("weight") * F.col("trips")
     weekdays = days.groupBy("weekday").agg(
         F.sum(city_trips).alias("city_weight"),
-        (F.sum(city_trips * F.col("trend")) / F.sum("weight")).alias("city_level"),
+        F.try_divide(F.sum(city_trips * F.col("trend")), F.sum("weight")).alias("city_level"),
     )
     zones = (
         history.join(days, "trip_date")
@@ -89,29 +90,34 @@ def _error(kind: str) -> Column:
     return F.sqrt(F.avg(F.pow(F.col(f"{kind}_trips") - F.col("actual_trips"), 2))).alias(f"{kind}_error")
 
 
-def _normal_days(history: DataFrame, month: Month) -> DataFrame:
-    """The city's trips on each normal recent day, with the day's weight. There are at most ``HISTORY_DAYS`` rows.
+def _weighted_days(history: DataFrame) -> DataFrame:
+    """The city's trips on each day, with the day's ``weight``. The windows hold one row per day.
 
-    ``trend`` is the ratio of the level of the last few weeks to that of the whole history.
+    ``trend`` is the ratio of the level of the last few weeks to that of the longer history.
     """
-    age, trips, all_days = F.datediff(F.lit(month.first_day), "trip_date"), F.col("city_trips"), Window.partitionBy()
-    weight, recent_weight = F.pow(0.5, age / PATTERN_HALF_LIFE_DAYS), F.pow(0.5, age / LEVEL_HALF_LIFE_DAYS)
+    trips, all_days = F.col("city_trips"), Window.partitionBy()
+    usual = F.percentile(trips, 0.5).over(Window.orderBy("trip_date").rowsBetween(-NEIGHBORING_DAYS, NEIGHBORING_DAYS))
+    oddness = F.greatest(trips / usual, usual / trips, F.lit(ABNORMAL_FACTOR)) - ABNORMAL_FACTOR
 
-    def level(weights: Column) -> Column:
-        return F.sum(weights * trips).over(all_days) / F.sum(weights).over(all_days)
+    def fading(half_life_days: int) -> Column:
+        """Relative to the day that weighs most, so that no history is too old to count."""
+        log_weight = F.unix_date("trip_date") * math.log(2) / half_life_days - F.col("oddness")
+        return F.exp(log_weight - F.max(log_weight).over(all_days))
+
+    def level(weight: str) -> Column:
+        return F.sum(F.col(weight) * trips).over(all_days) / F.sum(weight).over(all_days)
 
     return (
-        history.where(age <= HISTORY_DAYS)
-        .groupBy("trip_date")
+        history.groupBy("trip_date")
         .agg(F.sum("trips").alias("city_trips"))
-        .withColumn("usual", F.median(trips).over(all_days))
-        .where(trips.between(F.col("usual") / ABNORMAL_FACTOR, F.col("usual") * ABNORMAL_FACTOR))
+        .withColumn("oddness", oddness)
+        .withColumns({"weight": fading(PATTERN_HALF_LIFE_DAYS), "recent_weight": fading(LEVEL_HALF_LIFE_DAYS)})
         .select(
             "trip_date",
             "city_trips",
-            weight.alias("weight"),
+            "weight",
             F.weekday("trip_date").alias("weekday"),
-            F.sum(weight * trips).over(all_days).alias("all_weight"),
-            (level(recent_weight) / level(weight)).alias("trend"),
+            F.sum(F.col("weight") * trips).over(all_days).alias("all_weight"),
+            (level("recent_weight") / level("weight")).alias("trend"),
         )
     )

@@ -2,45 +2,46 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.functions.calendar import hour_start
-from farelake.functions.columns import one_row_each, or_zero, sum_where, sums, union_all
+from farelake.functions.columns import one_row_each, sums
 from farelake.operators import graphs
-from farelake.operators.joins import broadcast_if_small
+from farelake.operators.joins import broadcast_if_small, saved_for_join
 from farelake.session import checkpoint
 from farelake.sources.schemas import ROUTE
 
-# Ever wider areas within which vehicles are matched to demand; each takes what the one before left over.
-SCOPES = ("neighborhood", "borough", "city")
+_MOVES = "array<struct<from_zone: int, to_zone: int, vehicles: bigint, drive_seconds: bigint, leaves_borough: boolean>>"
 
 
 def rebalancing_plan(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """One row per move: how many ``vehicles`` should go from one zone to another to serve an hour of a day.
 
-    A zone has the vehicles that dropped riders there in the hour before, and needs one for each pickup. The plan
-    moves as many as are both spare and needed. It matches them first within a neighborhood, which is a chain of zones
-    that are each other's quickest destination, then within a borough, and only then across the city.
-    ``drive_seconds`` is the usual time of trips on that route, null if there were none.
+    A zone has the vehicles that dropped riders there in the hour before, and needs one for each pickup. The plan moves
+    as many as are both spare and needed, always taking the quickest move that is left. ``drive_seconds`` is the time of
+    the fastest chain of observed routes. Moves that no chain connects have none and come last, those within a borough
+    first.
+
+    Each hour is planned on its own, from at most a quarter of the pairs of zones, however many trips it has.
     """
-    drive_times = checkpoint(usual_drive_times(trips))
+    legs = checkpoint(usual_drive_times(trips).toDF("source", "target", "weight"))
+    drive_times = graphs.shortest_paths(legs).drop("hops").toDF("from_zone", "to_zone", "drive_seconds")
     balances = checkpoint(
         hourly_balances(trips)
-        .join(broadcast_if_small(_neighborhoods(drive_times)), "zone", "left")
         .join(broadcast_if_small(zones.selectExpr("LocationID AS zone", "borough")), "zone", "left")
-        .withColumn("city", F.lit(True))
+        .withColumn("place", F.row_number().over(Window.partitionBy("hour_start").orderBy("zone")) - 1)
     ).repartition(trips.sparkSession.sparkContext.defaultParallelism, "hour_start")
-
-    moves = []
-    for scope in SCOPES:
-        matched, balances = _match_within(balances, scope)
-        moves.append(matched)
+    unmatched = F.sort_array(F.collect_list(F.struct("place", F.abs("balance").alias("vehicles"))))["vehicles"]
+    start = F.struct(F.col("unmatched").cast("array<bigint>").alias("unmatched"), F.array().cast(_MOVES).alias("moves"))
     return (
-        union_all(moves)
-        .join(broadcast_if_small(drive_times), ["from_zone", "to_zone"], "left")
-        .withColumns({"trip_date": F.to_date("hour_start"), "hour_of_day": F.hour("hour_start")})
-        .select("trip_date", "hour_of_day", "from_zone", "to_zone", "vehicles", "scope", "drive_seconds")
+        _options(balances, saved_for_join(drive_times))
+        .join(balances.groupBy("hour_start").agg(unmatched.alias("unmatched")), "hour_start")
+        .select(
+            F.to_date("hour_start").alias("trip_date"),
+            F.hour("hour_start").alias("hour_of_day"),
+            F.inline(F.aggregate("options", start, _take_option, lambda plan: plan["moves"])),
+        )
     )
 
 
@@ -64,38 +65,33 @@ def hourly_balances(trips: DataFrame) -> DataFrame:
     return trips.select(ends).groupBy("hour_start", "zone").agg(*sums("balance")).where("balance <> 0")
 
 
-def _neighborhoods(drive_times: DataFrame) -> DataFrame:
-    both_ways = one_row_each({"node": "from_zone", "other": "to_zone"}, {"node": "to_zone", "other": "from_zone"})
-    quickest = F.min_by("other", F.struct("drive_seconds", "other")).alias("target")
-    nearest = drive_times.select("drive_seconds", both_ways).groupBy("node").agg(quickest)
-    return graphs.pointer_components(checkpoint(nearest)).toDF("zone", "neighborhood")
+def _options(balances: DataFrame, drive_times: DataFrame) -> DataFrame:
+    """Per hour, the possible moves from a zone with spare vehicles to one that lacks some, the best first."""
 
+    def side(condition: str, end: str) -> DataFrame:
+        columns = (F.col(column).alias(f"{end}_{column}") for column in ("zone", "borough", "place"))
+        return balances.where(condition).select("hour_start", *columns)
 
-def _match_within(balances: DataFrame, scope: str) -> tuple[DataFrame, DataFrame]:
-    """The moves inside each area of the scope, and the balances that remain.
-
-    An area's spare vehicles are numbered zone after zone, and so are its missing ones; equal numbers are matched.
-    That gives fewer moves than zones without ever pairing all zones, and a window holds one row per zone.
-    """
-    has_spare, vehicles, last_number = F.col("balance") > 0, F.abs("balance"), F.col("last_number")
-    area = Window.partitionBy("hour_start", scope)
-    zone_after_zone = Window.partitionBy("hour_start", scope, has_spare).orderBy("borough", "neighborhood", "zone")
-    spare, missing = (or_zero(sum_where(vehicles, side).over(area)) for side in (has_spare, ~has_spare))
-    numbered = balances.withColumns(
-        {
-            "last_number": F.sum(vehicles).over(zone_after_zone),
-            "movable": F.when(F.isnull(scope), 0).otherwise(F.least(spare, missing)),
-        }
+    option = F.struct(
+        F.isnull("drive_seconds").alias("is_unconnected"),
+        "drive_seconds",
+        F.coalesce(F.col("from_borough") != F.col("to_borough"), F.lit(True)).alias("leaves_borough"),
+        *("from_zone", "to_zone", "from_place", "to_place"),
     )
-
-    downward = area.orderBy(last_number.desc(), "zone")
-    moves = numbered.where(F.isnotnull(scope)).select(
-        "hour_start",
-        F.last(F.when(has_spare, F.col("zone")), ignorenulls=True).over(downward).alias("from_zone"),
-        F.last(F.when(~has_spare, F.col("zone")), ignorenulls=True).over(downward).alias("to_zone"),
-        (last_number - F.lead(last_number, default=0).over(downward)).alias("vehicles"),
-        F.lit(scope).alias("scope"),
+    return (
+        side("balance > 0", "from")
+        .join(side("balance < 0", "to"), "hour_start")
+        .join(drive_times, ["from_zone", "to_zone"], "left")
+        .groupBy("hour_start")
+        .agg(F.sort_array(F.collect_list(option)).alias("options"))
     )
-    unmatched = F.least(vehicles, last_number - F.col("movable"))
-    remaining = numbered.where(unmatched > 0).withColumn("balance", F.when(has_spare, unmatched).otherwise(-unmatched))
-    return moves.where("vehicles > 0").dropna(subset=["from_zone", "to_zone"]), remaining.select(balances.columns)
+
+
+def _take_option(plan: Column, option: Column) -> Column:
+    """Move as many vehicles as are still unmatched at both ends. A zone's count is at its ``place`` in the hour."""
+    ends = (option["from_place"], option["to_place"])
+    vehicles = F.least(*(F.get(plan["unmatched"], end) for end in ends))
+    unmatched = F.transform(plan["unmatched"], lambda left, at: F.when(at.isin(*ends), left - vehicles).otherwise(left))
+    move = F.struct(option["from_zone"], option["to_zone"], vehicles, option["drive_seconds"], option["leaves_borough"])
+    moves = F.concat(plan["moves"], F.array(move).cast(_MOVES))
+    return F.when(vehicles > 0, F.struct(unmatched.alias("unmatched"), moves.alias("moves"))).otherwise(plan)

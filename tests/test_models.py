@@ -77,6 +77,12 @@ def test_forecast_ignores_the_future_and_a_flood_of_copies(spark):
     assert bag(demand_forecast.forecast(daily, LAST_MONTH), "PULocationID", "round(forecast_trips, 9)") == {(1, 2): 30}
 
 
+def test_forecast_learns_from_history_however_old(spark):
+    daily = spark.range(600).selectExpr("1 PULocationID", "DATE '2025-09-15' - int(id) trip_date", "100L trips")
+    stray = spark.sql("VALUES (1, DATE '2026-03-20', 1L), (1, DATE '0001-01-01', 1L)")
+    assert bag(demand_forecast.forecast(daily.union(stray), LAST_MONTH), "round(forecast_trips)") == {100: 30}
+
+
 def test_duration_model_beats_the_median(spark, small):
     predictions, errors = trip_duration.backtest(Dataset(spark, small).trips, queries.TEST_FROM)
     rows, timed = predictions.toPandas(), valid_trips(small).query("trip_time_seconds > 0")
@@ -152,11 +158,11 @@ def test_rebalancing_moves_exactly_the_vehicles_that_are_spare_and_needed(spark,
     assert not hours_with_spare & hours_with_need
 
 
-def test_rebalancing_prefers_the_zone_next_door(spark):
+def test_rebalancing_takes_the_quickest_moves_also_by_way_of_other_zones(spark):
     def ride(pickup, minutes, start, end):
         return trip(pickup, minutes, PULocationID=start, DOLocationID=end)
 
-    short_hops = [ride("2024-01-01 08:00", 3, 1, 4), ride("2024-01-02 08:00", 4, 2, 3)]
+    short_hops = [ride("2024-01-01", 3, 1, 4), ride("2024-01-02", 1, 2, 7), ride("2024-01-03", 3, 7, 3)]
     arrivals = [ride("2024-01-10 08:00", 30, 9, zone) for zone in (1, 2)]
     departures = [ride("2024-01-10 09:00", 30, zone, 9) for zone in (3, 4)]
     trips = silver_frame(spark, short_hops + arrivals + departures)
