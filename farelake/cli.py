@@ -15,10 +15,11 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.functions.calendar import Month
-from farelake.operators import zones
-from farelake.plans import export, gold, history, landing, maintenance, medallion, serving, silver
-from farelake.plans.lakehouse import LAYER_TABLES, TABLES, Lakehouse
+from farelake.operators import validation, zones
+from farelake.plans import export, file_skipping, gold, history, landing, maintenance, medallion, serving, silver
+from farelake.plans.lakehouse import LAYER_TABLES, SERVING_TABLES, TABLES, Lakehouse
 from farelake.registry import QUERIES
+from farelake.reports import by_name
 from farelake.reports.estimates import distinct_routes
 from farelake.session import build_session
 from farelake.sources import raw_area, schemas
@@ -34,14 +35,19 @@ _STREAMS: dict[str, Callable[[Inbox, Lakehouse, str], object]] = {
     "distinct": lambda inbox, lake, state: ingest.ingest_distinct(inbox, lake.bronze, state),
     "deliveries": lambda inbox, lake, state: ingest.apply_deliveries(inbox, lake.bronze, state),
     "silver": lambda inbox, lake, state: ingest.ingest_silver(inbox, lake.silver, state),
-    "marts": lambda inbox, lake, state: aggregates.refresh_marts(inbox, _listed_zones(lake), lake.gold, state),
-    "hourly-demand": lambda inbox, lake, state: aggregates.refresh_hourly_demand(inbox, lake.gold, state),
+    "marts": lambda inbox, lake, state: aggregates.refresh_marts(
+        inbox, _listed_zones(lake), lake.gold, state, silver.rules_in_force(lake.silver)
+    ),
+    "hourly-demand": lambda inbox, lake, state: aggregates.refresh_hourly_demand(
+        inbox, lake.gold, state, silver.rules_in_force(lake.silver)
+    ),
     "serving": lambda inbox, lake, state: upsert_daily_zone(inbox, lake.serving, state),
 }
 # How a query's parameter is read from text, by its type. Any other type reads the text itself.
 _PARAMETER_READERS: dict[object, Callable[[str], object]] = {
     Month: Month.parse,
     Sequence[Month]: lambda text: [Month.parse(month) for month in text.split(",")],
+    Sequence[str]: lambda text: text.split(",") if text else [],
     date: date.fromisoformat,
     datetime: datetime.fromisoformat,
 }
@@ -94,7 +100,7 @@ def refresh(lake: Lakehouse, options: Options) -> DataFrame:
 
 def deliver(lake: Lakehouse, options: Options) -> DataFrame:
     """Take reissued monthly files through every layer, keeping the replaced editions."""
-    medallion.apply_deliveries(lake, _read(lake.spark, options.deliveries, schemas.DELIVERIES))
+    medallion.apply_deliveries(lake, lake.spark.read.option("mergeSchema", True).parquet(options.deliveries))
     return medallion.row_counts(lake)
 
 
@@ -103,9 +109,23 @@ def as_of(lake: Lakehouse, options: Options) -> DataFrame:
     return history.read_as_of(lake.bronze, options.moment)
 
 
+def restore(lake: Lakehouse, options: Options) -> DataFrame:
+    """Undo the deliveries that came after a moment, in every layer."""
+    medallion.restore(lake, options.moment)
+    return medallion.row_counts(lake)
+
+
+def change_rules(lake: Lakehouse, options: Options) -> DataFrame:
+    """Put other validation rules in force, and reprocess the stored trips by them."""
+    rules = validation.Rules(options.max_miles, options.max_base_fare, tuple(options.switch_off))
+    return medallion.change_rules(lake, rules).orderBy(*schemas.MONTH)
+
+
 def upsert_zones(lake: Lakehouse, options: Options) -> DataFrame:
-    """Merge a newer zone file into the zone dimension, which the marts use from then on."""
-    return silver.upsert_zones(read_zone_list(lake.spark, options.zone_file), lake.silver)
+    """Merge a newer zone file into the zone dimension, and rewrite the mart partitions that use a renamed zone."""
+    merged = silver.merged_zones(read_zone_list(lake.spark, options.zone_file), lake.silver)
+    medallion.rename_zones(lake, options.zone_file)
+    return merged
 
 
 def sketch_routes(lake: Lakehouse, options: Options) -> DataFrame:
@@ -142,6 +162,12 @@ def cluster(lake: Lakehouse, options: Options) -> None:
     maintenance.cluster_table(lake.table(options.table), options.columns, options.file_bytes, options.months)
 
 
+def lookup_costs(lake: Lakehouse, options: Options) -> DataFrame:
+    """Measure the files and bytes that lookups by a table's clustering columns have to read."""
+    table = lake.table(options.table)
+    return file_skipping.lookup_costs(table, table.spec.cluster_by)
+
+
 def stream(lake: Lakehouse, options: Options) -> None:
     """Process the files that have arrived in a folder since the stream's last run."""
     inbox = Inbox(lake.spark, options.inbox, options.files_per_batch)
@@ -155,6 +181,23 @@ def sql(lake: Lakehouse, options: Options) -> DataFrame:
     return lake.spark.sql(options.statement)
 
 
+def inventory(lake: Lakehouse, options: Options) -> DataFrame:
+    """Name the stored tables in the catalog, and count by name what each holds per month."""
+    lake.register(options.prefix)
+    stored = {tuple(name.split(".")): f"{options.prefix}{name}" for name in TABLES if lake.table(name).exists()}
+    return by_name.inventory(lake.spark, stored).orderBy("layer", "table_name", *schemas.MONTH)
+
+
+def insights(lake: Lakehouse, options: Options) -> DataFrame:
+    """Run one of the seven business reports on the serving tables, or list the figures of all of them."""
+    database = f"{options.prefix}serving"
+    lake.serving.register(database, SERVING_TABLES.values())
+    reports = by_name.serving_reports(lake.spark, database)
+    if options.report and options.report not in reports:
+        raise SystemExit(f"The reports are {', '.join(reports)}.")
+    return reports[options.report] if options.report else by_name.as_measures(lake.spark, reports)
+
+
 def query(lake: Lakehouse, options: Options) -> DataFrame:
     """Run a query by name: a report or model on a lakehouse, or any query on a dataset."""
     function = QUERIES[options.name]
@@ -182,7 +225,7 @@ def _read(spark: SparkSession, path: str, schema: schemas.Schema) -> DataFrame:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="farelake", description="A lakehouse for ride-hail trip records.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    common, publisher, rewriting = _option_groups()
+    common, publisher, rewriting, naming = _option_groups()
 
     def add(command: Callable, *groups: argparse.ArgumentParser, **settings) -> argparse.ArgumentParser:
         name, purpose = command.__name__.replace("_", "-"), command.__doc__
@@ -208,12 +251,20 @@ def _parser() -> argparse.ArgumentParser:
 
     add(deliver).add_argument("deliveries", help="a Parquet table of trips with year, month and delivered_at")
     add(as_of).add_argument("moment", type=datetime.fromisoformat, help="YYYY-MM-DD, with or without a time")
+    add(restore).add_argument("moment", type=datetime.fromisoformat, help="YYYY-MM-DD, with or without a time")
+
+    subparser, standard = add(change_rules), validation.STANDARD_RULES
+    subparser.add_argument("--max-miles", type=float, default=standard.max_miles, help="(default: %(default)s)")
+    subparser.add_argument("--max-base-fare", type=float, default=standard.max_base_fare, help="(default: %(default)s)")
+    subparser.add_argument("--switch-off", nargs="+", choices=standard.conditions(), default=(), metavar="RULE")
+
     add(upsert_zones).add_argument("zone_file", help="the newer zone CSV file")
     add(sketch_routes).add_argument("--months", nargs="+", type=Month.parse, help="read only these (default: all)")
     add(reconcile)
     add(list_stage)
     add(load).add_argument("stage", help="a Parquet table of record_id, folder, file_name and payload")
     add(compact, rewriting)
+    add(lookup_costs).add_argument("table", choices=[name for name, spec in TABLES.items() if spec.cluster_by])
 
     subparser = add(cluster, rewriting)
     subparser.add_argument("columns", nargs="+", help="the columns that lookups use")
@@ -224,10 +275,11 @@ def _parser() -> argparse.ArgumentParser:
     subparser.add_argument("inbox", help="the folder in which Parquet files arrive")
     subparser.add_argument("--files-per-batch", type=int)
 
-    subparser = add(sql)
+    subparser = add(sql, naming)
     subparser.add_argument("statement")
     subparser.add_argument("--layer", choices=LAYER_TABLES, default="serving", help="where bare table names are found")
-    subparser.add_argument("--prefix", default="", help="put before the database names, in a shared catalog")
+    add(inventory, naming)
+    add(insights, naming).add_argument("report", nargs="?", help="such as market_growth (default: all, in one table)")
 
     listing = "\n".join(f"  {name:27} {function.__doc__}" for name, function in QUERIES.items())
     subparser = add(query, epilog=f"queries:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter)
@@ -237,8 +289,8 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _option_groups() -> list[argparse.ArgumentParser]:
-    """The options of all commands, of those that read published files, and of those that rewrite a table."""
-    common, publisher, rewriting = groups = [argparse.ArgumentParser(add_help=False) for _ in range(3)]
+    """The options of all commands, and of those that read published files, rewrite a table or use the catalog."""
+    common, publisher, rewriting, naming = groups = [argparse.ArgumentParser(add_help=False) for _ in range(4)]
     common.add_argument("folder", help="where the lakehouse's tables are")
     common.add_argument("--raw", help="the raw area (default: FOLDER/raw/trips)")
     common.add_argument("--zone-list", help="the zone list (default: FOLDER/raw/zones.csv)")
@@ -249,4 +301,5 @@ def _option_groups() -> list[argparse.ArgumentParser]:
     publisher.add_argument("--file-name", default=raw_area.PUBLISHED_FILE_NAME, help="(default: %(default)s)")
     rewriting.add_argument("table", choices=TABLES, metavar="table", help="one of %(choices)s")
     rewriting.add_argument("--file-bytes", type=int, default=maintenance.TARGET_FILE_BYTES, help="the target file size")
+    naming.add_argument("--prefix", default="", help="put before the database names, in a shared catalog")
     return groups

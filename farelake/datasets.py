@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from farelake.functions.calendar import Month
 from farelake.operators import marts, validation, zones
 from farelake.plans.lakehouse import Lakehouse
-from farelake.plans.silver import read_zones
+from farelake.plans.silver import read_zones, rules_in_force
 from farelake.session import new_work_folder
 from farelake.sources import schemas
 
@@ -63,10 +63,15 @@ class Dataset:
         """The company that holds each license."""
         return self._read("licensees", schemas.LICENSEES)
 
+    @cached_property
+    def rules(self) -> validation.Rules:
+        """The rules that a trip must pass."""
+        return validation.STANDARD_RULES
+
     @cached_property
     def trips(self) -> DataFrame:
         """The cleaned, valid trips."""
-        return validation.valid_trips(self.raw)
+        return validation.valid_trips(self.raw, self.rules)
 
     @cached_property
     def zones(self) -> DataFrame:
@@ -110,6 +115,11 @@ class StoredLayers(Dataset):
         """The bronze zones."""
         return self.lake.table("bronze.zones").read()
 
+    @cached_property
+    def rules(self) -> validation.Rules:
+        """The rules in force in the silver layer."""
+        return rules_in_force(self.lake.silver)
+
     @cached_property
     def trips(self) -> DataFrame:
         """The silver trips."""

@@ -59,7 +59,7 @@ def rounded_mean(hundredths: Column, count: Column) -> Column:
     Like a decimal average it is rounded to six places and then to two, so 0.49995 of a hundredth already rounds up.
     """
     rounds_up = 100_000 * F.abs(hundredths % count) >= 49_995 * count
-    mean = _whole_quotient(hundredths, count) + F.when(rounds_up, F.signum(hundredths)).otherwise(0)
+    mean = F.call_function("div", hundredths, count) + F.when(rounds_up, F.signum(hundredths)).otherwise(0)
     return from_hundredths(F.when(count > 0, mean), precision=10)
 
 
@@ -68,7 +68,8 @@ def rounded_ratio(numerator: Column | str, denominator: Column | str, precision:
 
     Decimal ``/`` rounds by itself, so the quotient is cut off after the third place, which cannot move a tie.
     """
-    thousandths = _whole_quotient(as_column(numerator).cast("decimal(26,2)") * 1000, F.nullifzero(denominator))
+    scaled, divisor = as_column(numerator).cast("decimal(30,2)") * 1000, F.nullifzero(denominator)
+    thousandths = (scaled - scaled % divisor) / divisor
     return (thousandths * Decimal("0.001")).try_cast(f"decimal({precision},2)")
 
 
@@ -77,10 +78,6 @@ def percent(part: Column | str, whole: Column | str, precision: int = 18) -> Col
     return rounded_ratio(100 * as_column(part), whole, precision)
 
 
-def percent_change(current: str, previous: str) -> Column:
+def percent_change(current: str, previous: str, precision: int = 18) -> Column:
     """The change as a percentage of the previous value, to two places; null if that is zero."""
-    return percent(F.col(current) - F.col(previous), previous)
-
-
-def _whole_quotient(dividend: Column, divisor: Column) -> Column:
-    return F.call_function("div", dividend, divisor)
+    return percent(F.col(current) - F.col(previous), previous, precision)

@@ -6,43 +6,32 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-BUCKET_BITS = 8
-# The share of values at each end of a column's range that is left to the outermost bucket.
-_OUTLIER_SHARE = 0.01
+# The columns share this many bits, so a curve has at most 65,536 positions.
+CURVE_BITS = 16
 
 
-def sort_number(column: str, data_type: T.DataType) -> Column:
-    """A double that never decreases as the column's value increases, so that any column can be cut into buckets."""
-    if isinstance(data_type, (T.NumericType, T.BooleanType, T.TimestampType)):
-        return F.col(column).cast("double")
-    if isinstance(data_type, T.DateType):
-        return F.unix_date(column).cast("double")
-    if isinstance(data_type, T.TimestampNTZType):
-        return (F.col(column) - F.expr("TIMESTAMP_NTZ '1970-01-01'")).cast("bigint").cast("double")
-    if isinstance(data_type, T.StringType):
-        # A double holds thirteen hex digits. Texts that agree in these share a bucket and then sort by whole value.
-        return F.conv(F.rpad(F.hex(column), 13, "0"), 16, 10).cast("double")
-    raise ValueError(f"Cannot cluster by {column}, which is of type {data_type.simpleString()}.")
+def bits_per_column(columns: int) -> int:
+    """The bits of each column's bucket, on a curve through that many columns."""
+    if columns > CURVE_BITS // 2:
+        raise ValueError(f"A Z-order takes at most {CURVE_BITS // 2} columns.")
+    return CURVE_BITS // max(columns, 1)
 
 
-def usual_range(number: Column) -> Column:
-    """Aggregate: the least and greatest value, as an array, leaving out stray ones that would stretch the buckets."""
-    return F.percentile_approx(number, [_OUTLIER_SHARE, 1 - _OUTLIER_SHARE], round(5 / _OUTLIER_SHARE))
+def rank_among(value: Column, ascending: Column, max_size: int) -> Column:
+    """How many elements of a sorted array are less than the whole value, by binary search; 0 for null."""
 
+    def advanced(rank: Column, step: Column) -> Column:
+        return F.when(F.get(ascending, rank + step - 1) < value, rank + step).otherwise(rank)
 
-def bucket(number: Column, bounds: Column) -> Column:
-    """Which of ``2 ** BUCKET_BITS`` equally wide buckets of a ``usual_range`` the number is in; 0 for null."""
-    return F.coalesce(F.width_bucket(number, bounds[0], bounds[1], F.lit(2**BUCKET_BITS - 2)), F.lit(0))
+    return F.aggregate(F.lit([2**bit for bit in reversed(range(max_size.bit_length()))]), F.lit(0), advanced)
 
 
 def interleave(buckets: Sequence[str]) -> Column:
     """The position on the curve: the bits of the buckets taken in turn, the first column's being the highest."""
-    if not 0 < len(buckets) * BUCKET_BITS < 64:
-        raise ValueError(f"A Z-order takes 1 to {63 // BUCKET_BITS} columns.")
-    return sum(
-        F.shiftleft(column.bitwiseAND(2**bit), bit * (len(buckets) - 1) + place)
-        for place, column in enumerate(map(F.col, reversed(buckets)))
-        for bit in range(BUCKET_BITS)
+    terms = (
+        f"shiftleft({bucket} & {2**bit}, {bit * (len(buckets) - 1) + place})"
+        for place, bucket in enumerate(reversed(buckets))
+        for bit in range(bits_per_column(len(buckets)))
     )
+    return F.expr(" + ".join(["0", *terms]))

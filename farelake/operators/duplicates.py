@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.operators.joins import broadcast_if_small, saved_for_join
+from farelake.session import checkpoint
 
 
 def with_fingerprint(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
@@ -27,9 +28,13 @@ def suspects(rows: DataFrame) -> DataFrame:
 
 
 def not_seen_before(arriving: DataFrame, earlier: DataFrame) -> DataFrame:
-    """One copy of each arriving row that is not among the earlier ones. Both have fingerprints of their whole rows."""
+    """One copy of each arriving row that is not among the earlier ones. Both have fingerprints of their whole rows.
+
+    Earlier rows are first filtered by the arriving fingerprints, so what is shuffled follows the number that arrive.
+    """
     columns = arriving.columns
-    both = arriving.withColumn("is_new", F.lit(True)).union(earlier.select(*columns, F.lit(False)))
+    earlier = earlier.join(saved_for_join(arriving.select("fingerprint").distinct()), "fingerprint", "left_semi")
+    both = arriving.withColumn("is_new", F.lit(True)).union(checkpoint(earlier).select(*columns, F.lit(False)))
     shared = saved_for_join(
         both.groupBy("fingerprint")
         .agg(F.count("*").alias("copies"), F.bool_or("is_new").alias("is_arriving"))

@@ -6,7 +6,7 @@ import math
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.functions import z_order
@@ -17,15 +17,14 @@ from farelake.sources.partitions import Partition
 
 # About 100 MB of silver trips.
 ROWS_PER_FILE = 2_000_000
-# Keeping all cores busy is worth smaller files, but none smaller than this.
-MIN_ROWS_PER_TASK = 100_000
-# Spark's sample cannot balance more ranges than this. Beyond it tasks grow, and the writer cuts them into files.
-MAX_RANGES = 50_000
+# A column's values are ranked against those of this many rows of their partition.
+_LANDMARK_ROWS = 1000
 
 
 def one_file_per_partition(rows: DataFrame, partition_by: Sequence[str], cluster_by: Sequence[str]) -> DataFrame:
     """For aggregates, whose grain limits the size of a partition however many trips lie behind it."""
-    return rows.repartition(_cores(rows), *partition_by).sortWithinPartitions(*partition_by, *cluster_by)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, *partition_by).sortWithinPartitions(*partition_by, *cluster_by)
 
 
 def rebalanced(rows: DataFrame, partition_by: Sequence[str], cluster_by: Sequence[str]) -> DataFrame:
@@ -33,72 +32,115 @@ def rebalanced(rows: DataFrame, partition_by: Sequence[str], cluster_by: Sequenc
     return rows.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by, *cluster_by)
 
 
-def evenly_spread(
+def count_cells(rows: DataFrame, partition_by: Sequence[str], cluster_by: Sequence[str]) -> DataFrame:
+    """The ``records`` in each *cell*: the rows of a partition that agree in all clustering columns."""
+    return rows.groupBy(*dict.fromkeys([*partition_by, *cluster_by])).agg(F.count("*").alias("records"))
+
+
+def files_for(cells: DataFrame, partition_by: Sequence[str], rows_per_file: int) -> dict[Partition, int]:
+    """How many files of at most about that many rows each partition needs."""
+    sizes = cells.groupBy(*partition_by).agg(F.sum("records")).collect()
+    return {tuple(partition): math.ceil(records / rows_per_file) for *partition, records in sizes}
+
+
+def z_ordered(
     rows: DataFrame, partition_by: Sequence[str], cluster_by: Sequence[str], file_counts: Mapping[Partition, int]
 ) -> DataFrame:
-    """Deal each partition's rows out to a given number of files, one task per file."""
-    first_tasks = accumulate(file_counts.values(), initial=0)
-    slots = literal_rows(
-        rows.sparkSession,
-        [(*partition, count, first) for (partition, count), first in zip(file_counts.items(), first_tasks)],
-        {**dict(rows.select(*partition_by).dtypes), "_files": "int", "_first_task": "int"},
-    ).select(_partition_key(partition_by), "_files", "_first_task")
-    lot = F.hash(*map(quoted, rows.columns), F.spark_partition_id())
+    """``along_curve`` for columns of any type and with any number of values. Without columns, it deals rows out evenly.
+
+    Each whole value is first replaced by its rank among some rows of its partition, which limits the number of cells.
+    """
+    ranks = {f"_rank_{number}": column for number, column in enumerate(cluster_by)}
+    ranked = _with_coarse_ranks(rows, partition_by, ranks) if ranks else rows
+    cells = count_cells(ranked, partition_by, list(ranks))
+    return along_curve(ranked, partition_by, list(ranks), file_counts, cells).select(*map(quoted, rows.columns))
+
+
+def along_curve(
+    rows: DataFrame,
+    partition_by: Sequence[str],
+    cluster_by: Sequence[str],
+    file_counts: Mapping[Partition, int],
+    cells: DataFrame,
+) -> DataFrame:
+    """Cut each partition into equal files along a Z-order curve, so that they cover narrow ranges of every column.
+
+    The cuts are found from the rows' ``count_cells``, of which a partition must have few, as with days and zones. The
+    rows themselves are read and shuffled once, to one task per file.
+
+    Within its cell a row is placed by its position in the input, so even a mass of identical rows is spread over many
+    files. The rows must come from files with no shuffle on the way, so that a repeated task finds the same positions.
+    """
+    cell = _key([*partition_by, *cluster_by]).alias("_cell")
+    stretches = _stretches(cells, partition_by, cluster_by, file_counts).select(cell, "_z", "_from", "_length", "_last")
+    within_cell = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(2**30)) / 2**30
+    task = F.least(F.floor(F.col("_from") + F.col("_within") * F.col("_length")), "_last")
     return (
-        rows.select("*", _partition_key(partition_by))
-        .join(broadcast_if_small(slots), "_partition")
-        .withColumn("_task", F.col("_first_task") + F.pmod(lot, "_files"))
-        .repartitionById(sum(file_counts.values()), "_task")
-        .sortWithinPartitions(*partition_by, *cluster_by, "_task")
-        .drop(*slots.columns, "_task")
+        rows.select("*", cell, within_cell.alias("_within"))
+        .join(saved_for_join(stretches), "_cell")
+        .withColumn("_task", task.cast("int"))
+        .select(*map(quoted, rows.columns), "_z", "_task")
+        .repartitionById(max(sum(file_counts.values()), 1), "_task")
+        .sortWithinPartitions(*partition_by, "_z", *cluster_by)
+        .drop("_z", "_task")
     )
 
 
-def z_ordered(
-    rows: DataFrame, partition_by: Sequence[str], cluster_by: Sequence[str], rows_per_file: int = ROWS_PER_FILE
+def _stretches(
+    cells: DataFrame, partition_by: Sequence[str], cluster_by: Sequence[str], file_counts: Mapping[Partition, int]
 ) -> DataFrame:
-    """Cut each partition into files along a Z-order curve, so that they cover narrow ranges of every column.
-
-    A first, narrow pass finds each partition's size and the range of each column in it. Taking the ranges per partition
-    gives a month's thirty dates as much weight on the curve as all the zones.
+    """Give each cell its position ``_z`` on the curve, and its stretch of a line on which task n runs from n to n + 1.
 
-    A row's position in the input breaks ties, so even a mass of identical rows is spread over many files. The rows must
-    come from files with no shuffle on the way, so that a repeated task finds them in the same positions.
+    A value's bucket is the share of its partition's rows that lie above it, so a month's thirty dates get as much
+    weight on the curve as all the zones, and a stray value stretches nothing.
     """
-    numbers = {f"_range_{column}": z_order.sort_number(column, rows.schema[column].dataType) for column in cluster_by}
-    ranges = [z_order.usual_range(number).alias(name) for name, number in numbers.items()]
-    sizes = Observation()
-    profile = (
-        rows.groupBy(*partition_by)
-        .agg(F.count("*").alias("_rows"), *ranges)
-        .observe(sizes, F.sum("_rows").alias("total"), F.max("_rows").alias("largest"))
-        .select(_partition_key(partition_by), *numbers)
-    )
-    buckets = {f"_bucket{name}": z_order.bucket(number, F.col(name)) for name, number in numbers.items()}
-    placed = (
-        rows.select("*", _partition_key(partition_by), F.monotonically_increasing_id().alias("_row"))
-        .join(saved_for_join(profile), "_partition")
+    first_tasks = accumulate(file_counts.values(), initial=0)
+    tasks = literal_rows(
+        cells.sparkSession,
+        [(*partition, count, first) for (partition, count), first in zip(file_counts.items(), first_tasks)],
+        {**dict(cells.select(*partition_by).dtypes), "_files": "int", "_first": "int"},
+    ).select(_key(partition_by).alias("_partition"), "_files", "_first")
+    partition, records, total = Window.partitionBy("_partition"), F.col("records"), F.col("_total")
+    bucket_count = 2 ** z_order.bits_per_column(len(cluster_by))
+    buckets = {
+        f"_bucket_{number}": F.floor(bucket_count * (total - F.sum(records).over(partition.orderBy(column))) / total)
+        for number, column in enumerate(cluster_by)
+    }
+    before = F.sum(records).over(partition.orderBy("_z", *cluster_by)) - records
+    return (
+        cells.withColumn("_partition", _key(partition_by))
+        .join(broadcast_if_small(tasks), "_partition", "left")
+        .withColumn("_total", F.sum(records).over(partition))
         .withColumns(buckets)
         .withColumn("_z", z_order.interleave(list(buckets)))
-        .drop(*profile.columns, *buckets)
-    )
-
-    total, largest = sizes.get["total"] or 1, sizes.get["largest"] or 1
-    rows_per_task = min(rows_per_file, max(math.ceil(total / _cores(rows)), MIN_ROWS_PER_TASK))
-    if partition_by and largest <= rows_per_task:
-        return one_file_per_partition(placed.drop("_row"), partition_by, ("_z", *cluster_by)).drop("_z")
-    order = (*partition_by, "_z", *cluster_by)
-    return (
-        placed.repartitionByRange(min(math.ceil(total / rows_per_task), MAX_RANGES), *order, "_row")
-        .sortWithinPartitions(*order)
-        .drop("_z", "_row")
+        .withColumns(
+            {
+                "_from": F.col("_first") + F.col("_files") * before / total,
+                "_length": F.col("_files") * records / total,
+                "_last": F.col("_first") + F.col("_files") - 1,
+            }
+        )
     )
 
 
-def _partition_key(partition_by: Sequence[str]) -> Column:
-    """A struct joins on null partition values too, and the constant gives an unpartitioned table a key."""
-    return F.struct(*partition_by, F.lit(0)).alias("_partition")
+def _with_coarse_ranks(rows: DataFrame, partition_by: Sequence[str], ranks: Mapping[str, str]) -> DataFrame:
+    keyed = rows.withColumn("_partition", _key(partition_by))
+    landmarks = (
+        keyed.select("_partition", *ranks.values(), F.xxhash64(F.monotonically_increasing_id()).alias("_lot"))
+        .withColumn("_draw", F.row_number().over(Window.partitionBy("_partition").orderBy("_lot")))
+        .where(F.col("_draw") <= _LANDMARK_ROWS)
+        .groupBy("_partition")
+        .agg(*(F.sort_array(F.collect_list(column)).alias(name) for name, column in ranks.items()))
+    )
+    levels = 2 ** z_order.bits_per_column(len(ranks))
+    return keyed.join(saved_for_join(landmarks), "_partition").withColumns(
+        {
+            name: F.floor(levels * z_order.rank_among(F.col(column), F.col(name), _LANDMARK_ROWS) / (F.size(name) + 1))
+            for name, column in ranks.items()
+        }
+    )
 
 
-def _cores(rows: DataFrame) -> int:
-    return rows.sparkSession.sparkContext.defaultParallelism
+def _key(columns: Sequence[str]) -> Column:
+    """A struct joins on null values too, and the constant gives an unpartitioned table a key."""
+    return F.struct(*dict.fromkeys(columns), F.lit(0))

@@ -2,68 +2,90 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from decimal import ROUND_FLOOR, Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.columns import all_of
 from farelake.operators.cleaning import clean
 
-# The licenses of the high-volume ride-hail companies, and the largest plausible distance and base fare.
+# The licenses of the high-volume ride-hail companies.
 KNOWN_LICENSES = ("HV0002", "HV0003", "HV0004", "HV0005")
-MAX_MILES = 500
-MAX_BASE_FARE = 10000
 
 
-def _cleans_into_range(column: str, limit: int) -> str:
+@dataclass(frozen=True)
+class Rules:
+    """The largest plausible distance and base fare, and the names of any rules that are not applied."""
+
+    max_miles: float = 500
+    max_base_fare: float = 10000
+    switched_off: tuple[str, ...] = ()
+
+    def __post_init__(self) -> None:
+        # The later layers are partitioned by the pickup, so they cannot do without it.
+        if refused := set(self.switched_off) - (self._all_conditions().keys() - {"pickup_present"}):
+            raise ValueError(f"There is no rule {', '.join(sorted(refused))} that could be switched off.")
+
+    def conditions(self) -> dict[str, str]:
+        """The rules that apply, by name, as SQL. A rule that gives null fails."""
+        return {name: text for name, text in self._all_conditions().items() if name not in self.switched_off}
+
+    def _all_conditions(self) -> dict[str, str]:
+        """They judge the cleaned values but are stated on the raw columns, so that they reach the Parquet scan."""
+        return {
+            "pickup_present": "pickup_datetime IS NOT NULL",
+            "dropoff_present": "dropoff_datetime IS NOT NULL",
+            "pickup_zone_present": "PULocationID IS NOT NULL",
+            "dropoff_zone_present": "DOLocationID IS NOT NULL",
+            "miles_range": _cleans_into_range("trip_miles", self.max_miles),
+            "fare_range": _cleans_into_range("base_passenger_fare", self.max_base_fare),
+            "dropoff_after_pickup": "dropoff_datetime > pickup_datetime",
+            "pickup_after_request": "pickup_datetime >= request_datetime",
+            "license_known": f"hvfhs_license_num IN {KNOWN_LICENSES}",
+        }
+
+
+def _cleans_into_range(column: str, limit: float) -> str:
     """True if the raw value, with null as 0 and rounded to two places, lies between 0 and the limit."""
-    return f"{column} IS NULL OR ({column} > -0.005D AND {column} < {limit}.005D)"
+    rounds_above = Decimal(str(limit)).quantize(Decimal("0.01"), ROUND_FLOOR) + Decimal("0.005")
+    return f"{column} IS NULL OR ({column} > -0.005D AND {column} < {rounds_above}D)"
 
 
-# The rules judge the cleaned values but are stated on the raw columns: that way they reach the Parquet scan, and no
-# decimal is computed just to test it. A rule that gives null fails.
-RULES = {
-    "pickup_present": "pickup_datetime IS NOT NULL",
-    "dropoff_present": "dropoff_datetime IS NOT NULL",
-    "pickup_zone_present": "PULocationID IS NOT NULL",
-    "dropoff_zone_present": "DOLocationID IS NOT NULL",
-    "miles_range": _cleans_into_range("trip_miles", MAX_MILES),
-    "fare_range": _cleans_into_range("base_passenger_fare", MAX_BASE_FARE),
-    "dropoff_after_pickup": "dropoff_datetime > pickup_datetime",
-    "pickup_after_request": "pickup_datetime >= request_datetime",
-    "license_known": f"hvfhs_license_num IN {KNOWN_LICENSES}",
-}
+STANDARD_RULES = Rules()
 
 
-def breaks(rule: str) -> Column:
+def breaks(rule: str, rules: Rules = STANDARD_RULES) -> Column:
     """True for a raw trip that fails the rule of that name, and otherwise false."""
-    return ~F.coalesce(F.expr(RULES[rule]), F.lit(False))
+    return ~F.coalesce(F.expr(rules.conditions()[rule]), F.lit(False))
 
 
-def is_valid() -> Column:
+def is_valid(rules: Rules = STANDARD_RULES) -> Column:
     """True for a raw trip that passes every rule, and otherwise false."""
-    return F.coalesce(_all_rules(), F.lit(False))
+    return F.coalesce(_all_hold(rules), F.lit(False))
 
 
-def passing(raw: DataFrame) -> DataFrame:
+def passing(raw: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """The raw trips that pass every rule, as received. Repeated rows all stay."""
-    return raw.where(_all_rules())
+    return raw.where(_all_hold(rules))
 
 
-def valid_trips(raw: DataFrame) -> DataFrame:
+def valid_trips(raw: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """The cleaned trips that pass every rule."""
-    return clean(passing(raw))
+    return clean(passing(raw, rules))
 
 
-def rejected_trips(raw: DataFrame) -> DataFrame:
+def rejected_trips(raw: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """The other trips, as received, with ``failed_rules`` naming every rule that each one breaks."""
-    failed_rules = F.concat_ws(",", *(F.when(breaks(rule), rule) for rule in RULES))
-    return raw.where(~is_valid()).withColumn("failed_rules", failed_rules)
+    failed_rules = F.concat_ws(",", *(F.when(breaks(rule, rules), rule) for rule in rules.conditions()))
+    return raw.where(~is_valid(rules)).withColumn("failed_rules", failed_rules)
 
 
-def count_valid(raw: DataFrame, *key: Column | str) -> DataFrame:
+def count_valid(raw: DataFrame, *key: Column | str, rules: Rules = STANDARD_RULES) -> DataFrame:
     """``records`` and ``valid_records`` per group."""
-    return raw.groupBy(*key).agg(F.count("*").alias("records"), F.count_if(is_valid()).alias("valid_records"))
+    return raw.groupBy(*key).agg(F.count("*").alias("records"), F.count_if(is_valid(rules)).alias("valid_records"))
 
 
-def _all_rules() -> Column:
-    return all_of(map(F.expr, RULES.values()))
+def _all_hold(rules: Rules) -> Column:
+    return all_of(map(F.expr, rules.conditions().values()))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.functions.columns import or_zero, sum_where
+from farelake.functions.columns import all_of, or_zero, sum_where
 from farelake.operators.joins import broadcast_if_small
 
 NAME_COLUMNS = ("borough", "zone", "service_zone")
@@ -76,6 +76,13 @@ def upsert(zones: DataFrame, newer_zones: DataFrame) -> DataFrame:
     return current.join(newer, "LocationID", "full").select("LocationID", *names, action.alias("action"))
 
 
+def renamed(zones: DataFrame, newer_zones: DataFrame) -> DataFrame:
+    """The ids whose names differ in two dimensions, and if each ``has_new_borough``. Unlisted ids have no names."""
+    same = {column: F.equal_null(f"old.{column}", f"new.{column}") for column in NAME_COLUMNS}
+    both = zones.alias("old").join(newer_zones.alias("new"), "LocationID", "full")
+    return both.where(~all_of(same.values())).select("LocationID", (~same["borough"]).alias("has_new_borough"))
+
+
 def with_zone_names(rows: DataFrame, zones: DataFrame) -> DataFrame:
     """Add ``pickup_borough``, ``dropoff_zone`` and so on, for whichever of the two zone ids the rows have.
 

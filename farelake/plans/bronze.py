@@ -17,12 +17,12 @@ from farelake.sources.tables import Namespace, Table
 log = logging.getLogger(__name__)
 
 
-def load_trips(raw: RawArea, bronze: Namespace, table_name: str = BRONZE_TRIPS.name, widen: bool = False) -> Table:
+def load_trips(raw: RawArea, bronze: Namespace, table_name: str = BRONZE_TRIPS.name) -> Table:
     """Replace the bronze trips table, schema included, with everything in the raw area.
 
-    The table gets the declared columns; with ``widen``, also the columns that only some of the files have.
+    The table gets the declared columns, and any others that some of the files have.
     """
-    rows = raw.read_all_columns() if widen else raw.read()
+    rows = raw.read_all_columns()
     table = bronze.table(BRONZE_TRIPS, table_name).with_spec(schema=dict(rows.dtypes))
     seen = Observation()
     table.replace(rows.observe(seen, F.count("*").alias("records")))

@@ -3,89 +3,84 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelake.functions.columns import all_of, one_row_each, union_all
-from farelake.operators import layout
-from farelake.plans.lakehouse import TABLES
+from farelake.functions.columns import one_row_each, or_zero, union_all
+from farelake.operators import marts
+from farelake.operators.layout import ROWS_PER_FILE
+from farelake.plans import silver
+from farelake.plans.lakehouse import MARTS, Lakehouse
 from farelake.session import checkpoint, new_work_folder, run_together
 from farelake.sources.listing import file_statistics
-from farelake.sources.schemas import MONTH
-from farelake.sources.tables import Namespace, Table, TableSpec
-
-LOOKUPS = 64
-# A trial cuts even a small month into this many files, as with one there would be nothing to skip, but not into crumbs.
-MIN_FILES_PER_MONTH = 6
-MIN_ROWS_PER_FILE = 100
+from farelake.sources.tables import Namespace, Table
 
 _COSTS = ("files", "size_bytes", "files_read", "bytes_read")
 
 
-def compare_layouts(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Run a ``clustering_trial`` on the rows of each table, which are keyed by its full name."""
-
-    def trial(name: str) -> DataFrame:
-        outcome = clustering_trial(tables[name], TABLES[name].cluster_by, Namespace(spark, new_work_folder(spark)))
-        return checkpoint(outcome.select(F.lit(name).alias("table_name"), "*"))
-
-    return union_all(run_together(spark, [partial(trial, name) for name in tables]))
-
+def compare_layouts(lake: Lakehouse, unclustered: Namespace) -> DataFrame:
+    """Cost lookups in the stored silver trips and marts (``_after``) and in ``unclustered_copies`` (``_before``)."""
 
-def clustering_trial(rows: DataFrame, cluster_by: Sequence[str], workspace: Namespace) -> DataFrame:
-    """Write the rows twice in the workspace, as they come and clustered, and cost the same lookups in both.
+    def compare(name: str) -> DataFrame:
+        stored = lake.table(name)
+        before, after = (
+            lookup_costs(table, stored.spec.cluster_by).toDF("lookup_by", *(f"{cost}_{when}" for cost in _COSTS))
+            for when, table in (("before", unclustered.table(stored.spec)), ("after", stored))
+        )
+        saving = 100 * (1 - F.try_divide("bytes_read_after", "bytes_read_before"))
+        compared = before.join(after, "lookup_by").withColumn("bytes_saved_pct", saving)
+        return checkpoint(compared.select(F.lit(name).alias("table_name"), "*"))
 
-    Both copies are partitioned by month and have files of the same number of rows, so only the order differs.
-    """
-    spec = TableSpec("trial", dict(rows.dtypes), MONTH)
-    unclustered, clustered = workspace.table(spec, "unclustered"), workspace.table(spec, "clustered")
-    largest_month = rows.groupBy(*MONTH).count().agg(F.max("count")).first()[0] or 0
-    rows_per_file = min(layout.ROWS_PER_FILE, max(math.ceil(largest_month / MIN_FILES_PER_MONTH), MIN_ROWS_PER_FILE))
-
-    def write(arranged: DataFrame, copy: Table) -> None:
-        arranged.write.option("maxRecordsPerFile", rows_per_file).partitionBy(*MONTH).parquet(copy.path)
+    names = ["silver.trips", *(f"gold.{mart}" for mart in MARTS)]
+    return union_all(run_together(lake.spark, [partial(compare, name) for name in names]))
 
-    write(rows, unclustered)
-    write(layout.z_ordered(unclustered.read(), MONTH, cluster_by), clustered)
 
-    lookups = checkpoint(typical_lookups(unclustered.read(), cluster_by))
-    before = lookup_costs(unclustered, cluster_by, lookups).toDF("lookup_by", *(f"{cost}_before" for cost in _COSTS))
-    after = lookup_costs(clustered, cluster_by, lookups).toDF("lookup_by", *(f"{cost}_after" for cost in _COSTS))
-    saving = 100 * (1 - F.try_divide("bytes_read_after", "bytes_read_before"))
-    return before.join(after, "lookup_by").withColumn("bytes_saved_pct", saving)
+def unclustered_copies(lake: Lakehouse, bronze_trips: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> Namespace:
+    """Write the four tables to a new work folder, with their own partitions but with the rows as they come."""
+    copies = Namespace(lake.spark, new_work_folder(lake.spark))
+    mart_rows = marts.from_trips(lake.table("silver.trips").read(), silver.read_zones(lake.silver), MARTS)
+    tables = {
+        "silver.trips": silver.silver_rows(bronze_trips, silver.rules_in_force(lake.silver)),
+        **{f"gold.{name}": rows for name, rows in mart_rows.items()},
+    }
 
+    def write(name: str) -> None:
+        copy = copies.table(lake.table(name).spec)
+        copy.with_spec(layout=None, max_rows_per_file=rows_per_file).replace(tables[name])
 
-def typical_lookups(rows: DataFrame, columns: Sequence[str], count: int = LOOKUPS) -> DataFrame:
-    """One row with an array of value combinations that occur: the same draw whatever the order of the rows."""
-    drawn = rows.select(*columns).distinct().dropna().orderBy(F.xxhash64(*columns), *columns).limit(count)
-    return drawn.agg(F.collect_list(F.struct(*columns)))
+    run_together(lake.spark, [partial(write, name) for name in tables])
+    return copies
 
 
-def lookup_costs(table: Table, columns: Sequence[str], lookups: DataFrame) -> DataFrame:
-    """The files and bytes that an average lookup has to read, by each column alone and by all of them together.
+def lookup_costs(table: Table, columns: Sequence[str]) -> DataFrame:
+    """The files and bytes that the average lookup has to read, by each column alone and by all of them together.
 
-    A file must be read if the wanted value lies between its least and greatest one.
+    The average is over every value that occurs, as often as it occurs; a lookup by several columns draws each value
+    on its own. A file must be read if the wanted values lie between its least and greatest ones.
     """
     bounds = [bound(column).alias(f"{bound.__name__}_{column}") for column in columns for bound in (F.min, F.max)]
-    kinds = dict.fromkeys([*((column,) for column in columns), tuple(columns)])
-    shares = [{"lookup_by": F.lit(",".join(kind)), "share": _share_of_lookups(kind)} for kind in kinds]
+    stored_files, shares = file_statistics(table, *bounds), {}
+    for column in columns:
+        cumulative = _cumulative_shares(table.read(), column)
+        below = cumulative.select("value", "below").toDF(f"min_{column}", f"below_{column}")
+        up_to = cumulative.select("value", "up_to").toDF(f"max_{column}", f"up_to_{column}")
+        stored_files = stored_files.join(below, f"min_{column}", "left").join(up_to, f"max_{column}", "left")
+        shares[column] = or_zero(F.col(f"up_to_{column}") - F.col(f"below_{column}"))
+    shares[",".join(columns)] = math.prod(shares.values())
+    lookups = one_row_each(*({"lookup_by": F.lit(kind), "share": share} for kind, share in shares.items()))
     return (
-        file_statistics(table, *bounds)
-        .withColumn("lookups", lookups.scalar())
-        .select("length", one_row_each(*shares))
+        stored_files.select("length", lookups)
         .groupBy("lookup_by")
         .agg(F.count("*"), F.sum("length"), F.sum("share"), F.sum(F.col("share") * F.col("length")))
         .toDF("lookup_by", *_COSTS)
     )
 
 
-def _share_of_lookups(columns: Sequence[str]) -> Column:
-    """The share of the lookups by those columns that have to read the file."""
-
-    def reads_file(wanted: Column) -> Column:
-        return all_of(wanted[column].between(F.col(f"min_{column}"), F.col(f"max_{column}")) for column in columns)
-
-    return F.try_divide(F.size(F.filter("lookups", reads_file)), F.size("lookups"))
+def _cumulative_shares(rows: DataFrame, column: str) -> DataFrame:
+    """Per ``value``, the share of the rows ``below`` it and ``up_to`` it. The window holds one row per day or zone."""
+    passed, total = F.sum("count").over(Window.orderBy("value")), F.sum("count").over(Window.partitionBy())
+    counts = rows.groupBy(F.col(column).alias("value")).count().dropna()
+    return counts.withColumns({"below": (passed - F.col("count")) / total, "up_to": passed / total})

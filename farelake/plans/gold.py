@@ -7,14 +7,18 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from farelake.functions.calendar import Month, in_months, months_of_days
 from farelake.operators import marts
+from farelake.operators.layout import ROWS_PER_FILE
+from farelake.operators.zones import renamed
 from farelake.plans.lakehouse import DAILY_ZONE, MARTS, ROUTE_SKETCHES, SILVER_TRIPS
 from farelake.plans.silver import read_zones
 from farelake.reports.estimates import monthly_route_sketches
 from farelake.session import checkpoint, run_together
 from farelake.sources.partitions import Partition, days_of
+from farelake.sources.schemas import ROUTE
 from farelake.sources.tables import Namespace, Table
 
 
@@ -23,10 +27,33 @@ def build_marts(silver: Namespace, gold: Namespace, names: Collection[str] = tup
     store_marts(silver.table(SILVER_TRIPS).read(), read_zones(silver), gold, names)
 
 
-def store_marts(trips: DataFrame, zones: DataFrame, gold: Namespace, names: Collection[str] = tuple(MARTS)) -> None:
+def store_marts(
+    trips: DataFrame,
+    zones: DataFrame,
+    gold: Namespace,
+    names: Collection[str] = tuple(MARTS),
+    rows_per_file: int = ROWS_PER_FILE,
+) -> None:
     """Replace the named marts, schemas included, with compact and clustered files."""
     rows = marts.from_trips(trips, zones, names)
-    run_together(gold.spark, [partial(gold.table(MARTS[name]).replace, rows[name]) for name in names])
+    tables = {name: gold.table(MARTS[name]).with_spec(max_rows_per_file=rows_per_file) for name in names}
+    run_together(gold.spark, [partial(tables[name].replace, rows[name]) for name in names])
+
+
+def rename_zones(silver: Namespace, gold: Namespace, zones: DataFrame) -> dict[str, set[Partition]]:
+    """Bring the marts from silver's zone names to those of another dimension; return the partitions rewritten in each.
+
+    The days to redo are found in three columns of the silver trips, which a stopped run cannot have changed.
+    """
+    trips = silver.table(SILVER_TRIPS)
+    ends = trips.read().select("trip_date", F.explode(F.array(*ROUTE)).alias("LocationID")).distinct()
+    affected = ends.join(renamed(read_zones(silver), zones), "LocationID").groupBy("trip_date")
+    has_new_borough = dict(affected.agg(F.bool_or("has_new_borough")).collect())
+    days = {"daily_zone": list(has_new_borough), "daily_borough": list(filter(has_new_borough.get, has_new_borough))}
+    if stale := [name for name in days if days[name]]:
+        rows = marts.from_trips(trips.read(months_of_days(has_new_borough)), zones, stale)
+        run_together(gold.spark, [partial(_replace_days, gold.table(MARTS[n]), rows[n], days[n]) for n in stale])
+    return {name: _partitions_of(gold.table(MARTS[name]), days[name]) for name in days}
 
 
 def refresh_marts(silver: Namespace, gold: Namespace, days: Collection[date]) -> None:

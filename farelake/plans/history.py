@@ -6,63 +6,108 @@ say which edition was current at any moment. Months that were never reissued are
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.calendar import Month
+from farelake.functions.columns import union_all
 from farelake.plans.lakehouse import BRONZE_TRIPS
-from farelake.sources import schemas
+from farelake.sources import files, schemas
+from farelake.sources.literals import literal_rows
 from farelake.sources.partitions import Partition, partitions_of
 from farelake.sources.tables import Namespace, Table, TableSpec
 
 # The edition is the time of delivery in microseconds, and null for the rows that bronze started with.
 _EDITION = (*schemas.MONTH, "edition")
-TRIP_EDITIONS = TableSpec(
-    "trip_editions", {**schemas.DELIVERIES, "edition": "bigint", "part": "bigint"}, (*_EDITION, "part")
-)
-_FILE_SCHEMA = {column: kind for column, kind in schemas.DELIVERIES.items() if column != "delivered_at"}
+_BOOKKEEPING = {"delivered_at": "timestamp_ntz", "edition": "bigint", "part": "bigint"}
+TRIP_EDITIONS = TableSpec("trip_editions", {**schemas.RAW_TRIPS, **_BOOKKEEPING}, (*_EDITION, "part"), may_widen=True)
 _EPOCH = datetime(1970, 1, 1)
 
+# What a month holds: an edition, nothing, or something unknown because a restore has not finished.
+_Held = int | str | None
+_NOTHING, _UNKNOWN = "nothing", "unknown"
+
 
 def apply_deliveries(deliveries: DataFrame, bronze: Namespace, part: int = 0) -> list[Month]:
     """Record the deliveries and bring the bronze trips table up to date; return the months that were rewritten.
 
-    Deliveries may come in any order: one older than the edition held is recorded but changes nothing in bronze.
+    Deliveries may come in any order: one older than another that is known is recorded but changes nothing in bronze.
     A delivery may come in pieces, each with its own ``part`` number. Repeating a call, stopped or not, is harmless.
     """
-    trips = bronze.table(BRONZE_TRIPS).with_spec(schema=_FILE_SCHEMA)
-    history = bronze.table(TRIP_EDITIONS)
+    trips, history = bronze.table(BRONZE_TRIPS), bronze.table(TRIP_EDITIONS)
     arriving = _as_history(deliveries, part)
     arriving_editions = set(partitions_of(arriving, _EDITION))
 
     if first_reissues := {edition[:2] for edition in arriving_editions} - _reissued_months(history):
-        history.replace_partitions(_as_history(_as_first_edition(trips.read(first_reissues)), part=0))
+        first_editions = _as_first_edition(trips.widened(first_reissues).read(first_reissues))
+        history.replace_partitions(_as_history(first_editions, part=0))
     history.replace_partitions(arriving)
 
     current = arriving_editions & _editions_at(history, datetime.max)
     if current:
-        trips.replace_partitions(history.read(current).select(*_FILE_SCHEMA))
-    return sorted(Month(*edition[:2]) for edition in current)
+        trips.replace_partitions(_file_rows(history, current))
+        _note_held(history, _by_month(current))
+    return sorted(_by_month(current))
 
 
 def read_as_of(bronze: Namespace, moment: datetime = datetime.max) -> DataFrame:
-    """The bronze trips as they stood at a wall-clock moment, each with the ``delivered_at`` of its edition."""
+    """The bronze trips by the deliveries that had come at a wall-clock moment, each with its ``delivered_at``."""
     trips, history = bronze.table(BRONZE_TRIPS), bronze.table(TRIP_EDITIONS)
-    rows = _as_first_edition(trips.read(set(trips.partitions()) - _reissued_months(history)))
+    never_reissued = set(trips.partitions()) - _reissued_months(history)
+    rows = [_as_first_edition(trips.widened(never_reissued).read(never_reissued))]
     if editions := _editions_at(history, moment):
-        rows = rows.unionByName(history.read(editions).select(rows.columns))
-    return rows
+        rows.append(history.widened(editions).read(editions).drop("edition", "part"))
+    return union_all(rows)
+
+
+@contextmanager
+def restoring(bronze: Namespace, moment: datetime) -> Iterator[list[Month]]:
+    """Let bronze hold the editions of an earlier or later moment, and give the months that this changes.
+
+    They count as restored only once the enclosed work has ended too, so a stopped restore gives them again. All
+    editions stay in the history, so a restore can itself be undone.
+    """
+    history = bronze.table(TRIP_EDITIONS)
+    wanted = _by_month(_editions_at(history, moment))
+    months = sorted(month for month, held in _held(history).items() if held != wanted.get(month, _NOTHING))
+    if months:
+        _note_held(history, dict.fromkeys(months, _UNKNOWN))
+        editions = {(*month, wanted[month]) for month in months if month in wanted}
+        bronze.table(BRONZE_TRIPS).replace_partitions(_file_rows(history, editions), months)
+    yield months
+    if months:
+        _note_held(history, {month: wanted.get(month, _NOTHING) for month in months})
+
+
+def editions_held(bronze: Namespace) -> DataFrame:
+    """The ``delivered_at`` of the edition that each replaced or added ``year`` and ``month`` now holds."""
+    held = _held(bronze.table(TRIP_EDITIONS)).items()
+    rows = [(*month, _EPOCH + timedelta(microseconds=edition)) for month, edition in held if isinstance(edition, int)]
+    return literal_rows(bronze.spark, rows, {"year": "int", "month": "int", "delivered_at": "timestamp_ntz"})
+
+
+def _held(history: Table) -> dict[Month, _Held]:
+    noted = json.loads(files.read_note(history.spark, f"{history.path}/_held", default="[]"))
+    return _by_month([*_editions_at(history, datetime.max), *noted])
+
+
+def _note_held(history: Table, changes: Mapping[Month, _Held]) -> None:
+    held = [(*month, edition) for month, edition in {**_held(history), **changes}.items()]
+    files.write_note(history.spark, f"{history.path}/_held", json.dumps(held))
+
+
+def _by_month(editions: Iterable[Sequence]) -> dict[Month, _Held]:
+    return {Month(year, month): edition for year, month, edition in editions}
 
 
-def editions_held(bronze: Namespace) -> dict[Month, datetime]:
-    """The time of delivery of the edition that each replaced or added month now holds."""
-    return {
-        Month(year, month): _EPOCH + timedelta(microseconds=edition)
-        for year, month, edition in _editions_at(bronze.table(TRIP_EDITIONS), datetime.max)
-        if edition is not None
-    }
+def _file_rows(history: Table, editions: set[Partition]) -> DataFrame:
+    """The rows of those editions as their files had them, with all of their columns."""
+    return history.widened(editions).read(editions).drop(*_BOOKKEEPING)
 
 
 def _as_first_edition(trips: DataFrame) -> DataFrame:

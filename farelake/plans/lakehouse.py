@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
 from farelake.operators.layout import ROWS_PER_FILE, one_file_per_partition, rebalanced
-from farelake.sources import catalog, schemas
+from farelake.sources import schemas
 from farelake.sources.raw_area import RawArea
-from farelake.sources.schemas import DAY, MONTH
+from farelake.sources.schemas import DAY, MONTH, PICKUP_MONTH
 from farelake.sources.tables import Namespace, Table, TableSpec
 
-BRONZE_TRIPS = TableSpec("trips", schemas.RAW_TRIPS, MONTH)
+BRONZE_TRIPS = TableSpec("trips", schemas.RAW_TRIPS, MONTH, may_widen=True)
 BRONZE_ZONES = TableSpec("zones", schemas.ZONE_LIST)
+DISTINCT_TRIPS = TableSpec("distinct_trips", schemas.DISTINCT_TRIPS, PICKUP_MONTH, ("pickup_datetime",), rebalanced)
 
 # It has no layout of its own, because the silver job clusters the trips before it widens them.
 SILVER_TRIPS = TableSpec(
@@ -33,6 +35,9 @@ DAILY_SERVICE = TableSpec(
 )
 MARTS = {spec.name: spec for spec in (DAILY_BOROUGH, DAILY_ZONE, DAILY_SERVICE)}
 ROUTE_SKETCHES = TableSpec("route_sketches", schemas.ROUTE_SKETCHES, MONTH, layout=one_file_per_partition)
+HOURLY_DEMAND = TableSpec(
+    "hourly_demand", schemas.HOURLY_DEMAND, MONTH, ("hour_start", "PULocationID"), one_file_per_partition
+)
 
 # Exports have no partitions, so that year, month and day stay inside the files.
 EXPORTS = {name: TableSpec(name, spec.schema) for name, spec in MARTS.items()}
@@ -43,12 +48,20 @@ SERVING_TABLES = {
     "daily_service": TableSpec("daily_service", schemas.SERVING_SERVICE),
 }
 LOAD_REJECTS = TableSpec("load_rejects", schemas.LOAD_REJECTS)
+# The partition follows from the date. A record's own year and month may be null or at odds with that.
+LATEST_DAILY_ZONE = TableSpec(
+    "latest_daily_zone",
+    {**schemas.SERVING_ZONE, "record_id": "bigint", "trip_month": "int"},
+    ("trip_month",),
+    ("trip_date", "pulocationid"),
+    rebalanced,
+)
 
 LAYER_TABLES = {
-    "bronze": (BRONZE_TRIPS, BRONZE_ZONES),
+    "bronze": (BRONZE_TRIPS, BRONZE_ZONES, DISTINCT_TRIPS),
     "silver": (SILVER_TRIPS, SILVER_ZONES, ZONE_DIMENSION, REJECTED_TRIPS, TRIP_LOADS),
-    "gold": (*MARTS.values(), ROUTE_SKETCHES),
-    "serving": (*SERVING_TABLES.values(), LOAD_REJECTS),
+    "gold": (*MARTS.values(), ROUTE_SKETCHES, HOURLY_DEMAND),
+    "serving": (*SERVING_TABLES.values(), LOAD_REJECTS, LATEST_DAILY_ZONE),
 }
 TABLES = {f"{layer}.{spec.name}": spec for layer, specs in LAYER_TABLES.items() for spec in specs}
 
@@ -90,11 +103,13 @@ class Lakehouse:
         """One of the ``TABLES`` by its full name, such as ``silver.trips``."""
         return getattr(self, name.split(".")[0]).table(TABLES[name])
 
-    def register(self, prefix: str = "") -> None:
-        """Expose the stored tables to SQL as ``bronze.trips``, ``gold.daily_zone`` and so on.
+    def register(self, prefix: str = "") -> Mapping[str, str]:
+        """Expose the tables to SQL as ``bronze.trips``, ``gold.daily_zone`` and so on; return each layer's database.
 
-        Call it again after a job has run, to pick up new partitions. Deployments that share a catalog need
-        different prefixes for their database names.
+        Jobs keep the names up to date from then on. A session with a catalog of its own calls this again, which
+        rewrites no data. Deployments that share a catalog need different prefixes for their database names.
         """
-        for layer, specs in LAYER_TABLES.items():
-            catalog.register_namespace(getattr(self, layer), f"{prefix}{layer}", specs)
+        databases = {layer: f"{prefix}{layer}" for layer in LAYER_TABLES}
+        for layer, database in databases.items():
+            getattr(self, layer).register(database, LAYER_TABLES[layer])
+        return databases

@@ -48,7 +48,7 @@ def backfill(published: DataFrame, raw: RawArea, months: Sequence[Month], months
 
     folders = [(*month, month_folder(month)) for month in sorted(set(months))]
     listed = literal_rows(raw.spark, folders, {"year": "int", "month": "int", "folder": "string"})
-    found = raw.read_months(set(months)).groupBy(*MONTH).agg(F.count("*").alias("found"))
+    found = raw.read(set(months)).groupBy(*MONTH).agg(F.count("*").alias("found"))
     return listed.join(found, list(MONTH), "left").select(
         *listed.columns,
         or_zero("found").alias("records"),

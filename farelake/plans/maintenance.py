@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from farelake.functions.columns import sums, union_all
 from farelake.operators import layout
 from farelake.session import checkpoint
-from farelake.sources import files
 from farelake.sources.listing import data_files
 from farelake.sources.partitions import Partition
 from farelake.sources.tables import Table
@@ -28,35 +27,24 @@ def cluster_table(
     """Rewrite a table in Z-order within its partitions, so that a lookup by any of the columns skips files.
 
     The rewrite needs room for a second copy of what it covers; a large table is best done some partitions at a time.
+    The others are then neither listed nor read.
     """
-    table = _ready_for_rewrite(table)
+    table = _ready_for_rewrite(table, partitions)
     if unknown := set(cluster_by) - set(table.spec.schema):
         raise ValueError(f"{table.path} has no column {', '.join(sorted(unknown))}.")
-    stored_bytes = data_files(table).agg(F.sum("length")).first()[0]
-    if not stored_bytes:
-        return
-    rows_per_file = max(1, table.read().count() * target_file_bytes // stored_bytes)
-    arrange = partial(layout.z_ordered, rows_per_file=rows_per_file)
-    clustered = table.with_spec(cluster_by=tuple(cluster_by), layout=arrange, max_rows_per_file=2 * rows_per_file)
-    clustered.rewrite_partitions(table.read(partitions))
+    _rewrite(table, cluster_by, _partition_sizes(table, target_file_bytes, partitions))
 
 
 def compact_table(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Merge small files within each partition; return each partition's rows and its files before and after.
 
-    A partition is left alone unless it has several files below half the target and could do with fewer files.
+    A partition is left alone unless it has several files below half the target and could do with fewer files. If the
+    table has clustering columns, the new files are in their Z-order. A stream into the table can go on afterwards.
     """
     table, key = _ready_for_rewrite(table), table.spec.partition_by
-    sizes = (
-        F.count("*").alias("files_before"),
-        F.count_if(2 * F.col("length") < target_file_bytes).alias("small_files"),
-        F.ceil(F.sum("length") / target_file_bytes).alias("files_needed"),
-    )
-    before = checkpoint(data_files(table).groupBy(*key).agg(*sizes))
+    before = checkpoint(_partition_sizes(table, target_file_bytes))
     fragmented = before.where("files_before > files_needed AND (small_files > 1 OR files_needed = 1)")
-    if files_needed := {tuple(row[: len(key)]): row.files_needed for row in fragmented.collect()}:
-        arrange = partial(layout.evenly_spread, file_counts=files_needed)
-        table.with_spec(layout=arrange).rewrite_partitions(table.read(files_needed))
+    _rewrite(table, table.spec.cluster_by, fragmented)
 
     figures = union_all(
         [
@@ -68,10 +56,26 @@ def compact_table(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> D
     return figures.groupBy(*key).agg(*sums("records", "files_before", "files_after"))
 
 
-def _ready_for_rewrite(table: Table) -> Table:
-    """The table with all of its files in place, and with all of their columns in its schema."""
-    further_level = "/".join(["*=*"] * (len(table.spec.partition_by) + 1))
-    if files.glob(table.spark, table.path, further_level):
-        raise ValueError(f"{table.path} has further partition folders, such as a stream's batches, that it must keep.")
+def _ready_for_rewrite(table: Table, partitions: Collection[Partition] | None = None) -> Table:
+    """The table with all of its files in place, and with all columns of those partitions' files in its schema."""
     table.finish_stopped_rewrite()
-    return table.widened()
+    return table.widened(partitions)
+
+
+def _partition_sizes(
+    table: Table, target_file_bytes: int, partitions: Collection[Partition] | None = None
+) -> DataFrame:
+    sizes = (
+        F.count("*").alias("files_before"),
+        F.count_if(2 * F.col("length") < target_file_bytes).alias("small_files"),
+        F.ceil(F.sum("length") / target_file_bytes).alias("files_needed"),
+    )
+    return data_files(table, partitions).groupBy(*table.spec.partition_by).agg(*sizes).where("files_before > 0")
+
+
+def _rewrite(table: Table, cluster_by: Sequence[str], sizes: DataFrame) -> None:
+    wanted = sizes.select(*table.spec.partition_by, "files_needed").collect()
+    if file_counts := {tuple(partition): count for *partition, count in wanted}:
+        arrange = partial(layout.z_ordered, file_counts=file_counts)
+        arranged = table.with_spec(cluster_by=tuple(cluster_by), layout=arrange, max_rows_per_file=None)
+        arranged.rewrite_partitions(table.read(file_counts))

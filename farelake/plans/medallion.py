@@ -5,14 +5,15 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Collection
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.calendar import Month, in_months
-from farelake.functions.columns import sums, union_all
-from farelake.operators import editions
+from farelake.functions.columns import any_of, sums, union_all
+from farelake.operators import editions, validation
 from farelake.plans import bronze, export, gold, history, landing, serving, silver
 from farelake.plans.lakehouse import (
     BRONZE_TRIPS,
@@ -27,21 +28,22 @@ from farelake.plans.lakehouse import (
 )
 from farelake.plans.workflow import Run, Tasks
 from farelake.reports import quality, reconciliation
-from farelake.session import run_together
+from farelake.session import checkpoint, run_together
 from farelake.sources.literals import literal_rows
+from farelake.sources.partitions import Partition, months_of
 from farelake.sources.tables import TableSpec
 from farelake.sources.zone_file import read_zone_list
 
 log = logging.getLogger(__name__)
 
-_OUTPUTS = {
+OUTPUTS = {
     "bronze": (BRONZE_TRIPS, BRONZE_ZONES),
     "silver": (SILVER_TRIPS, SILVER_ZONES),
     "gold": MARTS.values(),
     "export": EXPORTS.values(),
     "serving": SERVING_TABLES.values(),
 }
-LAYERS = tuple(_OUTPUTS)
+LAYERS = tuple(OUTPUTS)
 
 
 class FileRefused(ValueError):
@@ -94,11 +96,12 @@ def refresh_month(
     """
     file_month = Month(year, month)
     if rejection_limit_pct is not None:
-        verdict = quality.monthly_quality_gate(published.where(in_months([file_month])), rejection_limit_pct).first()
+        arriving, rules = published.where(in_months([file_month])), silver.rules_in_force(lake.silver)
+        verdict = quality.monthly_quality_gate(arriving, rejection_limit_pct, rules).first()
         if verdict and not verdict.passed:
             raise FileRefused(f"{verdict.rejection_rate_pct}% of the trips in the file of {file_month} are invalid.")
     if landing.land_month(published, lake.raw, year, month):
-        lake.bronze.table(BRONZE_TRIPS).replace_partitions(lake.raw.read_months([file_month]))
+        lake.bronze.table(BRONZE_TRIPS).replace_partitions(lake.raw.read_all_columns([file_month]))
         refresh_from_bronze(lake, [file_month])
 
 
@@ -113,12 +116,56 @@ def apply_deliveries(lake: Lakehouse, deliveries: DataFrame) -> None:
     refresh_from_bronze(lake, months)
 
 
+def restore(lake: Lakehouse, moment: datetime) -> None:
+    """Undo the deliveries that came after a moment, in the raw area and in every layer.
+
+    Only the months whose edition changes are touched. A stopped restore can be repeated, and a finished one then
+    does nothing.
+    """
+    with history.restoring(lake.bronze, moment) as months:
+        if months:
+            trips = lake.bronze.table(BRONZE_TRIPS)
+            lake.raw.write_months(trips.widened(months).read(months))
+            lake.raw.withdraw_months(set(months) - set(trips.partitions()))
+            lake.raw.mark_landed(months)
+            refresh_from_bronze(lake, months)
+
+
+def change_rules(lake: Lakehouse, rules: validation.Rules) -> DataFrame:
+    """Put other validation rules in force, for the stored trips too; return how many trips change sides per month.
+
+    Bronze is only read. The later layers are rewritten where a file with such a trip reaches. The earlier rules stay
+    on record until the end, so a stopped change finds the same files when it is repeated.
+    """
+    trips, earlier = lake.bronze.table(BRONZE_TRIPS).read(), silver.recorded_rules(lake.silver)
+    moves = checkpoint(quality.rule_change_impact(trips, earlier[0], rules))
+    changes_side = any_of(validation.is_valid(old) != validation.is_valid(rules) for old in earlier)
+    silver.record_rules(lake.silver, [*earlier, rules])
+    _refresh_valid_trips(lake, months_of(trips.where(changes_side)))
+    silver.quarantine_trips(trips, lake.silver)
+    silver.record_rules(lake.silver, [rules])
+    return moves
+
+
+def rename_zones(lake: Lakehouse, zone_file: str) -> dict[str, set[Partition]]:
+    """Merge a newer zone file into the dimension, and rewrite and return the mart partitions that use a renamed zone.
+
+    The dimension is stored last, so a stopped run finds the same renamed zones when it is repeated.
+    """
+    newer = read_zone_list(lake.spark, zone_file)
+    rewritten = gold.rename_zones(lake.silver, lake.gold, silver.merged_zones(newer, lake.silver))
+    if any(rewritten.values()):
+        _republish(lake)
+    silver.upsert_zones(newer, lake.silver)
+    return rewritten
+
+
 def refresh_from_bronze(lake: Lakehouse, file_months: Collection[Month]) -> None:
-    """Carry a change of those months in the bronze trips through silver, gold and the export to the serving tables."""
-    if days := silver.refresh_trips(lake.bronze.table(BRONZE_TRIPS), lake.silver, file_months):
-        gold.refresh_marts(lake.silver, lake.gold, days)
-        export.export_marts(lake.gold, lake.export)
-        serving.load_export(lake.export, lake.serving)
+    """Carry a change of those months in bronze through all later layers, and the quarantine if one is kept."""
+    _refresh_valid_trips(lake, file_months)
+    if (quarantine := lake.silver.table(REJECTED_TRIPS)).exists():
+        changed, rules = lake.bronze.table(BRONZE_TRIPS).read(file_months), silver.rules_in_force(lake.silver)
+        quarantine.replace_partitions(validation.rejected_trips(changed, rules), file_months)
 
 
 def row_counts(lake: Lakehouse, layers: Collection[str] = LAYERS) -> DataFrame:
@@ -128,7 +175,7 @@ def row_counts(lake: Lakehouse, layers: Collection[str] = LAYERS) -> DataFrame:
         rows = getattr(lake, layer).table(spec).read()
         return rows.select(F.lit(layer), F.lit(spec.name), F.count("*")).toDF("layer", "table_name", "records")
 
-    return union_all(count(layer, spec) for layer in layers for spec in _OUTPUTS[layer])
+    return union_all(count(layer, spec) for layer in layers for spec in OUTPUTS[layer])
 
 
 def reconcile(lake: Lakehouse) -> DataFrame:
@@ -141,6 +188,19 @@ def reconcile(lake: Lakehouse) -> DataFrame:
     )
 
 
+def _refresh_valid_trips(lake: Lakehouse, file_months: Collection[Month]) -> None:
+    if days := silver.refresh_trips(lake.bronze.table(BRONZE_TRIPS), lake.silver, file_months):
+        gold.refresh_marts(lake.silver, lake.gold, days)
+        _republish(lake)
+
+
+def _republish(lake: Lakehouse) -> None:
+    """Export and load the marts again, unless this lakehouse has never gone beyond gold."""
+    if any(lake.export.table(spec).exists() for spec in EXPORTS.values()):
+        export.export_marts(lake.gold, lake.export)
+        serving.load_export(lake.export, lake.serving)
+
+
 def _build_bronze(lake: Lakehouse) -> None:
     trips = partial(bronze.load_trips, lake.raw, lake.bronze)
     zones = partial(bronze.load_zones, read_zone_list(lake.spark, lake.zone_list), lake.bronze)

@@ -11,11 +11,12 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farelake.datasets import FIRST_MONTH, LAST_MONTH, Dataset
-from farelake.functions.calendar import Month, months_of_days
+from farelake.functions.calendar import Month, in_months, months_of_days
 from farelake.functions.columns import union_all
-from farelake.operators import cleaning, editions, validation, zones
+from farelake.operators import cleaning, editions, layout, validation, zones
 from farelake.plans import (
     bronze,
     export,
@@ -29,10 +30,11 @@ from farelake.plans import (
     silver,
 )
 from farelake.plans.lakehouse import EXPORTS, MARTS, SERVING_TABLES, SILVER_TRIPS, Lakehouse
-from farelake.reports import reconciliation, table_contents
+from farelake.reports import by_name, reconciliation, table_contents
 from farelake.session import checkpoint, new_work_folder, run_together
 from farelake.sources import zone_file
 from farelake.sources.partitions import days_of
+from farelake.sources.schemas import MONTH
 
 # Stores one of the tables that a job starts from.
 _Preparation = Callable[[Dataset, Lakehouse], object]
@@ -63,7 +65,7 @@ def bronze_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the newer zone CSV file into the bronze zone table, and return that table."""
     data = Dataset(spark, data_dir)
-    return bronze.load_zones(_newer_zone_list(data), data.new_lakehouse().bronze).read()
+    return bronze.load_zones(zone_file.read_zone_csv(spark, _newer_zone_file(data)), data.new_lakehouse().bronze).read()
 
 
 def bronze_replace_months(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,11 +79,8 @@ def bronze_replace_months(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Widen bronze with the district fee that only the delivered files have, and total that fee per month."""
     data = Dataset(spark, data_dir)
-    lake = data.new_lakehouse()
-    not_reissued, _ = editions.split_first_editions(data.raw, data.deliveries)
-    lake.raw.write_months(not_reissued)
-    lake.raw.write_months(editions.latest_files(data.deliveries))
-    return table_contents.fee_coverage(bronze.load_trips(lake.raw, lake.bronze, widen=True).read(), "district_fee")
+    lake = _lakehouse_with_delivered_files(data, data.deliveries)
+    return table_contents.fee_coverage(bronze.load_trips(lake.raw, lake.bronze).read(), "district_fee")
 
 
 def bronze_as_of(spark: SparkSession, data_dir: str, moment: datetime = datetime(2026, 7, 15)) -> DataFrame:
@@ -132,7 +131,22 @@ def zone_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     lake = data.new_lakehouse()
     silver.build_zone_dimension(data.zone_list, lake.silver)
-    return silver.upsert_zones(_newer_zone_list(data), lake.silver)
+    return silver.upsert_zones(zone_file.read_zone_csv(spark, _newer_zone_file(data)), lake.silver)
+
+
+def zone_rename_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the newer zone file through to the stored marts, and show which partitions that rewrote and how."""
+    data = Dataset(spark, data_dir)
+    lake = _lakehouse_with(data, _silver, _silver_zones, _marts)
+    before = {name: checkpoint(lake.table(f"gold.{name}").read()) for name in ("daily_zone", "daily_borough")}
+    rewritten = medallion.rename_zones(lake, _newer_zone_file(data))
+
+    def outcome(name: str) -> DataFrame:
+        mart = lake.table(f"gold.{name}")
+        partitions = table_contents.rewrite_outcome(before[name], mart.read(), mart.spec.partition_by, rewritten[name])
+        return partitions.select(F.lit(name).alias("table_name"), "*")
+
+    return union_all(map(outcome, before))
 
 
 def silver_month_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,11 +180,13 @@ def cluster_silver_trips(
     return table_contents.trip_totals(trips.read(), SILVER_TRIPS.cluster_by)
 
 
-def file_skipping_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the files and bytes that lookups read in the silver and gold tables, unclustered and clustered."""
+def file_skipping_report(spark: SparkSession, data_dir: str, rows_per_file: int = layout.ROWS_PER_FILE) -> DataFrame:
+    """Measure the files and bytes that lookups read in the stored silver and gold tables, and in unclustered copies."""
     data = Dataset(spark, data_dir)
-    marts = {f"gold.{name}": rows for name, rows in zip(MARTS, data.marts(*MARTS))}
-    return file_skipping.compare_layouts(spark, {"silver.trips": data.trips, **marts})
+    lake = _lakehouse_with(data, _silver_zones)
+    trips = silver.build_trips(data.raw, lake.silver, rows_per_file).read()
+    gold.store_marts(trips, data.zones, lake.gold, rows_per_file=rows_per_file)
+    return file_skipping.compare_layouts(lake, file_skipping.unclustered_copies(lake, data.raw, rows_per_file))
 
 
 def enrich_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -258,6 +274,15 @@ def serving_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.load_stage(data.stage, data.new_lakehouse().serving)
 
 
+def serving_insights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the stage, run the seven business reports on the serving tables by name, and list all their figures."""
+    data = Dataset(spark, data_dir)
+    namespace = data.new_lakehouse().serving
+    serving.load_stage(data.stage, namespace)
+    with namespace.temporary_database(SERVING_TABLES.values()) as database:
+        return checkpoint(by_name.as_measures(spark, by_name.serving_reports(spark, database)))
+
+
 def load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the staged records that the load skips, and return them."""
     data = Dataset(spark, data_dir)
@@ -282,12 +307,75 @@ def monthly_refresh_run(spark: SparkSession, data_dir: str, month: Month = LAST_
     return before.join(after, ["layer", "table_name"])
 
 
+def medallion_new_columns(spark: SparkSession, data_dir: str, month: Month = LAST_MONTH.plus(1)) -> DataFrame:
+    """Take files with the newer district fee through a full run and a monthly cycle, and total bronze and serving."""
+    data = Dataset(spark, data_dir)
+    lake = _lakehouse_with_delivered_files(data, data.deliveries.where(~in_months([month])))
+
+    def figures(run: str) -> DataFrame:
+        fees = table_contents.fee_coverage(lake.table("bronze.trips").widened().read(), "district_fee")
+        served = _served(lake).toDF(*MONTH, "served_trips", "served_revenue")
+        months = table_contents.side_by_side(fees, served, may_be_null=["fee_total"])
+        return months.select(F.lit(run).alias("run"), "*")
+
+    medallion.run(lake)
+    after_full_run = checkpoint(figures("full"))
+    medallion.refresh_month(lake, editions.latest_files(data.deliveries), month.year, month.month)
+    return after_full_run.union(figures("refresh"))
+
+
+def medallion_restore(spark: SparkSession, data_dir: str, moment: datetime = datetime(2026, 7, 5)) -> DataFrame:
+    """Build all layers from the latest deliveries, undo those after a moment, and compare each month with before."""
+    data = Dataset(spark, data_dir)
+    lake = _lakehouse_with(data, _bronze, _bronze_zones)
+    history.apply_deliveries(data.deliveries, lake.bronze)
+    medallion.run(lake, layers=medallion.LAYERS[1:])
+
+    def figures(when: str) -> DataFrame:
+        return table_contents.side_by_side(
+            table_contents.rows_per_month(lake.table("bronze.trips").read(), f"bronze_{when}"),
+            table_contents.rows_per_month(lake.table("silver.trips").read(), f"silver_{when}"),
+            _served(lake).select(*MONTH, F.col("revenue").alias(f"revenue_{when}")),
+        )
+
+    before = checkpoint(figures("before"))
+    medallion.restore(lake, moment)
+    compared = table_contents.side_by_side(before, figures("after"))
+    pairs = [f"{figure}_{when}" for figure in ("bronze", "silver", "revenue") for when in ("before", "after")]
+    return compared.join(history.editions_held(lake.bronze), list(MONTH), "left").select(*editions.DELIVERY, *pairs)
+
+
+def rule_change_reprocess(
+    spark: SparkSession, data_dir: str, max_miles: float = 100, switched_off: Sequence[str] = ("pickup_after_request",)
+) -> DataFrame:
+    """Reprocess the stored layers under other validation rules, and count per month the trips that change sides."""
+    lake = _lakehouse_with(Dataset(spark, data_dir), _bronze, _silver_with_load_log, _silver_zones, _quarantine, _marts)
+    moves = medallion.change_rules(lake, validation.Rules(max_miles, switched_off=tuple(switched_off)))
+    rejected = cleaning.with_pickup_date(lake.table("silver.rejected_trips").read())
+    boroughs = table_contents.served_per_month(lake.table("gold.daily_borough").read())
+    return table_contents.side_by_side(
+        moves,
+        table_contents.rows_per_month(lake.table("silver.trips").read(), "silver_records"),
+        table_contents.rows_per_month(rejected, "rejected_records"),
+        boroughs.toDF(*MONTH, "borough_trips", "borough_revenue"),
+    )
+
+
 def _lakehouse_with(data: Dataset, *preparations: _Preparation) -> Lakehouse:
     lake = data.new_lakehouse()
     run_together(data.spark, [partial(prepare, data, lake) for prepare in preparations])
     return lake
 
 
+def _lakehouse_with_delivered_files(data: Dataset, deliveries: DataFrame) -> Lakehouse:
+    """The raw area holds each month's latest delivery, or else its first edition, which has fewer columns."""
+    lake = data.new_lakehouse()
+    not_reissued, _ = editions.split_first_editions(data.raw, deliveries)
+    lake.raw.write_months(not_reissued)
+    lake.raw.write_months(editions.latest_files(deliveries))
+    return lake
+
+
 def _raw_area(data: Dataset, lake: Lakehouse) -> None:
     lake.raw.write_months(data.raw)
 
@@ -296,13 +384,17 @@ def _bronze(data: Dataset, lake: Lakehouse) -> None:
     lake.table("bronze.trips").replace(data.raw)
 
 
+def _bronze_zones(data: Dataset, lake: Lakehouse) -> None:
+    lake.table("bronze.zones").replace(data.zone_list)
+
+
 def _silver(data: Dataset, lake: Lakehouse) -> None:
     """The jobs that start from silver read it by whole months, so it need not be clustered."""
-    lake.table("silver.trips").replace(silver.silver_rows(data.raw, clustered=False))
+    lake.table("silver.trips").replace(silver.silver_rows(data.raw))
 
 
 def _silver_with_load_log(data: Dataset, lake: Lakehouse) -> None:
-    silver.build_trips(data.raw, lake.silver, clustered=False)
+    silver.build_trips(data.raw, lake.silver)
 
 
 def _silver_zones(data: Dataset, lake: Lakehouse) -> None:
@@ -313,6 +405,14 @@ def _quarantine(data: Dataset, lake: Lakehouse) -> None:
     silver.quarantine_trips(data.raw, lake.silver)
 
 
+def _marts(data: Dataset, lake: Lakehouse) -> None:
+    gold.store_marts(data.trips, data.zones, lake.gold)
+
+
+def _served(lake: Lakehouse) -> DataFrame:
+    return table_contents.served_per_month(lake.table("serving.daily_borough").read())
+
+
 def _built_mart(data: Dataset, name: str) -> DataFrame:
     lake = _lakehouse_with(data, _silver, _silver_zones)
     gold.build_marts(lake.silver, lake.gold, [name])
@@ -320,8 +420,7 @@ def _built_mart(data: Dataset, name: str) -> DataFrame:
 
 
 def _exported(data: Dataset) -> Lakehouse:
-    lake = data.new_lakehouse()
-    gold.store_marts(data.trips, data.zones, lake.gold)
+    lake = _lakehouse_with(data, _marts)
     export.export_marts(lake.gold, lake.export)
     return lake
 
@@ -332,7 +431,7 @@ def _loaded_table(data: Dataset, name: str) -> DataFrame:
     return namespace.table(SERVING_TABLES[name]).read()
 
 
-def _newer_zone_list(data: Dataset) -> DataFrame:
+def _newer_zone_file(data: Dataset) -> str:
     path = f"{new_work_folder(data.spark)}/zones.csv"
     zone_file.write_lines(data.zone_file_lines, path)
-    return zone_file.read_zone_csv(data.spark, path)
+    return path

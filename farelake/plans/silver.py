@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import dataclasses
+import json
 import logging
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, Observation
@@ -12,8 +14,11 @@ from pyspark.sql import functions as F
 from farelake.functions.calendar import Month, in_months, months_of_days
 from farelake.functions.columns import sums
 from farelake.operators import cleaning, layout, validation, zones
+from farelake.operators.layout import ROWS_PER_FILE
+from farelake.operators.validation import STANDARD_RULES, Rules
 from farelake.plans.lakehouse import REJECTED_TRIPS, SILVER_TRIPS, SILVER_ZONES, TRIP_LOADS, ZONE_DIMENSION
 from farelake.session import checkpoint, run_together
+from farelake.sources import files
 from farelake.sources.partitions import days_of, months_of
 from farelake.sources.schemas import MONTH
 from farelake.sources.tables import MissingTable, Namespace, Table
@@ -21,18 +26,19 @@ from farelake.sources.tables import MissingTable, Namespace, Table
 log = logging.getLogger(__name__)
 
 
-def build_trips(bronze_trips: DataFrame, silver: Namespace, clustered: bool = True) -> Table:
+def build_trips(bronze_trips: DataFrame, silver: Namespace, rows_per_file: int = ROWS_PER_FILE) -> Table:
     """Replace the silver trips table, schema included, and report the validation counts.
 
-    The files are compact and clustered as they are written, so no second pass has to rewrite them. A table that will
-    only be read by whole months can do without that, which saves the job's one shuffle of the trips.
+    One narrow pass counts the trips, which gives both the load log and the cuts between the files. One wide pass then
+    writes those files, compact and clustered, so that nothing has to rewrite them.
     """
-    table = silver.table(SILVER_TRIPS)
+    table, rules = silver.table(SILVER_TRIPS), rules_in_force(silver)
+    counts = _count_trips(bronze_trips, rules)
     run_together(
         silver.spark,
         [
-            lambda: table.replace(silver_rows(bronze_trips, clustered)),
-            lambda: _log_load(bronze_trips, silver.table(TRIP_LOADS).replace),
+            lambda: table.replace(_clustered_rows(bronze_trips, rules, counts, rows_per_file)),
+            lambda: _log_load(counts, silver.table(TRIP_LOADS).replace),
         ],
     )
     return table
@@ -50,38 +56,58 @@ def refresh_trips(bronze_trips: Table, silver: Namespace, file_months: Collectio
     loads = silver.table(TRIP_LOADS)
     if not loads.exists():
         raise MissingTable(f"{silver.path} must be built whole once before it can be refreshed.")
-    _log_load(bronze_trips.read(file_months), loads.append)
+    rules = rules_in_force(silver)
+    _log_load(_count_trips(bronze_trips.read(file_months), rules), loads.append)
     reach = loads.read().where("trip_date IS NOT NULL")
     days = days_of(reach.where(in_months(file_months)))
 
     pickup_months = months_of_days(days)
     feeding_files = months_of(reach.where(in_months(pickup_months, "trip_date")))
     rows = bronze_trips.read(feeding_files).where(in_months(pickup_months, "pickup_datetime"))
-    silver.table(SILVER_TRIPS).replace_partitions(silver_rows(rows), pickup_months)
+    clustered = _clustered_rows(rows, rules, _count_trips(rows, rules), ROWS_PER_FILE)
+    silver.table(SILVER_TRIPS).replace_partitions(clustered, pickup_months)
     log.info("Rewrote %d silver months from %d bronze months.", len(pickup_months), len(feeding_files))
     return days
 
 
-def silver_rows(bronze_trips: DataFrame, clustered: bool = True) -> DataFrame:
-    """The valid trips as the silver table stores them. They are clustered first, while their rows are still narrow."""
-    dated = cleaning.with_pickup_date(validation.passing(bronze_trips))
-    if clustered:
-        dated = layout.z_ordered(dated, SILVER_TRIPS.partition_by, SILVER_TRIPS.cluster_by)
-    return _stamped(cleaning.convert(dated))
+def silver_rows(bronze_trips: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
+    """The valid trips with the columns of the silver table, in the order in which they come."""
+    return _stamped(validation.valid_trips(bronze_trips, rules))
+
+
+def rules_in_force(silver: Namespace) -> Rules:
+    """The rules by which every job of this layer judges trips."""
+    return recorded_rules(silver)[-1]
+
+
+def recorded_rules(silver: Namespace) -> list[Rules]:
+    """The rules in force, preceded by any that stored trips may still reflect because a change has not finished."""
+    recorded = json.loads(files.read_note(silver.spark, f"{silver.path}/_rules", default="[]"))
+    return [Rules(miles, fare, tuple(switched_off)) for miles, fare, switched_off in recorded] or [STANDARD_RULES]
+
+
+def record_rules(silver: Namespace, rules: Sequence[Rules]) -> None:
+    """Set what ``recorded_rules`` returns. This changes no table; ``medallion.change_rules`` does."""
+    files.write_note(silver.spark, f"{silver.path}/_rules", json.dumps(list(map(dataclasses.astuple, rules))))
 
 
 def quarantine_trips(bronze_trips: DataFrame, silver: Namespace) -> Table:
     """Replace the table of rejected trips, which keeps them as received with the rules they break."""
     table = silver.table(REJECTED_TRIPS)
-    table.replace(validation.rejected_trips(bronze_trips))
+    table.replace(validation.rejected_trips(bronze_trips, rules_in_force(silver)))
     return table
 
 
 def build_zones(bronze_zones: DataFrame, silver: Namespace) -> Table:
-    """Replace the silver zone table. Null and repeated ids are reported but kept; other columns are refused."""
+    """Replace the silver zone table, and merge the list into the zone dimension if one is kept.
+
+    Null and repeated ids are reported but kept; a list with other columns is refused.
+    """
     log.info("Zones: %d in all, %d null ids, %d duplicate ids.", *zones.id_quality(bronze_zones).first())
     table = silver.table(SILVER_ZONES)
     table.replace_keeping_schema(zones.standardize(bronze_zones))
+    if silver.table(ZONE_DIMENSION).exists():
+        upsert_zones(bronze_zones, silver)
     return table
 
 
@@ -96,23 +122,47 @@ def build_zone_dimension(zone_list: DataFrame, silver: Namespace) -> Table:
 
 def upsert_zones(newer_zone_list: DataFrame, silver: Namespace) -> DataFrame:
     """Merge a newer zone list into the zone dimension and store it; return its rows with the ``action`` for each."""
-    merged = checkpoint(zones.upsert(read_zones(silver), zones.dimension(newer_zone_list)))
+    merged = merged_zones(newer_zone_list, silver)
     silver.table(ZONE_DIMENSION).rewrite_partitions(merged.drop("action"))
     return merged
 
 
+def merged_zones(newer_zone_list: DataFrame, silver: Namespace) -> DataFrame:
+    """What ``upsert_zones`` would return, without storing it."""
+    return checkpoint(zones.upsert(read_zones(silver), zones.dimension(newer_zone_list)))
+
+
 def read_zones(silver: Namespace) -> DataFrame:
     """One row per zone id: the stored dimension where one is kept, and otherwise that of the silver zone table."""
     dimension = silver.table(ZONE_DIMENSION)
     return dimension.read() if dimension.exists() else zones.dimension(silver.table(SILVER_ZONES).read())
 
 
-def _log_load(bronze_trips: DataFrame, store: Callable[[DataFrame], None]) -> None:
-    """Store the load log's rows for these trips. The same narrow pass yields the validation report."""
-    valid_day = F.when(validation.is_valid(), F.to_date("pickup_datetime"))
-    counts = validation.count_valid(bronze_trips, *MONTH, valid_day.alias("trip_date"))
+def _count_trips(bronze_trips: DataFrame, rules: Rules) -> DataFrame:
+    """The trips by file month, pickup day and pickup zone. Rejected trips have neither day nor zone."""
+    valid = validation.is_valid(rules)
+    day, zone = F.when(valid, F.to_date("pickup_datetime")), F.when(valid, F.col("PULocationID"))
+    key = (*MONTH, day.alias("trip_date"), zone.alias("PULocationID"))
+    return checkpoint(validation.count_valid(bronze_trips, *key, rules=rules))
+
+
+def _clustered_rows(bronze_trips: DataFrame, rules: Rules, counts: DataFrame, rows_per_file: int) -> DataFrame:
+    """``silver_rows`` in Z-order. They are shuffled before they are cleaned, while they are still narrow."""
+    cells = (
+        counts.where("trip_date IS NOT NULL")
+        .groupBy(F.year("trip_date").alias("year"), F.month("trip_date").alias("month"), *SILVER_TRIPS.cluster_by)
+        .agg(*sums("records"))
+    )
+    dated = cleaning.with_pickup_date(validation.passing(bronze_trips, rules))
+    file_counts = layout.files_for(cells, MONTH, rows_per_file)
+    return _stamped(cleaning.convert(layout.along_curve(dated, MONTH, SILVER_TRIPS.cluster_by, file_counts, cells)))
+
+
+def _log_load(counts: DataFrame, store: Callable[[DataFrame], None]) -> None:
+    """Store the load log's rows for the counted trips, and report how many passed validation."""
     totals = Observation()
-    store(_stamped(counts.observe(totals, *sums("records", "valid_records"))))
+    by_day = counts.groupBy(*MONTH, "trip_date").agg(*sums("records", "valid_records"))
+    store(_stamped(by_day.observe(totals, *sums("records", "valid_records"))))
     initial, valid = totals.get["records"] or 0, totals.get["valid_records"] or 0
     rejection_rate = 100 * (initial - valid) / initial if initial else 0
     log.info("Trips: %d initial, %d valid, %d rejected (%.2f%%).", initial, valid, initial - valid, rejection_rate)

@@ -3,6 +3,8 @@
 They take the gold marts or the serving tables alike. Their averages are plain means over mart rows, so a quiet day
 weighs as much as a busy one; ``trip_weighted_averages`` gives the means over single trips. Windows without a
 partition appear only on finished reports, which have a row per month, weekday or flag.
+
+``digits`` is the precision of a report's ratio. The defaults hold any ratio that can follow from valid trips.
 """
 
 from __future__ import annotations
@@ -19,25 +21,25 @@ from farelake.sources.schemas import MONTH
 SERVICES = ("shared", "wav")
 
 
-def driver_earnings(daily_borough: DataFrame, top: int = 10) -> DataFrame:
+def driver_earnings(daily_borough: DataFrame, top: int = 10, digits: int = 12) -> DataFrame:
     """When and where drivers earn most per trip: the best pairs of weekday and pickup borough."""
     return (
         daily_borough.groupBy("day_of_week", "pickup_borough")
         .agg(exact_sum("total_driver_pay").alias("driver_earnings"), _total_trips())
-        .withColumn("earnings_per_trip", rounded_ratio("driver_earnings", "total_trips", precision=12))
+        .withColumn("earnings_per_trip", rounded_ratio("driver_earnings", "total_trips", digits))
         .orderBy(F.desc_nulls_last("earnings_per_trip"), "day_of_week", "pickup_borough")
         .limit(top)
     )
 
 
-def market_growth(daily_borough: DataFrame) -> DataFrame:
+def market_growth(daily_borough: DataFrame, digits: int = 18) -> DataFrame:
     """Monthly trips and revenue, with the growth in trips since the nearest earlier month that has any."""
     return (
         daily_borough.groupBy(*MONTH)
         .agg(_total_trips(), _total_revenue())
-        .withColumn("prev_month_trips", F.lag("total_trips").over(Window.orderBy(*MONTH)))
-        .withColumn("growth_pct", percent_change("total_trips", "prev_month_trips"))
-        .orderBy(*MONTH)
+        .withColumn("prev_month_trips", F.lag("total_trips").over(Window.orderBy(*_in_time_order())))
+        .withColumn("growth_pct", percent_change("total_trips", "prev_month_trips", digits))
+        .orderBy(*_in_time_order())
     )
 
 
@@ -54,7 +56,7 @@ def underserved_areas(daily_borough: DataFrame) -> DataFrame:
     )
 
 
-def airport_revenue(daily_zone: DataFrame) -> DataFrame:
+def airport_revenue(daily_zone: DataFrame, digits: int = 18) -> DataFrame:
     """Airport trips against the others: their number, their share of the revenue, and their fare and distance."""
     per_kind = daily_zone.groupBy("is_airport_trip").agg(
         _total_trips(),
@@ -62,26 +64,26 @@ def airport_revenue(daily_zone: DataFrame) -> DataFrame:
         unrounded_mean("avg_fare_per_trip").alias("avg_fare"),
         unrounded_mean("avg_trip_distance").alias("avg_distance_miles"),
     )
-    share = _revenue_share().alias("revenue_pct")
+    share = _revenue_share(digits).alias("revenue_pct")
     return per_kind.select("is_airport_trip", "total_trips", "total_revenue", share, "avg_fare", "avg_distance_miles")
 
 
-def shared_matching(daily_service: DataFrame) -> DataFrame:
+def shared_matching(daily_service: DataFrame, digits: int = 5) -> DataFrame:
     """By month, how many shared-ride requests were matched."""
-    return _matching(daily_service, "shared")
+    return _matching(daily_service, "shared", digits)
 
 
-def wav_gap(daily_service: DataFrame) -> DataFrame:
+def wav_gap(daily_service: DataFrame, digits: int = 5) -> DataFrame:
     """By month, how many requests for a wheelchair-accessible vehicle were met."""
-    return _matching(daily_service, "wav")
+    return _matching(daily_service, "wav", digits)
 
 
-def peak_day(daily_borough: DataFrame) -> DataFrame:
+def peak_day(daily_borough: DataFrame, digits: int = 18) -> DataFrame:
     """The days of the week, ranked by revenue."""
     return (
         daily_borough.groupBy("day_of_week")
         .agg(_total_trips(), _total_revenue(), unrounded_mean("avg_fare_per_trip").alias("avg_fare"))
-        .withColumn("revenue_share_pct", _revenue_share())
+        .withColumn("revenue_share_pct", _revenue_share(digits))
         .orderBy(F.desc_nulls_last("total_revenue"))
     )
 
@@ -168,8 +170,12 @@ def _total_revenue() -> Column:
     return exact_sum("total_revenue").alias("total_revenue")
 
 
-def _revenue_share() -> Column:
-    return percent("total_revenue", F.sum("total_revenue").over(Window.partitionBy()))
+def _in_time_order() -> list[Column]:
+    return list(map(F.asc_nulls_last, MONTH))
+
+
+def _revenue_share(digits: int) -> Column:
+    return percent("total_revenue", F.sum("total_revenue").over(Window.partitionBy()), digits)
 
 
 def _is_set(flag: str) -> Column:
@@ -177,17 +183,17 @@ def _is_set(flag: str) -> Column:
     return F.col(flag).cast("string") == "true"
 
 
-def _matching(daily_service: DataFrame, service: str) -> DataFrame:
+def _matching(daily_service: DataFrame, service: str, digits: int) -> DataFrame:
     """A match that nobody requested does not count."""
     requests, matched, is_request = f"{service}_requests", f"{service}_matched", _is_set(f"{service}_request_flag")
     return (
         daily_service.groupBy(*MONTH)
         .agg(
-            or_zero(sum_where("trip_count", is_request)).alias(requests),
-            or_zero(sum_where(f"{matched}_count", is_request)).alias(matched),
+            F.sum(F.when(is_request, F.col("trip_count")).otherwise(0)).alias(requests),
+            F.sum(F.when(is_request, F.col(f"{matched}_count")).otherwise(0)).alias(matched),
         )
-        .withColumn("match_rate_pct", percent(matched, requests, precision=5))
-        .orderBy(*MONTH)
+        .withColumn("match_rate_pct", percent(matched, requests, digits))
+        .orderBy(*_in_time_order())
     )
 
 

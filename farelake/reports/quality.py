@@ -11,6 +11,8 @@ from farelake.functions.calendar import whole_seconds
 from farelake.functions.columns import one_row_each, or_zero, quoted, sum_where
 from farelake.functions.decimals import percent, to_decimal
 from farelake.operators import duplicates, validation
+from farelake.operators.cleaning import with_pickup_date
+from farelake.operators.validation import STANDARD_RULES, Rules
 from farelake.operators.zones import TRIP_ENDS
 from farelake.sources.literals import literal_rows
 from farelake.sources.schemas import FLAG_COLUMNS, MONEY_COLUMNS, MONTH, ROUTE, TRIP_FILE
@@ -21,30 +23,32 @@ TRIP_IDENTITY = ("hvfhs_license_num", "request_datetime", "pickup_datetime", "dr
 SKETCH_BITS = 14
 
 
-def validation_summary(raw: DataFrame) -> DataFrame:
+def validation_summary(raw: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """One row with the initial, valid and rejected records and the rejection rate."""
-    return _with_rejections(validation.count_valid(raw)).withColumnRenamed("records", "initial_records")
+    return _with_rejections(validation.count_valid(raw, rules=rules)).withColumnRenamed("records", "initial_records")
 
 
-def monthly_quality_gate(raw: DataFrame, limit_pct: float = 5) -> DataFrame:
+def monthly_quality_gate(raw: DataFrame, limit_pct: float = 5, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Per monthly file: its rejection rate, and whether the unrounded rate stays below the limit."""
     passed = 100 * F.col("rejected_records") < F.col("records") * Decimal(str(limit_pct))
-    return _with_rejections(validation.count_valid(raw, *MONTH)).drop("valid_records").withColumn("passed", passed)
+    counts = validation.count_valid(raw, *MONTH, rules=rules)
+    return _with_rejections(counts).drop("valid_records").withColumn("passed", passed)
 
 
-def rejection_reasons(raw: DataFrame) -> DataFrame:
+def rejection_reasons(raw: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Per rule: the rows that fail it, that fail it first, and that fail nothing else.
 
     Rows are first counted by the set of rules they fail, one bit per rule, so each rule is evaluated once per row.
     """
-    failures = sum(F.shiftleft(validation.breaks(rule).cast("int"), bit) for bit, rule in enumerate(validation.RULES))
+    names = list(rules.conditions())
+    failures = sum(F.shiftleft(validation.breaks(rule, rules).cast("int"), bit) for bit, rule in enumerate(names))
     patterns = raw.groupBy(failures.alias("failures")).count()
     # With this pattern every rule gets its row, even if there are no trips.
     no_failure = literal_rows(raw.sparkSession, [(0, 0)], dict(patterns.dtypes))
     own_bit, pattern = F.expr("shiftleft(1, bit)"), F.col("failures")
     return (
         patterns.unionByName(no_failure)
-        .select("*", F.posexplode(F.lit(list(validation.RULES))).alias("bit", "rule_name"))
+        .select("*", F.posexplode(F.lit(names)).alias("bit", "rule_name"))
         .groupBy("rule_name", (F.col("bit") + 1).alias("position"))
         .agg(
             or_zero(sum_where("count", pattern.bitwiseAND(own_bit) > 0)).alias("failed"),
@@ -54,13 +58,23 @@ def rejection_reasons(raw: DataFrame) -> DataFrame:
     )
 
 
-def late_trips(raw: DataFrame) -> DataFrame:
+def rule_change_impact(raw: DataFrame, old: Rules, new: Rules) -> DataFrame:
+    """Per pickup month, null included: the trips that only the new rules accept, and those that only the old did."""
+    was_valid, is_valid = validation.is_valid(old), validation.is_valid(new)
+    return (
+        with_pickup_date(raw)
+        .groupBy(*MONTH)
+        .agg(F.count_if(is_valid & ~was_valid).alias("admitted"), F.count_if(was_valid & ~is_valid).alias("expelled"))
+    )
+
+
+def late_trips(raw: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Per monthly file: its rows by how many months before the file's month they were picked up."""
     months_late = 12 * (F.col("year") - F.year("pickup_datetime")) + F.col("month") - F.month("pickup_datetime")
-    return validation.count_valid(raw, *MONTH, months_late.alias("months_late"))
+    return validation.count_valid(raw, *MONTH, months_late.alias("months_late"), rules=rules)
 
 
-def cleaning_impact(raw: DataFrame) -> DataFrame:
+def cleaning_impact(raw: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Per number and flag column: how many values of valid trips cleaning changes without rejecting the trip.
 
     ``defaulted`` counts the nulls, which become 0 or false, and ``rounded`` the numbers with more than two places.
@@ -83,7 +97,8 @@ def cleaning_impact(raw: DataFrame) -> DataFrame:
             "unreadable": F.count_if(is_unreadable),
         }
 
-    both = validation.passing(raw).withColumns({f"cleaned_{column}": to_decimal(F.col(column)) for column in numbers})
+    cleaned_numbers = {f"cleaned_{column}": to_decimal(F.col(column)) for column in numbers}
+    both = validation.passing(raw, rules).withColumns(cleaned_numbers)
     return both.agg(one_row_each(*map(changes, (*numbers, *FLAG_COLUMNS))))
 
 

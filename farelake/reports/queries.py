@@ -72,27 +72,32 @@ def service_period_change(
 
 def validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report how many raw trips pass validation, and the rejection rate."""
-    return quality.validation_summary(open_layers(spark, data_dir).raw)
+    data = open_layers(spark, data_dir)
+    return quality.validation_summary(data.raw, data.rules)
 
 
 def rejection_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rejected trips per validation rule."""
-    return quality.rejection_reasons(open_layers(spark, data_dir).raw)
+    data = open_layers(spark, data_dir)
+    return quality.rejection_reasons(data.raw, data.rules)
 
 
 def monthly_quality_gate(spark: SparkSession, data_dir: str, limit_pct: float = 5) -> DataFrame:
     """Pass or fail each monthly file by its rejection rate."""
-    return quality.monthly_quality_gate(open_layers(spark, data_dir).raw, limit_pct)
+    data = open_layers(spark, data_dir)
+    return quality.monthly_quality_gate(data.raw, limit_pct, data.rules)
 
 
 def late_trip_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how far pickups lie outside their file's month."""
-    return quality.late_trips(open_layers(spark, data_dir).raw)
+    data = open_layers(spark, data_dir)
+    return quality.late_trips(data.raw, data.rules)
 
 
 def cleaning_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per column the values of valid trips that cleaning defaults, rounds or cannot read."""
-    return quality.cleaning_impact(open_layers(spark, data_dir).raw)
+    data = open_layers(spark, data_dir)
+    return quality.cleaning_impact(data.raw, data.rules)
 
 
 def duration_consistency(spark: SparkSession, data_dir: str, tolerance_seconds: int = 60) -> DataFrame:

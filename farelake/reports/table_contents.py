@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from farelake.functions.calendar import Month, in_months
 from farelake.functions.columns import or_zero, sum_where, union_all
 from farelake.functions.decimals import exact_sum
+from farelake.sources.partitions import Partition, condition_for
 from farelake.sources.schemas import MONTH
 
 
@@ -33,9 +34,9 @@ def fee_coverage(raw: DataFrame, fee: str) -> DataFrame:
     )
 
 
-def rows_per_month(rows: DataFrame) -> DataFrame:
-    """The number of ``records`` per year and month."""
-    return rows.groupBy(*MONTH).agg(F.count("*").alias("records"))
+def rows_per_month(rows: DataFrame, name: str = "records") -> DataFrame:
+    """The number of rows per year and month, in a column of that name."""
+    return rows.groupBy(*MONTH).agg(F.count("*").alias(name))
 
 
 def month_counts(trips: DataFrame) -> DataFrame:
@@ -57,6 +58,40 @@ def refresh_outcome(before: DataFrame, trips: DataFrame, touched: Collection[Mon
     )
 
 
+def served_per_month(daily_borough: DataFrame) -> DataFrame:
+    """The ``trips`` and ``revenue`` per year and month of the borough mart or its serving table."""
+    key = (F.col(column).cast("int").alias(column) for column in MONTH)
+    totals = F.sum("trip_count").alias("trips"), exact_sum("total_revenue").alias("revenue")
+    return daily_borough.groupBy(*key).agg(*totals)
+
+
+def side_by_side(*monthly: DataFrame, may_be_null: Collection[str] = ()) -> DataFrame:
+    """One row per month that any of the tables has, with all their figures. A missing figure is 0, unless excepted."""
+    rows = union_all(monthly)
+    figures = [name for name in rows.columns if name not in MONTH]
+    months = rows.groupBy(*MONTH).agg(*(F.max(name).alias(name) for name in figures))
+    return months.fillna(0, [name for name in figures if name not in may_be_null])
+
+
+def rewrite_outcome(
+    before: DataFrame, after: DataFrame, partition_by: Sequence[str], rewritten: Collection[Partition]
+) -> DataFrame:
+    """Per partition of a mart: whether it was rewritten, its rows before and after, its new rows, and its trips."""
+    states = union_all([before.withColumn("is_after", F.lit(False)), after.withColumn("is_after", F.lit(True))])
+    was_there, is_there = F.bool_or(~F.col("is_after")).alias("was_there"), F.bool_or("is_after").alias("is_there")
+    return (
+        states.groupBy(*after.columns)
+        .agg(was_there, is_there)
+        .groupBy(*partition_by, condition_for(partition_by, rewritten).alias("rewritten"))
+        .agg(
+            F.count_if("was_there").alias("records_before"),
+            F.count_if("is_there").alias("records_after"),
+            F.count_if(~F.col("was_there")).alias("changed_records"),
+            sum_where("trip_count", F.col("is_there")).alias("trips"),
+        )
+    )
+
+
 def trip_totals(trips: DataFrame, key: Sequence[str]) -> DataFrame:
     """Trips and revenue per key."""
     return trips.groupBy(*key).agg(F.count("*").alias("trips"), exact_sum("total_amount").alias("total_revenue"))

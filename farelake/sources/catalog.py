@@ -1,32 +1,67 @@
-"""Making stored tables known to Spark's catalog, so that SQL and ``spark.table`` find them by name."""
+"""Making folders of tables known to Spark's catalog, so that SQL and ``spark.table`` find them by name.
+
+A database gets an empty folder of its own inside the folder of its tables. Dropping the database then removes no
+table, and whoever writes to a table can tell from that folder under which names it is known.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import posixpath
+from collections.abc import Sequence
+from urllib.parse import unquote
+
+from pyspark.sql import SparkSession
+
+from farelake.sources import files
+from farelake.sources.schemas import Schema, ddl
+
+_DATABASES = "_databases"
+
+
+class NameTaken(ValueError):
+    """A database of that name already stands for another folder."""
+
 
-from farelake.sources.schemas import ddl
-from farelake.sources.tables import Namespace, Table, TableSpec
+def create_database(spark: SparkSession, folder: str, database: str) -> None:
+    """Let the name stand for the folder of tables, unless it does already."""
+    location = {"name": database, "path": f"{folder}/{_DATABASES}/{database}"}
+    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :path", location)
+    if database not in databases_of(spark, folder):
+        raise NameTaken(f"The database {database} does not belong to {folder}.")
 
 
-def register_namespace(namespace: Namespace, database: str, specs: Iterable[TableSpec]) -> None:
-    """Expose those of the tables that exist as ``database.name``."""
-    # Dropping a database removes its folder, so that must not be the one with the tables.
-    location = {"name": database, "path": f"{namespace.path}/_database"}
-    namespace.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :path", location)
-    for table in map(namespace.table, specs):
-        if table.exists():
-            register_table(table, f"{database}.{table.spec.name}")
+def databases_of(spark: SparkSession, folder: str) -> list[str]:
+    """The databases in this session's catalog that stand for the folder."""
+    locations = {posixpath.basename(path): path for path in files.glob(spark, folder, f"{_DATABASES}/*")}
+    return [
+        name
+        for name, path in locations.items()
+        if spark.catalog.databaseExists(name) and unquote(spark.catalog.getDatabase(name).locationUri) == unquote(path)
+    ]
 
 
-def register_table(table: Table, name: str) -> None:
-    """Create an external table over the files, or bring an existing one's list of partitions up to date."""
-    spark, spec = table.spark, table.spec
-    partitioning = f"PARTITIONED BY ({', '.join(spec.partition_by)})" if spec.partition_by else ""
-    spark.sql(
-        f"""CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({ddl(spec.schema)})
-            USING parquet {partitioning} LOCATION :path""",
-        {"name": name, "path": table.path},
-    )
-    if spec.partition_by:
+def columns_of(spark: SparkSession, name: str) -> Schema:
+    """The columns of the catalog's table; none if it has no such table."""
+    return dict(spark.table(name).dtypes) if spark.catalog.tableExists(name) else {}
+
+
+def register_table(spark: SparkSession, name: str, path: str, schema: Schema, partition_by: Sequence[str]) -> None:
+    """Create an external table over the files, or bring an existing one's columns, partitions and files up to date."""
+    if columns_of(spark, name) != schema:
+        partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+        forget_table(spark, name)
+        statement = f"CREATE TABLE IDENTIFIER(:name) ({ddl(schema)}) USING parquet {partitioning} LOCATION :path"
+        spark.sql(statement, {"name": name, "path": path})
+    if partition_by:
         spark.sql("REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS", {"name": name})
     spark.catalog.refreshTable(name)
+
+
+def forget_table(spark: SparkSession, name: str) -> None:
+    """Take a name out of the catalog. The files stay."""
+    spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": name})
+
+
+def forget_database(spark: SparkSession, database: str) -> None:
+    """Take a database and its tables' names out of the catalog. The tables' files stay."""
+    spark.sql("DROP DATABASE IF EXISTS IDENTIFIER(:name) CASCADE", {"name": database})

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -33,6 +34,22 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Store a few bytes of a job's state as the whole content of a file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, True)) as stream:
+        stream.write(bytearray(text.encode()))
+
+
+def read_note(spark: SparkSession, path: str, default: str) -> str:
+    """What ``write_note`` stored, or the default if there is no such file."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return default
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
 class OwnFolder:
     """A new, uniquely named folder. It is the only kind of path that the library ever deletes."""
 

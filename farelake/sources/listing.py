@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.sources.literals import no_rows
+from farelake.sources.partitions import Partition
 from farelake.sources.schemas import ddl
 from farelake.sources.tables import Table
 
 _BINARY_FILE = {"path": "string", "modificationTime": "timestamp", "length": "bigint", "content": "binary"}
 
 
-def data_files(table: Table) -> DataFrame:
-    """One row per data file: its partition columns, path, length and modification time. No file is opened."""
+def data_files(table: Table, partitions: Collection[Partition] | None = None) -> DataFrame:
+    """One row per data file, of all or some partitions: its partition columns, path, length and modification time."""
     schema = {**_BINARY_FILE, **{column: table.spec.schema[column] for column in table.spec.partition_by}}
-    if not table.has_files():
+    folders = table.folders_holding(partitions) if table.has_files() else []
+    if not folders:
         return no_rows(table.spark, schema).drop("content")
-    return table.spark.read.format("binaryFile").schema(ddl(schema)).load(table.path).drop("content")
+    listed = table.spark.read.load(folders, "binaryFile", ddl(schema), basePath=table.path).drop("content")
+    return listed if partitions is None else listed.where(table.in_partitions(partitions))
 
 
 def file_statistics(table: Table, *aggregates: Column) -> DataFrame:

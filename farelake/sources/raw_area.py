@@ -13,6 +13,7 @@ from farelake.functions.calendar import Month
 from farelake.functions.columns import quoted, union_all
 from farelake.sources import files, schemas
 from farelake.sources.literals import no_rows
+from farelake.sources.partitions import folder_of
 from farelake.sources.tables import Table, TableSpec
 
 PUBLISHED_FILE_NAME = "trips_{month}.parquet"
@@ -21,7 +22,11 @@ _LANDED = "_LANDED"
 
 def month_folder(month: Month) -> str:
     """A month's folder within the raw area."""
-    return f"year={month.year}/month={month.month:02d}"
+    return folder_of(schemas.MONTH, _as_partition(month))
+
+
+def _as_partition(month: Month) -> tuple[int, str]:
+    return month.year, f"{month.month:02d}"
 
 
 @dataclass(frozen=True)
@@ -31,21 +36,17 @@ class RawArea:
     spark: SparkSession
     path: str
 
-    def read(self) -> DataFrame:
-        """All files, with the declared trip columns."""
-        return self._tree.read()
-
-    def read_months(self, months: Collection[Month]) -> DataFrame:
-        """The files of those of the months that have a folder. No other folder is listed."""
-        names = ",".join(map(month_folder, months))
-        folders = files.glob(self.spark, self.path, f"{{{names}}}") if months else []
-        if not folders:
-            return no_rows(self.spark, schemas.RAW_TRIPS)
-        return self.spark.read.schema(schemas.ddl(schemas.RAW_TRIPS)).option("basePath", self.path).parquet(*folders)
+    def read(self, months: Collection[Month] | None = None) -> DataFrame:
+        """The declared columns of all files, or of those months' files, in which case no other folder is listed."""
+        if months is None:
+            return self._tree.read()
+        return self._scan(self._folders(months), schemas.RAW_TRIPS)
 
-    def read_all_columns(self) -> DataFrame:
-        """All files, with every column that any of them has; it is null in the rows of the others."""
-        return self._tree.widened().read()
+    def read_all_columns(self, months: Collection[Month] | None = None) -> DataFrame:
+        """The same with every further column that any of the files has; it is null in the rows of the others."""
+        if months is None:
+            return self._tree.widened().read()
+        return self._scan(self._folders(months), self._tree.widened(list(map(_as_partition, months))).spec.schema)
 
     def write_months(self, rows: DataFrame) -> None:
         """Replace the folders of the months that the rows belong to.
@@ -55,6 +56,12 @@ class RawArea:
         two_digits = F.expr("if(month BETWEEN 0 AND 9, '0', '') || month")
         self._tree.replace_partitions(rows.withColumn("month", two_digits))
 
+    def withdraw_months(self, months: Iterable[Month]) -> None:
+        """Leave those months without files, as if they had never been landed."""
+        for month in months:
+            if self._folders([month]):
+                self._tree.drop_partition(_as_partition(month))
+
     def mark_landed(self, months: Iterable[Month]) -> None:
         """Record that these months' folders are complete. Months without a folder are passed over."""
         for folder in (f"{self.path}/{month_folder(month)}" for month in months):
@@ -66,6 +73,14 @@ class RawArea:
         markers = files.glob(self.spark, self.path, f"year=*/month=*/{_LANDED}")
         return {Month(*map(int, re.findall(r"=(\d+)/", marker)[-2:])) for marker in markers}
 
+    def _folders(self, months: Collection[Month]) -> list[str]:
+        return files.glob(self.spark, self.path, "{" + ",".join(map(month_folder, months)) + "}") if months else []
+
+    def _scan(self, folders: list[str], schema: schemas.Schema) -> DataFrame:
+        if not folders:
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schemas.ddl(schema)).option("basePath", self.path).parquet(*folders)
+
     @property
     def _tree(self) -> Table:
         return Table(self.spark, self.path, TableSpec("raw_trips", schemas.RAW_TRIPS, schemas.MONTH))

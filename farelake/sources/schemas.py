@@ -21,6 +21,7 @@ FLAG_COLUMNS = ("shared_request_flag", "shared_match_flag", "access_a_ride_flag"
 ROUTE = ("PULocationID", "DOLocationID")
 MONTH = ("year", "month")
 DAY = (*MONTH, "day")
+PICKUP_MONTH = ("pickup_year", "pickup_month")
 
 AMOUNT = "decimal(10,2)"
 TOTAL = "decimal(12,2)"
@@ -41,6 +42,7 @@ TRIP_FILE = {
 RAW_TRIPS = {**TRIP_FILE, **dict.fromkeys(MONTH, "int")}
 DELIVERIES = {**RAW_TRIPS, "district_fee": "double", "delivered_at": "timestamp_ntz"}
 REJECTED_TRIPS = {**RAW_TRIPS, "failed_rules": "string"}
+DISTINCT_TRIPS = {**TRIP_FILE, "fingerprint": "bigint", **dict.fromkeys(PICKUP_MONTH, "int")}
 
 SILVER_TRIPS = {
     **_TRIP_FACTS,
@@ -112,6 +114,13 @@ DAILY_SERVICE = {
     "avg_trip_duration": AMOUNT,
     **dict.fromkeys(MONTH, "int"),
 }
+HOURLY_DEMAND = {
+    "hour_start": "timestamp_ntz",
+    "PULocationID": "int",
+    **dict.fromkeys(("trips", "shared_requests", "wav_requests"), "bigint"),
+    "total_revenue": "decimal(22,2)",
+    **dict.fromkeys(MONTH, "int"),
+}
 ROUTE_SKETCHES = {"hvfhs_license_num": "string", **dict.fromkeys(MONTH, "int"), "trips": "bigint", "sketch": "binary"}
 
 

@@ -1,22 +1,25 @@
 """Stored tables: Hive-partitioned Parquet folders with a declared schema, grouped into namespaces.
 
-A table is nothing but its folder, so any process that knows the path finds it, with or without a metastore.
-One job at a time may write to a table.
+A table is nothing but its folder, so any process that knows the path finds it, with or without a metastore. Where a
+namespace has been given a catalog name, every write keeps that name up to date. One job at a time may write to a table.
 """
 
 from __future__ import annotations
 
 import dataclasses
 import posixpath
-from collections.abc import Callable, Collection, Mapping, Sequence
+import uuid
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
-from farelake.functions.columns import quoted
-from farelake.sources import files
+from farelake.functions.columns import quoted, union_all
+from farelake.sources import catalog, files
 from farelake.sources.literals import no_rows
-from farelake.sources.partitions import Partition, condition_for, folder_of, partition_at
+from farelake.sources.partitions import Partition, condition_for, folder_of, partition_at, partitions_of
 from farelake.sources.schemas import Schema, ddl
 
 # Distributes and sorts rows for writing, given the partition columns and the clustering columns.
@@ -24,7 +27,9 @@ Layout = Callable[[DataFrame, Sequence[str], Sequence[str]], DataFrame]
 
 # With more partitions than this, listing their parent folders is quicker than looking each one up.
 _MAX_FOLDER_LOOKUPS = 32
-_STREAM_LOG = "_spark_metadata"
+# The column in which a stream's rows carry the number of their batch. It is in no table's declared schema.
+_BATCH = "_batch"
+_COMPLETE = "complete"
 _PENDING = "_PENDING"
 _APPLIED = "_APPLIED"
 
@@ -33,13 +38,20 @@ class MissingTable(FileNotFoundError):
     """A job's input was never written. Reading it as empty would let a mistyped path wipe out the job's output."""
 
 
+class IncompleteTable(RuntimeError):
+    """A replacement of the table has begun and not ended, so its folder holds an arbitrary part of its rows."""
+
+
 class SchemaMismatch(ValueError):
     """The rows offered to a table do not have the table's columns."""
 
 
 @dataclass(frozen=True)
 class TableSpec:
-    """What a table holds and how its files are arranged. Without a layout, rows are written as they come."""
+    """What a table holds and how its files are arranged. Without a layout, rows are written as they come.
+
+    A table that ``may_widen`` keeps whatever further columns its source brings.
+    """
 
     name: str
     schema: Schema
@@ -47,6 +59,7 @@ class TableSpec:
     cluster_by: tuple[str, ...] = ()
     layout: Layout | None = None
     max_rows_per_file: int | None = None
+    may_widen: bool = False
 
 
 @dataclass(frozen=True)
@@ -61,14 +74,16 @@ class Table:
         """The same location, with some fields of the spec changed."""
         return Table(self.spark, self.path, dataclasses.replace(self.spec, **changes))
 
-    def widened(self) -> Table:
-        """The table with the further columns that any of its files has. This reads every file's footer."""
-        added = {name: kind for name, kind in sorted(self.stored_schema().items()) if name not in self.spec.schema}
+    def widened(self, partitions: Collection[Partition] | None = None) -> Table:
+        """The table with the further columns that any of its files has, or any file in those partitions."""
+        declared = {name.lower() for name in self.spec.schema}
+        found = sorted(self.stored_schema(partitions).items())
+        added = {name: kind for name, kind in found if name.lower() not in declared}
         return self.with_spec(schema={**self.spec.schema, **added})
 
     def exists(self) -> bool:
-        """Whether the table has been written, if only without rows."""
-        return files.exists(self.spark, self.path) or self._stopped_rewrite() is not None
+        """Whether the table has been written, if only without rows or in part."""
+        return files.exists(self.spark, self.path) or self._stopped_rewrite() is not None or not self._is_complete()
 
     def create(self) -> Table:
         """The table, after creating it without rows if it did not exist."""
@@ -79,11 +94,21 @@ class Table:
         """Whether the table's folder holds anything but markers."""
         return bool(files.glob(self.spark, self.path, "[^_.]*"))
 
-    def stored_schema(self) -> Schema:
-        """The columns found in the table's files; none if it has no files."""
-        if not self.has_files():
+    def stored_schema(self, partitions: Collection[Partition] | None = None) -> Schema:
+        """The columns found in the footers of the table's files, or of those in the partitions; none without files."""
+        folders = self.folders_holding(partitions) if self.has_files() else []
+        if not folders:
             return {}
-        return dict(self.spark.read.option("mergeSchema", True).parquet(self.path).dtypes)
+        return dict(self.spark.read.options(mergeSchema=True, basePath=self.path).parquet(*folders).dtypes)
+
+    def folders_holding(self, partitions: Collection[Partition] | None) -> list[str]:
+        """Folders that together hold those partitions, and as little else as is cheap to arrange."""
+        if partitions is None or () in partitions:
+            return [self.path]
+        if len(partitions) > _MAX_FOLDER_LOOKUPS:
+            return self.folders_holding({partition[:-1] for partition in partitions})
+        names = sorted({folder_of(self.spec.partition_by, partition) for partition in partitions})
+        return files.glob(self.spark, self.path, "{" + ",".join(names) + "}") if names else []
 
     def partitions(self) -> list[Partition]:
         """The partitions that the table has folders for."""
@@ -96,6 +121,7 @@ class Table:
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The rows of the table, or of those of the given partitions that it has, in which case no other is read."""
+        self._require_complete()
         if not self.exists():
             raise MissingTable(f"There is no table at {self.path}.")
         copy = self._stopped_rewrite()
@@ -105,16 +131,50 @@ class Table:
             return copy._scan(partitions)
         return self._scan(partitions).where(~self.in_partitions(copy.partitions())).union(copy._scan(partitions))
 
+    def read_without_batch(self, batch: int, partitions: Collection[Partition]) -> DataFrame:
+        """The rows of those partitions, except any that an earlier attempt at ``append_batch`` left there."""
+        rows = self.with_spec(schema={**self.spec.schema, _BATCH: "bigint"}).read(partitions)
+        return rows.where(~F.col(_BATCH).eqNullSafe(batch)).selectExpr(*map(quoted, self.spec.schema))
+
     def append(self, rows: DataFrame) -> None:
         """Add the rows to the table."""
         self._prepare_change()
         self._writer(rows).mode("append").parquet(self.path)
+        self.update_catalog(rows)
+
+    def append_batch(self, rows: DataFrame, batch: int) -> None:
+        """Add a stream's batch exactly once, however often it is offered.
+
+        The first attempt is a plain append. A later one rewrites the batch's partitions without the rows that carry
+        its number. As the number is in the rows and not in the files' names, the table may be compacted at any time.
+        """
+        numbered = rows.withColumn(_BATCH, F.lit(batch).cast("bigint"))
+        attempted = f"{self.path}/_batches/{batch}"
+        if not files.exists(self.spark, attempted):
+            files.touch(self.spark, attempted)
+            self.append(numbered)
+            return
+        # A killed append leaves its finished tasks' files waiting, and the next append moves them into the table.
+        self.append(numbered.limit(0))
+        partitions = partitions_of(rows, self.spec.partition_by)
+        table = self.widened(partitions)
+        rows = union_all([table.read_without_batch(batch, partitions), numbered])
+        table.with_spec(schema=dict(rows.dtypes)).rewrite_partitions(rows)
 
     def replace(self, rows: DataFrame) -> None:
-        """Replace the whole table, schema included."""
+        """Replace the whole table, schema included.
+
+        Spark removes the old files first. So until a replacement has succeeded, the table has no catalog name and
+        reading or changing it raises ``IncompleteTable``.
+        """
+        files.write_note(self.spark, self._beside("_states"), "being replaced")
+        for name in self._catalog_names():
+            catalog.forget_table(self.spark, name)
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
         if superseded := self._stopped_rewrite():
             files.touch(self.spark, f"{superseded.path}/{_APPLIED}")
+        files.write_note(self.spark, self._beside("_states"), _COMPLETE)
+        self.update_catalog(rows)
 
     def replace_keeping_schema(self, rows: DataFrame) -> None:
         """Replace the whole table, unless the rows differ from it in the names, order or types of their columns."""
@@ -135,7 +195,8 @@ class Table:
         self._overwrite_partitions(rows)
         not_replaced = {partition for path, partition in self._files_in(partitions).items() if path in old_files}
         for partition in not_replaced:
-            self._overwrite_with_nothing(partition)
+            self.drop_partition(partition)
+        self.update_catalog(rows)
 
     def rewrite_partitions(self, rows: DataFrame) -> None:
         """Replace partitions with rows that are derived from those same partitions.
@@ -145,21 +206,47 @@ class Table:
         finishes the exchange.
         """
         self._prepare_change()
-        folder = files.OwnFolder(self.spark, self._rewrites)
+        folder = files.OwnFolder(self.spark, self._beside("_rewrites"))
         copy = self._copy_at(folder.path)
         copy._writer(rows).parquet(copy.path)
         files.touch(self.spark, f"{copy.path}/{_PENDING}")
         self._overwrite_partitions(copy._scan(None))
         folder.remove(_PENDING)
+        self.update_catalog(rows)
 
     def finish_stopped_rewrite(self) -> None:
         """Write the saved copy of a stopped rewrite, if there is one, into the table exactly as it is."""
         if copy := self._stopped_rewrite():
             self.with_spec(layout=None)._overwrite_partitions(copy.widened()._scan(None))
             files.touch(self.spark, f"{copy.path}/{_APPLIED}")
+            self.update_catalog(self._scan(None))
+
+    def drop_partition(self, partition: Sequence[int | str | None]) -> None:
+        """Overwrite a partition with no rows, statically, since a dynamic overwrite skips partitions that get none."""
+        parent, folder = posixpath.split(f"{self.path}/{folder_of(self.spec.partition_by, partition)}")
+        column, value = folder.split("=")
+        data = {name: kind for name, kind in self.spec.schema.items() if name not in self.spec.partition_by}
+        self.spark.sql(
+            f"INSERT OVERWRITE {{siblings}} PARTITION ({column} = '{value}') SELECT * FROM {{nothing}}",
+            siblings=self.spark.read.schema(ddl({**data, column: "string"})).parquet(parent),
+            nothing=no_rows(self.spark, data),
+        )
+
+    def update_catalog(self, written: DataFrame | None = None) -> None:
+        """Let the table's catalog names, if any, show it as it is. Rows just written spare a look at the files."""
+        for name in self._catalog_names():
+            if not (self.exists() and self._is_complete()):
+                continue
+            schema = dict(no_rows(self.spark, self.spec.schema).dtypes)
+            if self.spec.may_widen and written:
+                schema |= {**catalog.columns_of(self.spark, name), **dict(written.dtypes)}
+            elif self.spec.may_widen:
+                schema |= self.widened().spec.schema
+            schema.pop(_BATCH, None)
+            catalog.register_table(self.spark, name, self.path, schema, self.spec.partition_by)
 
     def _scan(self, partitions: Collection[Partition] | None) -> DataFrame:
-        folders = self._folders_holding(partitions)
+        folders = self.folders_holding(partitions)
         if not folders:
             return no_rows(self.spark, self.spec.schema)
         rows = self.spark.read.schema(ddl(self.spec.schema)).option("basePath", self.path).parquet(*folders)
@@ -167,14 +254,6 @@ class Table:
             rows = rows.where(self.in_partitions(partitions))
         return rows.selectExpr(*map(quoted, self.spec.schema))
 
-    def _folders_holding(self, partitions: Collection[Partition] | None) -> list[str]:
-        if partitions is None or () in partitions or self._is_stream_sink():
-            return [self.path]
-        if len(partitions) > _MAX_FOLDER_LOOKUPS:
-            return self._folders_holding({partition[:-1] for partition in partitions})
-        names = sorted({folder_of(self.spec.partition_by, partition) for partition in partitions})
-        return files.glob(self.spark, self.path, "{" + ",".join(names) + "}") if names else []
-
     def _files_in(self, partitions: Collection[Partition]) -> dict[str, Partition]:
         wanted = set(partitions)
         listed = self._scan(wanted).inputFiles() if wanted else ()
@@ -190,32 +269,28 @@ class Table:
     def _overwrite_partitions(self, rows: DataFrame) -> None:
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
-    def _overwrite_with_nothing(self, partition: Partition) -> None:
-        """Drop a partition by a static overwrite without rows; a dynamic one skips partitions that get none."""
-        parent, folder = posixpath.split(f"{self.path}/{folder_of(self.spec.partition_by, partition)}")
-        column, value = folder.split("=")
-        data = {name: kind for name, kind in self.spec.schema.items() if name not in self.spec.partition_by}
-        self.spark.sql(
-            f"INSERT OVERWRITE {{siblings}} PARTITION ({column} = '{value}') SELECT * FROM {{nothing}}",
-            siblings=self.spark.read.schema(ddl({**data, column: "string"})).parquet(parent),
-            nothing=no_rows(self.spark, data),
-        )
-
     def _prepare_change(self) -> None:
-        if self._is_stream_sink():
-            raise ValueError(f"{self.path} belongs to a stream, whose readers would not see this change.")
+        self._require_complete()
         self.finish_stopped_rewrite()
 
-    def _is_stream_sink(self) -> bool:
-        return files.exists(self.spark, f"{self.path}/{_STREAM_LOG}")
+    def _is_complete(self) -> bool:
+        return files.read_note(self.spark, self._beside("_states"), default=_COMPLETE) == _COMPLETE
+
+    def _require_complete(self) -> None:
+        if not self._is_complete():
+            raise IncompleteTable(f"Replacing {self.path} has not succeeded; run the job that builds it again.")
 
-    @property
-    def _rewrites(self) -> str:
+    def _catalog_names(self) -> list[str]:
         parent, name = posixpath.split(self.path.rstrip("/"))
-        return posixpath.join(parent, "_rewrites", name)
+        return [f"{database}.{name}" for database in catalog.databases_of(self.spark, parent)]
+
+    def _beside(self, kind: str) -> str:
+        """A place for the table's bookkeeping that an overwrite of the table does not touch."""
+        parent, name = posixpath.split(self.path.rstrip("/"))
+        return posixpath.join(parent, kind, name)
 
     def _stopped_rewrite(self) -> Table | None:
-        for marker in files.glob(self.spark, self._rewrites, f"*/{_PENDING}"):
+        for marker in files.glob(self.spark, self._beside("_rewrites"), f"*/{_PENDING}"):
             folder = marker.removesuffix(f"/{_PENDING}")
             if not files.exists(self.spark, f"{folder}/{_APPLIED}"):
                 return self._copy_at(folder)
@@ -239,3 +314,19 @@ class Namespace:
     def read(self, specs: Mapping[str, TableSpec]) -> dict[str, DataFrame]:
         """The rows of several tables, under the same keys as their specs."""
         return {name: self.table(spec).read() for name, spec in specs.items()}
+
+    def register(self, database: str, specs: Iterable[TableSpec]) -> None:
+        """Expose those of the tables that are stored as ``database.name``. Tables that are written later follow."""
+        catalog.create_database(self.spark, self.path, database)
+        for spec in specs:
+            self.table(spec).update_catalog()
+
+    @contextmanager
+    def temporary_database(self, specs: Iterable[TableSpec]) -> Iterator[str]:
+        """Register the tables under a new database name, for the duration of a trial."""
+        database = f"trial_{uuid.uuid4().hex}"
+        try:
+            self.register(database, specs)
+            yield database
+        finally:
+            catalog.forget_database(self.spark, database)

@@ -16,31 +16,27 @@ from farelake.functions.columns import sums
 from farelake.functions.decimals import exact_sum
 from farelake.operators import marts, validation
 from farelake.operators.layout import one_file_per_partition, rebalanced
+from farelake.operators.validation import STANDARD_RULES, Rules
 from farelake.plans import gold as gold_layer
-from farelake.plans.lakehouse import MARTS
+from farelake.plans.lakehouse import HOURLY_DEMAND, MARTS
 from farelake.sources.partitions import Partition, days_of
 from farelake.sources.schemas import MONTH, RAW_TRIPS
 from farelake.sources.tables import Namespace, Table, TableSpec
 from farelake.streaming.inbox import Inbox, claim_tables, process_arrivals
-from farelake.streaming.ingest import by_batch
 
-_TOTALS_SCHEMA = {**marts.TOTALS_SCHEMA, **dict.fromkeys(MONTH, "int")}
-MART_TOTALS = by_batch(TableSpec("mart_totals", _TOTALS_SCHEMA, MONTH), rebalanced)
+_BY_BATCH = {"year": "int", "month": "int", "batch": "bigint"}
+MART_TOTALS = TableSpec("mart_totals", {**marts.TOTALS_SCHEMA, **_BY_BATCH}, tuple(_BY_BATCH), layout=rebalanced)
+HOURLY_TOTALS = TableSpec(
+    "hourly_totals", {**HOURLY_DEMAND.schema, **_BY_BATCH}, tuple(_BY_BATCH), layout=one_file_per_partition
+)
 
 _HOURLY_KEY = ("hour_start", "PULocationID")
 _HOURLY_COUNTS = ("trips", "shared_requests", "wav_requests")
-_HOURLY_SCHEMA = {
-    "hour_start": "timestamp_ntz",
-    "PULocationID": "int",
-    **dict.fromkeys(_HOURLY_COUNTS, "bigint"),
-    "total_revenue": "decimal(22,2)",
-    **dict.fromkeys(MONTH, "int"),
-}
-HOURLY_DEMAND = TableSpec("hourly_demand", _HOURLY_SCHEMA, MONTH, _HOURLY_KEY, one_file_per_partition)
-HOURLY_TOTALS = by_batch(TableSpec("hourly_totals", _HOURLY_SCHEMA, MONTH), one_file_per_partition)
-
-
-def refresh_marts(inbox: Inbox, zones: DataFrame, gold: Namespace, checkpoint: str) -> None:
+
+
+def refresh_marts(
+    inbox: Inbox, zones: DataFrame, gold: Namespace, checkpoint: str, rules: Rules = STANDARD_RULES
+) -> None:
     """After each batch, let the three daily marts cover all valid trips so far. ``zones`` is the zone dimension."""
     totals = gold.table(MART_TOTALS)
     claim_tables(checkpoint, totals, *map(gold.table, MARTS.values()))
@@ -50,10 +46,10 @@ def refresh_marts(inbox: Inbox, zones: DataFrame, gold: Namespace, checkpoint: s
         if days := days_of(added):
             gold_layer.store_days(totals.read(months_of_days(days)), zones, gold, days)
 
-    process_arrivals(marts.as_totals(validation.valid_trips(inbox.read(RAW_TRIPS))), checkpoint, handle)
+    process_arrivals(marts.as_totals(validation.valid_trips(inbox.read(RAW_TRIPS), rules)), checkpoint, handle)
 
 
-def refresh_hourly_demand(inbox: Inbox, gold: Namespace, checkpoint: str) -> Table:
+def refresh_hourly_demand(inbox: Inbox, gold: Namespace, checkpoint: str, rules: Rules = STANDARD_RULES) -> Table:
     """After each batch, let the pickups and revenue per zone and wall-clock hour cover all valid trips so far."""
     totals, demand = gold.table(HOURLY_TOTALS), gold.table(HOURLY_DEMAND)
     claim_tables(checkpoint, totals, demand)
@@ -66,12 +62,13 @@ def refresh_hourly_demand(inbox: Inbox, gold: Namespace, checkpoint: str) -> Tab
             exact_sum("total_amount").alias("total_revenue"),
         )
         months = [partition[:2] for partition in _store_totals(totals, hourly, "hour_start", batch)]
-        revenue = F.sum("total_revenue").try_cast(_HOURLY_SCHEMA["total_revenue"]).alias("total_revenue")
+        revenue = F.sum("total_revenue").try_cast(HOURLY_DEMAND.schema["total_revenue"]).alias("total_revenue")
         all_batches = totals.read(months).groupBy(*_HOURLY_KEY, *MONTH)
         demand.replace_partitions(all_batches.agg(*sums(*_HOURLY_COUNTS), revenue))
 
     # A batch holds every column of its stream, so the stream is narrowed first.
-    stream = validation.valid_trips(inbox.read(RAW_TRIPS)).withColumn("hour_start", hour_start("pickup_datetime"))
+    valid = validation.valid_trips(inbox.read(RAW_TRIPS), rules)
+    stream = valid.withColumn("hour_start", hour_start("pickup_datetime"))
     narrow = stream.select(*_HOURLY_KEY, "shared_request_flag", "wav_request_flag", "total_amount")
     process_arrivals(narrow, checkpoint, handle)
     return demand

@@ -1,68 +1,53 @@
 """Streams that store arriving trips: as they are, validated, without copies, or as new editions of a month.
 
-Where a stream appends from its own batch handler, the batch number is the table's last partition column. A batch that
-is repeated after a stop then replaces its own files instead of adding to them. Such a table belongs to one stream and
-its checkpoint.
+Their tables have the same partitions as a batch job would give them, so they are read, named in the catalog and
+compacted like any other. A table takes the batches of one stream and its checkpoint.
 """
 
 from __future__ import annotations
 
-import dataclasses
 import logging
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farelake.functions.columns import any_of
 from farelake.operators import duplicates, validation
+from farelake.operators.layout import rebalanced
 from farelake.plans import history
-from farelake.plans.lakehouse import BRONZE_TRIPS, REJECTED_TRIPS, SILVER_TRIPS
-from farelake.plans.silver import silver_rows
+from farelake.plans.lakehouse import BRONZE_TRIPS, DISTINCT_TRIPS, REJECTED_TRIPS, SILVER_TRIPS
+from farelake.plans.silver import rules_in_force, silver_rows
 from farelake.session import run_together
 from farelake.sources import schemas
-from farelake.sources.partitions import partitions_of
-from farelake.sources.tables import Layout, Namespace, Table, TableSpec
+from farelake.sources.tables import Namespace, Table
 from farelake.streaming.inbox import Inbox, claim_tables, process_arrivals
 
 log = logging.getLogger(__name__)
 
 
-def by_batch(spec: TableSpec, layout: Layout | None = None) -> TableSpec:
-    """The spec of a table that a stream appends to, with ``batch`` as a further partition column."""
-    schema, partition_by = {**spec.schema, "batch": "bigint"}, (*spec.partition_by, "batch")
-    return dataclasses.replace(spec, schema=schema, partition_by=partition_by, layout=layout)
-
-
-STREAMED_TRIPS = by_batch(SILVER_TRIPS)
-STREAMED_REJECTS = by_batch(REJECTED_TRIPS)
-_PICKUP_MONTH = ("pickup_year", "pickup_month")
-_DISTINCT_SCHEMA = {**schemas.TRIP_FILE, "fingerprint": "bigint", **dict.fromkeys(_PICKUP_MONTH, "int")}
-DISTINCT_TRIPS = by_batch(TableSpec("distinct_trips", _DISTINCT_SCHEMA, _PICKUP_MONTH))
-
-
 def ingest_bronze(inbox: Inbox, bronze: Namespace, checkpoint: str) -> Table:
     """Append the files that have arrived in year/month folders to the bronze table, unchanged and exactly once."""
     table = bronze.table(BRONZE_TRIPS)
     claim_tables(checkpoint, table)
-    writer = inbox.read(schemas.RAW_TRIPS).writeStream.format("parquet").partitionBy(*table.spec.partition_by)
-    writer.trigger(availableNow=True).start(table.path, checkpointLocation=checkpoint).awaitTermination()
+    process_arrivals(inbox.read(schemas.RAW_TRIPS), checkpoint, table.append_batch)
     return table
 
 
 def ingest_silver(inbox: Inbox, silver: Namespace, checkpoint: str) -> tuple[Table, Table]:
     """Append arriving trips to silver if they are valid, and to the quarantine if not; return the two tables."""
-    trips, quarantine = silver.table(STREAMED_TRIPS), silver.table(STREAMED_REJECTS)
+    trips, quarantine = silver.table(SILVER_TRIPS).with_spec(layout=rebalanced), silver.table(REJECTED_TRIPS)
     claim_tables(checkpoint, trips, quarantine)
-
-    def store(table: Table, rows: DataFrame, batch: int) -> int:
-        seen = Observation()
-        table.replace_partitions(rows.withColumn("batch", F.lit(batch)).observe(seen, F.count("*").alias("records")))
-        return seen.get["records"]
+    rules = rules_in_force(silver)
 
     def handle(raw: DataFrame, batch: int) -> None:
-        valid, rejected = silver_rows(raw, clustered=False), validation.rejected_trips(raw)
-        jobs = [partial(store, trips, valid, batch), partial(store, quarantine, rejected, batch)]
-        log.info("Batch %d: %d valid and %d rejected trips.", batch, *run_together(silver.spark, jobs))
+        jobs = [
+            validation.count_valid(raw, rules=rules).first,
+            partial(trips.append_batch, silver_rows(raw, rules), batch),
+            partial(quarantine.append_batch, validation.rejected_trips(raw, rules), batch),
+        ]
+        records, valid = run_together(silver.spark, jobs)[0]
+        log.info("Batch %d: %d valid and %d rejected trips.", batch, valid, records - valid)
 
     process_arrivals(inbox.read(schemas.RAW_TRIPS), checkpoint, handle)
     return trips, quarantine
@@ -72,14 +57,12 @@ def ingest_distinct(inbox: Inbox, namespace: Namespace, checkpoint: str) -> Tabl
     """Append those arriving rows that were not seen before, however long ago their first copy came.
 
     No watermark could ever expire such a memory, so it is not kept as streaming state: the table itself is the memory.
-    Copies have the same pickup time, so a batch is compared only with the pickup months it touches.
     """
     table = namespace.table(DISTINCT_TRIPS)
     claim_tables(checkpoint, table)
 
     def handle(arriving: DataFrame, batch: int) -> None:
-        earlier = table.read(partitions_of(arriving, _PICKUP_MONTH)).where(F.col("batch") < batch)
-        table.replace_partitions(duplicates.not_seen_before(arriving, earlier).withColumn("batch", F.lit(batch)))
+        table.append_batch(duplicates.not_seen_before(arriving, stored_on_same_days(table, arriving, batch)), batch)
 
     trips = duplicates.with_fingerprint(inbox.read(schemas.RAW_TRIPS).select(*schemas.TRIP_FILE), schemas.TRIP_FILE)
     pickup_month = {"pickup_year": F.year("pickup_datetime"), "pickup_month": F.month("pickup_datetime")}
@@ -87,9 +70,29 @@ def ingest_distinct(inbox: Inbox, namespace: Namespace, checkpoint: str) -> Tabl
     return table
 
 
+def stored_on_same_days(distinct_trips: Table, arriving: DataFrame, batch: int) -> DataFrame:
+    """The trips of earlier batches that an arriving one could be a copy of, since copies have the same pickup time.
+
+    The files are sorted by that time and its ranges reach the scan, so a stray row costs a day, not a month.
+    """
+    days = F.collect_set(F.unix_date(F.to_date("pickup_datetime"))).alias("days")
+    months = arriving.groupBy(*schemas.PICKUP_MONTH).agg(days).collect()
+    earlier = distinct_trips.read_without_batch(batch, [month[:2] for month in months])
+    return earlier.where(any_of(_picked_up_on(month.days) for month in months))
+
+
 def apply_deliveries(inbox: Inbox, bronze: Namespace, checkpoint: str) -> Table:
     """Apply reissued monthly files to bronze as they arrive, in any order and split over any number of batches."""
     claim_tables(checkpoint, bronze.table(history.TRIP_EDITIONS))
     stream = inbox.read(schemas.DELIVERIES)
     process_arrivals(stream, checkpoint, lambda rows, batch: history.apply_deliveries(rows, bronze, part=batch))
     return bronze.table(BRONZE_TRIPS)
+
+
+def _picked_up_on(days: list[int]) -> Column:
+    """True on those days, counted from 1970; without any, true for trips that have no pickup time."""
+    pickup = F.col("pickup_datetime")
+    if not days:
+        return pickup.isNull()
+    start, end = (F.date_from_unix_date(F.lit(day)).cast("timestamp_ntz") for day in (min(days), max(days) + 1))
+    return (pickup >= start) & (pickup < end) & F.unix_date(F.to_date(pickup)).isin(days)

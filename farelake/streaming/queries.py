@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 import math
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.datasets import Dataset
 from farelake.functions.calendar import in_months
-from farelake.plans import history
-from farelake.plans.lakehouse import BRONZE_TRIPS, DAILY_BOROUGH, Lakehouse
-from farelake.reports import table_contents
-from farelake.session import new_work_folder
-from farelake.sources.literals import literal_rows
+from farelake.plans import history, medallion
+from farelake.plans.lakehouse import BRONZE_TRIPS, DAILY_BOROUGH, REJECTED_TRIPS, SILVER_TRIPS, Lakehouse
+from farelake.reports import by_name, table_contents
+from farelake.session import checkpoint, new_work_folder
 from farelake.sources.partitions import months_of
 from farelake.sources.schemas import MONTH, TRIP_FILE
 from farelake.streaming import aggregates, ingest, serving
@@ -24,9 +24,9 @@ BATCHES = 3
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the earlier monthly files, then in a second run the later ones, and describe each month of bronze."""
     data = Dataset(spark, data_dir)
-    lake, months = data.new_lakehouse(), months_of(data.raw)
-    for arriving in (months[: len(months) // 2], months[len(months) // 2 :]):
-        lake.raw.write_months(data.raw.where(in_months(arriving)))
+    lake = data.new_lakehouse()
+    for arriving in _earlier_and_later_files(data):
+        lake.raw.write_months(arriving)
         ingest.ingest_bronze(Inbox(spark, lake.raw.path), lake.bronze, _checkpoint(lake))
     return table_contents.file_months(lake.bronze.table(BRONZE_TRIPS).read())
 
@@ -69,8 +69,7 @@ def stream_apply_deliveries(spark: SparkSession, data_dir: str, batches: int = B
     lake = data.new_lakehouse()
     lake.bronze.table(BRONZE_TRIPS).replace(data.raw)
     trips = ingest.apply_deliveries(_replay(data.deliveries, batches), lake.bronze, _checkpoint(lake))
-    held = [(*month, delivered_at) for month, delivered_at in history.editions_held(lake.bronze).items()]
-    editions = literal_rows(spark, held, {"year": "int", "month": "int", "delivered_at": "timestamp_ntz"})
+    editions = history.editions_held(lake.bronze)
     months = table_contents.file_months(trips.read()).join(editions, list(MONTH), "left")
     return months.select(*editions.columns, "records", "total_trip_time")
 
@@ -83,6 +82,37 @@ def stream_serving_upsert(spark: SparkSession, data_dir: str, batches: int = BAT
     return table.read().select(*serving.RECORD_SCHEMA)
 
 
+def catalog_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the batch layers' tables and a stream's in the catalog, and count by name what each holds per month."""
+    data = Dataset(spark, data_dir)
+    batch, streamed = data.new_lakehouse(), data.new_lakehouse()
+    layers = ("bronze", "silver", "gold")
+    batch.raw.write_months(data.raw)
+    medallion.run(batch, layers=layers)
+    with ExitStack() as names:
+        tables = {}
+        for layer in layers:
+            database = names.enter_context(getattr(batch, layer).temporary_database(medallion.OUTPUTS[layer]))
+            tables |= {(layer, spec.name): f"{database}.{spec.name}" for spec in medallion.OUTPUTS[layer]}
+        earlier, later = _earlier_and_later_files(data)
+        _stream_into_silver(streamed, earlier)
+        database = names.enter_context(streamed.silver.temporary_database([SILVER_TRIPS, REJECTED_TRIPS]))
+        tables["stream", "trips"] = f"{database}.{SILVER_TRIPS.name}"
+        tables["stream", "quarantine"] = f"{database}.{REJECTED_TRIPS.name}"
+        _stream_into_silver(streamed, later)
+        return checkpoint(by_name.inventory(spark, tables))
+
+
+def _earlier_and_later_files(data: Dataset) -> list[DataFrame]:
+    months = months_of(data.raw)
+    return [data.raw.where(in_months(half)) for half in (months[: len(months) // 2], months[len(months) // 2 :])]
+
+
+def _stream_into_silver(lake: Lakehouse, arriving: DataFrame) -> None:
+    lake.raw.write_months(arriving)
+    ingest.ingest_silver(Inbox(lake.spark, lake.raw.path), lake.silver, _checkpoint(lake))
+
+
 def _checkpoint(lake: Lakehouse) -> str:
     return f"{lake.runs}/stream"
 

@@ -7,19 +7,15 @@ from pyspark.sql import functions as F
 
 from farelake.functions.columns import union_all
 from farelake.operators import typed_load
-from farelake.operators.layout import rebalanced
+from farelake.plans.lakehouse import LATEST_DAILY_ZONE
 from farelake.plans.serving import convert_staged
 from farelake.sources import schemas
 from farelake.sources.partitions import partitions_of
-from farelake.sources.tables import Namespace, Table, TableSpec
+from farelake.sources.tables import Namespace, Table
 from farelake.streaming.inbox import Inbox, process_arrivals
 
 KEY = ("trip_date", "pulocationid", "dolocationid", "is_airport_trip")
 RECORD_SCHEMA = {**schemas.SERVING_ZONE, "record_id": "bigint"}
-# The partition follows from the key. A record's own year and month may be null or at odds with its date.
-LATEST_DAILY_ZONE = TableSpec(
-    "latest_daily_zone", {**RECORD_SCHEMA, "trip_month": "int"}, ("trip_month",), KEY[:2], rebalanced
-)
 
 
 def upsert_daily_zone(inbox: Inbox, serving: Namespace, checkpoint: str) -> Table:

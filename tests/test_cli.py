@@ -51,6 +51,13 @@ def test_from_backfill_to_reports(farelake, tmp_path):
 
     (tmp_path / "newer.csv").write_text(ZONE_CSV.replace("Beta", "Gamma"))
     assert bag(farelake("upsert-zones", tmp_path / "newer.csv"), "action") == {"unchanged": 1, "update": 1}
+    assert bag(farelake("sql", "SELECT dropoff_zone FROM daily_zone", "--prefix", "cli_")) == {"Gamma": 2}
+
+    assert ("silver", "trips", 5) in bag(farelake("restore", "2024-02-29"))
+    assert bag(farelake("change-rules", "--switch-off", "miles_range"), "month", "admitted") == {(1, 1): 1, (2, 0): 1}
+    assert bag(farelake("insights", "market_growth", "--prefix", "cli_"), "total_trips") == {3: 2}
+    assert ("silver", "trips", 2024, 1, 3) in bag(farelake("inventory", "--prefix", "cli_"))
+    assert bag(farelake("lookup-costs", "silver.trips"), "lookup_by", "files_read")["trip_date", 1] == 1
 
 
 def test_loading_a_stage(farelake, spark, tmp_path):

@@ -9,6 +9,17 @@ from farelake.registry import QUERIES
 from tests.support import assert_same_table, expected
 
 DEFINED = [name for name in QUERIES if name in definitions.names()]
+IN_TIME = [("year", "ascending"), ("month", "ascending")]
+# Nulls come last in all of these.
+ORDERS = {
+    "insight_driver_earnings": [("earnings_per_trip", "descending"), ("day_of_week", "ascending")],
+    "insight_underserved_areas": [("total_demand", "descending")],
+    "insight_peak_day": [("total_revenue", "descending")],
+    "insight_market_growth": IN_TIME,
+    "insight_shared_matching": IN_TIME,
+    "insight_wav_gap": IN_TIME,
+    "silver_month_counts": IN_TIME,
+}
 
 
 def generated_dataset(name):
@@ -22,16 +33,14 @@ CASES = [(name, dataset) for name in DEFINED for dataset in (generated_dataset(n
 @pytest.fixture(scope="module")
 def results(spark, request):
     """The selected queries are started together, because one small query leaves most of the cores idle."""
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = (item.callspec.params for item in request.session.items if item.module is request.module)
+    selected = dict.fromkeys((case["name"], case["dataset"]) for case in cases)
 
     def result(name, data_dir):
         return QUERIES[name](spark, data_dir).toArrow()
 
     pool = ThreadPoolExecutor(6)
-    yield {
-        (case["name"], case["dataset"]): pool.submit(result, case["name"], request.getfixturevalue(case["dataset"]))
-        for case in selected
-    }
+    yield {(name, dataset): pool.submit(result, name, request.getfixturevalue(dataset)) for name, dataset in selected}
     pool.shutdown(cancel_futures=True)
 
 
@@ -40,6 +49,12 @@ def test_query_equals_its_definition(results, request, name, dataset):
     assert_same_table(results[name, dataset].result(), expected(name, request.getfixturevalue(dataset)))
 
 
+@pytest.mark.parametrize(("name", "dataset"), [case for case in CASES if case[0] in ORDERS])
+def test_rows_come_in_the_promised_order(results, name, dataset):
+    result = results[name, dataset].result().select([column for column, _ in ORDERS[name]])
+    assert result.equals(result.sort_by(ORDERS[name]))
+
+
 @pytest.mark.parametrize(("name", "dataset"), [(name, "empty") for name in QUERIES if name not in DEFINED])
 def test_other_query_finds_nothing_in_empty_tables(results, name, dataset):
     result = results[name, dataset].result()

@@ -1,16 +1,19 @@
 """Compacting and clustering change the files and nothing else."""
 
+import math
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from farelake.datasets import Dataset
 from farelake.operators import layout
-from farelake.plans import file_skipping, maintenance, queries
+from farelake.plans import file_skipping, maintenance, queries, silver
 from farelake.sources import files
 from farelake.sources.listing import file_statistics
 from farelake.sources.tables import Table, TableSpec
-from tests.support import assert_same_table, bag, data_files, records, stopped_after
+from tests.support import assert_same_table, bag, data_files, expected, records, stopped_after
 
 SPEC = TableSpec("points", {"id": "bigint", "day": "date", "zone": "int", "name": "string", "month": "int"}, ("month",))
 
@@ -21,7 +24,7 @@ def points(spark, count, tasks):
         "id",
         "date_add(DATE '2024-01-01', pmod(hash(id), 31)) AS day",
         "CASE id % 500 WHEN 0 THEN 2000000000 WHEN 1 THEN NULL ELSE pmod(hash(id, 1), 263) END AS zone",
-        "'Zone ' || char(65 + pmod(hash(id, 2), 26)) AS name",
+        "'A zone with a long common prefix ' || char(65 + pmod(hash(id, 2), 26)) AS name",
         "1 AS month",
     )
 
@@ -62,9 +65,12 @@ def test_a_repeated_compaction_restores_a_half_exchanged_partition(spark, table)
     assert set(bag(maintenance.compact_table(table), "month", "records", "files_after")) == {(1, 32_000, 1), (2, 20, 1)}
 
 
-def test_the_batches_of_a_stream_are_not_merged_away(table):
-    with pytest.raises(ValueError, match="further partition folders"):
-        maintenance.compact_table(table.with_spec(partition_by=()))
+def test_compaction_keeps_a_table_clustered(table):
+    table = table.with_spec(cluster_by=("day", "zone"))
+    maintenance.cluster_table(table, ("day", "zone"), size_of(table) // 64)
+    maintenance.compact_table(table, size_of(table) // 8)
+    [cost] = records(file_skipping.lookup_costs(table, ("day", "zone")).where("lookup_by = 'day,zone'"))
+    assert cost["files"] == 9 and cost["files_read"] < 3
 
 
 def test_compaction_keeps_columns_that_only_some_files_have(spark, table):
@@ -80,16 +86,17 @@ def test_clustering_lets_lookups_by_either_column_skip_files(table, columns):
     rows = table.read().toArrow()
     maintenance.cluster_table(table, columns, target_file_bytes=size_of(table) // 16)
     assert_same_table(table.read(), rows)
-    costs = records(file_skipping.lookup_costs(table, columns, file_skipping.typical_lookups(table.read(), columns)))
+    costs = records(file_skipping.lookup_costs(table, columns))
     assert len(costs) == 3
     assert all(16 <= cost["files"] <= 19 and 1 <= cost["files_read"] < 0.5 * cost["files"] for cost in costs), costs
 
 
-def test_files_stay_small_when_there_are_more_of_them_than_tasks(table, monkeypatch):
-    monkeypatch.setattr(layout, "MAX_RANGES", 2)
-    maintenance.cluster_table(table, ("day", "zone"), target_file_bytes=size_of(table) // 16)
-    rows_per_file = bag(table.read(), "input_file_name()").values()
-    assert sum(rows_per_file) == 32_010 and max(rows_per_file) <= 2 * 32_010 / 16
+def test_clustering_some_partitions_opens_no_other(table):
+    for path in data_files(f"{table.path}/month=2"):
+        # Corrupted on purpose, so that any look at the file fails.
+        Path(path).write_text("not Parquet")
+    maintenance.cluster_table(table, ("day", "zone"), partitions=[(1,)])
+    assert list(bag(table.read([(1,)]), "input_file_name()").values()) == [32_000]
 
 
 def test_an_unpartitioned_table_can_be_clustered_and_compacted(spark, lake):
@@ -108,15 +115,42 @@ def test_clustering_by_an_unknown_column_changes_nothing(table):
     assert data_files(f"{table.path}/..") == stored
 
 
-def test_clustering_spreads_a_mass_of_identical_rows(spark):
-    copies = spark.range(10_000, numPartitions=1).selectExpr("0L", "DATE '2024-01-05'", "117", "'Hot'", "1")
-    arranged = layout.z_ordered(points(spark, 20_000, tasks=4).union(copies), ["month"], ["day", "zone"], 2500)
-    assert max(bag(arranged, "spark_partition_id()").values()) < 5000
+@pytest.mark.parametrize("cluster_by", [["day", "zone"], []])
+def test_a_mass_of_identical_rows_is_spread_evenly(spark, cluster_by):
+    copies = spark.range(100_000, numPartitions=1).selectExpr("0L", "DATE '2024-01-05'", "117", "'Hot'", "1")
+    arranged = layout.z_ordered(points(spark, 20_000, tasks=4).union(copies), ["month"], cluster_by, {(1,): 8})
+    assert list(bag(arranged, "spark_partition_id()").values()) == pytest.approx([15_000] * 8, rel=0.05)
+
+
+def test_silver_is_built_in_clustered_files(spark, lake, small):
+    table = silver.build_trips(Dataset(spark, small).raw.where("year = 2026"), lake.silver, rows_per_file=64)
+    raw = pq.read_table(f"{small}/trips_raw.parquet", filters=[("year", "=", 2026)])
+    assert_same_table(table.read().drop("processing_timestamp"), expected("silver_trips", small, trips_raw=raw))
+    march = Table(spark, f"{table.path}/year=2026/month=3", table.spec).with_spec(partition_by=())
+    costs = records(file_skipping.lookup_costs(march, table.spec.cluster_by))
+    assert all(cost["files"] >= 10 and cost["files_read"] < 0.5 * cost["files"] for cost in costs), costs
+
+
+def costs_by_brute_force(folder, columns):
+    """Files and bytes, in all and for the average lookup, by trying every row's values on every file."""
+    stored = {path: pq.ParquetFile(path).read(columns).to_pandas() for path in data_files(folder)}
+    values = {column: [value for rows in stored.values() for value in rows[column].dropna()] for column in columns}
+
+    def share(rows, column):
+        own = sorted(rows[column].dropna())
+        return sum(own[0] <= value <= own[-1] for value in values[column]) / len(values[column]) if own else 0
+
+    shares = [math.prod(share(rows, column) for column in columns) for rows in stored.values()]
+    sizes = [Path(path).stat().st_size for path in stored]
+    return len(sizes), sum(sizes), sum(shares), math.sumprod(shares, sizes)
 
 
-def test_file_skipping_report(spark, small):
-    report = {(row["table_name"], row["lookup_by"]): row for row in records(queries.file_skipping_report(spark, small))}
+def test_file_skipping_report_measures_the_stored_tables(spark, odd, lake, tmp_path, monkeypatch):
+    monkeypatch.setattr(Dataset, "new_lakehouse", lambda _: lake)
+    monkeypatch.setattr(file_skipping, "new_work_folder", lambda _: f"{tmp_path}/copies")
+    report = queries.file_skipping_report(spark, odd, rows_per_file=16).collect()
     assert len(report) == 12
-    assert all(0 < row["bytes_read_after"] <= row["size_bytes_after"] for row in report.values())
-    assert report["silver.trips", "PULocationID"]["bytes_saved_pct"] > 10
-    assert report["gold.daily_zone", "trip_date,PULocationID"]["bytes_saved_pct"] > 10
+    for table_name, lookup_by, *costs, _ in report:
+        table, columns = lake.table(table_name), lookup_by.split(",")
+        before = costs_by_brute_force(f"{tmp_path}/copies/{table.spec.name}", columns)
+        assert costs == pytest.approx(before + costs_by_brute_force(table.path, columns))

@@ -39,7 +39,7 @@ def test_a_report_reads_only_the_columns_it_needs(spark, tiny):
 
 def test_cleaning_stays_short_enough_to_be_compiled(spark, tiny):
     """The JVM only interprets methods of 8,000 bytes or more, which makes cleaning about four times slower."""
-    generated = plan_of(silver_rows(Dataset(spark, tiny).raw, clustered=False), "codegen")
+    generated = plan_of(silver_rows(Dataset(spark, tiny).raw), "codegen")
     assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:(-?\d+)", generated))) < 8000
 
 

@@ -7,18 +7,20 @@ import pyarrow.parquet as pq
 import pytest
 
 from farelake.datasets import Dataset
-from farelake.plans import gold, history
-from farelake.plans.lakehouse import MARTS
+from farelake.plans import gold, history, maintenance
+from farelake.plans.lakehouse import MARTS, TABLES
 from farelake.sources import schemas
 from farelake.sources.tables import Table
 from farelake.streaming import aggregates, ingest, serving
 from farelake.streaming.inbox import Inbox, TableInUse
-from tests.support import assert_same_table, bag, data_files, expected, frame, stopped_after, trip, write_file
+from tests.support import assert_same_table, bag, data_files, expected, frame, plan_of, stopped_after, trip, write_file
+
+APPENDED = (Table, "append")
 
 
 @pytest.fixture
-def interrupted(spark, odd, tmp_path):
-    """Feed an input table to a job in two shuffled halves, stopping the job once during the second."""
+def interrupted(spark, odd, lake, tmp_path):
+    """Feed a job an input table in two shuffled halves. It is stopped in the second, and its tables compacted."""
 
     def run(table_name, job, stop_after=(Table, "replace_partitions")):
         rows = pq.read_table(f"{odd}/{table_name}.parquet")
@@ -32,6 +34,9 @@ def interrupted(spark, odd, tmp_path):
         pq.write_table(rows.slice(len(rows) // 2), folder / "second.parquet")
         with stopped_after(*stop_after):
             job(inbox, checkpoint)
+        if stop_after == APPENDED:
+            for table in filter(Table.exists, map(lake.table, TABLES)):
+                maintenance.compact_table(table)
         return job(inbox, checkpoint)
 
     return run
@@ -48,8 +53,12 @@ def test_bronze_takes_each_file_once(spark, lake, tmp_path):
     write_file(old_file, [trip()], schemas.TRIP_FILE)
     os.utime(old_file, (10**9, 10**9))
     assert bag(ingest.ingest_bronze(inbox, lake.bronze, checkpoint).read(), "month") == {1: 1, 2: 2}
-    with pytest.raises(ValueError, match="belongs to a stream"):
-        table.append(frame(spark, [trip()]))
+
+
+def test_bronze_can_be_compacted_between_a_stop_and_the_restart(lake, odd, interrupted):
+    table = interrupted("trips_raw", lambda inbox, state: ingest.ingest_bronze(inbox, lake.bronze, state), APPENDED)
+    assert set(bag(maintenance.compact_table(table), "files_after")) == {1}
+    assert_same_table(table.read(), expected("bronze_trips", odd))
 
 
 def test_a_new_stream_does_not_take_over_a_filled_table(spark, lake, tmp_path):
@@ -59,16 +68,24 @@ def test_a_new_stream_does_not_take_over_a_filled_table(spark, lake, tmp_path):
     assert lake.table("bronze.trips").read().count() == 1
 
 
-def test_silver_and_quarantine(lake, odd, interrupted):
-    trips, rejected = interrupted("trips_raw", lambda inbox, state: ingest.ingest_silver(inbox, lake.silver, state))
-    assert_same_table(trips.read().drop("processing_timestamp", "batch"), expected("silver_trips", odd))
-    assert_same_table(rejected.read().drop("batch"), expected("quarantine_trips", odd))
+def test_silver_and_quarantine_by_name(spark, lake, odd, interrupted):
+    with lake.silver.temporary_database([]) as database:
+        interrupted("trips_raw", lambda inbox, state: ingest.ingest_silver(inbox, lake.silver, state), APPENDED)
+        trips, rejected = spark.table(f"{database}.trips"), spark.table(f"{database}.rejected_trips")
+        wanted = expected("silver_trips", odd)
+        assert_same_table(trips.select(wanted.column_names), wanted)
+        assert_same_table(rejected.select(*schemas.REJECTED_TRIPS), expected("quarantine_trips", odd))
 
 
 def test_distinct_trips(lake, odd, interrupted):
-    table = interrupted("trips_raw", lambda inbox, state: ingest.ingest_distinct(inbox, lake.bronze, state))
+    table = interrupted("trips_raw", lambda inbox, state: ingest.ingest_distinct(inbox, lake.bronze, state), APPENDED)
     assert_same_table(table.read().select(*schemas.TRIP_FILE), expected("stream_dedup_trips", odd))
 
+    one_day = table.read().where("date(pickup_datetime) = '2024-03-10'")
+    compared = ingest.stored_on_same_days(table, one_day.limit(1), batch=2)
+    assert compared.count() == one_day.count() > 0
+    assert "GreaterThanOrEqual(pickup_datetime,2024-03-10T00:00)" in plan_of(compared)
+
 
 def test_all_three_marts(spark, lake, odd, interrupted):
     def refresh(inbox, state):

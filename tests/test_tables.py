@@ -4,8 +4,9 @@ from pathlib import Path
 
 import pytest
 
-from farelake.sources import catalog, files
-from farelake.sources.tables import MissingTable, SchemaMismatch, Table, TableSpec
+from farelake.sources import files
+from farelake.sources.catalog import NameTaken
+from farelake.sources.tables import IncompleteTable, MissingTable, SchemaMismatch, Table, TableSpec
 from tests.support import bag, data_files, frame, stopped_after
 
 SPEC = TableSpec("numbers", {"value": "int", "year": "int", "month": "int"}, ("year", "month"))
@@ -83,10 +84,38 @@ def test_an_overwrite_with_other_columns_is_refused(spark, table):
     assert table.read().count() == 3
 
 
+def test_a_failed_replacement_cannot_be_mistaken_for_an_empty_table(spark, lake, table):
+    with lake.bronze.temporary_database([SPEC]) as database:
+        with pytest.raises(Exception, match="fails in a task"):
+            table.replace(spark.sql("SELECT int(raise_error('fails in a task')) value, 1 year, 1 month FROM range(2)"))
+        assert not spark.catalog.tableExists(f"{database}.numbers")
+        row = frame(spark, [(9, 2024, 1)], SPEC.schema)
+        for use in (table.read, lambda: table.append(row), lambda: table.replace_partitions(row)):
+            with pytest.raises(IncompleteTable):
+                use()
+        table.replace(row)
+        assert bag(table.read(), "value") == bag(spark.table(f"{database}.numbers"), "value") == {9: 1}
+
+
+def test_a_batch_counts_once_even_if_a_killed_attempt_left_finished_tasks(spark, table):
+    rows = frame(spark, [(7, 2024, 1), (8, 2026, 1)], SPEC.schema)
+    table.append_batch(rows, 0)
+    # What a kill in the middle of the commit leaves: one task's file is in the table and another's still waits.
+    waiting = Path(f"{table.path}/_temporary/0/task_202401010000000000_0000_m_000000")
+    waiting.mkdir(parents=True)
+    Path(f"{table.path}/year=2026").rename(waiting / "year=2026")
+    table.append_batch(rows, 0)
+    table.append_batch(rows.where("value = 7"), 1)
+    assert bag(table.read(), "value") == {1: 1, 2: 1, 3: 1, 7: 2, 8: 1}
+
+
 def test_the_catalog_follows_a_table_but_does_not_own_it(spark, lake, table):
-    catalog.register_namespace(lake.bronze, "trial", [SPEC])
+    lake.bronze.register("trial", [SPEC])
+    assert spark.table("trial.numbers").count() == 3
     table.replace_partitions(frame(spark, [(4, 2026, 1)], SPEC.schema), [(2024, 1)])
-    catalog.register_namespace(lake.bronze, "trial", [SPEC])
-    assert bag(spark.table("trial.numbers"), "value") == {2: 1, 3: 1, 4: 1}
+    table.append_batch(frame(spark, [(5, 2024, 2)], SPEC.schema), 0)
+    assert bag(spark.table("trial.numbers")) == bag(table.read())
+    with pytest.raises(NameTaken):
+        lake.silver.register("trial", [SPEC])
     spark.sql("DROP DATABASE trial CASCADE")
-    assert table.read().count() == 3
+    assert bag(table.read(), "value") == {2: 1, 3: 1, 4: 1, 5: 1}

@@ -10,6 +10,7 @@ from farelake.plans.lakehouse import SERVING_TABLES, Lakehouse
 from farelake.plans.workflow import Run
 from farelake.registry import QUERIES
 from farelake.reports import insights
+from farelake.sources.tables import IncompleteTable
 from tests.support import assert_same_table, bag, data_files, expected, frame, stopped_after, trip
 
 
@@ -42,6 +43,16 @@ def test_a_resumed_run_skips_what_has_succeeded(spark, lake, caplog):
     assert bag(lake.table("serving.daily_zone").read(), "pickup_zone", "trip_count") == {("Alpha", 3): 1}
 
 
+def test_a_failed_silver_write_does_not_wipe_the_later_layers(spark, lake):
+    lake.raw.write_months(frame(spark, [trip()]))
+    medallion.run(lake)
+    with pytest.raises(Exception, match="fails in a task"):
+        lake.table("silver.trips").replace(lake.raw.read().where("assert_true(tips > 0, 'fails in a task') IS NULL"))
+    with pytest.raises(IncompleteTable):
+        medallion.run(lake, layers=("gold", "export", "serving"))
+    assert bag(medallion.row_counts(lake, ("gold", "export", "serving")), "records") == {1: 9}
+
+
 @pytest.mark.parametrize("name", ["executive_summary", "rejection_reasons", "unmatched_zones", "zone_wait_times"])
 def test_reports_on_the_stored_layers(spark, odd, built, name):
     assert_same_table(QUERIES[name](spark, built), expected(name, odd))
