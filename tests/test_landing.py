@@ -46,9 +46,9 @@ def test_published_files_may_differ_in_types_and_columns(spark, lake, tmp_path,
     write_file(tmp_path / "trips_2024-03.parquet", [trip(new_fee=1.5)], {**schemas.TRIP_FILE, "new_fee": "double"})
     landing.backfill(read_published_files(spark, str(tmp_path), QUARTER), lake.raw, QUARTER)
 
-    assert bronze.load_trips(lake.raw, lake.bronze).read().dtypes == list(schemas.RAW_TRIPS.items())
     with caplog.at_level(logging.INFO, "farelake"):
         widened = bronze.load_trips(lake.raw, lake.bronze)
+    assert widened.read().dtypes == [*schemas.RAW_TRIPS.items(), ("new_fee", "double")]
     assert set(bag(widened.read(), "month", "trip_time", "new_fee")) == {(1, 600, None), (3, 600, 1.5)}
     assert "Loaded 2 trips with 27 columns" in caplog.text and "new_fee" in caplog.text
 
