@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 import re
 from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from farelake.llm import dom
 from farelake.llm.frames import per_text
 
-# A part of the page away from the densest one needs this share of that one's sum of densities.
+# A part of the page away from the densest one needs several dense children, and this share of that one's sum.
 MIN_SUM_SHARE = 0.3
 # A block below the threshold is a list of links if it has several and they hold more than this share of its text.
 MAX_LINK_SHARE = 2 / 3
@@ -76,7 +77,7 @@ class Page:
 
     def text(self) -> str:
         """The blocks of the selected parts, one per line."""
-        path = list(self._path_to_body(self.densest[0]))
+        path = list(self._path_to_body(self._winner()))
         threshold = min(self.density[number] for number in path)
         parts = self._whole_article(self._select(path, threshold))
         blocks = (" ".join(block.split()) for part in parts for block in self._blocks(part, threshold))
@@ -155,22 +156,51 @@ class Page:
             yield number
             number = self.elements[number].parent
 
+    def _winner(self) -> int:
+        """The container with the greatest sum. If it merely frames boxes, the box with the headline and its text."""
+        winner = self.densest[0]
+        while (boxes := self._children(winner)) and not any(box.tag in TEXT_BLOCKS for box in boxes):
+            inner = max((self.densest[box.number] for box in boxes), key=self.density_sum.__getitem__)
+            if not self.has_headline[inner] or self.own_chars[winner]:
+                break
+            winner = inner
+        return winner
+
     def _select(self, path: list[int], threshold: float) -> list[int]:
-        """The densest container and the other parts that reach the threshold, in page order."""
-        winner, above = path[0], set(path)
-        least_sum = MIN_SUM_SHARE * self.density_sum[winner]
+        """The winner and the other parts that reach the threshold and look like more of its text, in page order."""
+        winner, above = path[0], set(path[1:])
         parts, pending = [], [0]
         while pending:
             number = pending.pop()
-            if self.furniture[number] or self.density[number] < threshold:
-                continue
-            promising = number in above or self.density_sum[self.densest[number]] >= least_sum
-            if (promising and self.densest[number] == number) or self._continues(winner, number):
+            children = [child.number for child in reversed(self._children(number))]
+            is_dense = self.density[number] >= threshold
+            is_weighty = self.density_sum[self.densest[number]] >= MIN_SUM_SHARE * self.density_sum[winner]
+            has_the_headline = self.has_headline[number] and not self.has_headline[winner]
+            if number in above:
+                pending += children
+            elif number == winner or (is_dense and self._continues(winner, number)):
                 parts.append(number)
-            elif promising:
-                pending.extend(item for item in reversed(self.elements[number].content) if isinstance(item, int))
+            elif has_the_headline or (is_dense and is_weighty and not self._is_record_list(number)):
+                if self.densest[number] != number:
+                    pending += children
+                elif is_dense and (has_the_headline or sum(self.density[child] >= threshold for child in children) > 1):
+                    parts.append(number)
         return parts
 
+    def _children(self, number: int) -> list[dom.Element]:
+        """The child elements that are not furniture."""
+        content = self.elements[number].content
+        return [self.elements[item] for item in content if isinstance(item, int) and not self.furniture[item]]
+
+    def _is_record_list(self, number: int) -> bool:
+        """Whether an element is mostly a run of boxes with the same build, as comments and teasers are."""
+        sizes_by_build = defaultdict(list)
+        for child in self._children(number):
+            if child.tag not in TEXT_BLOCKS:
+                build = (child.tag, *(part.tag for part in self._children(child.number)))
+                sizes_by_build[build].append(self.chars[child.number])
+        return 2 * sum(sum(sizes) for sizes in sizes_by_build.values() if len(sizes) > 1) > self.chars[number]
+
     def _continues(self, winner: int, number: int) -> bool:
         """Whether an element beside the densest one is more of its text: a heading, a paragraph, a like section."""
         first, other = self.elements[winner], self.elements[number]

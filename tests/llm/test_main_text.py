@@ -15,6 +15,7 @@ HEADLINE = "<h1>The headline of this story</h1>"
 TEXT = "\n".join(["The headline of this story", *PARAGRAPHS])
 LINKS = "<ul>" + "".join(f'<li><a href="/{number}">Section {number}</a>' for number in range(8)) + "</ul>"
 COMMENTS = "".join(f"<article><p>{prose(number, 200)}</p></article>" for number in range(10, 16))
+REPLIES = "".join(f"<div><b>Reader {number}</b><p>{prose(number, 90)}</p></div>" for number in range(10, 13))
 
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article><header>{HEADLINE}</header>{BODY}"
@@ -23,6 +24,8 @@ LAYOUTS = {
     f"<div>{prose(5, 12)}</div>",
     "table": f"<table><tr><td>{LINKS}<td>{HEADLINE}{BODY}<td>{LINKS}<tr><td colspan=3>{prose(5, 12)}</table>",
     "long comments": f"<div class='post'>{HEADLINE}{BODY}</div><section id=userComments>{COMMENTS}</section>",
+    "nameless comments": f"<div>{LINKS}</div><div>{HEADLINE}{BODY}</div><div><h3>Replies</h3>{REPLIES}</div>",
+    "headline in a box": f"<div>{LINKS}</div><div><div>{HEADLINE}</div><div>{BODY}</div></div>",
     "headline beside the body": f"<div>{LINKS}</div><div>{HEADLINE}<div>{BODY}</div></div>",
     "split by an advert": f"<div>{LINKS}</div><div class=part>{HEADLINE}<p>{PARAGRAPHS[0]}<p>Short.<p>{PARAGRAPHS[2]}"
     f"</div><div class='ad-slot'>{prose(4)}</div><div class=part><p>{PARAGRAPHS[3]}</div>",
@@ -49,6 +52,12 @@ def test_layouts(layout):
     assert main_text.Page(f"<!DOCTYPE html><html><body>{LAYOUTS[layout]}</body></html>").text() == TEXT
 
 
+def test_a_short_story_among_nameless_boxes_of_like_length():
+    boxes = "".join(f"<div><p>{prose(number, 30)}</p></div>" for number in range(2))
+    page = f"<div>{LINKS}</div>{boxes}<div>{HEADLINE}<p>{prose('story', 40)}</p></div>{boxes}"
+    assert main_text.Page(page).text() == f"The headline of this story\n{prose('story', 40)}"
+
+
 @pytest.mark.parametrize("markup", MARKUP)
 def test_markup(markup):
     assert main_text.Page(markup).text() == MARKUP[markup]
