@@ -82,7 +82,7 @@ def mine_rules(
     min_confidence: float = 0.9,
     min_examples: int = 5,
     max_rule_tokens: int = 3,
-    basket_tokens: int = 10,
+    basket_tokens: int = 12,
 ) -> DataFrame:
     """Learn rules with the columns of ``MINED_RULES`` from all rows of ``url`` and ``verdict``.
 
