@@ -19,7 +19,7 @@ _DATABASES = "_databases"
 
 
 class NameTaken(ValueError):
-    """A database of that name already stands for another folder."""
+    """A name in the catalog already stands for something else."""
 
 
 def create_database(spark: SparkSession, folder: str, database: str) -> None:
@@ -58,8 +58,11 @@ def register_table(spark: SparkSession, name: str, path: str, schema: Schema, pa
 
 
 def forget_table(spark: SparkSession, name: str) -> None:
-    """Take a name out of the catalog. The files stay."""
-    spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": name})
+    """Take a name out of the catalog. A table whose files would go with its name is refused."""
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise NameTaken(f"{name} was not registered by this library.")
+        spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": name})
 
 
 def forget_database(spark: SparkSession, database: str) -> None:
