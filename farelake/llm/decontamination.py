@@ -57,15 +57,16 @@ def find_contamination(corpus: DataFrame, benchmark: DataFrame, criteria: Criter
     ``coverage`` is their share. ``changed_slots`` counts the values that were replaced. The matches lie between the
     document's ``first_word`` and ``last_word``.
 
-    Null and empty texts match nothing, and null ids are reported as they are. Rows equal in id and text count once.
-    Other columns are ignored, and if either table is empty so is the result.
+    Texts of any length are searched whole, and null and empty ones match nothing. Items that match equally well are
+    all reported, and null ids as they are. Rows equal in id and text count once. Other columns are ignored, and if
+    either table is empty so is the result.
     """
     matches = _matches(corpus, benchmark, criteria)
     return matches.select("key.doc_id", F.col("item_key.doc_id").alias("item_id"), "*").drop("key", "item_key")
 
 
 def drop_contaminated(corpus: DataFrame, benchmark: DataFrame, criteria: Criteria = Criteria()) -> DataFrame:
-    """The rows that hold no benchmark item, with all their columns and repeats."""
+    """The rows in which ``find_contamination`` finds no item, with all their columns and repeats."""
     key = unused_name(corpus, "key")
     contaminated = _matches(corpus, benchmark, criteria).select(F.col("key").alias(key)).distinct()
     return corpus.withColumn(key, document_key()).join(saved_for_join(contaminated), key, "left_anti").drop(key)

@@ -47,7 +47,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     White space inside a block becomes one space, and blocks are joined by line feeds in page order. Null or empty
     HTML, and a page of nothing but furniture, give an empty text. Of equally dense parts the first counts as the
-    densest. Repeated rows and other columns stay, except that an existing ``text`` is replaced.
+    densest. Pages of any length and depth are read whole. Repeated rows and other columns stay, null or not, except
+    that an existing ``text`` is replaced. No rows give no rows.
     """
     return pages.withColumn("text", main_text("html")).drop("html")
 

@@ -52,8 +52,9 @@ def assign_shards(
 ) -> DataFrame:
     """Every row with its ``slot`` and ``shard``, which replace columns of those names. Nothing is shuffled.
 
-    The placement depends only on the key columns. A null key is a value like any other, so rows with equal keys,
-    repeated rows among them, share their shard. No rows give no rows.
+    The placement depends only on the keys and their types; texts and all other columns are carried along unread. A
+    null key is a value like any other, so rows with equal keys, repeated rows among them, share their shard. No rows
+    give no rows.
     """
     slot = F.pmod(F.xxhash64(*map(quoted, keys)), F.lit(table_size)).cast("int")
     carried = [F.col(quoted(name)) for name in rows.columns if name.lower() not in ("slot", "shard")]

@@ -27,7 +27,7 @@ _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).a
 
 
 def fingerprint(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
-    """A text's SimHash as a signed long: each bit is set if it is in over half of the shingles' XXH64 values.
+    """A whole text's SimHash as a signed long: a bit is set if it is in over half of the shingles' XXH64 values.
 
     Words lie between ASCII white space and have A to Z in lower case. Shingles are joined by spaces and count as
     often as they occur. A text with too few words is one shingle, and a null text or one without words gives 0.

@@ -32,7 +32,8 @@ def training_sample(corpus: DataFrame, labels: DataFrame, sample_rows: int, samp
     """Whole texts with their ``toxic`` label: at most ``sample_rows``, up to a third toxic, and ``sample_bytes``.
 
     Documents are drawn by a hash of their id, before any text is read. ``labels`` has ``doc_id`` and ``toxic``, 0 or
-    1. Rows with a null in either are ignored, and a document that is labelled both ways counts as toxic.
+    1. Rows with a null in either are ignored, and a document that is labelled both ways counts as toxic. A text that
+    alone would take over a tenth of the bytes is not drawn.
     """
     draw = [F.xxhash64("doc_id"), "doc_id"]
     labelled = (
@@ -65,5 +66,9 @@ def toxicity_score(text: Column | str, model: WindowClassifier) -> Column:
 
 
 def drop_toxic(corpus: DataFrame, model: WindowClassifier, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows that score below the threshold, with all their columns and repeats. Only the text decides."""
+    """The rows whose ``toxicity_score`` is below the threshold; one that only equals it goes.
+
+    Only the text decides, however long it is. Null ids, repeated rows and all other columns stay as they are, and an
+    empty corpus gives no rows.
+    """
     return corpus.where(toxicity_score("text", model) < threshold)
