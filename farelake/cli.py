@@ -23,6 +23,7 @@ from farelake.reports import by_name
 from farelake.reports.estimates import distinct_routes
 from farelake.session import build_session
 from farelake.sources import raw_area, schemas
+from farelake.sources.tables import Table, TableSpec
 from farelake.sources.zone_file import read_zone_list
 from farelake.streaming import aggregates, ingest
 from farelake.streaming.inbox import Inbox
@@ -100,7 +101,8 @@ def refresh(lake: Lakehouse, options: Options) -> DataFrame:
 
 def deliver(lake: Lakehouse, options: Options) -> DataFrame:
     """Take reissued monthly files through every layer, keeping the replaced editions."""
-    medallion.apply_deliveries(lake, lake.spark.read.option("mergeSchema", True).parquet(options.deliveries))
+    deliveries = Table(lake.spark, options.deliveries, TableSpec("deliveries", schemas.DELIVERIES))
+    medallion.apply_deliveries(lake, deliveries.widened().read())
     return medallion.row_counts(lake)
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -103,13 +102,11 @@ class Lakehouse:
         """One of the ``TABLES`` by its full name, such as ``silver.trips``."""
         return getattr(self, name.split(".")[0]).table(TABLES[name])
 
-    def register(self, prefix: str = "") -> Mapping[str, str]:
-        """Expose the tables to SQL as ``bronze.trips``, ``gold.daily_zone`` and so on; return each layer's database.
+    def register(self, prefix: str = "") -> None:
+        """Expose the tables to SQL as ``bronze.trips``, ``gold.daily_zone`` and so on.
 
         Jobs keep the names up to date from then on. A session with a catalog of its own calls this again, which
         rewrites no data. Deployments that share a catalog need different prefixes for their database names.
         """
-        databases = {layer: f"{prefix}{layer}" for layer in LAYER_TABLES}
-        for layer, database in databases.items():
-            getattr(self, layer).register(database, LAYER_TABLES[layer])
-        return databases
+        for layer, specs in LAYER_TABLES.items():
+            getattr(self, layer).register(f"{prefix}{layer}", specs)
