@@ -18,7 +18,9 @@ from farelake.llm.words import HASH_FACTOR
 
 CLASS_SIZE = 16
 
-_SYMBOLS_AT_ONCE = 16_384
+_SYMBOLS_AT_ONCE = 4096
+# Far beyond any odds that training reaches, and far below what a float can hold.
+_MAX_LOG_ODDS = 50
 # The features tell partly the same, so each takes only a part of the step that would be best for it alone.
 _DAMPING = 1.5
 # Added to each weight's curvature, so that little evidence gives a little step.
@@ -40,12 +42,12 @@ class ClassTree:
         heap = sorted((mass, symbol) for symbol, mass in enumerate(masses.tolist()))
         class_count = max(1, -(-(len(masses) - 1) // (CLASS_SIZE - 1)))
         classes, places = np.zeros((2, len(masses) + class_count), np.int64)
-        log_masses = np.full((CLASS_SIZE, class_count), -np.inf, np.float32)
+        log_masses = np.full((class_count, CLASS_SIZE), -np.inf, np.float32)
         for number in range(class_count):
             size = len(heap) - (class_count - 1 - number) * (CLASS_SIZE - 1)
             member_masses, members = np.array([heapq.heappop(heap) for _ in range(size)]).T
             classes[members], places[members] = number, np.arange(size)
-            log_masses[:size, number] = np.log(member_masses / member_masses.sum())
+            log_masses[number, :size] = np.log(member_masses / member_masses.sum())
             heapq.heappush(heap, (int(member_masses.sum()), len(masses) + number))
         return cls(classes, places, log_masses, np.log(masses / masses.sum()))
 
@@ -55,13 +57,13 @@ class ClassTree:
         while len(nodes):
             classes = self.classes[nodes]
             yield indexes, classes, self.places[nodes]
-            below_top = classes < self.log_masses.shape[1] - 1
+            below_top = classes < len(self.log_masses) - 1
             indexes, nodes = indexes[below_top], classes[below_top] + len(self.log_frequencies)
 
 
 @dataclass(frozen=True)
 class MaxEntropy:
-    """``weights`` are by feature, place in the class and hash. A feature lists how far back its symbols stand.
+    """``weights`` are by feature, hash and place in the class. A feature lists how far back its symbols stand.
 
     Sequences are given as their symbols, one sequence after the other, and their bounds.
     """
@@ -73,49 +75,57 @@ class MaxEntropy:
     @classmethod
     def untrained(cls, masses: np.ndarray, features: tuple[tuple[int, ...], ...], hash_bits: int) -> MaxEntropy:
         """The model that gives each symbol its share of the masses, whatever came before."""
-        return cls(ClassTree.of(masses), features, np.zeros((len(features), CLASS_SIZE, 2**hash_bits), np.float32))
+        return cls(ClassTree.of(masses), features, np.zeros((len(features), 2**hash_bits, CLASS_SIZE), np.float32))
 
     def gains(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Per symbol, the natural log of its probability after its history, less that of its frequency."""
         gains = -self.tree.log_frequencies[symbols]
-        for indexes, _, places, probabilities in self._predictions(symbols, bounds):
-            gains[indexes] += np.log(probabilities[places, np.arange(len(places))])
+        for indexes, _, chosen, odds, totals in self._predictions(symbols, bounds):
+            gains[indexes] += np.log(odds.take(chosen) / totals)
         return gains
 
     def empty_sums(self) -> np.ndarray:
         """Room for a gradient of the weights and, as one more place in each row, a bound on its curvature."""
-        return np.zeros((len(self.features), CLASS_SIZE + 1, self.weights.shape[-1]))
+        return np.zeros((*self.weights.shape[:2], CLASS_SIZE + 1), np.float32)
 
     def add_gradient(self, sums: np.ndarray, symbols: np.ndarray, bounds: np.ndarray) -> None:
         """Add the gradient of the sequences' log loss to the sums."""
-        for _, rows, places, probabilities in self._predictions(symbols, bounds):
-            terms = np.vstack([probabilities, probabilities.max(axis=0)], dtype=sums.dtype)
-            terms[places, np.arange(len(places))] -= 1
-            for feature_sums, feature_rows in zip(sums, rows):
-                for place_sums, place_terms in zip(feature_sums, terms):
-                    np.add.at(place_sums, feature_rows, place_terms)
+        gradient, curvature = np.zeros_like(self.weights), np.zeros(self.weights.shape[:2], np.float32)
+        # Scattered additions cost by their number, so two neighboring floats are added at once, as a complex number.
+        pairs = gradient.view(np.complex64).reshape(len(self.features), -1)
+        within_row = np.tile(np.arange(CLASS_SIZE // 2), _SYMBOLS_AT_ONCE)
+        for _, rows, chosen, odds, totals in self._predictions(symbols, bounds):
+            errors = odds / totals[:, None]
+            highest = errors.T.copy().max(axis=0)
+            errors.ravel()[chosen] -= 1
+            error_pairs = errors.view(np.complex64).ravel()
+            for feature, feature_rows in enumerate(rows):
+                targets = (feature_rows * (CLASS_SIZE // 2)).repeat(CLASS_SIZE // 2) + within_row[: len(error_pairs)]
+                np.add.at(pairs[feature], targets, error_pairs)
+                np.add.at(curvature[feature], feature_rows, highest)
+        sums[..., :CLASS_SIZE] += gradient
+        sums[..., CLASS_SIZE] += curvature
 
     def updated(self, sums: np.ndarray) -> MaxEntropy:
         """The model after one step against a gradient, scaled weight by weight like a cautious Newton step."""
-        gradient, curvature = sums[:, :CLASS_SIZE], sums[:, CLASS_SIZE:]
+        gradient, curvature = sums[..., :CLASS_SIZE], sums[..., CLASS_SIZE:]
         step = _DAMPING / len(self.features) * gradient / (curvature + np.abs(gradient) / 2 + _CAUTION)
-        return replace(self, weights=self.weights - step.astype(np.float32))
+        return replace(self, weights=self.weights - step)
 
     def _predictions(self, symbols: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """Batches of choices: whose they are, each feature's rows, the places chosen, and all places' probabilities."""
+        """Batches of choices: whose they are, their weights' rows, their places in the odds, the odds, their sums."""
         histories = self._histories(symbols, bounds)
-        spare_bits = np.uint64(65 - self.weights.shape[-1].bit_length())
+        spare_bits = np.uint64(65 - self.weights.shape[1].bit_length())
+        ones = np.ones(CLASS_SIZE, np.float32)
         for first in range(0, len(symbols), _SYMBOLS_AT_ONCE):
             for indexes, classes, places in self.tree.choices(symbols[first : first + _SYMBOLS_AT_ONCE]):
                 hashes = (histories.take(first + indexes, axis=1) + classes.view(np.uint64)) * HASH_FACTOR
                 rows = (hashes >> spare_bits).view(np.int64)
-                odds = self.tree.log_masses.take(classes, axis=1)
+                odds = self.tree.log_masses.take(classes, axis=0)
                 for feature_weights, feature_rows in zip(self.weights, rows):
-                    odds += feature_weights.take(feature_rows, axis=1)
-                odds -= odds.max(axis=0)
-                np.exp(odds, out=odds)
-                odds /= odds.sum(axis=0)
-                yield first + indexes, rows, places, odds
+                    odds += feature_weights.take(feature_rows, axis=0)
+                np.exp(odds.clip(max=_MAX_LOG_ODDS, out=odds), out=odds)
+                yield first + indexes, rows, np.arange(len(places)) * CLASS_SIZE + places, odds, odds @ ones
 
     def _histories(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Per feature and symbol, a hash of the symbols before it. What lies before the sequence counts as 0."""

@@ -37,7 +37,7 @@ def test_the_gradient_equals_a_finite_difference():
     model.add_gradient(sums := model.empty_sums(), symbols, bounds)
     nudge = 0.001 * np.random.default_rng(1).standard_normal(model.weights.shape, np.float32)
     up, down = (-replace(model, weights=model.weights + step).gains(symbols, bounds).sum() for step in (nudge, -nudge))
-    assert (up - down) / 2 == pytest.approx((sums[:, :CLASS_SIZE] * nudge).sum(), rel=0.01)
+    assert (up - down) / 2 == pytest.approx((sums[..., :CLASS_SIZE] * nudge).sum(), rel=0.01)
 
 
 def test_the_base_equals_its_definition_and_the_model_beats_it_on_held_out_texts(spark, small):
