@@ -28,7 +28,9 @@ from farelake.llm.words import Words, as_lists, bounds_of
 # The token that ends every text. No word can be equal to it.
 END = " "
 
-_SLICE_BYTES = 6 * 1024**2
+# Counting gains from large slices, in which more words repeat. The model needs far more memory per word.
+_COUNTING_BYTES = 6 * 1024**2
+_MODEL_BYTES = 3 * 1024**2
 _GRADIENT_BLOCKS = 256
 _LEVELS_PER_DOUBLING = 16
 
@@ -58,11 +60,6 @@ class Lexicon:
     counts: np.ndarray
     modelled: int
 
-    def ranks(self, tokens: Words) -> np.ndarray:
-        """Each token's place in the lexicon, or the lexicon's length if it is not there."""
-        found = pc.index_in(tokens.vocabulary, self.words).fill_null(len(self.words))
-        return found.to_numpy().astype(np.int64)[tokens.codes]
-
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -96,7 +93,7 @@ def train_language_model(corpus: DataFrame, settings: Settings = Settings()) ->
     tasks = max(1, math.ceil(texts.rdd.getNumPartitions() / settings.steps))
     for step in range(settings.steps):
         share = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(settings.steps)) == step).coalesce(tasks)
-        network = network.updated(_gradient(share, lexicon, network))
+        network = network.updated(_gradient(share, lexicon.words.take(np.arange(lexicon.modelled)), network))
     return LanguageModel(counts, train_tokens, distinct_tokens, lexicon, network)
 
 
@@ -127,7 +124,7 @@ def score_documents(corpus: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batch_slices(batches, _SLICE_BYTES):
+    for batch in batch_slices(batches, _COUNTING_BYTES):
         tokens = tokens_of(batch["text"])
         counts = np.bincount(tokens.codes, minlength=len(tokens.vocabulary))
         yield pa.record_batch({"word": tokens.vocabulary, "count": counts}).filter(counts > 0)
@@ -146,18 +143,18 @@ def _lexicon(counts: DataFrame, settings: Settings) -> Lexicon:
     return Lexicon(frequent["word"].combine_chunks().cast(pa.string()), frequent["count"].to_numpy(), modelled)
 
 
-def _gradient(texts: DataFrame, lexicon: Lexicon, network: MaxEntropy) -> np.ndarray:
+def _gradient(texts: DataFrame, symbols: pa.Array, network: MaxEntropy) -> np.ndarray:
     """The gradient over all the texts. The tasks' sums are added up block by block, so only one total is fetched."""
 
     def of_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = network.empty_sums()
-        for batch in batch_slices(batches, _SLICE_BYTES):
+        for batch in batch_slices(batches, _MODEL_BYTES):
             tokens = tokens_of(batch["text"])
-            network.add_gradient(sums, np.minimum(lexicon.ranks(tokens), lexicon.modelled), tokens.bounds)
-        yield _pack_blocks(dict(enumerate(np.array_split(sums.ravel(), _GRADIENT_BLOCKS))))
+            network.add_gradient(sums, _places(tokens, symbols), tokens.bounds)
+        return _pack_blocks(enumerate(np.array_split(sums.ravel(), _GRADIENT_BLOCKS)))
 
     def added_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield _pack_blocks(_add_blocks(batches))
+        return _pack_blocks(_add_blocks(batches).items())
 
     schema = "block long, sums binary"
     summed = texts.mapInArrow(of_task, schema).repartition("block").mapInArrow(added_up, schema)
@@ -168,9 +165,15 @@ def _gradient(texts: DataFrame, lexicon: Lexicon, network: MaxEntropy) -> np.nda
     return total
 
 
-def _pack_blocks(blocks: dict[int, np.ndarray]) -> pa.RecordBatch:
-    packed = {block: sums.astype(np.float32).tobytes() for block, sums in blocks.items() if sums.any()}
-    return pa.record_batch({"block": pa.array(packed, pa.int64()), "sums": pa.array(packed.values(), pa.binary())})
+def _places(tokens: Words, words: pa.Array) -> np.ndarray:
+    """Each token's place among the words, or their number if it is not one of them."""
+    return pc.index_in(tokens.vocabulary, words).fill_null(len(words)).to_numpy()[tokens.codes]
+
+
+def _pack_blocks(blocks: Iterable[tuple[int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    for block, sums in blocks:
+        if sums.any():
+            yield pa.record_batch({"block": [block], "sums": [sums.astype(np.float32).tobytes()]})
 
 
 def _add_blocks(batches: Iterable[pa.RecordBatch]) -> dict[int, np.ndarray]:
@@ -186,9 +189,9 @@ def _score_in_tasks(corpus: DataFrame, lexicon: Lexicon, network: MaxEntropy) ->
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         log_counts = np.append(np.log10(lexicon.counts + 1), 0)
-        for batch in batch_slices(batches, _SLICE_BYTES):
+        for batch in batch_slices(batches, _MODEL_BYTES):
             tokens = tokens_of(batch["text"])
-            ranks, starts = lexicon.ranks(tokens), tokens.bounds[:-1]
+            ranks, starts = _places(tokens, lexicon.words), tokens.bounds[:-1]
             is_rare = ranks == len(lexicon.words)
             rare_bounds = bounds_of(is_rare)[tokens.bounds]
             gains = network.gains(np.minimum(ranks, lexicon.modelled), tokens.bounds)

@@ -114,12 +114,13 @@ class MaxEntropy:
 
     def _predictions(self, symbols: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Batches of choices: whose they are, their weights' rows, their places in the odds, the odds, their sums."""
-        histories = self._histories(symbols, bounds)
         spare_bits = np.uint64(65 - self.weights.shape[1].bit_length())
         ones = np.ones(CLASS_SIZE, np.float32)
         for first in range(0, len(symbols), _SYMBOLS_AT_ONCE):
-            for indexes, classes, places in self.tree.choices(symbols[first : first + _SYMBOLS_AT_ONCE]):
-                hashes = (histories.take(first + indexes, axis=1) + classes.view(np.uint64)) * HASH_FACTOR
+            some = np.arange(first, min(first + _SYMBOLS_AT_ONCE, len(symbols)))
+            histories = self._histories(symbols, bounds, some)
+            for indexes, classes, places in self.tree.choices(symbols[some]):
+                hashes = (histories.take(indexes, axis=1) + classes.view(np.uint64)) * HASH_FACTOR
                 rows = (hashes >> spare_bits).view(np.int64)
                 odds = self.tree.log_masses.take(classes, axis=0)
                 for feature_weights, feature_rows in zip(self.weights, rows):
@@ -127,14 +128,14 @@ class MaxEntropy:
                 np.exp(odds.clip(max=_MAX_LOG_ODDS, out=odds), out=odds)
                 yield first + indexes, rows, np.arange(len(places)) * CLASS_SIZE + places, odds, odds @ ones
 
-    def _histories(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Per feature and symbol, a hash of the symbols before it. What lies before the sequence counts as 0."""
-        preceding = np.arange(len(symbols)) - bounds[:-1].repeat(np.diff(bounds))
-        numbered = (symbols + 1).astype(np.uint64)
-        histories = np.zeros((len(self.features), len(symbols)), np.uint64)
+    def _histories(self, symbols: np.ndarray, bounds: np.ndarray, indexes: np.ndarray) -> np.ndarray:
+        """Per feature, a hash of the symbols before each of those. What lies before its sequence counts as 0."""
+        preceding = indexes - bounds[np.searchsorted(bounds, indexes, side="right") - 1]
+        histories = np.zeros((len(self.features), len(indexes)), np.uint64)
         for hashes, distances in zip(histories, self.features):
             for distance in distances:
-                hashes += np.roll(numbered, distance) * (preceding >= distance)
+                earlier = symbols.take(indexes - distance, mode="clip") + 1
+                hashes += earlier.astype(np.uint64) * (preceding >= distance)
                 hashes *= HASH_FACTOR
                 hashes ^= hashes >> np.uint64(32)
         return histories
