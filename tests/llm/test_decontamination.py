@@ -1,5 +1,6 @@
 """Finding copied and re-parameterized benchmark items. The questions are made up for the tests."""
 
+import re
 from collections import Counter, defaultdict
 
 import pytest
