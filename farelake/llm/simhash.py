@@ -64,7 +64,9 @@ def drop_near_duplicates(
     _, distinct = _grouped(corpus, shingle_words, max_distance)
     key = unused_name(corpus, "key")
     kept = distinct.groupBy("group").agg(F.min("first")["key"].alias(key))
-    return corpus.withColumn(key, document_key()).dropDuplicates([key]).join(kept, key, "left_semi").drop(key)
+    # With keys of exactly one type, the join can reuse the shuffle that removes repeated rows.
+    keyed = corpus.withColumn(key, document_key().cast(kept.schema[key].dataType))
+    return keyed.dropDuplicates([key]).join(kept, key, "left_semi").drop(key)
 
 
 def _grouped(corpus: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame]:

@@ -11,7 +11,7 @@ import xxhash
 
 from farelake.llm import components, pivots, queries, simhash
 from tests.llm.support import ODD_DOCUMENTS, odd_corpus, prose, stored_rows
-from tests.support import bag
+from tests.support import bag, plan_of
 
 NEAR_COPIES = [(20 + number, prose("original", 3000) + f" note {number}") for number in range(4)]
 
@@ -53,10 +53,12 @@ def test_odd_rows_equal_brute_force(spark):
     )
 
 
-def test_one_row_of_each_group_stays(spark):
+def test_one_row_of_each_group_stays_after_one_shuffle(spark):
     corpus = odd_corpus(spark, (None, NEAR_COPIES[0][1]), *NEAR_COPIES)
     kept = simhash.drop_near_duplicates(corpus)
     assert kept.columns == corpus.columns
+    shuffled_widths = map(int, re.findall(r"\) Exchange\nInput \[(\d+)\]", plan_of(kept)))
+    assert sum(width >= len(corpus.columns) for width in shuffled_widths) == 1
     assert bag(kept, "doc_id", "text") == {row: 1 for row in [*ODD_DOCUMENTS, NEAR_COPIES[0]] if row[0] not in (2, 3)}
 
 
