@@ -140,7 +140,7 @@ def judge_urls(pages: DataFrame, listed: DataFrame, mined_rules: DataFrame) -> D
     carried = [quoted(name) for name in pages.columns if name.lower() not in added]
     return (
         pages.select(*carried)
-        .join(saved_for_join(verdicts), "url", "left")
+        .join(verdicts, "url", "left")
         .withColumns({"host": host_of("url"), "path": path_of("url"), "verdict": F.coalesce("verdict", F.lit(ALLOW))})
         .select(*carried, *added)
     )
