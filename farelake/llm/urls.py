@@ -7,6 +7,9 @@ Everything here is built-in functions and joins of URLs; no page content is read
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -90,33 +93,41 @@ def mine_rules(
     with a part of its tokens is at least as confident. Repeated examples count once; those with a null URL or another
     verdict than ``allow`` or ``block`` not at all. Too few examples give no rules.
 
-    FP-growth lists every subset of the tokens that many URLs share, so its work doubles with each such token. A URL
-    with more than ``basket_tokens`` frequent tokens is therefore mined by those that say most about the verdict.
+    FP-growth lists every subset of the tokens that many URLs share, so its work doubles with each such token. URLs
+    with more than ``basket_tokens`` frequent tokens therefore propose their short combinations directly. Each proposal
+    is then counted over all tokens of all examples, so that parameter changes the work and never the rules.
     """
     usable = labelled.select("url", "verdict").where(F.col("url").isNotNull() & F.col("verdict").isin(ALLOW, BLOCK))
     examples = checkpoint(usable.distinct())
-    blocked_share = F.avg((F.col("verdict") == BLOCK).cast("int"))
-    total, usual_share = examples.agg(F.count("*"), blocked_share).first()
-    needed = max(min_support * total, min_examples, 1)
+    total = examples.count()
+    needed = max(math.ceil(round(min_support * total, 6)), min_examples, 1)
     if total < needed:
         return no_rows(labelled.sparkSession, MINED_RULES)
-    occurrences = examples.withColumn("token", F.explode_outer(tokens_of("url")))
+    occurrences = examples.withColumn("token", F.explode(tokens_of("url")))
     frequent = saved_for_join(
-        occurrences.groupBy("token")
-        .agg(F.count("*").alias("urls"), (F.abs(blocked_share - usual_share) * F.sqrt(F.count("*"))).alias("strength"))
-        .where(F.col("urls") >= needed)
+        occurrences.groupBy("token").agg(F.count("*").alias("urls")).where(F.col("urls") >= needed)
+    )
+    baskets = checkpoint(
+        occurrences.join(frequent, "token", "left_semi")
+        .groupBy("url", "verdict")
+        .agg(F.sort_array(F.collect_list("token")).alias("tokens"))
+        .drop("url")
     )
-    miner = FPGrowth(minSupport=(needed - 1e-6) / total, minConfidence=min_confidence)
-    found = miner.fit(checkpoint(_baskets(occurrences, frequent, basket_tokens))).associationRules
-    rules = checkpoint(
-        found.withColumns({"rule_tokens": F.sort_array("antecedent"), "verdict": F.get("consequent", 0)})
-        .where(F.col("verdict").isin(ALLOW, BLOCK) & (F.size("rule_tokens") <= max_rule_tokens))
+    proposed = (
+        _proposals(baskets, needed, max_rule_tokens, basket_tokens)
         .withColumn("token", F.explode("rule_tokens"))
         .join(frequent, "token")
-        .groupBy("rule_tokens", "verdict", "confidence", "support")
+        .groupBy("rule_tokens", "verdict")
         .agg(F.min_by("token", F.struct("urls", "token")).alias("index_token"))
     )
-    return _without_redundant(rules)
+    right = F.sum(F.when(F.col("label") == F.col("verdict"), F.col("examples")))
+    rules = (
+        _fitting_rules(_counted(baskets).withColumnRenamed("verdict", "label"), proposed)
+        .groupBy(*proposed.columns)
+        .agg(right.alias("right"), (right / F.sum("examples")).alias("confidence"), (right / total).alias("support"))
+        .where((F.col("right") >= needed) & (F.col("confidence") >= min_confidence))
+    )
+    return _without_redundant(checkpoint(rules.select(*MINED_RULES)), max_rule_tokens)
 
 
 def judge_urls(pages: DataFrame, listed: DataFrame, mined_rules: DataFrame) -> DataFrame:
@@ -150,12 +161,50 @@ def _part(url: Column | str, group: int) -> Column:
     return F.regexp_extract(whole_text(url), _URL_PARTS, group)
 
 
-def _baskets(occurrences: DataFrame, frequent: DataFrame, basket_tokens: int) -> DataFrame:
-    """Per example, the ``items`` to mine: its strongest frequent tokens and its verdict."""
-    ranked = F.collect_list(F.when(F.col("urls").isNotNull(), F.struct("strength", "token")))
-    tokens = F.slice(F.sort_array(ranked, asc=False), 1, basket_tokens)["token"]
-    baskets = occurrences.join(frequent, "token", "left").groupBy("url", "verdict").agg(tokens.alias("tokens"))
-    return baskets.select(F.array_append("tokens", F.col("verdict")).alias("items"))
+def _proposals(baskets: DataFrame, needed: int, max_rule_tokens: int, basket_tokens: int) -> DataFrame:
+    """Pairs of ``rule_tokens`` and ``verdict``, among which are all that ``needed`` baskets hold.
+
+    That number is divided between the short and the long baskets. A pair that misses both shares misses their sum.
+    """
+    is_long = F.size("tokens") > basket_tokens
+    short_count, long_count = baskets.agg(F.count_if(~is_long), F.count_if(is_long)).first()
+    long_share = min(long_count + 1, math.ceil(needed / 2))
+    short_share = needed - long_share + 1
+    found = no_rows(baskets.sparkSession, MINED_RULES).select("rule_tokens", "verdict")
+    if short_count >= short_share:
+        found = found.union(_grown(baskets.where(~is_long), (short_share - 0.5) / short_count, max_rule_tokens))
+    if long_count >= long_share:
+        subsets = _subsets(_counted(baskets.where(is_long)), max_rule_tokens)
+        held = subsets.groupBy(*found.columns).agg(F.sum("examples").alias("examples"))
+        found = found.union(held.where(F.col("examples") >= long_share).drop("examples"))
+    return found
+
+
+def _grown(baskets: DataFrame, min_support: float, max_rule_tokens: int) -> DataFrame:
+    """FP-growth's frequent sets of a verdict and some tokens."""
+    items = baskets.select(F.array_append("tokens", F.col("verdict")).alias("items"))
+    verdicts = F.lit([ALLOW, BLOCK])
+    frequent_sets = FPGrowth(minSupport=min_support).fit(items).freqItemsets
+    return frequent_sets.where(F.size("items").between(2, max_rule_tokens + 1)).select(
+        F.sort_array(F.array_except("items", verdicts)).alias("rule_tokens"),
+        F.explode(F.array_intersect("items", verdicts)).alias("verdict"),
+    )
+
+
+def _counted(baskets: DataFrame) -> DataFrame:
+    """Equal baskets as one row with their number of ``examples``, so that a hot site is matched only once."""
+    return baskets.groupBy("tokens", "verdict").agg(F.count("*").alias("examples"))
+
+
+def _subsets(rows: DataFrame, max_size: int) -> DataFrame:
+    """Each row once per choice of up to ``max_size`` of its ``tokens``, which keep their order as ``rule_tokens``."""
+    by_size = [rows.withColumns({"rule_tokens": F.array().cast("array<string>"), "taken": F.lit(0)})]
+    later = F.posexplode(F.slice("tokens", F.col("taken") + 1, F.size("tokens"))).alias("skipped", "token")
+    longer = F.array_append("rule_tokens", F.col("token")).alias("rule_tokens")
+    taken = (F.col("taken") + F.col("skipped") + 1).alias("taken")
+    for _ in range(max_size):
+        by_size.append(by_size[-1].select("*", later).select(*rows.columns, longer, taken))
+    return reduce(lambda some, more: some.union(more), by_size[1:])
 
 
 def _fitting_rules(rows: DataFrame, rules: DataFrame) -> DataFrame:
@@ -167,12 +216,13 @@ def _fitting_rules(rows: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
-def _without_redundant(rules: DataFrame) -> DataFrame:
-    special = rules.select(F.col("rule_tokens").alias("tokens"), F.struct("verdict", "confidence").alias("own"))
+def _without_redundant(rules: DataFrame, max_rule_tokens: int) -> DataFrame:
+    special = rules.select(F.col("rule_tokens").alias("tokens"), "verdict", F.col("confidence").alias("own_confidence"))
     redundant = (
-        _fitting_rules(special, rules)
+        _subsets(special, max_rule_tokens)
         .where(F.size("rule_tokens") < F.size("tokens"))
-        .where((F.col("verdict") == F.col("own.verdict")) & (F.col("confidence") >= F.col("own.confidence")))
+        .join(rules, ["rule_tokens", "verdict"])
+        .where(F.col("confidence") >= F.col("own_confidence"))
         .select(F.col("tokens").alias("rule_tokens"), "verdict")
     )
     return rules.join(redundant, ["rule_tokens", "verdict"], "left_anti")

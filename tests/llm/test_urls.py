@@ -13,6 +13,7 @@ from tests.llm.support import TABLES, defined, frame_of, with_clashing_columns,
 from tests.support import assert_same_table, bag
 
 LABELLED = pa.schema({"url": pa.string(), "verdict": pa.string()})
+RULE_COLUMNS = ("array_join(rule_tokens, ' ')", "verdict", "confidence")
 ODD_URLS = [
     None,
     "",
@@ -57,24 +58,48 @@ def rules(spark):
     return urls.mine_rules(frame_of(spark, labelled_urls(0, 300) * 2 + ignored, LABELLED))
 
 
-def test_mined_rules_equal_counting_by_hand(rules):
+def rules_by_hand(labelled):
+    """Count every combination of up to three tokens of every example."""
     seen, right = Counter(), Counter()
-    for url, verdict in labelled_urls(0, 300):
-        _, _, host, path, _ = url.split("/")
-        tokens = [f"host:{host[:4]}", "host:test", f"path:{path}", "path:0"]
+    for url, verdict in set(labelled):
+        _, _, host, *path, _ = url.split("/")
+        tokens = {*(f"host:{word}" for word in host.split(".")), *(f"path:{word}" for word in [*path, "0"])}
         for subset in (frozenset(subset) for size in (1, 2, 3) for subset in combinations(tokens, size)):
             seen[subset] += 1
             right[subset, verdict] += 1
     strong = {rule: count / seen[rule[0]] for rule, count in right.items() if count >= max(5, 0.9 * seen[rule[0]])}
-    wanted = {
+    return {
         (" ".join(sorted(tokens)), verdict, confidence): 1
         for (tokens, verdict), confidence in strong.items()
         if not any(other < tokens and strong.get((other, verdict), 0) >= confidence for other in seen)
     }
-    assert bag(rules, "array_join(rule_tokens, ' ')", "verdict", "confidence") == wanted
+
+
+def test_mined_rules_equal_counting_by_hand(rules):
+    wanted = rules_by_hand(labelled_urls(0, 300))
+    assert bag(rules, *RULE_COLUMNS) == wanted
     assert ("host:free path:bonus", "block", 1.0) in wanted
 
 
+@pytest.mark.parametrize("basket_tokens", [0, 12])
+def test_no_rule_is_lost_in_long_urls(spark, basket_tokens):
+    """Two tokens decide together, though alone each says nothing. Fourteen others lean toward one verdict."""
+    draw = random.Random(0)
+    labelled = []
+    for number in range(240):
+        host, word = ["east", "west"][number % 2], ["up", "down"][number // 2 % 2]
+        blocked = (host == "east") == (word == "up")
+        padding = "a/b/c/d/e/f/g/h/i/j/k/l/m/n/" * (blocked or draw.random() < 0.5)
+        labelled.append((f"http://{host}.test/{word}/{padding}{number}", "block" if blocked else "allow"))
+    # This rule has its five examples only if the short and the long URLs are counted together.
+    paths = ["", "", "", "a/b/c/d/e/f/g/h/i/j/k/l/", "c/d/e/f/g/h/i/j/k/l/m/n/"]
+    labelled += [(f"http://rare.test/{path}{number}", "block") for number, path in enumerate(paths)]
+    wanted = rules_by_hand(labelled)
+    assert {("host:east path:up", "block", 1.0), ("host:rare", "block", 1.0)} <= wanted.keys()
+    mined = urls.mine_rules(frame_of(spark, labelled, LABELLED), basket_tokens=basket_tokens)
+    assert bag(mined, *RULE_COLUMNS) == wanted
+
+
 def test_new_urls_are_judged_by_the_list_and_then_by_the_mined_rules(spark, rules):
     wanted = labelled_urls(1, 50) * 2 + [("http://free.trusted.test/bonus/1", "allow"), (None, "allow"), ("?", "allow")]
     pages = with_clashing_columns(frame_of(spark, [(None, url, None) for url, _ in wanted], TABLES["pages"]))
