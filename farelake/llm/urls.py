@@ -47,10 +47,10 @@ def path_of(url: Column | str) -> Column:
 
 
 def tokens_of(url: Column | str) -> Column:
-    """The distinct words of the host, path and query, such as ``path:news``. Every number counts as ``0``."""
+    """The distinct words of the host, path and query, like ``path:news``: A to Z in lower case, numbers as ``0``."""
 
     def typed(kind: str, group: int) -> Column:
-        plain = F.regexp_replace(F.lower(_part(url, group)), "[0-9]+", "0")
+        plain = F.regexp_replace(ascii_lower(_part(url, group)), "[0-9]+", "0")
         words = F.regexp_extract_all(plain, F.lit(r"[\p{L}\p{N}]+"), 0)
         return F.transform(words, lambda word: F.concat(F.lit(f"{kind}:"), word))
 
