@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.llm.frames import batch_slices, document_key, stored, unused_name, whole_text
-from farelake.llm.templates import View, views_of
+from farelake.llm.templates import KIND_BITS, NUMBER, View, views_of
 from farelake.operators.joins import broadcast_if_small, saved_for_join
 
 _SLICE_BYTES = 4 * 1024**2
@@ -39,7 +39,8 @@ class Criteria:
     Windows have ``window_tokens`` tokens, or all of a shorter item's, and at least ``min_literal_words`` that are not
     placeholders. Consistent alignments must cover ``min_words`` of the item's words, or ``min_coverage`` of them.
     Consistency is the number of distinct slot values, on the side that has fewer, over the number of distinct pairs of
-    them. Items of under ``min_item_words`` words would be found everywhere and are not looked for.
+    them; different numbers that have become equal still count as different, since that happens by chance. Items of
+    under ``min_item_words`` words would be found everywhere and are not looked for.
     """
 
     window_tokens: int = 8
@@ -101,10 +102,9 @@ def _matches(corpus: DataFrame, benchmark: DataFrame, criteria: Criteria) -> Dat
     candidates = _windows(corpus, criteria.window_tokens, _WindowFilter.of(items))
     items = items.withColumnsRenamed({name: f"item_{name}" for name in items.columns if name != "hash"})
     pairs = F.col("slot_pairs")
-    values = F.least(F.size(F.array_distinct(pairs["slots"])), F.size(F.array_distinct(pairs["item_slots"])))
     return (
         _alignments(candidates.join(broadcast_if_small(items), "hash"))
-        .where(values >= criteria.min_consistency * F.size(pairs))
+        .where(_distinct_values(pairs) >= criteria.min_consistency * F.size(pairs))
         .groupBy("key", "item_key")
         .agg(
             F.size(_union("item_words")).alias("matched_words"),
@@ -118,6 +118,17 @@ def _matches(corpus: DataFrame, benchmark: DataFrame, criteria: Criteria) -> Dat
     )
 
 
+def _distinct_values(pairs: Column) -> Column:
+    """How many values the pairs of slots have on the side with fewer. If all is consistent, each pair has its own."""
+
+    def in_document(pair: Column) -> Column:
+        is_number = pair["slots"].bitwiseAND(2**KIND_BITS - 1) == NUMBER
+        return F.when(is_number, F.xxhash64(pair)).otherwise(pair["slots"])
+
+    sides = (F.transform(pairs, in_document), pairs["item_slots"])
+    return F.least(*(F.size(F.array_distinct(side)) for side in sides))
+
+
 def _alignments(joined: DataFrame) -> DataFrame:
     """Gather the windows that match at one shift. What is gathered is bounded by the item's length."""
     shift = F.col("place") - F.col("item_place")

@@ -12,6 +12,8 @@ import pyarrow.compute as pc
 from farelake.llm.words import HASH_FACTOR, NOT_ALPHANUMERIC, Words, as_lists, bounds_of, hashes_of
 
 LITERAL, NUMBER, NAME, UNIT, PRONOUN = range(5)
+# The lowest bits of a slot hold its kind.
+KIND_BITS = 3
 
 # English number words; units in the singular; pronouns, which change along with a name; and the words that often
 # begin a sentence, where their capital does not make them names.
@@ -31,12 +33,16 @@ FUNCTION_WORDS = (
     "will with you"
 ).split()
 
+# Punctuation at the end of a word closes a slot, unless it only shortens a title or an initial.
+_CLOSING = r"[.,:;?!)\]][^\pL\pN]*$"
+_ABBREVIATION = r"^(Mr|Mrs|Ms|Dr|Prof|\p{Lu})\.$"
+
 
 @dataclass(frozen=True)
 class View:
     """Texts as sequences of tokens. Text ``i`` has those from ``bounds[i]`` up to ``bounds[i + 1]``.
 
-    A token has a kind and a value, the hash of its lower-cased words. It stands for the words from its entry in
+    A token has a kind and a value, a hash in which case plays no part. It stands for the words from its entry in
     ``word_starts`` up to the next one's.
     """
 
@@ -56,32 +62,51 @@ class View:
             yield width, hashes
 
     def slots(self, starts: np.ndarray, width: int) -> pa.Array:
-        """For each of those windows, the values that fill its placeholders."""
+        """For each of those windows, the values that fill its placeholders, each with its kind."""
         tokens = starts[:, None] + np.arange(width)
         filled = (self.kinds[tokens] != LITERAL) & (self.kinds[tokens] != PRONOUN)
-        return as_lists(self.values[tokens[filled]].view(np.int64), bounds_of(filled.sum(axis=1)))
+        slots = self.values[tokens[filled]] << KIND_BITS | self.kinds[tokens[filled]]
+        return as_lists(slots.view(np.int64), bounds_of(filled.sum(axis=1)))
 
 
 def views_of(texts: pa.Array) -> Iterator[View]:
     """The texts word for word, and then as templates. Words are runs of letters or of digits, in any case.
 
-    Adjacent placeholders of one kind are a single one, so ``1,250.50`` and ``Mary Ann`` each fill one slot. Names are
-    known by their capitals; the first view is what finds a copy whose capitals were changed.
+    Adjacent placeholders of one kind are a single one up to the end of a clause, so ``1,250.50`` and ``Dr. Mary Ann``
+    each fill one slot, and ``Question: Ann`` fills two. A unit has the same value with and without a plural s. Names
+    are known by their capitals; the first view is what finds a copy whose capitals were changed.
     """
-    words = Words.between_spaces(texts)
-    digits_apart = pc.replace_substring_regex(words.vocabulary, "[0-9]+", r" \0 ")
-    words = words.replaced(pc.split_pattern_regex(digits_apart, NOT_ALPHANUMERIC))
+    words, clause_ends = _words_and_clause_ends(texts)
     lowered = pc.utf8_lower(words.vocabulary)
-    values = hashes_of(lowered)[words.codes]
-    yield View(False, np.zeros(len(values), np.uint8), values, np.arange(len(values) + 1), words.bounds)
+    hashes, size = hashes_of(lowered), len(words.codes)
+    yield View(False, np.zeros(size, np.uint8), hashes[words.codes], np.arange(size + 1), words.bounds)
+
+    kinds = _kinds(words.vocabulary, lowered)
+    units = np.flatnonzero(kinds == UNIT)
+    hashes[units] = hashes_of(pc.utf8_rtrim(lowered.take(units), "s"))
+    yield _templates(kinds[words.codes], hashes[words.codes], words.bounds, clause_ends)
+
+
+def _words_and_clause_ends(texts: pa.Array) -> tuple[Words, np.ndarray]:
+    """The words, and for each closing punctuation mark the number of words before it."""
+    spaced = Words.between_spaces(texts)
+    digits_apart = pc.replace_substring_regex(spaced.vocabulary, "[0-9]+", r" \0 ")
+    parts = pc.split_pattern_regex(digits_apart, NOT_ALPHANUMERIC)
+    closes = pc.and_not(*(pc.match_substring_regex(spaced.vocabulary, mark) for mark in (_CLOSING, _ABBREVIATION)))
+    ends = Words.from_lists(parts).sizes[spaced.codes].cumsum()
+    return spaced.replaced(parts), ends[closes.to_numpy(zero_copy_only=False)[spaced.codes]]
+
 
-    kinds = _kinds(words.vocabulary, lowered)[words.codes]
+def _templates(kinds: np.ndarray, values: np.ndarray, bounds: np.ndarray, clause_ends: np.ndarray) -> View:
+    """Join words into tokens. A name goes by its last word, as the ones before may be a title, or open the sentence."""
     is_start = np.ones(len(kinds) + 1, bool)
     is_start[1:-1] = (kinds[1:] == LITERAL) | (kinds[1:] != kinds[:-1])
-    is_start[words.bounds] = True
+    is_start[bounds] = is_start[clause_ends] = True
     starts = np.flatnonzero(is_start)
     sums = np.concatenate([np.zeros(1, np.uint64), values.cumsum()])
-    yield View(True, kinds[starts[:-1]], np.diff(sums[starts]), starts, np.searchsorted(starts, words.bounds))
+    kinds = kinds[starts[:-1]]
+    values = np.where(kinds == NAME, values[starts[1:] - 1], np.diff(sums[starts]))
+    return View(True, kinds, values, starts, np.searchsorted(starts, bounds))
 
 
 def _kinds(words: pa.Array, lowered: pa.Array) -> np.ndarray:

@@ -56,6 +56,28 @@ def test_a_copy_is_located_and_told_from_a_variant(found):
     assert [found["new values"][name] for name in measures[:4]] == [words, 0, 1, 6]
 
 
+def test_a_variant_is_found_whatever_stands_beside_its_slots(spark):
+    """The item has so few slots that a single false conflict would hide it."""
+    question = "{} rests for {} and then reads for {} with {}. How much time has passed for {}?"
+    variant = question.format("Sara", "3 days", "4 days", "Raj", "Sara")
+    variants = [
+        f"Question: {variant}",
+        f"Exercises\n{variant}",
+        f"{variant} Answer: a week.",
+        question.format("Dr. Sara Khan", "3 days", "4 days", "Raj", "Khan"),
+        question.format("Sara", "1 day", "4 days", "Raj", "Sara"),
+        question.format("Sara", "4 days", "4 days", "Raj", "Sara"),
+    ]
+    unrelated = [
+        question.format("Sara", "3 days", "4 days", "Raj", "Lena"),
+        question.format("Sara", "3 days", "4 days", "Sara", "Sara"),
+        question.format("Sara", "3 days", "4 weeks", "Raj", "Sara"),
+    ]
+    items = frame_of(spark, [(1, question.format("Tom", "2 hours", "5 hours", "Mia", "Tom"))], TABLES["benchmark"])
+    matches = decontamination.find_contamination(frame_of(spark, enumerate(variants + unrelated)), items)
+    assert bag(matches, "doc_id") == Counter(range(len(variants)))
+
+
 def test_only_the_slot_check_clears_unrelated_values(spark, benchmark_items, monkeypatch):
     """The filter is made so small that it lets everything through, which must not change the outcome."""
     monkeypatch.setattr(decontamination, "_MAX_FILTER_CELLS", 1)
