@@ -84,7 +84,7 @@ class _OpenTree:
             self.path[-1].content.append(_decoded(text))
 
     def start(self, tag: str, attribute_text: str) -> None:
-        if tag in BLOCKS:
+        if tag in BLOCKS and tag != "br":
             while (block := self.path[self.block_depths[-1]].tag) == "p" or block in _IMPLIED_ENDS.get(tag, ()):
                 self._cut(self.block_depths[-1])
         elif tag == "a":

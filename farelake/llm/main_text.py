@@ -15,6 +15,7 @@ import re
 from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -26,6 +27,8 @@ from farelake.llm.frames import per_text
 MIN_SUM_SHARE = 0.3
 # A block below the threshold is a list of links if it has several and they hold more than this share of its text.
 MAX_LINK_SHARE = 2 / 3
+# A form with a heading and at least this share of all text is a wrapper around the page.
+MIN_WRAPPER_SHARE = 0.9
 
 # Elements that are never main text, and the words in a class, id or role that say the same of an element.
 FURNITURE_TAGS = frozenset("aside audio button canvas dialog footer form header menu nav select svg video".split())
@@ -35,6 +38,8 @@ FURNITURE_WORDS = frozenset(
     "menu modal nav navbar navigation newsletter notice notices pager pagination popup promo related replies reply "
     "respond search share side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
+# What follows these words in a name says what an element has or is about, not what it is.
+QUALIFIERS = frozenset("category has no tag with without".split())
 # Blocks that are pieces of a text and so cannot be the whole of it.
 TEXT_BLOCKS = dom.HEADINGS | frozenset("blockquote br dd dl dt figcaption figure hr li ol p pre ul".split())
 
@@ -85,7 +90,7 @@ class Page:
         return "\n".join(filter(None, blocks))
 
     def _count(self) -> None:
-        """Count characters, tags and links per subtree, and note which subtrees hold a headline or the main element."""
+        """Count characters, tags and links per subtree, and note which subtrees hold headings or the main element."""
         elements = self.elements
         self.own_chars = [
             sum([len(item.strip()) for item in element.content if isinstance(item, str)]) for element in elements
@@ -93,6 +98,7 @@ class Page:
         self.chars = self.own_chars[:]
         self.tags, self.link_chars, self.links = ([0] * len(elements) for _ in range(3))
         self.has_headline = [element.tag == "h1" for element in elements]
+        self.has_heading = [element.tag in dom.HEADINGS for element in elements]
         self.has_main = [element.tag == "main" for element in elements]
         for element in elements[:0:-1]:
             number, parent = element.number, element.parent
@@ -104,20 +110,24 @@ class Page:
             self.link_chars[parent] += self.link_chars[number]
             self.links[parent] += self.links[number]
             self.has_headline[parent] |= self.has_headline[number]
+            self.has_heading[parent] |= self.has_heading[number]
             self.has_main[parent] |= self.has_main[number]
 
     def _mark_furniture(self) -> None:
-        """Spare an article's own header, and wrappers of the whole page with a name like ``has-sidebar``."""
+        """Spare an article's own header, and wrappers of the whole page: a form, or one named like ``sidebar-left``."""
         self.furniture, in_article = [False], [False]
         for element in self.elements[1:]:
             number, parent = element.number, element.parent
             holds_headline = self.has_headline[number] and (
                 in_article[parent] or (element.tag != "header" and 2 * self.chars[number] > self.chars[0])
             )
-            spared = self.has_main[number] or holds_headline
+            spared = self.has_main[number] or holds_headline or (element.tag == "form" and self._wraps_page(number))
             self.furniture.append(self.furniture[parent] or (not spared and self._declares_furniture(element)))
             in_article.append(in_article[parent] or element.tag in ("article", "main"))
 
+    def _wraps_page(self, number: int) -> bool:
+        return self.has_heading[number] and self.chars[number] >= MIN_WRAPPER_SHARE * self.chars[0]
+
     def _declares_furniture(self, element: dom.Element) -> bool:
         if element.tag in FURNITURE_TAGS:
             return True
@@ -130,7 +140,7 @@ class Page:
         if element.tag in dom.HEADINGS or self.elements[element.parent].tag in ("pre", "code"):
             return False
         names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
-        return not FURNITURE_WORDS.isdisjoint(map(str.lower, _NAME_WORD.findall(names)))
+        return any(map(_names_furniture, names.split()))
 
     def _sum_densities(self) -> None:
         """Give each element its density, its children's sum, and the container with the greatest sum in its subtree."""
@@ -248,5 +258,10 @@ class Page:
         return mostly_links and self.density[number] <= threshold
 
 
+def _names_furniture(name: str) -> bool:
+    words = map(str.lower, _NAME_WORD.findall(name))
+    return not FURNITURE_WORDS.isdisjoint(takewhile(lambda word: word not in QUALIFIERS, words))
+
+
 def _main_texts(pages: pa.Array) -> pa.Array:
     return pa.array([Page(html).text() for html in pages.to_pylist()], pa.string())

@@ -12,6 +12,7 @@ from tests.support import bag
 PARAGRAPHS = [prose(1, 80), "Short.", prose(2, 120), prose(3, 50)]
 BODY = "".join(f"<p>{paragraph}</p>" for paragraph in PARAGRAPHS)
 HEADLINE = "<h1>The headline of this story</h1>"
+LESSER_HEADLINE = HEADLINE.replace("h1", "h2")
 TEXT = "\n".join(["The headline of this story", *PARAGRAPHS])
 LINKS = "<ul>" + "".join(f'<li><a href="/{number}">Section {number}</a>' for number in range(8)) + "</ul>"
 COMMENTS = "".join(f"<article><p>{prose(number, 200)}</p></article>" for number in range(10, 16))
@@ -32,11 +33,16 @@ LAYOUTS = {
     "furniture inside": f"<article>{HEADLINE}<div class='cookie-notice'>{prose(4)}</div>{BODY}<div>{LINKS}</div>"
     f"<form><label>Your name</label><textarea><p>x</textarea></form><p hidden>Unseen</p></article>",
     "wrapped in a form": f"<form><div class='has-sidebar'><div>{LINKS}</div><div>{HEADLINE}{BODY}</div></div></form>",
+    "lesser headline in a form": f"<form><div>{LINKS}</div><div>{LESSER_HEADLINE}{BODY}</div></form>",
+    "classes that describe": f"<header><h1>Site</h1></header><div class='content-with-sidebar'><article class='post "
+    f"tag-social'>{LESSER_HEADLINE}{BODY}</article><div class='sidebar-with-text'>{prose(4)}</div></div>",
+    "notice of two lines": f"<article>{HEADLINE}{BODY}<p class=notice>{prose(4)}<br>{prose(5)}</p></article>",
     "lines of bare text": f"<div>{LINKS}</div><div>{TEXT.replace(chr(10), '<br><br>')}</div>",
 }
 MARKUP = {
     "": "",
     "<nav>Only a menu</nav>": "",
+    "<form><p>Only a form</p></form>": "",
     "no  markup\n at all": "no markup at all",
     "<P>un<B>bro</B>ken <a href='x>y'>link</a></P>": "unbroken link",
     "<p>1 < 2 &amp;&amp; &lt;b&gt; &#233;&#x41;&nbsp;&amp;lt; &nosuch;</p>": "1 < 2 && <b> éA &lt; &nosuch;",
