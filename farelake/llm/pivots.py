@@ -42,14 +42,24 @@ class Pivots:
     max_distance: int
 
     @classmethod
-    def draw(cls, max_distance: int, bands_per_cell: int) -> Pivots:
-        """Pivots at random, the same for the same arguments."""
+    def draw(cls, max_distance: int, bands_per_cell: int, slant: int = 0) -> Pivots:
+        """Pivots at random, the same for the same arguments.
+
+        The bits are dealt to the bands in turn, and each deal begins ``slant`` bands after the one before.
+        """
         random = np.random.default_rng(0)
         bands = max_distance + bands_per_cell
-        masks = np.array([sum(1 << bit for bit in range(band, BITS, bands)) for band in range(bands)], np.uint64)
+        masks = np.zeros(bands, np.uint64)
+        for bit in range(BITS):
+            masks[(bit + bit // bands * slant) % bands] |= np.uint64(1 << bit)
         first, flips, factors = random.integers(2**BITS, size=(3, bands, _TWINS_PER_BAND), dtype=np.uint64)
         return cls(np.stack([first, first ^ (flips & masks[:, None])], axis=-1), factors, max_distance)
 
+    @property
+    def choices(self) -> list[tuple[int, ...]]:
+        """The sets of bands in which close fingerprints may agree. A fingerprint has one cell for each."""
+        return list(combinations(range(len(self.factors)), len(self.factors) - self.max_distance))
+
     def table(self, fingerprints: np.ndarray) -> np.ndarray:
         """The Hamming distance from each fingerprint to each pivot."""
         return np.bitwise_count(fingerprints.view(np.uint64)[:, None] ^ self.fingerprints.ravel()).view(np.int8)
@@ -59,8 +69,7 @@ class Pivots:
         distances = self.table(fingerprints).reshape(-1, *self.fingerprints.shape)
         gaps = (distances[..., 0] - distances[..., 1] + BITS).astype(np.uint64)
         by_band = (gaps * self.factors).sum(axis=2)
-        choices = list(combinations(range(len(self.factors)), len(self.factors) - self.max_distance))
-        return by_band[:, choices].sum(axis=2).view(np.int64)
+        return by_band[:, self.choices].sum(axis=2).view(np.int64)
 
     def survivors(self, table: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Those pairs of the table's rows whose greatest difference in a coordinate allows a link."""
@@ -76,38 +85,56 @@ def spanning_links(
 ) -> DataFrame:
     """Pairs that connect distinct values of ``fingerprint`` exactly as all links of at most ``max_distance`` bits do.
 
-    A task returns at most one pair per row that it reads, however dense the links are. More ``bands_per_cell`` make
-    cells smaller and give each fingerprint more of them. A cell of over ``part_rows`` rows is cut into parts, and each
-    pair of parts is a *tile* of its own, so no task holds a whole hot cell.
+    A task returns at most one pair per row that it reads, however dense the links are. The other arguments are those
+    of ``tiles_of``.
     """
-    if not 0 <= max_distance <= MAX_DISTANCE or bands_per_cell < 2:
-        raise ValueError(f"Give a distance from 0 to {MAX_DISTANCE} and at least two bands per cell.")
+    tiles = tiles_of(fingerprints, max_distance, bands_per_cell, part_rows)
     pivots = Pivots.draw(max_distance, bands_per_cell)
 
-    @F.arrow_udf("array<long>")
-    def cells_of(values: pa.Array) -> pa.Array:
-        cells = pivots.cells(values.to_numpy())
-        return as_lists(cells.ravel(), np.arange(len(cells) + 1) * cells.shape[1])
-
     def link(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_link_tiles(pivots, tiles, values) for tiles, values in _whole_tiles(batches))
+        return (_link_tiles(pivots, *some) for some in _whole_tiles(batches))
 
-    located = stored(fingerprints.select("fingerprint", cells_of("fingerprint").alias("cells")))
-    tiles = _tiles(located.select("fingerprint", F.explode("cells").alias("cell")), part_rows)
     return tiles.repartition("tile").sortWithinPartitions("tile").mapInArrow(link, "fingerprint long, other long")
 
 
-def _tiles(members: DataFrame, part_rows: int) -> DataFrame:
-    sizes = members.groupBy("cell").agg(F.ceil(F.count("*") / part_rows).alias("parts"))
-    parts = F.coalesce("parts", F.lit(1))
-    own = F.pmod(F.xxhash64("fingerprint"), parts)
+def tiles_of(fingerprints: DataFrame, max_distance: int, bands_per_cell: int, part_rows: int) -> DataFrame:
+    """Deal each ``fingerprint`` into several small groups, so that every close pair shares at least one ``tile``.
+
+    More ``bands_per_cell`` make cells smaller and give each fingerprint more of them. A cell of over ``part_rows`` rows
+    is cut into parts, and each pair of parts is a tile, so no task holds a whole hot cell. That repeats a row once per
+    part. So a crowded cell is first divided by other pivots, whose bands cut across the bits in which its rows differ.
+    """
+    if not 0 <= max_distance <= MAX_DISTANCE or bands_per_cell < 2:
+        raise ValueError(f"Give a distance from 0 to {MAX_DISTANCE} and at least two bands per cell.")
+    straight, across = (Pivots.draw(max_distance, bands_per_cell, slant) for slant in (0, 1))
+    cells = _divided(fingerprints.select("fingerprint", F.lit(0).alias("cell")), straight, part_rows)
+    crowded = F.col("parts") > len(across.choices)
+    own = F.pmod(F.xxhash64("fingerprint"), "parts")
     return (
-        members.join(saved_for_join(sizes.where(F.col("parts") > 1)), "cell", "left")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
+        cells.where(~crowded)
+        .union(_divided(cells.where(crowded), across, part_rows))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         .select(F.xxhash64("cell", F.least(own, "other"), F.greatest(own, "other")).alias("tile"), "fingerprint")
     )
 
 
+def _divided(members: DataFrame, pivots: Pivots, part_rows: int) -> DataFrame:
+    """Replace each fingerprint's ``cell`` by those that the pivots give it there, with their numbers of ``parts``."""
+
+    @F.arrow_udf("array<long>")
+    def cells_of(values: pa.Array) -> pa.Array:
+        cells = pivots.cells(values.to_numpy())
+        return as_lists(cells.ravel(), np.arange(len(cells) + 1) * cells.shape[1])
+
+    members = (
+        stored(members.select("fingerprint", "cell", cells_of("fingerprint").alias("inner")))
+        .withColumn("inner", F.explode("inner"))
+        .select("fingerprint", F.xxhash64("cell", "inner").alias("cell"))
+    )
+    sizes = members.groupBy("cell").agg(F.ceil(F.count("*") / part_rows).alias("parts"))
+    return members.join(saved_for_join(sizes.where(F.col("parts") > 1)), "cell", "left").fillna({"parts": 1})
+
+
 def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
     """Regroup batches that are sorted by tile so that no tile is cut, as arrays of tiles and of fingerprints."""
     pending = np.empty((2, 0), np.int64)

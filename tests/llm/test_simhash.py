@@ -62,17 +62,31 @@ def test_one_row_of_each_group_stays_after_one_shuffle(spark):
     assert bag(kept, "doc_id", "text") == {row: 1 for row in [*ODD_DOCUMENTS, NEAR_COPIES[0]] if row[0] not in (2, 3)}
 
 
+def assert_no_link_is_lost(spark, values, max_distance, part_rows):
+    fingerprints = spark.createDataFrame(pa.table({"fingerprint": values}))
+    roots = components.component_roots(pivots.spanning_links(fingerprints, max_distance, part_rows=part_rows))
+    wanted = {(value, min(group)): 1 for value, group in groups_of(values, max_distance).items() if value != min(group)}
+    assert bag(roots) == wanted
+
+
 @pytest.mark.parametrize(("max_distance", "part_rows"), [(2, 16), (4, 1024)])
 def test_chains_and_a_dense_cluster_lose_no_link(spark, max_distance, part_rows):
     draw, value, unsigned = random.Random(max_distance), 0, set()
     for _ in range(300):
         value ^= sum(1 << bit for bit in draw.sample(range(64), draw.randint(1, max_distance + 1)))
         unsigned |= {value, draw.getrandbits(64) & 0xF00F_0000_000F}
-    values = np.array(list(unsigned), np.uint64).view(np.int64).tolist()
-    fingerprints = spark.createDataFrame(pa.table({"fingerprint": values}))
-    roots = components.component_roots(pivots.spanning_links(fingerprints, max_distance, part_rows=part_rows))
-    wanted = {(value, min(group)): 1 for value, group in groups_of(values, max_distance).items() if value != min(group)}
-    assert bag(roots) == wanted
+    assert_no_link_is_lost(spark, np.array(list(unsigned), np.uint64).view(np.int64).tolist(), max_distance, part_rows)
+
+
+def test_a_cell_that_holds_everything_is_divided_and_loses_no_link(spark):
+    """The fingerprints differ in only two of the five bands. Tiles alone would repeat each of them 125 times."""
+    draw, free_bits, values = random.Random(0), [bit for bit in range(64) if bit % 5 < 2], set()
+    for _ in range(500):
+        value = sum(draw.getrandbits(1) << bit for bit in free_bits)
+        values |= {value, value ^ sum(1 << bit for bit in draw.sample(free_bits, draw.randint(1, 3)))}
+    fingerprints = spark.createDataFrame(pa.table({"fingerprint": list(values)}))
+    assert pivots.tiles_of(fingerprints, max_distance=2, bands_per_cell=3, part_rows=8).count() < 25 * len(values)
+    assert_no_link_is_lost(spark, list(values), max_distance=2, part_rows=8)
 
 
 def test_the_pivot_table_discards_far_pairs_and_no_close_one():
