@@ -93,9 +93,10 @@ def mine_rules(
     with a part of its tokens is at least as confident. Repeated examples count once; those with a null URL or another
     verdict than ``allow`` or ``block`` not at all. Too few examples give no rules.
 
-    FP-growth lists every subset of the tokens that many URLs share, so its work doubles with each such token. URLs
-    with more than ``basket_tokens`` frequent tokens therefore propose their short combinations directly. Each proposal
-    is then counted over all tokens of all examples, so that parameter changes the work and never the rules.
+    FP-growth lists every subset of the tokens that many URLs share, so its work doubles with each such token. Tokens
+    that occur in exactly the same examples, like those of a long path that a site repeats, are therefore mined as one.
+    URLs that still have more than ``basket_tokens`` frequent tokens propose their short combinations directly. Each
+    proposal is then counted over all examples, so that parameter changes the work and never the rules.
     """
     usable = labelled.select("url", "verdict").where(F.col("url").isNotNull() & F.col("verdict").isin(ALLOW, BLOCK))
     examples = checkpoint(usable.distinct())
@@ -103,22 +104,26 @@ def mine_rules(
     needed = max(math.ceil(round(min_support * total, 6)), min_examples, 1)
     if total < needed:
         return no_rows(labelled.sparkSession, MINED_RULES)
-    occurrences = examples.withColumn("token", F.explode(tokens_of("url")))
+    # An example goes by a short digest, so that a long URL is not repeated for each of its tokens.
+    named = examples.withColumn("example", F.unhex(F.md5("url")))
+    occurrences = named.select("example", "verdict", F.explode(tokens_of("url")).alias("token"))
+    # Until the rules are spelled out, a digest of the examples that hold a token stands in for it.
+    stand_in = F.bit_xor(F.xxhash64("example", "verdict")).cast("string").alias("stand_in")
     frequent = saved_for_join(
-        occurrences.groupBy("token").agg(F.count("*").alias("urls")).where(F.col("urls") >= needed)
+        occurrences.groupBy("token").agg(F.count("*").alias("urls"), stand_in).where(F.col("urls") >= needed)
     )
     baskets = checkpoint(
-        occurrences.join(frequent, "token", "left_semi")
-        .groupBy("url", "verdict")
-        .agg(F.sort_array(F.collect_list("token")).alias("tokens"))
-        .drop("url")
+        occurrences.join(frequent, "token")
+        .groupBy("example", "verdict")
+        .agg(F.sort_array(F.collect_set("stand_in")).alias("tokens"))
+        .drop("example")
     )
     proposed = (
         _proposals(baskets, needed, max_rule_tokens, basket_tokens)
-        .withColumn("token", F.explode("rule_tokens"))
-        .join(frequent, "token")
+        .withColumn("stand_in", F.explode("rule_tokens"))
+        .join(frequent.select("stand_in", "urls").distinct(), "stand_in")
         .groupBy("rule_tokens", "verdict")
-        .agg(F.min_by("token", F.struct("urls", "token")).alias("index_token"))
+        .agg(F.min_by("stand_in", F.struct("urls", "stand_in")).alias("index_token"))
     )
     right = F.sum(F.when(F.col("label") == F.col("verdict"), F.col("examples")))
     rules = (
@@ -127,7 +132,8 @@ def mine_rules(
         .agg(right.alias("right"), (right / F.sum("examples")).alias("confidence"), (right / total).alias("support"))
         .where((F.col("right") >= needed) & (F.col("confidence") >= min_confidence))
     )
-    return _without_redundant(checkpoint(rules.select(*MINED_RULES)), max_rule_tokens)
+    general = _without_redundant(checkpoint(rules.select(*MINED_RULES)), max_rule_tokens)
+    return _spelled_out(general, frequent, max_rule_tokens)
 
 
 def judge_urls(pages: DataFrame, listed: DataFrame, mined_rules: DataFrame) -> DataFrame:
@@ -226,3 +232,14 @@ def _without_redundant(rules: DataFrame, max_rule_tokens: int) -> DataFrame:
         .select(F.col("tokens").alias("rule_tokens"), "verdict")
     )
     return rules.join(redundant, ["rule_tokens", "verdict"], "left_anti")
+
+
+def _spelled_out(rules: DataFrame, frequent: DataFrame, max_rule_tokens: int) -> DataFrame:
+    """Each rule of stand-ins once per choice of the tokens behind them, indexed under the rarest of those."""
+    places = [f"token_{place}" for place in range(max_rule_tokens)]
+    for place, name in enumerate(places):
+        tokens = frequent.select("stand_in", F.struct("urls", "token").alias(name))
+        rules = rules.withColumn("stand_in", F.get("rule_tokens", place)).join(tokens, "stand_in", "left")
+    chosen = F.array_compact(F.array(*places))
+    spelled = {"rule_tokens": F.sort_array(chosen["token"]), "index_token": F.array_min(chosen)["token"]}
+    return rules.withColumns(spelled).select(*MINED_RULES)

@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 
 import pyarrow as pa
 import pytest
@@ -81,7 +81,7 @@ def test_mined_rules_equal_counting_by_hand(rules):
     assert ("host:free path:bonus", "block", 1.0) in wanted
 
 
-@pytest.mark.parametrize("basket_tokens", [0, 12])
+@pytest.mark.parametrize("basket_tokens", [0, 3, 12])
 def test_no_rule_is_lost_in_long_urls(spark, basket_tokens):
     """Two tokens decide together, though alone each says nothing. Fourteen others lean toward one verdict."""
     draw = random.Random(0)
@@ -113,3 +113,12 @@ def test_a_hot_site_with_long_urls_does_not_multiply_the_work(spark):
     labelled = frame_of(spark, hot + labelled_urls(0, 200), LABELLED)
     listed = urls.listed_urls(labelled, no_rows(spark, urls.SITE_RULES))
     assert bag(urls.judge_urls(labelled, listed, urls.mine_rules(labelled)), "url", "verdict") == bag(labelled)
+
+
+def test_thousands_of_tokens_that_always_come_together_are_mined_as_one(spark):
+    """Taken one by one, they would make ten billion combinations."""
+    words = ["x" + "".join(letters) for letters in product("abcdefgh", repeat=4)]
+    long = [(f"http://site.test/{'/'.join(words)}/{number}", "block") for number in range(6)]
+    short = [(f"http://site.test/{number}", "allow") for number in range(6)]
+    mined = urls.mine_rules(frame_of(spark, long + short, LABELLED))
+    assert bag(mined, *RULE_COLUMNS) == {(f"path:{word}", "block", 1.0): 1 for word in words}
