@@ -153,6 +153,20 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+QUERIES = (
+    benchmark_contamination,
+    piece_round_trip,
+    simhash_groups,
+    url_verdicts,
+    nearest_vectors,
+    document_shards,
+    toxicity_scores,
+    page_texts,
+    language_model_scores,
+    document_licenses,
+)
+
+
 def _held_out(folds: int, fold: int) -> Column:
     """False for a null id."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)

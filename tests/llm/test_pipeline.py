@@ -11,19 +11,7 @@ from tests.llm.support import ODD_DOCUMENTS, odd_corpus, prose, write_corpus_dat
 from tests.llm.test_toxicity import INSULTS, LABELLED, LABELS
 from tests.support import bag
 
-QUERIES = [
-    queries.benchmark_contamination,
-    queries.piece_round_trip,
-    queries.simhash_groups,
-    queries.url_verdicts,
-    queries.nearest_vectors,
-    queries.document_shards,
-    queries.toxicity_scores,
-    queries.page_texts,
-    queries.language_model_scores,
-    queries.document_licenses,
-    corpus_pipeline.run,
-]
+QUERIES = [*queries.QUERIES, corpus_pipeline.run]
 
 
 def test_each_stage_takes_out_its_own_cases(spark, tmp_path):
