@@ -2,17 +2,35 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+import sys
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.calendar import hour_start
 from farelake.functions.columns import one_row_each, sums
 from farelake.operators import graphs
-from farelake.operators.joins import broadcast_if_small, saved_for_join
+from farelake.operators.joins import broadcast_if_small
 from farelake.session import checkpoint
 from farelake.sources.schemas import ROUTE
 
-_MOVES = "array<struct<from_zone: int, to_zone: int, vehicles: bigint, drive_seconds: bigint, leaves_borough: boolean>>"
+# Tasks carry this module's code with them, so executors need only its third-party libraries installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_MOVES = (
+    "hour_start timestamp_ntz, from_zone int, to_zone int, vehicles long, drive_seconds long, leaves_borough boolean"
+)
+# Hours are planned in batches of about this many balances, so more hours make more tasks and not larger ones.
+_BALANCES_PER_BATCH = 250_000
+# Zone ids are 32-bit integers, so this one is free, and it sorts first as null does.
+_NO_ZONE = -(2**32)
+# Longer than any chain of routes.
+_UNCONNECTED = 2**61
 
 
 def rebalancing_plan(trips: DataFrame, zones: DataFrame) -> DataFrame:
@@ -23,25 +41,26 @@ def rebalancing_plan(trips: DataFrame, zones: DataFrame) -> DataFrame:
     the fastest chain of observed routes. Moves that no chain connects have none and come last, those within a borough
     first.
 
-    Each hour is planned on its own, from at most a quarter of the pairs of zones, however many trips it has.
+    Each hour is planned on its own, from at most a quarter of the pairs of zones, however many trips it has. Only the
+    balances and the drive times are shuffled: an hour's pairs exist just while a task plans that hour.
     """
+    spark = trips.sparkSession
     legs = checkpoint(usual_drive_times(trips).toDF("source", "target", "weight"))
     drive_times = graphs.shortest_paths(legs).drop("hops").toDF("from_zone", "to_zone", "drive_seconds")
     balances = checkpoint(
         hourly_balances(trips)
+        .where("hour_start IS NOT NULL")
         .join(broadcast_if_small(zones.selectExpr("LocationID AS zone", "borough")), "zone", "left")
-        .withColumn("place", F.row_number().over(Window.partitionBy("hour_start").orderBy("zone")) - 1)
-    ).repartition(trips.sparkSession.sparkContext.defaultParallelism, "hour_start")
-    unmatched = F.sort_array(F.collect_list(F.struct("place", F.abs("balance").alias("vehicles"))))["vehicles"]
-    start = F.struct(F.col("unmatched").cast("array<bigint>").alias("unmatched"), F.array().cast(_MOVES).alias("moves"))
+    )
+    batches = max(spark.sparkContext.defaultParallelism, math.ceil(balances.count() / _BALANCES_PER_BATCH))
+    balances = balances.withColumn("batch", F.pmod(F.hash("hour_start"), F.lit(batches)))
+    drive_times = drive_times.withColumn("batch", F.explode(F.sequence(F.lit(0), F.lit(batches - 1))))
+    hours, times = (rows.repartitionById(batches, "batch").groupBy("batch") for rows in (balances, drive_times))
     return (
-        _options(balances, saved_for_join(drive_times))
-        .join(balances.groupBy("hour_start").agg(unmatched.alias("unmatched")), "hour_start")
-        .select(
-            F.to_date("hour_start").alias("trip_date"),
-            F.hour("hour_start").alias("hour_of_day"),
-            F.inline(F.aggregate("options", start, _take_option, lambda plan: plan["moves"])),
-        )
+        hours.cogroup(times)
+        .applyInArrow(_plan_hours, _MOVES)
+        .select(F.to_date("hour_start").alias("trip_date"), F.hour("hour_start").alias("hour_of_day"), "*")
+        .drop("hour_start")
     )
 
 
@@ -65,33 +84,57 @@ def hourly_balances(trips: DataFrame) -> DataFrame:
     return trips.select(ends).groupBy("hour_start", "zone").agg(*sums("balance")).where("balance <> 0")
 
 
-def _options(balances: DataFrame, drive_times: DataFrame) -> DataFrame:
-    """Per hour, the possible moves from a zone with spare vehicles to one that lacks some, the best first."""
-
-    def side(condition: str, end: str) -> DataFrame:
-        columns = (F.col(column).alias(f"{end}_{column}") for column in ("zone", "borough", "place"))
-        return balances.where(condition).select("hour_start", *columns)
-
-    option = F.struct(
-        F.isnull("drive_seconds").alias("is_unconnected"),
-        "drive_seconds",
-        F.coalesce(F.col("from_borough") != F.col("to_borough"), F.lit(True)).alias("leaves_borough"),
-        *("from_zone", "to_zone", "from_place", "to_place"),
-    )
-    return (
-        side("balance > 0", "from")
-        .join(side("balance < 0", "to"), "hour_start")
-        .join(drive_times, ["from_zone", "to_zone"], "left")
-        .groupBy("hour_start")
-        .agg(F.sort_array(F.collect_list(option)).alias("options"))
+def _plan_hours(balances: pa.Table, drive_times: pa.Table) -> pa.Table:
+    """The moves of a batch of whole hours."""
+    balances = balances.sort_by([("hour_start", "ascending"), ("zone", "ascending")], null_placement="at_start")
+    balance = balances["balance"].to_numpy()
+    borough = balances["borough"].combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy()
+    ends = (balances["zone"], drive_times["from_zone"], drive_times["to_zone"])
+    ids = [end.cast(pa.int64()).fill_null(_NO_ZONE).to_numpy() for end in ends]
+    known = np.unique(np.concatenate(ids))
+    zone, origin, destination = map(known.searchsorted, ids)
+    # A last route that no pair has, so that every search ends inside the array.
+    routes, order = np.unique(np.append(origin * len(known) + destination, len(known) ** 2), return_index=True)
+    route_seconds = np.append(drive_times["drive_seconds"].to_numpy(), _UNCONNECTED)[order]
+
+    moves = [np.empty((5, 0), np.int64)]
+    starts = np.unique(balances["hour_start"].to_numpy(), return_index=True)[1]
+    for start, end in pairwise([*starts, len(balance)]):
+        spare, short = (start + np.flatnonzero(sign * balance[start:end] > 0) for sign in (1, -1))
+        pairs = zone[spare, None] * len(known) + zone[short]
+        found = routes.searchsorted(pairs)
+        seconds = np.where(routes[found] == pairs, route_seconds[found], _UNCONNECTED)
+        leaves = (borough[spare, None] != borough[short]) | (borough[short] < 0)
+        moved = _cheapest_first(2 * seconds + leaves, balance[spare], -balance[short])
+        taken = moved.nonzero()
+        moves.append(np.stack([spare[taken[0]], short[taken[1]], moved[taken], seconds[taken], leaves[taken]]))
+    source, target, vehicles, seconds, leaves = np.hstack(moves)
+    return pa.table(
+        {
+            "hour_start": balances["hour_start"].take(source),
+            "from_zone": balances["zone"].take(source),
+            "to_zone": balances["zone"].take(target),
+            "vehicles": vehicles,
+            "drive_seconds": pa.array(seconds, mask=seconds == _UNCONNECTED),
+            "leaves_borough": leaves.astype(bool),
+        }
     )
 
 
-def _take_option(plan: Column, option: Column) -> Column:
-    """Move as many vehicles as are still unmatched at both ends. A zone's count is at its ``place`` in the hour."""
-    ends = (option["from_place"], option["to_place"])
-    vehicles = F.least(*(F.get(plan["unmatched"], end) for end in ends))
-    unmatched = F.transform(plan["unmatched"], lambda left, at: F.when(at.isin(*ends), left - vehicles).otherwise(left))
-    move = F.struct(option["from_zone"], option["to_zone"], vehicles, option["drive_seconds"], option["leaves_borough"])
-    moves = F.concat(plan["moves"], F.array(move).cast(_MOVES))
-    return F.when(vehicles > 0, F.struct(unmatched.alias("unmatched"), moves.alias("moves"))).otherwise(plan)
+def _cheapest_first(costs: np.ndarray, spare: np.ndarray, needed: np.ndarray) -> np.ndarray:
+    """The vehicles that each row sends to each column, the cheapest pair first, and of equal ones the earliest.
+
+    No earlier move can take vehicles from a pair that is the best one left at both its ends, so all such pairs are
+    served at once.
+    """
+    moved, spare, needed = np.zeros_like(costs), spare.copy(), needed.copy()
+    while spare.any() and needed.any():
+        rows, columns = np.flatnonzero(spare), np.flatnonzero(needed)
+        left = costs[rows][:, columns]
+        choice = left.argmin(axis=1)
+        is_mutual = left.argmin(axis=0)[choice] == np.arange(len(rows))
+        source, target = rows[is_mutual], columns[choice[is_mutual]]
+        moved[source, target] = vehicles = np.minimum(spare[source], needed[target])
+        spare[source] -= vehicles
+        needed[target] -= vehicles
+    return moved

@@ -18,8 +18,9 @@ from farelake.models import (
     shared_match,
     trip_duration,
 )
+from farelake.operators import cleaning, graphs
 from farelake.sources import schemas
-from tests.support import bag, expected, frame, records, silver_frame, trip
+from tests.support import bag, expected, frame, plan_of, records, silver_frame, trip
 
 
 def valid_trips(data_dir):
@@ -168,3 +169,32 @@ def test_rebalancing_takes_the_quickest_moves_also_by_way_of_other_zones(spark):
     trips = silver_frame(spark, short_hops + arrivals + departures)
     plan = rebalancing.rebalancing_plan(trips, frame(spark, [], schemas.ZONES))
     assert bag(plan, "from_zone", "to_zone", "drive_seconds") == {(1, 4, 180): 1, (2, 3, 240): 1}
+
+
+def test_rebalancing_equals_trying_every_pair_without_collecting_the_pairs(spark):
+    random, ids = np.random.default_rng(7), [None, -3, *range(1, 30)]
+    rows = [
+        trip(f"2024-01-10 0{hour}:10", int(minutes), PULocationID=ids[start], DOLocationID=ids[end])
+        for hour, minutes, start, end in random.integers([0, 1, 0, 0], [5, 3, 20, len(ids)], (200, 4))
+    ]
+    boroughs = {zone: ("North", "South", None)[zone % 3] for zone in range(25)}
+    trips = cleaning.clean(frame(spark, [*rows, trip(dropoff_datetime=None)]))
+    paths = graphs.shortest_paths(rebalancing.usual_drive_times(trips).toDF("source", "target", "weight"))
+    seconds = {(path.origin, path.node): path.cost for path in paths.collect()}
+    left = {(hour, zone): balance for hour, zone, balance in rebalancing.hourly_balances(trips).sort("zone").collect()}
+    options = [
+        (seconds.get((start, end)), not boroughs.get(start) or boroughs[start] != boroughs.get(end), hour, start, end)
+        for hour, start in left
+        for other_hour, end in left
+        if hour == other_hour
+    ]
+    wanted = Counter()
+    for drive, leaves, hour, start, end in sorted(options, key=lambda option: (option[0] or math.inf, option[1])):
+        if (vehicles := min(left[hour, start], -left[hour, end])) > 0:
+            left[hour, start] -= vehicles
+            left[hour, end] += vehicles
+            wanted[hour.date(), hour.hour, start, end, vehicles, drive, leaves] += 1
+
+    plan = rebalancing.rebalancing_plan(trips, frame(spark, list(boroughs.items()), schemas.ZONES))
+    assert bag(plan) == wanted
+    assert "collect_list" not in plan_of(plan) and "Join" not in plan_of(plan)
