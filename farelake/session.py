@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -22,6 +24,14 @@ SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+# Three years of months. A task that meets more partitions than this sorts the rest of its rows.
+OPEN_FILES_PER_TASK = 36
+
+# The session of each write that depends on that setting right now.
+_unsorted_writes: list[SparkSession] = []
+_unsorted_writes_lock = threading.Lock()
+
 
 def build_session() -> SparkSession:
     """Start a session with the library's settings. Master, memory and parallelism are left to the cluster."""
@@ -55,6 +65,28 @@ def checkpoint(rows: DataFrame, eager: bool = True) -> DataFrame:
     return rows.checkpoint(eager)
 
 
+@contextmanager
+def writing_unsorted(spark: SparkSession) -> Iterator[None]:
+    """Let a partitioned write keep a file open per partition, instead of first sorting all of a task's rows in memory.
+
+    Spark offers this only as a session setting, which must not change during a write. So it stays until the last of
+    the writes that overlap has ended. A session that has its own value keeps it.
+    """
+    with _unsorted_writes_lock:
+        is_ours = spark in _unsorted_writes or spark.conf.get(OPEN_FILES_SETTING, None) is None
+        if is_ours:
+            spark.conf.set(OPEN_FILES_SETTING, OPEN_FILES_PER_TASK)
+            _unsorted_writes.append(spark)
+    try:
+        yield
+    finally:
+        with _unsorted_writes_lock:
+            if is_ours:
+                _unsorted_writes.remove(spark)
+                if spark not in _unsorted_writes:
+                    spark.conf.unset(OPEN_FILES_SETTING)
+
+
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Any]]) -> list[Any]:
     """Submit independent jobs at once, so that the tail of one does not leave the cluster idle.
 

@@ -10,13 +10,14 @@ import dataclasses
 import posixpath
 import uuid
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions.columns import quoted, union_all
+from farelake.session import writing_unsorted
 from farelake.sources import catalog, files
 from farelake.sources.literals import no_rows
 from farelake.sources.partitions import Partition, condition_for, folder_of, partition_at, partitions_of
@@ -139,7 +140,7 @@ class Table:
     def append(self, rows: DataFrame) -> None:
         """Add the rows to the table."""
         self._prepare_change()
-        self._writer(rows).mode("append").parquet(self.path)
+        self._write(rows, "append")
         self.update_catalog(rows)
 
     def append_batch(self, rows: DataFrame, batch: int) -> None:
@@ -170,7 +171,7 @@ class Table:
         files.write_note(self.spark, self._beside("_states"), "being replaced")
         for name in self._catalog_names():
             catalog.forget_table(self.spark, name)
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
+        self._write(rows, "overwrite", partitionOverwriteMode="static")
         if superseded := self._stopped_rewrite():
             files.touch(self.spark, f"{superseded.path}/{_APPLIED}")
         files.write_note(self.spark, self._beside("_states"), _COMPLETE)
@@ -208,7 +209,7 @@ class Table:
         self._prepare_change()
         folder = files.OwnFolder(self.spark, self._beside("_rewrites"))
         copy = self._copy_at(folder.path)
-        copy._writer(rows).parquet(copy.path)
+        copy._write(rows, "error")
         files.touch(self.spark, f"{copy.path}/{_PENDING}")
         self._overwrite_partitions(copy._scan(None))
         folder.remove(_PENDING)
@@ -260,14 +261,17 @@ class Table:
         found = {path: partition_at(self.spec.partition_by, path) for path in listed}
         return {path: partition for path, partition in found.items() if partition in wanted}
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _write(self, rows: DataFrame, mode: str, **options: str | int) -> None:
         if self.spec.layout:
             rows = self.spec.layout(rows, self.spec.partition_by, self.spec.cluster_by)
-        options = {"maxRecordsPerFile": self.spec.max_rows_per_file} if self.spec.max_rows_per_file else {}
-        return rows.write.options(**options).partitionBy(*self.spec.partition_by)
+        if self.spec.max_rows_per_file:
+            options["maxRecordsPerFile"] = self.spec.max_rows_per_file
+        as_they_come = self.spec.partition_by and not self.spec.layout
+        with writing_unsorted(rows.sparkSession) if as_they_come else nullcontext():
+            rows.write.mode(mode).options(**options).partitionBy(*self.spec.partition_by).parquet(self.path)
 
     def _overwrite_partitions(self, rows: DataFrame) -> None:
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
 
     def _prepare_change(self) -> None:
         self._require_complete()

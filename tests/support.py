@@ -134,6 +134,20 @@ def plan_of(rows, mode="formatted"):
     return printed.getvalue()
 
 
+@contextmanager
+def stages_run(spark):
+    """A list that afterwards holds the metrics of the stages that the enclosed jobs ran."""
+    context, stages = spark.sparkContext._jsc.sc(), []
+    first = context.dagScheduler().numTotalJobs()
+    yield stages
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first, context.dagScheduler().numTotalJobs()))
+    for number in {number for job in jobs if job for number in job.stageIds}:
+        # A long session forgets its skipped stages first.
+        if spark.sparkContext.statusTracker().getStageInfo(number):
+            stages.append(context.statusStore().lastStageAttempt(number))
+
+
 class Stop(Exception):
     """Stands for the loss of a job's process."""
 

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from farelake import session
 from farelake.datasets import Dataset
 from farelake.operators import joins
+from farelake.plans import bronze
 from farelake.plans.silver import silver_rows
 from farelake.registry import QUERIES
-from tests.support import plan_of
+from tests.support import bag, frame, plan_of, stages_run, trip
 
 
 def operators(rows):
@@ -87,3 +88,27 @@ def test_work_folders_lie_in_the_shared_folder_of_the_cluster():
 def test_a_cluster_never_gets_a_local_folder():
     with pytest.raises(RuntimeError, match=session.SHARED_FOLDER_SETTING):
         session.new_work_folder(cluster_session({}))
+
+
+def test_landing_and_loading_hold_no_trips_in_memory(spark, lake):
+    rows = frame(spark, [trip(f"2024-0{1 + number % 3}-10 08:00", trip_time=number) for number in range(300)])
+    with stages_run(spark) as stages:
+        lake.raw.write_months(rows)
+        table = bronze.load_trips(lake.raw, lake.bronze)
+    assert max(stage.peakExecutionMemory() for stage in stages) == 0
+    assert bag(table.read()) == bag(rows)
+
+
+def test_overlapping_writes_keep_their_setting_and_leave_the_session_as_it_was(spark):
+    own = spark.newSession()
+    first = session.writing_unsorted(own)
+    first.__enter__()
+    with session.writing_unsorted(own):
+        first.__exit__(None, None, None)
+        assert own.conf.get(session.OPEN_FILES_SETTING) == str(session.OPEN_FILES_PER_TASK)
+    assert own.conf.get(session.OPEN_FILES_SETTING, None) is None
+
+    own.conf.set(session.OPEN_FILES_SETTING, 0)
+    with session.writing_unsorted(own):
+        assert own.conf.get(session.OPEN_FILES_SETTING) == "0"
+    assert own.conf.get(session.OPEN_FILES_SETTING, None) == "0"
