@@ -27,6 +27,18 @@ def one_file_per_partition(rows: DataFrame, partition_by: Sequence[str], cluster
     return rows.repartition(cores, *partition_by).sortWithinPartitions(*partition_by, *cluster_by)
 
 
+def by_whole_days(rows: DataFrame) -> DataFrame:
+    """Bring the rows of each ``trip_date`` into one task, where they can be grouped further and written as one file."""
+    spark = rows.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(tasks, "trip_date")
+
+
+def sorted_in_place(rows: DataFrame, partition_by: Sequence[str], cluster_by: Sequence[str]) -> DataFrame:
+    """For rows whose partitions are each in one task already."""
+    return rows.sortWithinPartitions(*partition_by, *cluster_by)
+
+
 def rebalanced(rows: DataFrame, partition_by: Sequence[str], cluster_by: Sequence[str]) -> DataFrame:
     """For partitions of any size: adaptive execution gathers small ones into one file and splits large ones."""
     return rows.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by, *cluster_by)

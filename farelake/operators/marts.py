@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from farelake.functions.calendar import day_name, is_weekend
 from farelake.functions.columns import aliased
 from farelake.functions.decimals import from_hundredths, rounded_mean, to_hundredths
+from farelake.operators.layout import by_whole_days
 from farelake.operators.zones import with_zone_names
 from farelake.session import checkpoint
 from farelake.sources import schemas
@@ -72,17 +73,28 @@ def daily_service(totals: DataFrame) -> DataFrame:
     return _as_mart(add_up(totals, SERVICE_KEY), schemas.DAILY_SERVICE)
 
 
-def from_trips(trips: DataFrame, zones: DataFrame, names: Collection[str]) -> dict[str, DataFrame]:
+def from_trips(
+    trips: DataFrame, zones: DataFrame, names: Collection[str], routes_by_day: bool = False
+) -> dict[str, DataFrame]:
     """The marts with those table names. Several share one pass over the trips, and so show one state of them."""
     totals = as_totals(trips)
-    return from_totals(checkpoint(add_up(totals)) if len(names) > 1 else totals, zones, names)
+    if len(names) > 1:
+        totals = checkpoint(add_up(totals))
+    elif routes_by_day and "daily_zone" in names:
+        totals = add_up(totals, ZONE_KEY)
+    return from_totals(totals, zones, names, routes_by_day)
 
 
-def from_totals(totals: DataFrame, zones: DataFrame, names: Collection[str]) -> dict[str, DataFrame]:
-    """The marts with those table names."""
+def from_totals(
+    totals: DataFrame, zones: DataFrame, names: Collection[str], routes_by_day: bool = False
+) -> dict[str, DataFrame]:
+    """The marts with those table names.
+
+    With ``routes_by_day``, each day of the route mart is made in one task, so it can be stored with no further shuffle.
+    """
     builders = {
         "daily_borough": partial(daily_borough, zones=zones),
-        "daily_zone": partial(daily_zone, zones=zones),
+        "daily_zone": lambda rows: daily_zone(by_whole_days(rows) if routes_by_day else rows, zones),
         "daily_service": daily_service,
     }
     return {name: builders[name](totals) for name in names}

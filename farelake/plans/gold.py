@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from farelake.functions.calendar import Month, in_months, months_of_days
 from farelake.operators import marts
-from farelake.operators.layout import ROWS_PER_FILE
+from farelake.operators.layout import ROWS_PER_FILE, sorted_in_place
 from farelake.operators.zones import renamed
 from farelake.plans.lakehouse import DAILY_ZONE, MARTS, ROUTE_SKETCHES, SILVER_TRIPS
 from farelake.plans.silver import read_zones
@@ -35,8 +35,8 @@ def store_marts(
     rows_per_file: int = ROWS_PER_FILE,
 ) -> None:
     """Replace the named marts, schemas included, with compact and clustered files."""
-    rows = marts.from_trips(trips, zones, names)
-    tables = {name: gold.table(MARTS[name]).with_spec(max_rows_per_file=rows_per_file) for name in names}
+    rows = marts.from_trips(trips, zones, names, routes_by_day=True)
+    tables = {name: _table_for_dealt_rows(gold, name).with_spec(max_rows_per_file=rows_per_file) for name in names}
     run_together(gold.spark, [partial(tables[name].replace, rows[name]) for name in names])
 
 
@@ -64,8 +64,9 @@ def refresh_marts(silver: Namespace, gold: Namespace, days: Collection[date]) ->
 
 def store_days(totals: DataFrame, zones: DataFrame, gold: Namespace, days: Collection[date]) -> None:
     """Replace the mart partitions that hold those days. The totals must cover the days' whole months."""
-    rows = marts.from_totals(totals, zones, MARTS)
-    run_together(gold.spark, [partial(_replace_days, gold.table(MARTS[name]), rows[name], days) for name in MARTS])
+    rows = marts.from_totals(totals, zones, MARTS, routes_by_day=True)
+    tables = {name: _table_for_dealt_rows(gold, name) for name in MARTS}
+    run_together(gold.spark, [partial(_replace_days, tables[name], rows[name], days) for name in MARTS])
 
 
 def merge_daily_zone(trips: DataFrame, zones: DataFrame, gold: Namespace, days: Collection[date]) -> DataFrame:
@@ -92,6 +93,12 @@ def store_route_sketches(trips: DataFrame, gold: Namespace, months: Collection[M
     return table
 
 
+def _table_for_dealt_rows(gold: Namespace, name: str) -> Table:
+    """A mart's table, for rows that were made with ``routes_by_day``."""
+    table = gold.table(MARTS[name])
+    return table.with_spec(layout=sorted_in_place) if name == DAILY_ZONE.name else table
+
+
 def _partitions_of(mart: Table, days: Collection[date]) -> set[Partition]:
     return {tuple(getattr(day, part) for part in mart.spec.partition_by) for day in days}
 

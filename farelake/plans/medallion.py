@@ -141,7 +141,7 @@ def change_rules(lake: Lakehouse, rules: validation.Rules) -> DataFrame:
     moves = checkpoint(quality.rule_change_impact(trips, earlier[0], rules))
     changes_side = any_of(validation.is_valid(old) != validation.is_valid(rules) for old in earlier)
     silver.record_rules(lake.silver, [*earlier, rules])
-    _refresh_valid_trips(lake, months_of(trips.where(changes_side)))
+    _refresh_valid_trips(lake, months_of(trips.where(changes_side)), only_rules_changed=True)
     silver.quarantine_trips(trips, lake.silver)
     silver.record_rules(lake.silver, [rules])
     return moves
@@ -188,8 +188,8 @@ def reconcile(lake: Lakehouse) -> DataFrame:
     )
 
 
-def _refresh_valid_trips(lake: Lakehouse, file_months: Collection[Month]) -> None:
-    if days := silver.refresh_trips(lake.bronze.table(BRONZE_TRIPS), lake.silver, file_months):
+def _refresh_valid_trips(lake: Lakehouse, file_months: Collection[Month], only_rules_changed: bool = False) -> None:
+    if days := silver.refresh_trips(lake.bronze.table(BRONZE_TRIPS), lake.silver, file_months, only_rules_changed):
         gold.refresh_marts(lake.silver, lake.gold, days)
         _republish(lake)
 

@@ -8,11 +8,11 @@ import logging
 from collections.abc import Callable, Collection, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from farelake.functions.calendar import Month, in_months, months_of_days
-from farelake.functions.columns import sums
+from farelake.functions.columns import all_of, sums
 from farelake.operators import cleaning, layout, validation, zones
 from farelake.operators.layout import ROWS_PER_FILE
 from farelake.operators.validation import STANDARD_RULES, Rules
@@ -44,12 +44,17 @@ def build_trips(bronze_trips: DataFrame, silver: Namespace, rows_per_file: int =
     return table
 
 
-def refresh_trips(bronze_trips: Table, silver: Namespace, file_months: Collection[Month]) -> list[date]:
+def refresh_trips(
+    bronze_trips: Table, silver: Namespace, file_months: Collection[Month], only_rules_changed: bool = False
+) -> list[date]:
     """Bring silver up to date after those file months changed in bronze, and return the pickup days affected.
 
     A file can hold pickups of any month. The load log says which days the old and the new editions reach, and which
     other files feed the same months, so only those files are read and only those months rewritten. The log only
     ever grows here, which is why a stopped refresh finds the same work when it is repeated.
+
+    If ``only_rules_changed`` and not the files, the stored trips that stay valid are copied as they lie, cleaned and
+    clustered already. Only the others are shuffled, into files of their own.
     """
     if not file_months:
         return []
@@ -64,8 +69,15 @@ def refresh_trips(bronze_trips: Table, silver: Namespace, file_months: Collectio
     pickup_months = months_of_days(days)
     feeding_files = months_of(reach.where(in_months(pickup_months, "trip_date")))
     rows = bronze_trips.read(feeding_files).where(in_months(pickup_months, "pickup_datetime"))
-    clustered = _clustered_rows(rows, rules, _count_trips(rows, rules), ROWS_PER_FILE)
-    silver.table(SILVER_TRIPS).replace_partitions(clustered, pickup_months)
+    table = silver.table(SILVER_TRIPS)
+    always_valid = all_of(map(validation.is_valid, recorded_rules(silver)))
+    intact = _intact_months(rows, table, pickup_months, always_valid) if only_rules_changed else []
+    if intact:
+        rows = rows.where(~(always_valid & in_months(intact, "pickup_datetime")))
+    refreshed = _clustered_rows(rows, rules, _count_trips(rows, rules), ROWS_PER_FILE)
+    if intact:
+        refreshed = _stamped(table.read(intact).where(always_valid)).unionByName(refreshed)
+    table.replace_partitions(refreshed, pickup_months)
     log.info("Rewrote %d silver months from %d bronze months.", len(pickup_months), len(feeding_files))
     return days
 
@@ -138,6 +150,19 @@ def read_zones(silver: Namespace) -> DataFrame:
     return dimension.read() if dimension.exists() else zones.dimension(silver.table(SILVER_ZONES).read())
 
 
+def _intact_months(bronze_trips: DataFrame, stored: Table, months: Collection[Month], valid: Column) -> list[Month]:
+    """The pickup months in which silver has as many valid trips as bronze.
+
+    That leaves out a month that lost files to a stopped write, or in which cleaning made a number null that a rule
+    now rejects.
+    """
+    if not stored.exists():
+        return []
+    sides = (cleaning.with_pickup_date(bronze_trips), stored.read(months))
+    wanted, found = run_together(stored.spark, [side.where(valid).groupBy(*MONTH).count().collect for side in sides])
+    return sorted(Month(year, month) for year, month, _ in set(wanted) & set(found))
+
+
 def _count_trips(bronze_trips: DataFrame, rules: Rules) -> DataFrame:
     """The trips by file month, pickup day and pickup zone. Rejected trips have neither day nor zone."""
     valid = validation.is_valid(rules)

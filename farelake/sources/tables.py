@@ -188,8 +188,8 @@ class Table:
         """Replace the partitions that the rows belong to, and leave the others untouched.
 
         Any of ``partitions`` that gets no rows is dropped. Spark moves the new files in only after all are
-        written, and repeating the call gives the same table. The rows must not come from the table itself; that
-        is what ``rewrite_partitions`` is for.
+        written, and repeating the call gives the same table. The rows must not come from the table itself, unless
+        the caller can rebuild a partition that a stop leaves incomplete; that is what ``rewrite_partitions`` is for.
         """
         self._prepare_change()
         old_files = self._files_in(partitions)

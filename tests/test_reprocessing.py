@@ -2,15 +2,16 @@
 
 from collections import Counter, defaultdict
 from datetime import datetime
+from pathlib import Path
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from farelake.operators.validation import Rules
+from farelake.operators.validation import Rules, valid_trips
 from farelake.plans import gold, medallion, queries, silver
 from farelake.sources import schemas
-from tests.support import ZONE_CSV, bag, data_files, expected, frame, records, stopped_after, trip
+from tests.support import ZONE_CSV, bag, data_files, expected, frame, records, stages_run, stopped_after, trip
 
 
 def per_month(rows, column=None):
@@ -151,3 +152,41 @@ def test_the_monthly_cycle_widens_bronze_and_its_catalog_name(spark, lake):
         medallion.refresh_month(lake, wider, 2024, 2)
         assert bag(spark.table(f"{database}.trips"), "month", "night_fee") == {(1, None): 1, (2, 2.5): 1}
     assert "night_fee" not in lake.table("silver.trips").stored_schema()
+
+
+def assert_silver_is_fresh(lake, rules):
+    fresh = valid_trips(lake.table("bronze.trips").read(), rules)
+    assert bag(lake.table("silver.trips").read(), *fresh.columns) == bag(fresh)
+
+
+def test_a_rule_change_does_not_shuffle_the_trips_that_stay(spark, lake):
+    staying = [trip(trip_time=seconds) for seconds in range(1000)] * 2
+    lake.raw.write_months(frame(spark, [*staying, trip(trip_miles=200.0), trip(request_datetime=None)]))
+    medallion.run(lake, layers=("bronze", "silver", "gold"))
+    rules = Rules(max_miles=100, switched_off=("pickup_after_request",))
+    with stages_run(spark) as stages:
+        medallion.change_rules(lake, rules)
+    assert 0 < sum(stage.shuffleWriteRecords() for stage in stages) < len(staying) / 10
+    assert_silver_is_fresh(lake, rules)
+
+
+def test_a_rule_change_rebuilds_the_months_that_silver_cannot_supply(spark, lake):
+    kinds = [{}, {"trip_miles": 200.0}, {"request_datetime": None}]
+    rows = [trip(f"2024-0{month}-10 08:00", **kind) for month in (1, 2, 3) for kind in kinds]
+    lake.raw.write_months(frame(spark, [*rows, trip(trip_miles=float("nan")), trip("2024-04-10", trip_miles=200.0)]))
+    silver.record_rules(lake.silver, [Rules(switched_off=("miles_range",))])
+    medallion.run(lake, layers=("bronze", "silver"))
+    for path in data_files(f"{lake.table('silver.trips').path}/year=2024/month=2"):
+        Path(path).unlink()
+    rules = Rules(max_miles=100, switched_off=("pickup_after_request",))
+    medallion.change_rules(lake, rules)
+    assert_silver_is_fresh(lake, rules)
+
+
+def test_the_route_mart_takes_one_shuffle_after_the_totals_and_one_file_a_day(spark, lake):
+    routes = [trip(f"2024-01-1{day} 08:00", PULocationID=zone) for day in range(3) for zone in range(500)]
+    with stages_run(spark) as stages:
+        gold.store_marts(valid_trips(frame(spark, routes)), frame(spark, [], schemas.ZONES), lake.gold)
+    assert sum(stage.shuffleWriteRecords() >= len(routes) for stage in stages) == 2
+    stored = [pq.read_table(path)["PULocationID"] for path in data_files(lake.table("gold.daily_zone").path)]
+    assert [zones.to_pylist() for zones in stored] == [list(range(500))] * 3
