@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from farelake.functions.columns import any_of
 from farelake.operators import duplicates, validation
-from farelake.operators.layout import rebalanced
 from farelake.plans import history
 from farelake.plans.lakehouse import BRONZE_TRIPS, DISTINCT_TRIPS, REJECTED_TRIPS, SILVER_TRIPS
 from farelake.plans.silver import rules_in_force, silver_rows
@@ -35,8 +34,12 @@ def ingest_bronze(inbox: Inbox, bronze: Namespace, checkpoint: str) -> Table:
 
 
 def ingest_silver(inbox: Inbox, silver: Namespace, checkpoint: str) -> tuple[Table, Table]:
-    """Append arriving trips to silver if they are valid, and to the quarantine if not; return the two tables."""
-    trips, quarantine = silver.table(SILVER_TRIPS).with_spec(layout=rebalanced), silver.table(REJECTED_TRIPS)
+    """Append arriving trips to silver if they are valid, and to the quarantine if not; return the two tables.
+
+    The task that reads a valid trip also cleans and writes it, with no shuffle or sort. Clustering is left to
+    ``maintenance.cluster_table``, which sees a month's batches together.
+    """
+    trips, quarantine = silver.table(SILVER_TRIPS), silver.table(REJECTED_TRIPS)
     claim_tables(checkpoint, trips, quarantine)
     rules = rules_in_force(silver)
 

@@ -12,7 +12,7 @@ from farelake.functions.calendar import in_months
 from farelake.plans import history, medallion
 from farelake.plans.lakehouse import BRONZE_TRIPS, DAILY_BOROUGH, REJECTED_TRIPS, SILVER_TRIPS, Lakehouse
 from farelake.reports import by_name, table_contents
-from farelake.session import checkpoint, new_work_folder
+from farelake.session import checkpoint, new_work_folder, run_together
 from farelake.sources.partitions import months_of
 from farelake.sources.schemas import MONTH, TRIP_FILE
 from farelake.streaming import aggregates, ingest, serving
@@ -87,20 +87,28 @@ def catalog_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     batch, streamed = data.new_lakehouse(), data.new_lakehouse()
     layers = ("bronze", "silver", "gold")
-    batch.raw.write_months(data.raw)
-    medallion.run(batch, layers=layers)
-    with ExitStack() as names:
+    names = ExitStack()
+
+    def store_layers() -> dict[tuple[str, str], str]:
+        batch.raw.write_months(data.raw)
+        medallion.run(batch, layers=layers)
         tables = {}
         for layer in layers:
             database = names.enter_context(getattr(batch, layer).temporary_database(medallion.OUTPUTS[layer]))
             tables |= {(layer, spec.name): f"{database}.{spec.name}" for spec in medallion.OUTPUTS[layer]}
+        return tables
+
+    def stream_trips() -> dict[tuple[str, str], str]:
+        specs = {"trips": SILVER_TRIPS, "quarantine": REJECTED_TRIPS}
         earlier, later = _earlier_and_later_files(data)
         _stream_into_silver(streamed, earlier)
-        database = names.enter_context(streamed.silver.temporary_database([SILVER_TRIPS, REJECTED_TRIPS]))
-        tables["stream", "trips"] = f"{database}.{SILVER_TRIPS.name}"
-        tables["stream", "quarantine"] = f"{database}.{REJECTED_TRIPS.name}"
+        database = names.enter_context(streamed.silver.temporary_database(specs.values()))
         _stream_into_silver(streamed, later)
-        return checkpoint(by_name.inventory(spark, tables))
+        return {("stream", label): f"{database}.{spec.name}" for label, spec in specs.items()}
+
+    with names:
+        of_layers, of_stream = run_together(spark, [store_layers, stream_trips])
+        return checkpoint(by_name.inventory(spark, of_layers | of_stream))
 
 
 def _earlier_and_later_files(data: Dataset) -> list[DataFrame]:

@@ -13,7 +13,18 @@ from farelake.sources import schemas
 from farelake.sources.tables import Table
 from farelake.streaming import aggregates, ingest, serving
 from farelake.streaming.inbox import Inbox, TableInUse
-from tests.support import assert_same_table, bag, data_files, expected, frame, plan_of, stopped_after, trip, write_file
+from tests.support import (
+    assert_same_table,
+    bag,
+    data_files,
+    expected,
+    frame,
+    plan_of,
+    stages_run,
+    stopped_after,
+    trip,
+    write_file,
+)
 
 APPENDED = (Table, "append")
 
@@ -68,6 +79,15 @@ def test_a_new_stream_does_not_take_over_a_filled_table(spark, lake, tmp_path):
     assert lake.table("bronze.trips").read().count() == 1
 
 
+def test_valid_trips_reach_silver_without_a_shuffle(spark, lake, tmp_path):
+    valid = [trip(f"2024-0{1 + seconds % 2}-10 08:00", trip_time=seconds) for seconds in range(1000)]
+    write_file(f"{lake.raw.path}/year=2024/month=02/a.parquet", [*valid, trip(trip_miles=-1.0)], schemas.TRIP_FILE)
+    with stages_run(spark) as stages:
+        trips, rejected = ingest.ingest_silver(Inbox(spark, lake.raw.path), lake.silver, str(tmp_path / "checkpoint"))
+    assert 0 < sum(stage.shuffleWriteRecords() for stage in stages) < 10
+    assert (bag(trips.read(), "month"), rejected.read().count()) == ({1: 500, 2: 500}, 1)
+
+
 def test_silver_and_quarantine_by_name(spark, lake, odd, interrupted):
     with lake.silver.temporary_database([]) as database:
         interrupted("trips_raw", lambda inbox, state: ingest.ingest_silver(inbox, lake.silver, state), APPENDED)
