@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from farelake.functions.calendar import Month, in_months, months_of_days
-from farelake.functions.columns import all_of, sums
+from farelake.functions.columns import all_of, sums, union_all
 from farelake.operators import cleaning, layout, validation, zones
 from farelake.operators.layout import ROWS_PER_FILE
 from farelake.operators.validation import STANDARD_RULES, Rules
@@ -54,7 +54,7 @@ def refresh_trips(
     ever grows here, which is why a stopped refresh finds the same work when it is repeated.
 
     If ``only_rules_changed`` and not the files, the stored trips that stay valid are copied as they lie, cleaned and
-    clustered already. Only the others are shuffled, into files of their own.
+    clustered already. Only the others are shuffled.
     """
     if not file_months:
         return []
@@ -71,12 +71,12 @@ def refresh_trips(
     rows = bronze_trips.read(feeding_files).where(in_months(pickup_months, "pickup_datetime"))
     table = silver.table(SILVER_TRIPS)
     always_valid = all_of(map(validation.is_valid, recorded_rules(silver)))
-    intact = _intact_months(rows, table, pickup_months, always_valid) if only_rules_changed else []
+    intact = _intact_months(rows, table, pickup_months, always_valid) if only_rules_changed else {}
     if intact:
         rows = rows.where(~(always_valid & in_months(intact, "pickup_datetime")))
     refreshed = _clustered_rows(rows, rules, _count_trips(rows, rules), ROWS_PER_FILE)
     if intact:
-        refreshed = _stamped(table.read(intact).where(always_valid)).unionByName(refreshed)
+        refreshed = _joined(_stamped(table.read(list(intact)).where(always_valid)), intact, checkpoint(refreshed))
     table.replace_partitions(refreshed, pickup_months)
     log.info("Rewrote %d silver months from %d bronze months.", len(pickup_months), len(feeding_files))
     return days
@@ -150,17 +150,26 @@ def read_zones(silver: Namespace) -> DataFrame:
     return dimension.read() if dimension.exists() else zones.dimension(silver.table(SILVER_ZONES).read())
 
 
-def _intact_months(bronze_trips: DataFrame, stored: Table, months: Collection[Month], valid: Column) -> list[Month]:
-    """The pickup months in which silver has as many valid trips as bronze.
+def _joined(staying: DataFrame, sizes: dict[Month, int], added: DataFrame) -> DataFrame:
+    """Both sets of trips. A month that fits into one file stays one; a larger one gets its added trips beside it."""
+    rows = staying.unionByName(added)
+    small = [month for month, size in sizes.items() if size <= ROWS_PER_FILE]
+    return union_all([rows.where(~in_months(small)), *(rows.where(in_months([month])).coalesce(1) for month in small)])
+
+
+def _intact_months(
+    bronze_trips: DataFrame, stored: Table, months: Collection[Month], valid: Column
+) -> dict[Month, int]:
+    """The pickup months in which silver has as many valid trips as bronze, with that number.
 
     That leaves out a month that lost files to a stopped write, or in which cleaning made a number null that a rule
     now rejects.
     """
     if not stored.exists():
-        return []
+        return {}
     sides = (cleaning.with_pickup_date(bronze_trips), stored.read(months))
     wanted, found = run_together(stored.spark, [side.where(valid).groupBy(*MONTH).count().collect for side in sides])
-    return sorted(Month(year, month) for year, month, _ in set(wanted) & set(found))
+    return {Month(year, month): size for year, month, size in sorted(set(wanted) & set(found))}
 
 
 def _count_trips(bronze_trips: DataFrame, rules: Rules) -> DataFrame:
