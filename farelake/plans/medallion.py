Scan bronze twice instead of seven times in rule_change_reprocess

Symptom: A change of rules scanned all of bronze seven times, mostly to find the few trips that some rule rejects.
Evidence: Over 2.4 million trips the query read 38,357,563 rows in 25 scanning stages; the seven bronze scans took 65 JVM CPU seconds.
Fix: One narrow pass counts the trips that stay valid and one wide pass saves the others; the report, load log, admitted trips and quarantine all come from those two.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2032 -> 1580 s, shuffle 4.54 -> 4.55 GB, spill 0.00 -> 0.00 GB, read 12.31 -> 8.82 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 6678 -> 5784 s, shuffle 22.72 -> 22.73 GB, spill 0.00 -> 0.00 GB, read 69.17 -> 48.30 GB, longest task 28 -> 20 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1938 -> 1691 s, shuffle 4.23 -> 4.24 GB, spill 0.00 -> 0.00 GB, read 12.30 -> 8.81 GB, longest task 22 -> 19 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -27,7 +27,7 @@ from farelake.plans.lakehouse import (
     Lakehouse,
 )
 from farelake.plans.workflow import Run, Tasks
-from farelake.reports import quality, reconciliation
+from farelake.reports import quality, reconciliation, table_contents
 from farelake.session import checkpoint, run_together
 from farelake.sources.literals import literal_rows
 from farelake.sources.partitions import Partition, months_of
@@ -138,11 +138,15 @@ def change_rules(lake: Lakehouse, rules: validation.Rules) -> DataFrame:
     on record until the end, so a stopped change finds the same files when it is repeated.
     """
     trips, earlier = lake.bronze.table(BRONZE_TRIPS).read(), silver.recorded_rules(lake.silver)
-    moves = checkpoint(quality.rule_change_impact(trips, earlier[0], rules))
+    rejudged = silver.rejudge(trips, earlier, rules)
+    impact = quality.rule_change_impact(rejudged.disputed, earlier[0], rules)
+    # A month whose trips all stay valid is reported too, with zeros.
+    staying_months = literal_rows(lake.spark, rejudged.staying, {"year": "int", "month": "int"})
+    moves = checkpoint(table_contents.side_by_side(impact, staying_months))
     changes_side = any_of(validation.is_valid(old) != validation.is_valid(rules) for old in earlier)
     silver.record_rules(lake.silver, [*earlier, rules])
-    _refresh_valid_trips(lake, months_of(trips.where(changes_side)), only_rules_changed=True)
-    silver.quarantine_trips(trips, lake.silver)
+    _refresh_valid_trips(lake, months_of(rejudged.disputed.where(changes_side)), rejudged)
+    silver.quarantine_trips(rejudged.disputed, lake.silver)
     silver.record_rules(lake.silver, [rules])
     return moves
 
@@ -188,8 +192,10 @@ def reconcile(lake: Lakehouse) -> DataFrame:
     )
 
 
-def _refresh_valid_trips(lake: Lakehouse, file_months: Collection[Month], only_rules_changed: bool = False) -> None:
-    if days := silver.refresh_trips(lake.bronze.table(BRONZE_TRIPS), lake.silver, file_months, only_rules_changed):
+def _refresh_valid_trips(
+    lake: Lakehouse, file_months: Collection[Month], rejudged: silver.Rejudged | None = None
+) -> None:
+    if days := silver.refresh_trips(lake.bronze.table(BRONZE_TRIPS), lake.silver, file_months, rejudged):
         gold.refresh_marts(lake.silver, lake.gold, days)
         _republish(lake)
 

@@ -26,6 +26,19 @@ from farelake.sources.tables import MissingTable, Namespace, Table
 log = logging.getLogger(__name__)
 
 
+@dataclasses.dataclass(frozen=True)
+class Rejudged:
+    """What a change of rules needs from bronze.
+
+    ``counts`` covers all trips, for the load log. ``staying`` says how many trips of each pickup month pass both the
+    earlier and the new rules. ``disputed`` holds the others as received: the admitted, expelled and still rejected.
+    """
+
+    counts: DataFrame
+    staying: dict[Month, int]
+    disputed: DataFrame
+
+
 def build_trips(bronze_trips: DataFrame, silver: Namespace, rows_per_file: int = ROWS_PER_FILE) -> Table:
     """Replace the silver trips table, schema included, and report the validation counts.
 
@@ -44,8 +57,23 @@ def build_trips(bronze_trips: DataFrame, silver: Namespace, rows_per_file: int =
     return table
 
 
+def rejudge(bronze_trips: DataFrame, earlier: Sequence[Rules], rules: Rules) -> Rejudged:
+    """Count the trips that stay valid in one narrow pass, and save the others in one wide pass."""
+    always_valid = all_of(map(validation.is_valid, [*earlier, rules]))
+    counts, disputed = run_together(
+        bronze_trips.sparkSession,
+        [
+            lambda: _count_trips(bronze_trips.where(always_valid), rules),
+            lambda: checkpoint(bronze_trips.where(~always_valid)),
+        ],
+    )
+    sizes = counts.groupBy(F.year("trip_date"), F.month("trip_date")).agg(*sums("records")).collect()
+    staying = {Month(year, month): size for year, month, size in sizes}
+    return Rejudged(counts.union(_count_trips(disputed, rules)), staying, disputed)
+
+
 def refresh_trips(
-    bronze_trips: Table, silver: Namespace, file_months: Collection[Month], only_rules_changed: bool = False
+    bronze_trips: Table, silver: Namespace, file_months: Collection[Month], rejudged: Rejudged | None = None
 ) -> list[date]:
     """Bring silver up to date after those file months changed in bronze, and return the pickup days affected.
 
@@ -53,8 +81,9 @@ def refresh_trips(
     other files feed the same months, so only those files are read and only those months rewritten. The log only
     ever grows here, which is why a stopped refresh finds the same work when it is repeated.
 
-    If ``only_rules_changed`` and not the files, the stored trips that stay valid are copied as they lie, cleaned and
-    clustered already. Only the others are shuffled.
+    With ``rejudged``, only the rules changed and not the files. The stored trips that stay valid are then copied as
+    they lie, cleaned and clustered already. Only the others are shuffled, and bronze is read only for the months that
+    silver cannot supply.
     """
     if not file_months:
         return []
@@ -62,18 +91,23 @@ def refresh_trips(
     if not loads.exists():
         raise MissingTable(f"{silver.path} must be built whole once before it can be refreshed.")
     rules = rules_in_force(silver)
-    _log_load(_count_trips(bronze_trips.read(file_months), rules), loads.append)
+    if rejudged:
+        counts = rejudged.counts.where(in_months(file_months))
+    else:
+        counts = _count_trips(bronze_trips.read(file_months), rules)
+    _log_load(counts, loads.append)
     reach = loads.read().where("trip_date IS NOT NULL")
     days = days_of(reach.where(in_months(file_months)))
 
     pickup_months = months_of_days(days)
-    feeding_files = months_of(reach.where(in_months(pickup_months, "trip_date")))
-    rows = bronze_trips.read(feeding_files).where(in_months(pickup_months, "pickup_datetime"))
     table = silver.table(SILVER_TRIPS)
     always_valid = all_of(map(validation.is_valid, recorded_rules(silver)))
-    intact = _intact_months(rows, table, pickup_months, always_valid) if only_rules_changed else {}
+    intact = _intact_months(rejudged.staying, table, pickup_months, always_valid) if rejudged else {}
+    rebuilt = set(pickup_months) - set(intact)
+    feeding_files = months_of(reach.where(in_months(rebuilt, "trip_date")))
+    rows = bronze_trips.read(feeding_files).where(in_months(rebuilt, "pickup_datetime"))
     if intact:
-        rows = rows.where(~(always_valid & in_months(intact, "pickup_datetime")))
+        rows = rows.union(rejudged.disputed.where(in_months(intact, "pickup_datetime")))
     refreshed = _clustered_rows(rows, rules, _count_trips(rows, rules), ROWS_PER_FILE)
     if intact:
         refreshed = _joined(_stamped(table.read(list(intact)).where(always_valid)), intact, checkpoint(refreshed))
@@ -158,7 +192,7 @@ def _joined(staying: DataFrame, sizes: dict[Month, int], added: DataFrame) -> Da
 
 
 def _intact_months(
-    bronze_trips: DataFrame, stored: Table, months: Collection[Month], valid: Column
+    in_bronze: dict[Month, int], stored: Table, months: Collection[Month], valid: Column
 ) -> dict[Month, int]:
     """The pickup months in which silver has as many valid trips as bronze, with that number.
 
@@ -167,9 +201,8 @@ def _intact_months(
     """
     if not stored.exists():
         return {}
-    sides = (cleaning.with_pickup_date(bronze_trips), stored.read(months))
-    wanted, found = run_together(stored.spark, [side.where(valid).groupBy(*MONTH).count().collect for side in sides])
-    return {Month(year, month): size for year, month, size in sorted(set(wanted) & set(found))}
+    found = sorted(stored.read(months).where(valid).groupBy(*MONTH).count().collect())
+    return {Month(year, month): size for year, month, size in found if in_bronze.get(Month(year, month)) == size}
 
 
 def _count_trips(bronze_trips: DataFrame, rules: Rules) -> DataFrame:

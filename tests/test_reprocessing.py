@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from farelake.operators.validation import Rules, valid_trips
+from farelake.operators.validation import Rules, rejected_trips, valid_trips
 from farelake.plans import gold, medallion, queries, silver
 from farelake.sources import schemas
 from tests.support import ZONE_CSV, bag, data_files, expected, frame, records, stages_run, stopped_after, trip
@@ -170,6 +170,35 @@ def test_a_rule_change_does_not_shuffle_the_trips_that_stay(spark, lake):
     assert_silver_is_fresh(lake, rules)
 
 
+def test_a_rule_change_reads_bronze_twice(spark, lake):
+    rows = [*(trip(trip_time=seconds) for seconds in range(1000)), trip(trip_miles=200.0), trip(request_datetime=None)]
+    lake.raw.write_months(frame(spark, rows))
+    medallion.run(lake, layers=("bronze", "silver"))
+    with stages_run(spark) as stages:
+        medallion.change_rules(lake, Rules(max_miles=100, switched_off=("pickup_after_request",)))
+    # Silver is read three times: to verify it, to copy it, and for the marts.
+    assert sum(stage.inputRecords() for stage in stages) // len(rows) <= 2 + 3
+
+
+def test_a_rule_change_accounts_for_repeated_blank_and_unaffected_trips(spark, lake):
+    blank = {**dict.fromkeys(schemas.TRIP_FILE), "year": 2024, "month": 1}
+    late = trip(request_datetime=None, month=3)
+    kinds = [trip(), trip(trip_miles=200.0), blank, trip("2024-02-10"), late, trip("2024-03-10", request_datetime=None)]
+    rows = frame(spark, kinds * 2)
+    lake.raw.write_months(rows)
+    medallion.run(lake, layers=("bronze", "silver"))
+    loads, logged = lake.table("silver.trip_loads"), ("month", "month(trip_date)", "records", "valid_records")
+    first_load = bag(loads.read(), *logged)
+
+    rules = Rules(max_miles=100, switched_off=("pickup_after_request",))
+    moves = medallion.change_rules(lake, rules)
+    assert bag(moves) == Counter([(2024, 1, 2, 2), (2024, 2, 0, 0), (2024, 3, 2, 0), (None, None, 0, 0)])
+    assert_silver_is_fresh(lake, rules)
+    assert bag(lake.table("silver.rejected_trips").read()) == bag(rejected_trips(rows, rules))
+    second_load = bag(loads.read(), *logged) - first_load
+    assert second_load == Counter([(1, 1, 2, 2), (1, None, 4, 0), (3, 1, 2, 2), (3, 3, 2, 2)])
+
+
 def test_a_rule_change_rebuilds_the_months_that_silver_cannot_supply(spark, lake):
     kinds = [{}, {"trip_miles": 200.0}, {"request_datetime": None}]
     rows = [trip(f"2024-0{month}-10 08:00", **kind) for month in (1, 2, 3) for kind in kinds]
