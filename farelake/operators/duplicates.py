@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.operators.joins import broadcast_if_small, saved_for_join
@@ -27,20 +27,23 @@ def suspects(rows: DataFrame) -> DataFrame:
     return rows.join(broadcast_if_small(shared), "fingerprint", "left_semi")
 
 
-def not_seen_before(arriving: DataFrame, earlier: DataFrame) -> DataFrame:
+def count_copies(rows: DataFrame, *alike: Column) -> DataFrame:
+    """The number of ``copies`` per fingerprint, saved, beside any further values in which copies of a row agree."""
+    return checkpoint(rows.groupBy("fingerprint", *alike).agg(F.count("*").alias("copies")))
+
+
+def not_seen_before(arriving: DataFrame, earlier: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """One copy of each arriving row that is not among the earlier ones. Both have fingerprints of their whole rows.
 
     Earlier rows are first filtered by the arriving fingerprints, so what is shuffled follows the number that arrive.
+    A caller that has the ``count_copies`` of the arriving rows saves a pass over them by giving those ``counts``.
     """
     columns = arriving.columns
-    earlier = earlier.join(saved_for_join(arriving.select("fingerprint").distinct()), "fingerprint", "left_semi")
-    both = arriving.withColumn("is_new", F.lit(True)).union(checkpoint(earlier).select(*columns, F.lit(False)))
-    shared = saved_for_join(
-        both.groupBy("fingerprint")
-        .agg(F.count("*").alias("copies"), F.bool_or("is_new").alias("is_arriving"))
-        .where("copies > 1 AND is_arriving")
-        .select("fingerprint")
-    )
+    counts = count_copies(arriving) if counts is None else counts
+    earlier = checkpoint(earlier.join(saved_for_join(counts.select("fingerprint")), "fingerprint", "left_semi"))
+    both = arriving.withColumn("is_new", F.lit(True)).union(earlier.select(*columns, F.lit(False)))
+    repeated = counts.where("copies > 1").select("fingerprint")
+    shared = saved_for_join(repeated.union(earlier.select("fingerprint")).distinct())
     compared = both.join(shared, "fingerprint", "left_semi").groupBy(*columns).agg(F.bool_and("is_new").alias("is_new"))
     beyond_suspicion = arriving.join(shared, "fingerprint", "left_anti")
     return beyond_suspicion.select(*columns).union(compared.where("is_new").select(*columns))

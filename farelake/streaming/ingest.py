@@ -63,12 +63,15 @@ def ingest_distinct(inbox: Inbox, namespace: Namespace, checkpoint: str) -> Tabl
     """
     table = namespace.table(DISTINCT_TRIPS)
     claim_tables(checkpoint, table)
+    pickup_month = {"pickup_year": F.year("pickup_datetime"), "pickup_month": F.month("pickup_datetime")}
 
     def handle(arriving: DataFrame, batch: int) -> None:
-        table.append_batch(duplicates.not_seen_before(arriving, stored_on_same_days(table, arriving, batch)), batch)
+        # Every pass over a batch reads all of its columns, so one pass gives both its fingerprints and its days.
+        counts = duplicates.count_copies(arriving, F.to_date("pickup_datetime").alias("pickup_datetime"))
+        earlier = stored_on_same_days(table, counts.withColumns(pickup_month), batch)
+        table.append_batch(duplicates.not_seen_before(arriving, earlier, counts), batch)
 
     trips = duplicates.with_fingerprint(inbox.read(schemas.RAW_TRIPS).select(*schemas.TRIP_FILE), schemas.TRIP_FILE)
-    pickup_month = {"pickup_year": F.year("pickup_datetime"), "pickup_month": F.month("pickup_datetime")}
     process_arrivals(trips.withColumns(pickup_month), checkpoint, handle)
     return table
 

@@ -107,6 +107,27 @@ def test_distinct_trips(lake, odd, interrupted):
     assert "GreaterThanOrEqual(pickup_datetime,2024-03-10T00:00)" in plan_of(compared)
 
 
+def test_distinct_trips_take_three_passes_over_a_batch(spark, lake, tmp_path):
+    rows = [trip(trip_time=seconds % 990) for seconds in range(1000)]
+    write_file(f"{lake.raw.path}/year=2024/month=01/a.parquet", rows, schemas.TRIP_FILE)
+    with stages_run(spark) as stages:
+        table = ingest.ingest_distinct(Inbox(spark, lake.raw.path), lake.bronze, str(tmp_path / "checkpoint"))
+    assert 0 < sum(stage.inputRecords() for stage in stages) <= 3 * len(rows)
+    assert bag(table.read(), "trip_time") == dict.fromkeys(range(990), 1)
+
+
+def test_trips_without_times_are_told_apart_within_and_across_batches(spark, lake, tmp_path):
+    blank, moment = dict.fromkeys(schemas.TRIP_FILE), trip()["pickup_datetime"]
+    # The hash passes over nulls, so these three have one fingerprint, though not one pickup day.
+    picked_up, requested, dropped_off = ({**blank, f"{at}_datetime": moment} for at in ("pickup", "request", "dropoff"))
+    batches = [[blank, blank, picked_up, requested], [], [blank, picked_up, dropped_off, dropped_off]]
+    for number, rows in enumerate(batches):
+        write_file(f"{lake.raw.path}/year=2024/month=01/{number}.parquet", rows, schemas.TRIP_FILE)
+        table = ingest.ingest_distinct(Inbox(spark, lake.raw.path), lake.bronze, str(tmp_path / "checkpoint"))
+    wanted = frame(spark, [blank, picked_up, requested, dropped_off], schemas.TRIP_FILE)
+    assert bag(table.read(), *schemas.TRIP_FILE) == bag(wanted)
+
+
 def test_all_three_marts(spark, lake, odd, interrupted):
     def refresh(inbox, state):
         aggregates.refresh_marts(inbox, Dataset(spark, odd).zones, lake.gold, state)
