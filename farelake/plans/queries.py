@@ -6,7 +6,7 @@ stored result or a summary of it.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 from functools import partial
 
@@ -33,7 +33,7 @@ from farelake.plans.lakehouse import EXPORTS, MARTS, SERVING_TABLES, SILVER_TRIP
 from farelake.reports import by_name, reconciliation, table_contents
 from farelake.session import checkpoint, new_work_folder, run_together
 from farelake.sources import zone_file
-from farelake.sources.partitions import days_of
+from farelake.sources.partitions import days_of, rewritten_months
 from farelake.sources.schemas import MONTH
 
 # Stores one of the tables that a job starts from.
@@ -331,16 +331,25 @@ def medallion_restore(spark: SparkSession, data_dir: str, moment: datetime = dat
     history.apply_deliveries(data.deliveries, lake.bronze)
     medallion.run(lake, layers=medallion.LAYERS[1:])
 
-    def figures(when: str) -> DataFrame:
+    def figures(when: str, only: Mapping[str, list[Month]]) -> DataFrame:
         return table_contents.side_by_side(
-            table_contents.rows_per_month(lake.table("bronze.trips").read(), f"bronze_{when}"),
-            table_contents.rows_per_month(lake.table("silver.trips").read(), f"silver_{when}"),
+            table_contents.rows_per_month(lake.table("bronze.trips").read(only.get("bronze")), f"bronze_{when}"),
+            table_contents.rows_per_month(lake.table("silver.trips").read(only.get("silver")), f"silver_{when}"),
             _served(lake).select(*MONTH, F.col("revenue").alias(f"revenue_{when}")),
         )
 
-    before = checkpoint(figures("before"))
+    def trip_files() -> dict[str, list[str]]:
+        return {layer: lake.table(f"{layer}.trips").read().inputFiles() for layer in ("bronze", "silver")}
+
+    before, files_before = checkpoint(figures("before", {})), trip_files()
     medallion.restore(lake, moment)
-    compared = table_contents.side_by_side(before, figures("after"))
+    # A month that still has the same files has the same rows, so only the others are counted again.
+    rewritten = {layer: rewritten_months(files_before[layer], files) for layer, files in trip_files().items()}
+    untouched = (
+        before.where(~in_months(months)).select(*MONTH, F.col(f"{layer}_before").alias(f"{layer}_after"))
+        for layer, months in rewritten.items()
+    )
+    compared = table_contents.side_by_side(before, figures("after", rewritten), *untouched)
     pairs = [f"{figure}_{when}" for figure in ("bronze", "silver", "revenue") for when in ("before", "after")]
     return compared.join(history.editions_held(lake.bronze), list(MONTH), "left").select(*editions.DELIVERY, *pairs)
 

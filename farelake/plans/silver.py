@@ -104,11 +104,13 @@ def refresh_trips(
     always_valid = all_of(map(validation.is_valid, recorded_rules(silver)))
     intact = _intact_months(rejudged.staying, table, pickup_months, always_valid) if rejudged else {}
     rebuilt = set(pickup_months) - set(intact)
-    feeding_files = months_of(reach.where(in_months(rebuilt, "trip_date")))
-    rows = bronze_trips.read(feeding_files).where(in_months(rebuilt, "pickup_datetime"))
+    feeding_files = set(months_of(reach.where(in_months(rebuilt, "trip_date"))))
+    counted = bronze_trips.read(feeding_files & set(file_months)).where(in_months(rebuilt, "pickup_datetime"))
+    uncounted = _picked_up_in(rebuilt, bronze_trips, feeding_files - set(file_months))
     if intact:
-        rows = rows.union(rejudged.disputed.where(in_months(intact, "pickup_datetime")))
-    refreshed = _clustered_rows(rows, rules, _count_trips(rows, rules), ROWS_PER_FILE)
+        uncounted = uncounted.union(rejudged.disputed.where(in_months(intact, "pickup_datetime")))
+    counts = counts.where(in_months(rebuilt, "trip_date")).union(_count_trips(uncounted, rules))
+    refreshed = _clustered_rows(counted.union(uncounted), rules, counts, ROWS_PER_FILE)
     if intact:
         refreshed = _joined(_stamped(table.read(list(intact)).where(always_valid)), intact, checkpoint(refreshed))
     table.replace_partitions(refreshed, pickup_months)
@@ -184,6 +186,18 @@ def read_zones(silver: Namespace) -> DataFrame:
     return dimension.read() if dimension.exists() else zones.dimension(silver.table(SILVER_ZONES).read())
 
 
+def _picked_up_in(months: set[Month], bronze_trips: Table, file_months: set[Month]) -> DataFrame:
+    """The trips of those pickup months in those files, to be read more than once.
+
+    The files of other months bring only strays. These are saved, so that such files are scanned once.
+    """
+    wanted = in_months(months, "pickup_datetime")
+    rows = bronze_trips.read(file_months & months).where(wanted)
+    if other_files := file_months - months:
+        rows = rows.union(checkpoint(bronze_trips.read(other_files).where(wanted)))
+    return rows
+
+
 def _joined(staying: DataFrame, sizes: dict[Month, int], added: DataFrame) -> DataFrame:
     """Both sets of trips. A month that fits into one file stays one; a larger one gets its added trips beside it."""
     rows = staying.unionByName(added)

@@ -44,6 +44,11 @@ def partition_at(columns: Sequence[str], path: str) -> Partition:
     return tuple(None if values[column] == _NULL else int(values[column]) for column in columns)
 
 
+def rewritten_months(files_before: Collection[str], files_after: Collection[str]) -> list[Month]:
+    """The year/month partitions in which two listings of a table differ. Every write gives its files new names."""
+    return sorted({Month(*partition_at(Month._fields, path)) for path in set(files_before) ^ set(files_after)})
+
+
 def condition_for(columns: Sequence[str], partitions: Collection[Partition]) -> Column:
     """True for the rows in one of the partitions, which must all be of one depth, and false for all others.
 

@@ -9,8 +9,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from farelake.operators.validation import Rules, rejected_trips, valid_trips
-from farelake.plans import gold, medallion, queries, silver
+from farelake.plans import gold, history, medallion, queries, silver
 from farelake.sources import schemas
+from farelake.sources.partitions import rewritten_months
 from tests.support import ZONE_CSV, bag, data_files, expected, frame, records, stages_run, stopped_after, trip
 
 
@@ -131,6 +132,25 @@ def test_a_stopped_restore_is_finished_and_outlasts_a_full_run(spark, lake, tmp_
     assert data_files(tmp_path) == stored
 
 
+def test_a_restore_scans_a_file_that_brings_only_strays_once(spark, lake):
+    blank = {**dict.fromkeys(schemas.TRIP_FILE), "year": 2024, "month": 3}
+    strays = [trip(month=3), trip(month=3, PULocationID=None), blank] * 2
+    march = [trip("2024-03-10", trip_time=seconds) for seconds in range(1000)]
+    bronze_trips = lake.table("bronze.trips")
+    bronze_trips.replace(frame(spark, [trip(), trip("2024-02-10"), trip(month=2), *strays, *march]))
+    later = [trip(pickup, tips=2.0, delivered_at=datetime(2024, 6, 1)) for pickup in ("2024-02-11", "2024-04-01")]
+    history.apply_deliveries(frame(spark, later, schemas.DELIVERIES), lake.bronze)
+    trips = silver.build_trips(bronze_trips.read(), lake.silver)
+    silver.build_zones(frame(spark, [], schemas.ZONE_LIST), lake.silver)
+    files = trips.read().inputFiles()
+
+    with stages_run(spark) as stages:
+        medallion.restore(lake, datetime(2024, 5, 1))
+    assert sum(stage.inputRecords() for stage in stages) // len(march) == 1
+    assert_silver_is_fresh(lake, Rules())
+    assert rewritten_months(files, trips.read().inputFiles()) == [(2024, 1), (2024, 2), (2024, 4)]
+
+
 def test_new_columns_report_equals_brute_force(spark, odd):
     wanted = Counter()
     for run, condition in [("full", pc.field("month") != 5), ("refresh", pc.field("month") > 0)]:
